@@ -1,0 +1,13 @@
+"""Control over how often an expression is evaluated."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """``value``, computed a single time per row however later steps use it. One per ``select``.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, so that a costly
+    parse would run once per mention. It doesn't push filters through a generator.
+    """
+    return F.explode(F.array(value))
