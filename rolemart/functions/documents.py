@@ -49,9 +49,13 @@ def is_stated(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
+def is_blank(value: Column) -> Column:
+    """Whether a value is ``null``, empty, ``false`` or 0; null if it is absent."""
+    return F.to_json(value).isin(_BLANK_VALUES)
+
+
 def unless_blank(value: Column) -> Column:
-    """The value, or null if it is ``null``, empty, ``false`` or 0."""
-    return F.when(~F.to_json(value).isin(_BLANK_VALUES), value)
+    return F.when(~is_blank(value), value)
 
 
 def as_list(value: Column | str) -> Column:

@@ -1,34 +1,30 @@
-"""The first rows of each group, or of a whole frame."""
+"""The first rows of each group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Order = Sequence[Column | str]
 
+def sort_keys(order: Sequence[str]) -> list[Column]:
+    """Column names as sort keys: ascending, or descending if written ``-name``, and nulls last either way."""
+    return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order]
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
+
+def numbered_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """All rows, numbered from 1 within their key in ``row_no``. A key takes one task, so it must be small."""
+    return rows.withColumn("row_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_keys(order))))
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in ``row_no``.
 
     Spark applies a limit on a row number before the shuffle as well as after it, so a key sends on at most
     ``limit`` rows from each input partition however many it has.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("row_no", place).where(F.col("row_no") <= limit)
+    return numbered_per_key(rows, keys, order).where(F.col("row_no") <= limit)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], age: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``age`` columns; null is the lowest value."""
-    return top_per_key(rows, keys, [F.desc_nulls_last(name) for name in age], 1).drop("row_no")
-
-
-def numbered(rows: DataFrame, order: Order, limit: int | None = None) -> DataFrame:
-    """An answer for display: the rows in order, up to ``limit``, numbered from 1 in a leading ``row_no``.
-
-    The numbering takes one task, so a frame without a limit must be a small roll-up.
-    """
-    if limit is not None:
-        rows = rows.orderBy(*order).limit(limit)
-    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    return rows.select(place.alias("row_no"), "*").orderBy("row_no")
+    return top_per_key(rows, keys, [f"-{name}" for name in age], 1).drop("row_no")

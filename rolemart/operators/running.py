@@ -6,48 +6,52 @@ of the blocks before it.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolemart.sources.scratch import materialize
 
-Fold = tuple[Callable[[str], Column], Column]
+class Fold(NamedTuple):
+    """``F.sum``, ``F.min`` or ``F.max`` of a value over the strictly earlier rows, or the strictly later ones."""
 
+    aggregate: Callable[[str], Column]
+    value: Column
+    later: bool = False
 
-def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **folds: Fold
-) -> DataFrame:
-    """Add one column per fold: its aggregate over the rows of the same key that come strictly earlier.
 
-    A fold is ``F.sum``, ``F.min`` or ``F.max`` with the value to aggregate, and gives null for a key's first
-    row. ``block`` must never fall as ``order`` rises. ``rows`` is read twice.
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
+    """Add one column per fold, which is null where a key has no rows on that side.
+
+    ``rows`` is read twice. It needs a ``block`` column that never falls as ``order`` rises.
     """
-    rows = rows.withColumns({"_block": block} | {name: value for name, (_, value) in folds.items()})
+    rows = rows.withColumns({name: fold.value for name, fold in folds.items()})
 
-    def accumulated(partition: Sequence[str], by: Sequence[Column | str]) -> dict[str, Column]:
-        earlier = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
+    def accumulated(partition: Sequence[str], lead: Sequence[Column], by: Sequence[str]) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+        forwards, backwards = frame.orderBy(*lead, *by), frame.orderBy(*lead, *map(F.desc, by))
+        return {name: fold.aggregate(name).over(backwards if fold.later else forwards) for name, fold in folds.items()}
 
+    # What the other blocks contribute enters each block as one more row, which both directions visit first.
     carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-        .withColumns(accumulated(keys, ["_block"]))
+        rows.groupBy(*keys, "block")
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        .withColumns(accumulated(keys, [], ["block"]))
         .dropna(how="all", subset=list(folds))
         .withColumn("_carried", F.lit(True))
     )
     return (
         rows.withColumn("_carried", F.lit(False))
         .unionByName(carried, allowMissingColumns=True)
-        .withColumns(accumulated([*keys, "_block"], [F.desc("_carried"), *order]))
+        .withColumns(accumulated([*keys, "block"], [F.desc("_carried")], order))
         .where(~F.col("_carried"))
-        .drop("_block", "_carried")
+        .drop("block", "_carried")
     )
 
 
 def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``block`` column for orders that have no natural blocks: ranges of about equal size, found by sampling.
+    """Add a ``block`` column for orders that have no natural blocks: ranges of about equal size.
 
-    The result is written out, which fixes the ranges for all later readers.
+    Spark finds the ranges anew for each reader, so the result must be materialized before it is read twice.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id()))
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())

@@ -1,6 +1,6 @@
-"""Several frames of one shape as a single frame."""
+"""Several frames as a single frame."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(lambda above, below: above.unionByName(below), frames)
+    """All rows of all frames. Columns are matched by name, and are null in the frames that lack them."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
 def stacked_by(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
@@ -17,6 +17,7 @@ def stacked_by(label: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     return stacked(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
-def stacked_in_turn(label: str, frames: Iterable[DataFrame]) -> DataFrame:
-    """The frames stacked, numbered from 1 in a leading ``label`` column."""
-    return stacked_by(label, dict(enumerate(frames, start=1)))
+def merged_by_key(summaries: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key with the columns of all summaries: a full outer join in which null is a key like any other."""
+    rows = stacked(summaries)
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in rows.columns if name not in keys))

@@ -2,8 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from rolemart.sources.files import discard
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -19,8 +24,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several readers share one computation, and shows the planner the real size
     of the rows, so that it broadcasts them only if they are small.
     """
-    path = scratch_location(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _written_to(scratch_location(rows.sparkSession, "rows"), rows)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, along with the number of rows, which is taken while they are written."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, after which the files are removed."""
+    path = scratch_location(rows.sparkSession, "stage")
+    try:
+        yield _written_to(path, rows)
+    finally:
+        discard(rows.sparkSession, path)
+
+
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
