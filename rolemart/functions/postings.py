@@ -35,7 +35,6 @@ def salary_band(amount: Column) -> Column:
     )
 
 
-def salary_band_order(band: Column | str) -> Column:
-    """A sort key that lists bands from the lowest up, and unknown names after them."""
-    place = F.array_position(F.lit(list(SALARY_BANDS)), F.col(band) if isinstance(band, str) else band)
-    return F.when(place > 0, place).asc_nulls_last()
+def salary_band_place(band: Column) -> Column:
+    """A band's place from the lowest up, counted from 1; null for an unknown name."""
+    return F.nullifzero(F.array_position(F.lit(list(SALARY_BANDS)), band))

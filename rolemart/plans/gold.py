@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.functions.postings import posting_date, salary_band, salary_midpoint
@@ -69,14 +69,17 @@ def posting_figures(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return facts.groupBy(*keys).agg(*(F.expr(f"{figure} AS {name}") for name, figure in _FIGURES.items()))
 
 
+def company_counts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return facts.groupBy(*keys).agg(F.count_distinct("company_key").alias("companies_count"))
+
+
 def market_figures(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``posting_figures`` and the number of distinct companies, for keys that are never null.
 
     Within one aggregation, the distinct count would make Spark build and shuffle a median sketch for each
     company of each group. Apart, both halves pre-aggregate well and meet already partitioned by the keys.
     """
-    employers = facts.groupBy(*keys).agg(F.count_distinct("company_key").alias("companies_count"))
-    return posting_figures(facts, keys).join(employers, list(keys), "left")
+    return posting_figures(facts, keys).join(company_counts(facts, keys), list(keys), "left")
 
 
 def all_links(silver: Tables) -> DataFrame:
@@ -179,6 +182,10 @@ class GoldViews:
 
     silver: Tables
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.silver.spark
+
     def read(self, table: Table) -> DataFrame:
         return _BUILDERS[table](self.silver)
 

@@ -10,8 +10,6 @@ from rolemart.plans.gold import GoldViews
 from rolemart.sources import tables
 from rolemart.sources.folder import Folder
 
-_LOG_POSITION = ("bronze_kafka_topic", "bronze_kafka_partition", "bronze_kafka_offset", "bronze_ingested_at")
-
 
 def listing_links(spark: SparkSession, folder: str) -> DataFrame:
     """The posting links of every listing page: absolute, without repeats, in page order."""
@@ -70,7 +68,7 @@ def parse_bronze_payloads(spark: SparkSession, folder: str) -> DataFrame:
     members = ("source", "id", "title", "company", "date_posted", "published_at", "remote")
     lists = (kind.plural for kind in tables.ITEM_KINDS)
     parsed = payloads.parse_payloads(_bronze(spark, folder))
-    return parsed.select(*_LOG_POSITION, "is_corrupt", *members, *lists, "salary")
+    return parsed.select(*tables.LOG_POSITION, "is_corrupt", *members, *lists, "salary")
 
 
 def flatten_bronze_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +77,7 @@ def flatten_bronze_records(spark: SparkSession, folder: str) -> DataFrame:
     company = ("source_company_id", "company_name", "company_url", "company_site", "company_identity", "company_key")
     dates = ("date_posted", "published_at", "valid_through")
     readable = payloads.identify(_bronze(spark, folder)).where(~F.col("is_corrupt"))
-    return payloads.flatten(readable).select(*_LOG_POSITION, *posting, *company, *dates)
+    return payloads.flatten(readable).select(*tables.LOG_POSITION, *posting, *company, *dates)
 
 
 def silver_rejected_vacancies(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from rolemart.functions.text import hash_key, squeeze
 from rolemart.operators.ranking import newest_per_key
 from rolemart.plans.payloads import VERSION_AGE, identify, latest_versions
-from rolemart.sources.tables import COMPANIES, ITEM_KINDS, POSTING_KEY, REJECTED_VACANCIES, VACANCIES, ItemKind, Table
+from rolemart.sources.tables import (
+    COMPANIES,
+    ITEM_KINDS,
+    POSTING_EXTRAS,
+    POSTING_KEY,
+    REJECTED_VACANCIES,
+    VACANCIES,
+    ItemKind,
+    Table,
+)
 
 # The columns of the companies table that come from a posting's column of another name.
 _COMPANY_COLUMNS = {
@@ -21,8 +30,7 @@ _COMPANY_COLUMNS = {
 
 def current_postings(bronze: DataFrame) -> DataFrame:
     """The newest version of each posting with all that the Silver tables take from it."""
-    extras = ["source_company_id", "company_name", "company_url", "company_site", *(kind.plural for kind in ITEM_KINDS)]
-    return latest_versions(bronze).select(*VACANCIES.content, *extras)
+    return latest_versions(bronze).select(*VACANCIES.content, *POSTING_EXTRAS)
 
 
 def normalized_tables(postings: DataFrame) -> dict[Table, DataFrame]:

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemart.sources.tables import Table
+from rolemart.sources.log import ParquetLog
+from rolemart.sources.tables import VACANCY_LOG, Table
 
 
 @dataclass(frozen=True)
@@ -19,3 +20,6 @@ class Folder:
 
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.location(table))
+
+    def log(self) -> ParquetLog:
+        return ParquetLog(self.location(VACANCY_LOG))

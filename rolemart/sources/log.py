@@ -31,7 +31,7 @@ class Log(Protocol):
         """The topic as a stream with the columns of ``VACANCY_LOG``."""
 
     def publish(self, records: DataFrame) -> None:
-        """Append rows that have ``topic``, ``record_key``, ``record_value`` and ``headers``."""
+        """Append rows that have the columns of ``VACANCY_LOG``."""
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class KafkaLog:
 
 @dataclass(frozen=True)
 class ParquetLog:
-    """A Parquet file, or a directory that files are added to. Published rows keep any further columns."""
+    """A Parquet file, or a directory that files are added to."""
 
     path: str
     max_files_per_batch: int | None = None
@@ -85,7 +85,11 @@ class ParquetLog:
         return reader.parquet(f"{parent}{slash}{{{name}}}").where(F.col("topic") == topic)
 
     def publish(self, records: DataFrame) -> None:
-        records.write.mode("append").parquet(self.path)
+        records.select(*VACANCY_LOG.columns).write.mode("append").parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All records of all topics, as a batch."""
+        return spark.read.schema(VACANCY_LOG.schema).parquet(self.path)
 
 
 def from_connector(messages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True, eq=False)
@@ -13,6 +13,11 @@ class Table:
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def clustered(self) -> bool:
+        """Whether one write spreads over many partitions. A stream's load is a single one."""
+        return bool(self.partition_by) and "load_id" not in self.partition_by
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
@@ -23,14 +28,17 @@ class Table:
         return f"{self.layer}_processed_at"
 
     @property
-    def content(self) -> list[str]:
+    def content(self) -> dict[str, str]:
         """The columns without the stamp."""
-        return [name for name in self.columns if name != self.stamp]
+        return {name: sql_type for name, sql_type in self.columns.items() if name != self.stamp}
 
 
 class Tables(Protocol):
     """Anything that tables can be read from: a warehouse, a folder of Parquet files, marts derived on demand."""
 
+    @property
+    def spark(self) -> SparkSession: ...
+
     def read(self, table: Table) -> DataFrame: ...
 
 
@@ -104,11 +112,17 @@ MESSAGE_COLUMNS = {
     "headers": "array<struct<key: string, value: string>>",
 }
 # Each load owns its partitions, so that writing it a second time replaces it instead of doubling it.
+LOAD_COLUMNS = {"ingested_date": "date", "load_id": "string"}
 VACANCIES_RAW = Table(
     "bronze",
     "vacancies_raw",
-    MESSAGE_COLUMNS | {"ingested_at": "timestamp", "ingested_date": "date", "load_id": "string"},
-    partition_by=("ingested_date", "load_id"),
+    MESSAGE_COLUMNS | {"ingested_at": "timestamp"} | LOAD_COLUMNS,
+    partition_by=tuple(LOAD_COLUMNS),
+)
+FAILED_PAGES = Table(
+    "bronze",
+    "failed_pages",
+    {"page_id": "bigint"} | dict.fromkeys(["stage", "source", "url", "reason", "error"], "string"),
 )
 
 # Silver: the newest version of each posting, normalized.
@@ -121,7 +135,15 @@ LINEAGE_COLUMNS = {
     "bronze_kafka_timestamp": "timestamp",
     "bronze_ingested_at": "timestamp",
 }
+# Bronze rows that agree in these are copies of one another.
+LOG_POSITION = ("bronze_kafka_topic", "bronze_kafka_partition", "bronze_kafka_offset", "bronze_ingested_at")
 POSTING_KEY = {"vacancy_uid": "string", "source": "string", "vacancy_id": "string"}
+# What a posting says besides its own row: it goes to the companies table, the dimensions and the links.
+POSTING_EXTRAS = (
+    {"source_company_id": "bigint"}
+    | dict.fromkeys(["company_name", "company_url", "company_site"], "string")
+    | dict.fromkeys(["skills", "specializations", "locations"], "array<string>")
+)
 
 VACANCIES = _silver(
     "vacancies",

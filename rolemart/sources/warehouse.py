@@ -2,168 +2,213 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolemart.sources.files import discard, matching_paths
 from rolemart.sources.scratch import scratch_location
-from rolemart.sources.tables import Table
+from rolemart.sources.tables import Table, Tables
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Tables named ``<catalog>.<prefix><layer>.<table>``, stored under ``location``.
+class Warehouse(ABC):
+    """Tables named ``<catalog>.<prefix><layer>.<table>``. One job at a time may write to a table."""
 
-    With the default format they are Parquet tables of the session catalog, each in a numbered version folder.
-    Any other ``table_format`` is taken to be a transactional one, such as Iceberg, whose catalog places the
-    files and keeps the versions.
-    """
-
-    spark: SparkSession
-    location: str
-    catalog: str = "spark_catalog"
-    prefix: str = ""
-    table_format: str = "parquet"
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, scratch_location(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+    def __init__(self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = ""):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.catalog = catalog
+        self.prefix = prefix
 
     def name(self, table: Table) -> str:
-        return f"{self._namespace(table.layer)}.`{table.name}`"
+        return f"{self._namespace(table)}.`{table.name}`"
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress unless told otherwise: beside the tables that it fills."""
         return f"{self.location}/checkpoints/{stream}"
 
     def create(self, *tables: Table) -> None:
-        """Declare the tables and their namespaces if missing. Rows that an earlier session left are picked up."""
-        for layer in {table.layer for table in tables}:
-            place = f"LOCATION {_quoted(f'{self.location}/{layer}')}" if self._plain_files else ""
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(layer)} {place}")
+        """Declare the tables and their namespaces if they are missing."""
         for table in tables:
             if not self.spark.catalog.tableExists(self.name(table)):
                 self._declare(table)
 
     def read(self, table: Table) -> DataFrame:
+        self.create(table)
         return self.spark.table(self.name(table)).select(*table.columns)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._fitted(table, rows).write.insertInto(self.name(table))
-        self._written(table)
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole content, in every partition. For tables that a rerun can rebuild."""
-        self._overwrite(table, rows, "static")
+    def load(self, source: Tables, *tables: Table) -> None:
+        """Take tables over from elsewhere as they are, processing times included."""
+        self.create(*tables)
+        side_by_side(self.spark, (partial(self.replace, table, source.read(table)) for table in tables))
 
-    def replace_all(self, contents: dict[Table, DataFrame]) -> None:
+    def replace_all(self, contents: Mapping[Table, DataFrame], processed_at: datetime | None = None) -> None:
         """Replace several tables side by side, stamping all rows with the same processing time."""
-        now = F.lit(datetime.now(UTC))
-        self.side_by_side(
-            lambda table=table, rows=rows: self.replace(table, rows.withColumn(table.stamp, now))
-            for table, rows in contents.items()
+        now = processed_at or datetime.now(UTC)
+        side_by_side(
+            self.spark, (partial(self.replace, table, stamped(table, rows, now)) for table, rows in contents.items())
         )
 
+    @abstractmethod
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Replace the whole content. The rows may be computed from the table itself if it isn't partitioned."""
+
+    @abstractmethod
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others. Repeating it changes nothing."""
-        self._overwrite(table, rows, "dynamic")
 
+    @abstractmethod
     def remove_days(self, table: Table, days: Iterable[date]) -> None:
         """Remove whole partitions of a table that is partitioned by one date column."""
-        (column,) = table.partition_by
-        others = ", ".join(f"CAST(NULL AS {sql_type})" for name, sql_type in table.columns.items() if name != column)
-        for day in days:
-            partition = f"PARTITION ({column} = DATE '{day}')"
-            if self._plain_files:
-                # Dropping a partition keeps its files, and a later session would pick their rows up again.
-                self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} SELECT {others} WHERE false")
-                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
-            else:
-                self.spark.sql(f"DELETE FROM {self.name(table)} WHERE {column} = DATE '{day}'")
-
-    def revise(self, table: Table, rows: DataFrame) -> None:
-        """Replace an unpartitioned table all at once by rows that may be computed from it.
-
-        The rows go to a new version folder, and the table moves there only when they are complete. A stop at
-        any point thus leaves either the old rows or the new ones. Earlier versions are left in place.
-        """
+
+    @abstractmethod
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows``, at most one per key, in place of any with their keys; all of them or none."""
+
+    @abstractmethod
+    def _declare(self, table: Table) -> None: ...
+
+    def _namespace(self, table: Table) -> str:
+        return f"`{self.catalog}`.`{self.prefix}{table.layer}`"
+
+    def _definition(self, table: Table, table_format: str) -> str:
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        return f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING {table_format} {partitioning}"
+
+    def _written(self, table: Table) -> None:
+        # A stream writes through a session of its own, which leaves this one's file listing out of date.
+        self.spark.catalog.refreshTable(self.name(table))
+        log.info("wrote %s.%s", table.layer, table.name)
+
+
+class ParquetWarehouse(Warehouse):
+    """Plain Parquet tables under ``location``, which need nothing but Spark.
+
+    An unpartitioned table is never overwritten in place. Its new content goes to a new numbered folder, and the
+    table is pointed there once that is complete, so a stop at any moment leaves either the old rows or the new.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = ""):
+        super().__init__(spark, location, catalog, prefix)
+        self._own_versions: dict[str, list[str]] = defaultdict(list)
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "ParquetWarehouse":
+        """A new, empty warehouse in the shared scratch folder."""
+        return cls(spark, scratch_location(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
         if table.partition_by:
-            raise ValueError(f"{table.name} is partitioned; replace its partitions instead")
-        if not self._plain_files:
-            self.replace(table, rows)
+            self._insert_overwrite(table, rows, "static")
             return
         folder = self._version_folder(table, max(self._versions(table), default=0) + 1)
-        self._fitted(table, rows).write.parquet(folder)
+        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        _fitted(table, rows, table.columns).write.options(**marked).parquet(folder)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
         self._written(table)
+        # Of the versions that this run wrote, the one before the newest stays for readers that are under way.
+        own = self._own_versions[self.name(table)]
+        own.append(folder)
+        if len(own) > 2:
+            discard(self.spark, own.pop(0))
 
-    def side_by_side(self, writes: Iterable[Callable[[], None]]) -> None:
-        """Run independent writes at the same time; wait for all of them, then raise the first failure."""
-        writes = [inheritable_thread_target(self.spark)(write) for write in writes]
-        with ThreadPoolExecutor(len(writes)) as pool:
-            running = [pool.submit(write) for write in writes]
-        for write in running:
-            write.result()
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        self._insert_overwrite(table, rows, "dynamic")
 
-    @property
-    def _plain_files(self) -> bool:
-        return self.table_format == "parquet"
+    def remove_days(self, table: Table, days: Iterable[date]) -> None:
+        (column,) = table.partition_by
+        no_rows = f"SELECT {', '.join('NULL' for name in table.columns if name != column)} WHERE false"
+        for day in days:
+            # Dropping a partition keeps its files, and a later session would pick their rows up again.
+            partition = f"PARTITION ({column} = DATE '{day}')"
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} {no_rows}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
 
-    def _namespace(self, layer: str) -> str:
-        return f"`{self.catalog}`.`{self.prefix}{layer}`"
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        kept = self.read(table).join(rows.select(*keys), list(keys), "anti")
+        self.replace(table, kept.unionByName(rows.select(*table.columns)))
 
     def _declare(self, table: Table) -> None:
-        statement = f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING {self.table_format}"
-        if table.partition_by:
-            statement += f" PARTITIONED BY ({', '.join(table.partition_by)})"
-        if not self._plain_files:
-            self.spark.sql(statement)
-            return
-        current = max(self._versions(table, complete=True), default=0)
-        self.spark.sql(f"{statement} LOCATION {_quoted(self._version_folder(table, current))}")
+        """Rows that an earlier session left in the table's folder are picked up, so no metastore is needed."""
+        layer = _quoted(f"{self.location}/{table.layer}")
+        current = self._version_folder(table, max(self._versions(table, "/_SUCCESS"), default=0))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {layer}")
+        self.spark.sql(f"{self._definition(table, 'parquet')} LOCATION {_quoted(current)}")
         if table.partition_by and self._versions(table):
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
-        rows = self._fitted(table, rows)
-        if self._plain_files:
-            # The writer API takes the mode from the session alone; the statement can name it.
-            statement = f"INSERT OVERWRITE {self.name(table)} WITH ('partitionOverwriteMode' = '{mode}')"
-            rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=rows)
-        elif mode == "dynamic":
-            rows.writeTo(self.name(table)).overwritePartitions()
-        else:
-            rows.writeTo(self.name(table)).overwrite(F.lit(True))
+    def _insert_overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
+        # The writer API takes the mode from the session alone; the statement can name it.
+        statement = f"INSERT OVERWRITE {self.name(table)} WITH ('partitionOverwriteMode' = '{mode}')"
+        stored_order = sorted(table.columns, key=table.partition_by.__contains__)
+        rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=_fitted(table, rows, stored_order))
         self._written(table)
 
-    def _fitted(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows in the stored column order, in which Parquet tables list partition columns last."""
-        last = table.partition_by if self._plain_files else ()
-        return rows.select(*(name for name in table.columns if name not in last), *last)
-
-    def _written(self, table: Table) -> None:
-        # A stream writes through a session of its own, which leaves this one's file listing out of date.
-        self.spark.catalog.refreshTable(self.name(table))
-        log.info("wrote %s.%s", table.layer, table.name)
-
     def _version_folder(self, table: Table, version: int | str) -> str:
         return f"{self.location}/{table.layer}/{table.name}/v{version}"
 
-    def _versions(self, table: Table, complete: bool = False) -> list[int]:
-        """The numbers of the table's version folders, or of those whose write has finished."""
-        pattern = self._version_folder(table, "[0-9]*") + ("/_SUCCESS" if complete else "")
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path) or []
-        folders = (status.getPath().getParent() if complete else status.getPath() for status in found)
-        return [int(folder.getName().removeprefix("v")) for folder in folders]
+    def _versions(self, table: Table, holding: str = "") -> list[int]:
+        found = matching_paths(self.spark, self._version_folder(table, "[0-9]*") + holding)
+        return [int(path.removesuffix(holding).rpartition("/v")[2]) for path in found]
+
+
+class CatalogWarehouse(Warehouse):
+    """Tables of a transactional format, whose catalog places the files. ``location`` holds only checkpoints."""
+
+    def __init__(self, spark: SparkSession, location: str, catalog: str, prefix: str = "", table_format: str = "iceberg"):
+        super().__init__(spark, location, catalog, prefix)
+        self.table_format = table_format
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        _fitted(table, rows, table.columns).writeTo(self.name(table)).overwrite(F.lit(True))
+        self._written(table)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        _fitted(table, rows, table.columns).writeTo(self.name(table)).overwritePartitions()
+        self._written(table)
+
+    def remove_days(self, table: Table, days: Iterable[date]) -> None:
+        (column,) = table.partition_by
+        if listed := ", ".join(f"DATE '{day}'" for day in days):
+            self.spark.sql(f"DELETE FROM {self.name(table)} WHERE {column} IN ({listed})")
+
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        same_key = F.expr(" AND ".join(f"changes.{key} = `{table.name}`.{key}" for key in keys))
+        merge = _fitted(table, rows, table.columns).alias("changes").mergeInto(self.name(table), same_key)
+        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        self._written(table)
+
+    def _declare(self, table: Table) -> None:
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)}")
+        self.spark.sql(self._definition(table, self.table_format))
+
+
+def stamped(table: Table, rows: DataFrame, processed_at: datetime | None = None) -> DataFrame:
+    """The rows with the table's processing time, which is now unless given."""
+    return rows.withColumn(table.stamp, F.lit(processed_at or datetime.now(UTC)))
+
+
+def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
+    """Run independent writes at the same time; wait for all of them, then raise the first failure."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for write in running:
+        write.result()
+
+
+def _fitted(table: Table, rows: DataFrame, order: Iterable[str]) -> DataFrame:
+    """The rows with the declared types. A partition's rows are brought together, and split again if they are many."""
+    typed = rows.selectExpr(*(f"CAST({name} AS {table.columns[name]}) AS {name}" for name in order))
+    return typed.hint("rebalance", *table.partition_by) if table.clustered else typed
 
 
 def _quoted(text: str) -> str:
