@@ -16,6 +16,8 @@ SALARY_BANDS = {
     "300k-400k": 400_000,
     "400k+": None,
 }
+# The currency in which most boards state pay.
+HOME_CURRENCY = "RUR"
 
 
 def posting_date() -> Column:
@@ -28,6 +30,13 @@ def salary_midpoint() -> Column:
     return F.expr("coalesce((salary_from + salary_to) / 2, salary_from, salary_to)")
 
 
+def monthly_pay(currency: str) -> Column:
+    """The midpoint if it is a positive, finite amount of this currency per month; else null."""
+    amount = salary_midpoint()
+    comparable = (F.col("salary_currency") == currency) & (F.col("salary_period") == "MONTH")
+    return F.when(comparable & (amount > 0) & (amount < float("inf")), amount)
+
+
 def salary_band(amount: Column) -> Column:
     """The name of the band that an amount falls in; null without an amount."""
     return F.coalesce(

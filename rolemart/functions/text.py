@@ -26,6 +26,12 @@ def normalize(text: Column | str) -> Column:
     return F.lower(clean(text))
 
 
+def words(text: Column | str) -> Column:
+    """The runs of letters and digits in a text, spelled alike whatever its case; none if it is null."""
+    folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def hash_key(first: Column | str, *others: Column | str) -> Column:
     """The hex SHA-256 of the joined parts; null if any part is null."""
     separated = [piece for part in others for piece in (F.lit(_KEY_SEPARATOR), part)]

@@ -16,3 +16,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     theirs = {key: f"_summary_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(summary.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle both sides. The planner takes exploded rows to be as few as those they came from."""
+    return rows.hint("merge")

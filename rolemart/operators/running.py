@@ -1,16 +1,18 @@
-"""Running totals over ordered groups of any size.
+"""Order-dependent figures over groups of any size: running totals, runs of equal values and exact quantiles.
 
 A window puts a whole group into one task. Here a group is cut into blocks that follow its order. Each block is
 summed up on its own, the few sums are accumulated, and each block then runs its window starting from the sum
 of the blocks before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolemart.sources.scratch import materialize
+
 
 class Fold(NamedTuple):
     """``F.sum``, ``F.min`` or ``F.max`` of a value over the strictly earlier rows, or the strictly later ones."""
@@ -52,6 +54,75 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **f
 def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a ``block`` column for orders that have no natural blocks: ranges of about equal size.
 
-    Spark finds the ranges anew for each reader, so the result must be materialized before it is read twice.
+    Spark would find the ranges anew for each reader, so the rows are written out.
     """
+    return materialize(_ranges(rows, keys, order))
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Per key its ``values_count`` n and, for each named share p, the value at place ceil(p * n) in ascending order."""
+    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("here"))
+    placed = with_running(
+        with_even_blocks(histogram, keys, [value]),
+        keys,
+        [value],
+        below=Fold(F.sum, F.col("here")),
+        above=Fold(F.sum, F.col("here"), later=True),
+    ).fillna(0, ["below", "above"])
+    reached, total = F.expr("below + here"), F.expr("below + here + above")
+    return placed.groupBy(*keys).agg(
+        F.sum("here").alias("values_count"),
+        *(F.min(F.when(reached >= total * share, F.col(value))).alias(name) for name, share in shares.items()),
+    )
+
+
+def equal_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per longest stretch of a key's consecutive rows that agree in ``values``; null equals null.
+
+    A run has a ``run_no`` from 1 and a ``rows_count``. It lasts from ``run_start``, the first ``order`` column of
+    its first row, to ``run_end``, the start of the next run. ``order`` must tell a key's rows apart.
+    """
+    pieces = materialize(_runs_within_blocks(_ranges(rows, keys, order), keys, order, values))
+    blocks = pieces.groupBy(*keys, "block").agg(
+        F.count("*").alias("pieces"),
+        F.min_by("tracked", "piece_no").alias("opening"),
+        F.max_by("tracked", "piece_no").alias("closing"),
+    )
+    along_key = Window.partitionBy(*keys).orderBy("block")
+    goes_on = F.col("opening").eqNullSafe(F.lag("closing").over(along_key)).cast("int")
+    runs_before = F.sum(F.col("pieces") - goes_on).over(along_key) - F.col("pieces")
+    shifts = blocks.select(*keys, "block", runs_before.alias("runs_before")).where("runs_before > 0")
+    # Each piece adds to its own run, and tells the run before it when that one ended at the latest.
+    parts = F.expr(
+        """stack(2,
+            own_run, tracked, rows_count, run_start, NULL,
+            own_run - 1, NULL, NULL, NULL, run_start
+        ) AS (run_no, tracked, rows_count, run_start, run_end)"""
+    )
+    return (
+        pieces.join(shifts, [*keys, "block"], "left")
+        .withColumn("own_run", F.col("piece_no") + F.zeroifnull("runs_before"))
+        .select(*keys, parts)
+        .where("run_no > 0")
+        .groupBy(*keys, "run_no")
+        .agg(
+            F.sum("rows_count").alias("rows_count"),
+            *(F.min(name).alias(name) for name in ("tracked", "run_start", "run_end")),
+        )
+        .select(*keys, "run_no", "tracked.*", "run_start", "run_end", "rows_count")
+    )
+
+
+def _ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+
+
+def _runs_within_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    along_block = Window.partitionBy(*keys, "block").orderBy(*order)
+    changes = ~F.col("tracked").eqNullSafe(F.lag("tracked").over(along_block))
+    return (
+        rows.withColumn("tracked", F.struct(*values))
+        .withColumn("piece_no", F.count_if(changes).over(along_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "block", "piece_no", "tracked")
+        .agg(F.count("*").alias("rows_count"), F.min(order[0]).alias("run_start"))
+    )

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolemart.functions import documents as doc
 from rolemart.functions.documents import to_json_text
+from rolemart.functions.evaluation import once
 from rolemart.sources.tables import POSTING_DOCUMENT
 
 # What every message announces after its source.
@@ -31,6 +33,16 @@ def dead_letter_records(failures: DataFrame, topic: str) -> DataFrame:
     return _records(failures, topic, key=F.lit(None), value=letter)
 
 
+def read_dead_letters(records: DataFrame) -> DataFrame:
+    """The records that hold a dead letter, a JSON object that names a ``url``, with its ``stage`` and ``error``."""
+    doc.accept_repeated_members(records.sparkSession)
+    letters = records.withColumn("letter", once(doc.parse_document(F.expr("try_validate_utf8(string(record_value))"))))
+    return letters.withColumns(
+        {name: F.try_variant_get("letter", f"$.{name}", "string") for name in ("stage", "error")}
+        | {"url": doc.as_text(doc.member("letter", "url"))}
+    ).where("url != ''")
+
+
 def as_messages(records: DataFrame) -> DataFrame:
     """Log records in Bronze's columns. Bytes are read as UTF-8, with U+FFFD standing in for invalid ones."""
     headers = F.transform("headers", lambda header: header.withField("value", _text(header["value"])))

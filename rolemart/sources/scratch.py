@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.sources.files import discard
@@ -27,10 +27,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_to(scratch_location(rows.sparkSession, "rows"), rows)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, along with the number of rows, which is taken while they are written."""
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """``materialize``, along with the number of rows that meet a condition, taken while they are written."""
     seen = Observation()
-    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+    return materialize(rows.observe(seen, F.count_if(condition).alias("rows"))), seen.get["rows"]
 
 
 @contextmanager
