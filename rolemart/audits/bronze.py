@@ -17,7 +17,7 @@ def reconciliation(bronze: DataFrame) -> DataFrame:
     """Every row of each ingestion day as rejected, by reason, or as a posting's current or superseded version."""
     posting_days = (
         identify(bronze)
-        .groupBy("vacancy_uid", "reject_reason", utc_date("bronze_ingested_at").alias("ingested_date"))
+        .groupBy("vacancy_uid", "reject_reason", F.expr(utc_date("bronze_ingested_at")).alias("ingested_date"))
         .agg(F.count("*").alias("rows"), F.max("bronze_kafka_timestamp").alias("last_sent"))
     )
     newest_first = numbered_per_key(posting_days, ["vacancy_uid"], ["-last_sent", "-ingested_date"])
@@ -53,7 +53,7 @@ def ingest_lag(bronze: DataFrame) -> DataFrame:
     """Per day of first ingestion: how late messages came, how many out of order, and how many more than once."""
     messages = _along_log(bronze, latest_before=Fold(F.max, F.col("kafka_timestamp")))
     lag = (F.unix_micros("ingested_at") - F.unix_micros("kafka_timestamp")) / 1e6
-    return messages.groupBy(utc_date("ingested_at").alias("ingested_date")).agg(
+    return messages.groupBy(F.expr(utc_date("ingested_at")).alias("ingested_date")).agg(
         F.count("*").alias("messages_count"),
         F.expr("sum(copies - 1) AS extra_rows_count"),
         F.expr("count_if(kafka_timestamp IS NULL) AS no_timestamp_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rolemart.functions.text import clean
 from rolemart.plans.messages import as_messages, read_dead_letters
-from rolemart.plans.payloads import identify
+from rolemart.plans.payloads import IS_ACCEPTED, identify
 from rolemart.sources.log import ERRORS_TOPIC, POSTINGS_TOPIC
 
 
@@ -19,8 +19,8 @@ def backlog(records: DataFrame, postings_topic: str = POSTINGS_TOPIC, errors_top
     )
     successes = (
         identify(as_messages(records.where(F.col("topic") == postings_topic)))
-        .where(F.isnull("reject_reason"))
-        .groupBy(clean("url").alias("url"))
+        .where(IS_ACCEPTED)
+        .groupBy(F.expr(clean("url")).alias("url"))
         .agg(F.max("bronze_kafka_timestamp").alias("last_published_at"))
     )
     return failures.join(successes, "url", "left").selectExpr(

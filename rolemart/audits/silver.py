@@ -1,9 +1,9 @@
 """Whether the Silver tables agree with one another, and whether their fields are still being filled."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.functions.postings import posting_date
+from rolemart.functions.postings import POSTING_MONTH
 from rolemart.functions.text import hash_key
 from rolemart.operators.stacking import stacked, stacked_by
 from rolemart.plans.gold import all_links
@@ -54,7 +54,7 @@ def field_coverage(silver: Tables) -> DataFrame:
         | {kind.plural: F.col(kind.plural) for kind in ITEM_KINDS}
     )
     return (
-        postings.groupBy("source", F.trunc(posting_date(), "month").alias("month_start"))
+        postings.groupBy("source", F.expr(POSTING_MONTH).alias("month_start"))
         .agg(F.count("*").alias("vacancies_count"), *(F.count_if(test).alias(name) for name, test in filled.items()))
         .unpivot(["source", "month_start", "vacancies_count"], list(filled), "field_name", "filled_count")
         .selectExpr(
@@ -64,7 +64,6 @@ def field_coverage(silver: Tables) -> DataFrame:
     )
 
 
-def _findings(table: Table, rows: DataFrame, row_key: str, other_key: Column | str) -> DataFrame:
+def _findings(table: Table, rows: DataFrame, row_key: str, other_key: str) -> DataFrame:
     """The rows with the columns by which they are reported if they fail a check."""
-    other = F.col(other_key) if isinstance(other_key, str) else other_key
-    return rows.withColumns({"table_name": F.lit(table.name), "row_key": F.col(row_key), "other_key": other})
+    return rows.selectExpr("*", f"'{table.name}' AS table_name", f"{row_key} AS row_key", f"{other_key} AS other_key")

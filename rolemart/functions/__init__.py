@@ -1 +1,18 @@
-"""Column expressions. All run in the JVM, and none depends on the session's time zone or ANSI mode."""
+"""Spark SQL expressions. All run in the JVM, and none depends on the session's time zone or ANSI mode.
+
+Each function takes column names or other expressions and returns an expression, all as SQL text, for ``selectExpr``,
+``where`` or ``F.expr``. ``Column`` objects would cost several calls into the JVM per node, which for the page parser
+adds up to seconds.
+"""
+
+from collections.abc import Mapping
+
+
+def literal(text: str) -> str:
+    """Any text as a SQL string. The escaped brace keeps Spark from substituting ``${variables}`` in it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
+def first_that_applies(conditions: Mapping[str, str]) -> str:
+    """The label of the first condition that is true; null if none is."""
+    return f"CASE {' '.join(f'WHEN {condition} THEN {literal(label)}' for label, condition in conditions.items())} END"

@@ -1,29 +1,33 @@
 """ISO dates and instants. Days are UTC days, and unreadable text gives null instead of an error."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from rolemart.functions import literal
 
-SECONDS_PER_DAY = 86_400
+_SECONDS_PER_DAY = 86_400
 
-# ISO 8601 text from a bare year down to fractions of a second. Group 1 is the local part, group 2 the offset.
-_ISO = (
-    r"\A(\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)?)?)"
-    r"(?:(?<=:\d\d|\.\d{1,20})(Z|[+-]\d\d(?::?\d\d)?))?\z"
-)
+# ISO 8601 text: a day and time with an offset, or anything from a bare year down to fractions of a second without.
+_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_WITH_OFFSET = rf"\A(\d{{4}}-\d\d-\d\d{_TIME})({_OFFSET})\z"
+_LOCAL = rf"\A\d{{4}}(?:-\d\d(?:-\d\d(?:{_TIME})?)?)?\z"
+# The usual form, which Spark reads as it is.
+_COMPLETE = rf"\A\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}\z"
 
 
-def iso_date(text: Column) -> Column:
+def iso_date(text: str) -> str:
     """The calendar day that the text names; a year and month alone mean their first day."""
-    return F.regexp_extract(text, _ISO, 1).try_cast("date")
+    return f"IF({text} RLIKE {literal(f'{_LOCAL}|{_WITH_OFFSET}')}, try_cast({text} AS date), NULL)"
 
 
-def iso_instant(text: Column) -> Column:
+def iso_instant(text: str) -> str:
     """The instant that the text names; without an offset it is read as UTC."""
-    local = F.regexp_extract(text, _ISO, 1).try_cast("timestamp_ntz")
-    offset = F.coalesce(F.nullif(F.regexp_extract(text, _ISO, 2), F.lit("")), F.lit("Z"))
-    return F.concat(local.cast("string"), offset).try_cast("timestamp")
+    local, offset = (f"regexp_extract({text}, {literal(_WITH_OFFSET)}, {group})" for group in (1, 2))
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE {literal(_COMPLETE)} THEN {text}
+        WHEN {text} RLIKE {literal(_LOCAL)} THEN string(try_cast({text} AS timestamp_ntz)) || 'Z'
+        ELSE string(try_cast({local} AS timestamp_ntz)) || {offset}
+    END AS timestamp_ltz)"""
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(instant: str) -> str:
     """The UTC day of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))"

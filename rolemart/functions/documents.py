@@ -1,103 +1,136 @@
-"""JSON documents of unknown shape, held as VARIANT values, and strictly typed reads of them.
+"""JSON documents of undependable shape, and strictly typed reads of their values.
 
-An absent member is SQL null and a JSON ``null`` is a variant null. Each ``as_`` function gives null unless the
-value has the asked type, so a stated value that comes out null has the wrong one.
-"""
+Asked for text, Spark's JSON parser accepts any value, so it can't tell ``"7"`` from ``7``. Variants can, but
+reading a page through them takes several times as long. Instead a document is first *marked*: a space is put after
+every quote. After a closing quote that is mere white space, and after an opening one it becomes part of the string.
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+A *value* here is what the parser then gives as text: a string with its leading space, or else the JSON of a number,
+boolean, list or object. It is null if absent or ``null``. Each ``as_`` function gives null unless the value has the
+asked type, so a value that comes out null has the wrong one.
+"""
 
+from rolemart.functions import literal
 from rolemart.functions.dates import iso_date, iso_instant
 
-_END_MARK = "end of document"
-# JSON values that count as not given when a fallback is on offer.
-_BLANK_VALUES = ["null", '""', "false", "0", "0.0", "-0.0", "[]", "{}"]
+# How a document is expected to nest: a dictionary for an object, a list of one shape for a list, none for a value.
+type Shape = dict[str, Shape] | list[Shape] | None
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
+# The values that count as not given when a fallback is on offer: empty text, false, zero, and empty containers.
+_BLANK_VALUES = (" ", "false", "0", "0.0", "-0.0", "[]", "{}")
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def accept_repeated_members(spark: SparkSession) -> None:
-    """Let the last of two equally named members win. Spark offers this per session only, and by default fails."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def marked(text: str) -> str:
+    """The JSON text with all strings marked, member names too. It is valid exactly if the text is."""
+    for old, new in ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', '" ')):
+        text = f"replace({text}, {literal(old)}, {literal(new)})"
+    return text
 
 
-def parse_document(text: Column | str) -> Column:
-    """The one JSON value that the text holds; null if it holds none, or anything besides.
+def read_object(document: str, shape: dict[str, Shape]) -> str:
+    """A marked document as ``{items, unread}``; ``items[0]`` has the members of ``shape``, null where they misfit.
 
-    Spark stops reading after the first value. Wrapped in a list before an end mark, the text must be read whole.
+    The parser stops after the first value. Put in a list before an end mark, the text must be read whole.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.filter(F.array(wrapped), lambda items: F.try_variant_get(items, "$[1]", "string") == _END_MARK)
-    return member(F.get(whole, 0), "[0]")
+    schema = f"items array<struct<{_fields(shape)}, end boolean>>, unread string"
+    return f"""from_json('{{"items":[' || {document} || ',{{"end":true}}]}}', '{schema}', {_STRICT})"""
 
 
-def to_json_text(value: Column) -> Column:
-    """One line of JSON that keeps null members, non-ASCII text and the microseconds of instants."""
-    return F.to_json(value, {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": _TIMESTAMP_FORMAT})
+def document_status(document: str, reading: str) -> str:
+    """``missing``, ``malformed``, ``not_object`` or ``ok``. Only a document that misfits is parsed a second time."""
+    return rf"""CASE
+        WHEN {document} IS NULL THEN 'missing'
+        WHEN {reading}.unread IS NULL AND get({reading}.items, 0) IS NOT NULL AND get({reading}.items, 1).end THEN 'ok'
+        WHEN get(from_json('[' || {document} || ',"end"]', 'array<string>', {_STRICT}), 1) = 'end'
+            THEN IF({document} RLIKE r'\A\s*\{{', 'ok', 'not_object')
+        ELSE 'malformed'
+    END"""
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The value at a dotted path; null if any step of it is absent or no object."""
-    return F.try_variant_get(value, f"${path}" if path.startswith("[") else f"$.{path}", "variant")
+def member(path: str) -> str:
+    """What stands at ``column.member.member``, where the column holds an object that was read."""
+    column, *steps = path.split(".")
+    return ".".join([column, *(f"` {step}`" for step in steps)])
 
 
-def is_object(value: Column | str) -> Column:
-    return F.try_variant_get(value, "$", "struct<any: variant>").isNotNull()
+def has_member(document: str, path: str) -> str:
+    """Whether a marked document has a member at the dotted path, even a null one. It is parsed anew for this."""
+    *parents, name = path.split(".")
+    for parent in parents:
+        document = f"from_json({document}, '{_fields({parent: None})}').` {parent}`"
+    return f"array_contains(json_object_keys({document}), ' {name}')"
 
 
-def is_stated(value: Column) -> Column:
-    """Whether a value is there and isn't ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def members(value: str, *names: str) -> str:
+    """An object as a struct of the named values; null for anything else."""
+    found = f"from_json({value}, '{_fields(dict.fromkeys(names))}', {_STRICT})"
+    unmarked = f"struct<{', '.join(f'`{name}` string' for name in names)}>"
+    return f"IF(startswith({value}, '{{'), cast({found} AS {unmarked}), NULL)"
 
 
-def is_blank(value: Column) -> Column:
-    """Whether a value is ``null``, empty, ``false`` or 0; null if it is absent."""
-    return F.to_json(value).isin(_BLANK_VALUES)
+def elements(value: str) -> str:
+    """The values in a list; null for anything else."""
+    return f"IF(startswith({value}, '['), from_json({value}, 'array<string>', {_STRICT}), NULL)"
 
 
-def unless_blank(value: Column) -> Column:
-    return F.when(~is_blank(value), value)
+def is_given(value: str) -> str:
+    """Whether a value is there and is not empty, ``false`` or 0."""
+    return f"{value} NOT IN ({', '.join(map(literal, _BLANK_VALUES))})"
 
 
-def as_list(value: Column | str) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
+def first_given(value: str, *fallbacks: str) -> str:
+    """The first value that is given, or else the last one as it is."""
+    return f"IF({is_given(value)}, {value}, {first_given(*fallbacks)})" if fallbacks else value
 
 
-def as_text(value: Column) -> Column:
-    return _if_type(value, "STRING", "string")
+def as_text(value: str) -> str:
+    return f"IF(startswith({value}, ' '), substr({value}, 2), NULL)"
 
 
-def as_boolean(value: Column) -> Column:
-    return _if_type(value, "BOOLEAN", "boolean")
+def as_boolean(value: str) -> str:
+    return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def as_integer(value: Column) -> Column:
-    return _if_type(value, r"BIGINT|DECIMAL\(\d+,0\)", "bigint")
+def as_integer(value: str) -> str:
+    return f"try_cast({_if_number(value)} AS bigint)"
 
 
-def as_amount(value: Column) -> Column:
-    """A finite number."""
-    number = _if_type(value, r"BIGINT|DOUBLE|DECIMAL.*", "double")
-    return F.when(F.abs(number) < float("inf"), number)
+def as_amount(value: str) -> str:
+    return f"try_cast({_if_number(value)} AS double)"
 
 
-def as_identifier(value: Column) -> Column:
+def as_identifier(value: str) -> str:
     """Text, or a number spelled as text."""
-    return _if_type(value, r"STRING|BIGINT|DOUBLE|DECIMAL.*", "string")
+    return f"coalesce({as_text(value)}, {_if_number(value)})"
 
 
-def as_date(value: Column) -> Column:
+def as_date(value: str) -> str:
     """A day written as YYYY-MM-DD."""
-    text = as_text(value)
-    return F.when(F.length(text) == len("YYYY-MM-DD"), iso_date(text))
+    return f"IF(length({value}) = length(' YYYY-MM-DD'), {iso_date(as_text(value))}, NULL)"
 
 
-def as_instant(value: Column) -> Column:
+def as_instant(value: str) -> str:
     """An ISO instant that names at least its day."""
-    text = as_text(value)
-    return F.when(F.length(text) >= len("YYYY-MM-DD"), iso_instant(text))
+    return f"IF(length({value}) >= length(' YYYY-MM-DD'), {iso_instant(as_text(value))}, NULL)"
+
+
+def to_json_text(value: str) -> str:
+    """One line of JSON that keeps null members, non-ASCII text and the microseconds of instants."""
+    options = f"map('ignoreNullFields', 'false', 'timeZone', 'UTC', 'timestampFormat', {literal(_TIMESTAMP_FORMAT)})"
+    return f"to_json({value}, {options})"
+
+
+def _if_number(value: str) -> str:
+    """Of all values only numbers begin with a sign from ``-`` to ``9``."""
+    return f"IF({value} >= '-' AND {value} < ':', {value}, NULL)"
+
+
+def _fields(shape: dict[str, Shape]) -> str:
+    return ", ".join(f"` {name}` {_sql_type(inner)}" for name, inner in shape.items())
 
 
-def _if_type(value: Column, variant_types: str, sql_type: str) -> Column:
-    found = F.schema_of_variant(value)
-    matches = found == variant_types if variant_types.isalpha() else found.rlike(rf"\A(?:{variant_types})\z")
-    return F.when(matches, F.try_variant_get(value, "$", sql_type))
+def _sql_type(shape: Shape) -> str:
+    if isinstance(shape, dict):
+        return f"struct<{_fields(shape)}>"
+    return f"array<{_sql_type(*shape)}>" if shape else "string"

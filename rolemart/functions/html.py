@@ -9,13 +9,13 @@ import json
 import re
 from html.entities import html5
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from rolemart.functions import literal
 
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"(?>[\s/]*+[^\s/<>=]++(?:\s*+=\s*+{_VALUE})?+)"
 _REST_OF_TAG = rf"(?:[^<>=]++|=\s*+(?>{_VALUE}))*+>"
+_SCRIPT_TAG = rf"<(?i:script){_NAME_END}{_REST_OF_TAG}"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 
 
@@ -39,44 +39,42 @@ _WINDOWS_CODES = {chr(code): text for code in range(128, 160) if (text := bytes(
 _UNICODE_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def link_targets(html: Column | str, class_token: str) -> Column:
+def link_targets(html: str, class_token: str) -> str:
     """The decoded ``href`` of every anchor that has one and carries the class, in page order."""
-    anchor = (
-        rf"<[aA]{_NAME_END}{_with_attribute('class', class_token, among_others=True)}"
-        rf"(?={_ATTRIBUTE}*?[\s/]*+(?i:href)(?=[\s/>=]))"
-    )
-    href = rf"(?={_ATTRIBUTE}*?[\s/]*+(?i:href)(?:\s*+=\s*+({_VALUE})|(?=[\s/>])))"
-    values = F.regexp_extract_all(html, F.lit(rf"(?s)\G{_skip_to(anchor + _REST_OF_TAG)}{anchor}{href}{_REST_OF_TAG}"))
-    return F.transform(
-        values, lambda value: decode_entities(F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"), True)
-    )
-
-
-def has_link(html: Column | str, class_token: str) -> Column:
+    anchor = _anchor_start(class_token)
+    unquoted = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
+    href = rf"(?={_ATTRIBUTE}*?[\s/]*+(?i:href)(?:\s*+=\s*+{unquoted}|(?=[\s/>])))"
+    pattern = rf"(?s)\G{_skip_to(anchor + _REST_OF_TAG)}<[aA]{href}{_REST_OF_TAG}"
+    return f"transform({_matches(html, pattern)}, target -> {decode_entities('target', in_attribute=True)})"
+
+
+def has_link(html: str, class_token: str) -> str:
     """Whether the page has an anchor that carries the class and an ``href``."""
-    anchor = (
-        rf"<[aA]{_NAME_END}{_with_attribute('class', class_token, among_others=True)}"
-        rf"(?={_ATTRIBUTE}*?[\s/]*+(?i:href)(?=[\s/>=])){_REST_OF_TAG}"
-    )
-    return F.rlike(html, F.lit(rf"(?s)\A{_skip_to(anchor)}{anchor}"))
+    pattern = rf"(?s)\A{_skip_to(_anchor_start(class_token) + _REST_OF_TAG)}<"
+    return f"({html} RLIKE {literal(pattern)})"
+
+
+def scripts(html: str) -> str:
+    """Every script of the page, each as its opening tag followed by its content."""
+    return _matches(html, rf"(?s)\G{_skip_to(_SCRIPT_TAG)}({_SCRIPT_TAG}{_raw_text_until('script')})")
 
 
-def script_content(html: Column | str, attributes: dict[str, str]) -> Column:
+def script_content(found_scripts: str, attributes: dict[str, str]) -> str:
     """The verbatim content of the first script with these attribute values; null if it is absent or empty."""
-    conditions = "".join(_with_attribute(name, value) for name, value in attributes.items())
-    script = rf"<(?i:script){_NAME_END}{conditions}{_REST_OF_TAG}"
-    content = F.regexp_extract(html, rf"(?s)\A{_skip_to(script)}{script}({_raw_text_until('script')})", 1)
-    return F.nullif(content, F.lit(""))
+    wanted = r"\A<(?i:script)" + "".join(_with_attribute(name, value) for name, value in attributes.items())
+    first = f"slice(filter({found_scripts}, script -> script RLIKE {literal(wanted)}), 1, 1)"
+    content = f"regexp_replace(script, {literal(rf'\A{_SCRIPT_TAG}')}, '')"
+    return f"get(array_remove(transform({first}, script -> {content}), ''), 0)"
 
 
-def html_to_text(html: Column) -> Column:
+def html_to_text(html: str) -> str:
     """One line per non-blank text node, decoded and stripped; null if the HTML is null or empty."""
-    nodes = F.array_remove(F.split(html, f"(?s){_MARKUP}"), "")
-    lines = F.transform(nodes, lambda node: F.btrim(decode_entities(node), F.lit(_UNICODE_SPACES)))
-    return F.when(html != "", F.array_join(F.array_remove(lines, ""), "\n"))
+    nodes = _matches(html, rf"(?s)\G(?>{_MARKUP})*+((?:[^<]++|(?!{_MARKUP})<)++)")
+    lines = f"transform({nodes}, node -> btrim({decode_entities('node')}, {literal(_UNICODE_SPACES)}))"
+    return rf"IF({html} != '', array_join(array_remove({lines}, ''), '\n'), NULL)"
 
 
-def decode_entities(text: Column, in_attribute: bool = False) -> Column:
+def decode_entities(text: str, in_attribute: bool = False) -> str:
     """Replace character references, once. Unknown names stay as they are written.
 
     In an attribute a name without its semicolon is no reference if a letter, digit or ``=`` follows, which
@@ -84,25 +82,36 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     """
     unterminated = f"(?:{_UNTERMINATED_NAMES})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
     reference = rf"&(?:#[0-9]++;?|#[xX][0-9A-Fa-f]++;?|[A-Za-z0-9]++;|{unterminated})"
-    named = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
-    pieces = F.transform(
-        F.regexp_extract_all(text, F.lit(f"{reference}|[^&]++|&"), 0),
-        lambda piece: F.when(piece.startswith("&#"), _numbered_character(piece))
-        .when(piece.startswith("&"), F.coalesce(F.try_element_at(named, piece), piece))
-        .otherwise(piece),
-    )
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
-
-
-def _numbered_character(reference: Column) -> Column:
-    hexadecimal = F.conv(F.regexp_extract(reference, r"#[xX]0*([0-9A-Fa-f]{1,6});?\z", 1), 16, 10)
-    code = F.coalesce(hexadecimal, F.regexp_extract(reference, r"#([0-9]+)", 1)).try_cast("int")
+    named = f"from_json({literal(json.dumps(_ENTITIES))}, 'map<string, string>')"
+    decoded = f"""CASE
+        WHEN startswith(piece, '&#') THEN {_numbered_character("piece")}
+        WHEN startswith(piece, '&') THEN coalesce(try_element_at({named}, piece), piece)
+        ELSE piece
+    END"""
+    pieces = f"transform({_matches(text, f'({reference}|[^&]++|&)')}, piece -> {decoded})"
+    return f"IF(contains({text}, '&'), array_join({pieces}, ''), {text})"
+
+
+def _numbered_character(reference: str) -> str:
+    hexadecimal = rf"conv(regexp_extract({reference}, r'#[xX]0*([0-9A-Fa-f]{{1,6}});?\z'), 16, 10)"
+    code = f"try_cast(coalesce({hexadecimal}, regexp_extract({reference}, '#([0-9]+)')) AS int)"
     # The leading byte order mark keeps a reference to that very character from being swallowed.
-    character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
-    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.when(
-        is_character, F.translate(character, "".join(_WINDOWS_CODES), "".join(_WINDOWS_CODES.values()))
-    ).otherwise("\N{REPLACEMENT CHARACTER}")
+    character = f"decode(unhex(format_string('0000FEFF%08X', {code})), 'UTF-32')"
+    return f"""IF(
+        {code} BETWEEN 1 AND {0x10FFFF} AND {code} NOT BETWEEN {0xD800} AND {0xDFFF},
+        translate({character}, '{"".join(_WINDOWS_CODES)}', '{"".join(_WINDOWS_CODES.values())}'),
+        '\N{REPLACEMENT CHARACTER}'
+    )"""
+
+
+def _matches(text: str, pattern: str) -> str:
+    """What the pattern's group holds in each of its matches."""
+    return f"regexp_extract_all({text}, {literal(pattern)}, 1)"
+
+
+def _anchor_start(class_token: str) -> str:
+    has_href = rf"(?={_ATTRIBUTE}*?[\s/]*+(?i:href)(?=[\s/>=]))"
+    return rf"<[aA]{_NAME_END}{_with_attribute('class', class_token, among_others=True)}{has_href}"
 
 
 def _skip_to(wanted: str) -> str:

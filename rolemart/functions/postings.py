@@ -1,8 +1,6 @@
 """What a Silver posting means to the marts: its day, its pay and its pay band."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from rolemart.functions import first_that_applies, literal
 from rolemart.functions.dates import utc_date
 
 # The pay bands in ascending order, each with its exclusive upper edge. They ignore currency and period.
@@ -19,31 +17,27 @@ SALARY_BANDS = {
 # The currency in which most boards state pay.
 HOME_CURRENCY = "RUR"
 
-
-def posting_date() -> Column:
-    """The day a posting counts on: the stated one, else when it was published, else when it was ingested."""
-    return F.coalesce("date_posted", utc_date(F.coalesce("published_at", "bronze_ingested_at")))
-
-
-def salary_midpoint() -> Column:
-    """The mean of the two salary bounds, or the only one given, or null."""
-    return F.expr("coalesce((salary_from + salary_to) / 2, salary_from, salary_to)")
+# The day a posting counts on: the stated one, else when it was published, else when it was ingested.
+POSTING_DATE = f"coalesce(date_posted, {utc_date('coalesce(published_at, bronze_ingested_at)')})"
+POSTING_MONTH = f"trunc({POSTING_DATE}, 'month')"
+# The mean of the two salary bounds, or the only one given, or null.
+SALARY_MIDPOINT = "coalesce((salary_from + salary_to) / 2, salary_from, salary_to)"
 
 
-def monthly_pay(currency: str) -> Column:
+def monthly_pay(currency: str) -> str:
     """The midpoint if it is a positive, finite amount of this currency per month; else null."""
-    amount = salary_midpoint()
-    comparable = (F.col("salary_currency") == currency) & (F.col("salary_period") == "MONTH")
-    return F.when(comparable & (amount > 0) & (amount < float("inf")), amount)
+    comparable = f"salary_currency = {literal(currency)} AND salary_period = 'MONTH'"
+    plausible = f"{SALARY_MIDPOINT} > 0 AND {SALARY_MIDPOINT} < double('inf')"
+    return f"IF({comparable} AND {plausible}, {SALARY_MIDPOINT}, NULL)"
 
 
-def salary_band(amount: Column) -> Column:
+def salary_band(amount: str) -> str:
     """The name of the band that an amount falls in; null without an amount."""
-    return F.coalesce(
-        *(F.when(amount.isNotNull() if edge is None else amount < edge, band) for band, edge in SALARY_BANDS.items())
+    return first_that_applies(
+        {band: f"{amount} < {edge}" if edge else f"{amount} IS NOT NULL" for band, edge in SALARY_BANDS.items()}
     )
 
 
-def salary_band_place(band: Column) -> Column:
+def salary_band_place(band: str) -> str:
     """A band's place from the lowest up, counted from 1; null for an unknown name."""
-    return F.nullifzero(F.array_position(F.lit(list(SALARY_BANDS)), band))
+    return f"nullifzero(array_position(array({', '.join(map(literal, SALARY_BANDS))}), {band}))"

@@ -1,55 +1,34 @@
-"""Cleaning, keying and matching of text."""
+"""Cleaning, splitting and keying of text."""
 
-import re
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from rolemart.functions import literal
 
 # Any run of ASCII white space but a lone space, which would only be replaced by itself.
-_LOOSE_SPACE = r"\s{2,}|[\t-\r]"
+_LOOSE_SPACE = literal(r"\s(?:\s+|(?<! ))")
+_WORD = literal(r"[\p{L}\p{N}]+")
 # What stands between the parts of a hashed key.
 _KEY_SEPARATOR = "||"
 
 
-def squeeze(text: Column | str) -> Column:
+def squeeze(text: str) -> str:
     """Turn each run of ASCII white space into one space and trim the ends. No-break spaces stay."""
-    return F.trim(F.regexp_replace(text, _LOOSE_SPACE, " "))
+    return f"trim(regexp_replace({text}, {_LOOSE_SPACE}, ' '))"
 
 
-def clean(text: Column | str) -> Column:
+def clean(text: str) -> str:
     """Squeezed text, or null if nothing is left of it."""
-    return F.nullif(squeeze(text), F.lit(""))
+    return f"nullif({squeeze(text)}, '')"
 
 
-def normalize(text: Column | str) -> Column:
+def normalize(text: str) -> str:
     """Clean text in lower case: the form in which names are compared."""
-    return F.lower(clean(text))
+    return f"lower({clean(text)})"
 
 
-def words(text: Column | str) -> Column:
+def words(text: str) -> str:
     """The runs of letters and digits in a text, spelled alike whatever its case; none if it is null."""
-    folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
+    return f"regexp_extract_all(lower(upper(coalesce({text}, ''))), {_WORD}, 0)"
 
 
-def hash_key(first: Column | str, *others: Column | str) -> Column:
+def hash_key(*parts: str) -> str:
     """The hex SHA-256 of the joined parts; null if any part is null."""
-    separated = [piece for part in others for piece in (F.lit(_KEY_SEPARATOR), part)]
-    return F.sha2(F.concat(first, *separated), 256)
-
-
-def contains_pattern(text: Column, pattern: str) -> Column:
-    """Whether ``pattern`` occurs in ``text``; ``%`` is any run of characters, ``_`` any one, the rest literal.
-
-    The literal pieces are looked for first, as plain bytes, which settles most rows. Each stretch between
-    two ``%`` then takes its earliest place for good, so that no pattern can cause backtracking.
-    """
-    found = text.isNotNull()
-    for piece in filter(None, re.split("[%_]", pattern)):
-        found &= text.contains(piece)
-    if not set(pattern) & {"%", "_"}:
-        return found
-    stretches = (
-        "".join("." if sign == "_" else f"\\x{{{ord(sign):x}}}" for sign in stretch) for stretch in pattern.split("%")
-    )
-    return found & text.rlike(r"(?s)\A" + "".join(f"(?>.*?{stretch})" for stretch in stretches))
+    return f"sha2(concat({f', {literal(_KEY_SEPARATOR)}, '.join(parts)}), 256)"

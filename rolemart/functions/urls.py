@@ -2,8 +2,7 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from rolemart.functions import literal
 
 
 def origin(url: str) -> str:
@@ -12,30 +11,29 @@ def origin(url: str) -> str:
     return f"{parts.scheme}://{parts.netloc}"
 
 
-def absolute_url(site: str, href: Column) -> Column:
-    """Resolve a link against the root of ``site``; null if the link is null or empty."""
-    path = F.regexp_extract(href, r"\A/?([^?#]*)", 1)
-    query_and_fragment = F.regexp_extract(href, r"(?s)[?#].*", 0)
-    return (
-        F.when(href.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), href)
-        .when(href.startswith("//"), F.concat(F.lit(f"{urlsplit(site).scheme}:"), href))
-        .when(href.rlike(r"\A[?#]"), F.concat(F.lit(origin(site)), href))
-        .when(href != "", F.concat(F.lit(origin(site)), _without_dot_segments(path), query_and_fragment))
-    )
+def absolute_url(site: str, href: str) -> str:
+    """Resolve the link in ``href`` against the root of the address ``site``; null if it is null or empty."""
+    root, scheme = literal(origin(site)), literal(f"{urlsplit(site).scheme}:")
+    path = rf"regexp_extract({href}, r'\A/?([^?#]*)')"
+    query_and_fragment = f"regexp_extract({href}, '(?s)[?#].*', 0)"
+    return rf"""CASE
+        WHEN startswith({href}, '//') THEN {scheme} || {href}
+        WHEN left({href}, 1) IN ('?', '#') OR startswith({href}, '/') AND NOT contains({href}, '/.') THEN {root} || {href}
+        WHEN {href} RLIKE r'\A[A-Za-z][A-Za-z0-9+.-]*:' THEN {href}
+        WHEN {href} != '' THEN {root} || {_without_dot_segments(path)} || {query_and_fragment}
+    END"""
 
 
-def last_segment(url: Column | str) -> Column:
+def last_segment(url: str) -> str:
     """What follows the last slash once trailing slashes are dropped."""
-    return F.substring_index(F.rtrim(url, F.lit("/")), "/", -1)
+    return f"substring_index(trim(TRAILING '/' FROM {url}), '/', -1)"
 
 
-def _without_dot_segments(path: Column) -> Column:
+def _without_dot_segments(path: str) -> str:
     """``path``, taken from the root, with its ``.`` and ``..`` segments resolved."""
-    segments = F.split(F.regexp_replace(path, r"(?<![^/])(\.\.?)\z", "$1/"), "/")
-    return F.aggregate(
-        segments,
-        F.lit(""),
-        lambda walked, segment: F.when(segment == ".", walked)
-        .when(segment == "..", F.regexp_replace(walked, r"/[^/]*\z", ""))
-        .otherwise(F.concat(walked, F.lit("/"), segment)),
-    )
+    segments = rf"split(regexp_replace({path}, r'(?<![^/])(\.\.?)\z', '$1/'), '/')"
+    return rf"""aggregate({segments}, '', (walked, segment) -> CASE segment
+        WHEN '.' THEN walked
+        WHEN '..' THEN regexp_replace(walked, r'/[^/]*\z', '')
+        ELSE walked || '/' || segment
+    END)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.functions.postings import posting_date
+from rolemart.functions.postings import POSTING_DATE
 from rolemart.functions.text import normalize
 from rolemart.operators.components import connected_components
 from rolemart.operators.joins import join_summary
@@ -19,15 +19,11 @@ def reposts(vacancies: DataFrame) -> DataFrame:
 
     Texts are compared by their SHA-256 digest, so they are read once and never shuffled.
     """
-    wording = F.expr(
-        """concat_ws(' ',
-            octet_length(company_key), company_key, octet_length(lower(title)), lower(title), lower(description_text)
-        )"""
-    )
+    # Stating their lengths keeps the end of one text from passing for the start of the next.
+    wording = "octet_length(company_key), octet_length(lower(title)), company_key, lower(title), lower(description_text)"
+    job = f"unhex(sha2(concat_ws(' ', {wording}), 256)) AS job"
     described = vacancies.dropna(subset=["company_key", "title", "description_text"])
-    postings = materialize(
-        described.select(F.sha2(wording, 256).alias("job"), posting_date().alias("vacancy_date"), "vacancy_uid", "company_key")
-    )
+    postings = materialize(described.selectExpr(job, f"{POSTING_DATE} AS vacancy_date", "vacancy_uid", "company_key"))
     repeated = postings.groupBy("job").agg(F.count("*").alias("postings_count")).where("postings_count > 1")
     order = ["vacancy_date", "vacancy_uid"]
     return with_running(
@@ -51,8 +47,8 @@ def reposts(vacancies: DataFrame) -> DataFrame:
 def employer_groups(silver: Tables) -> DataFrame:
     """Each company key with the employer that it belongs to: all keys chained by an equal name, url or site."""
     companies = silver.read(COMPANIES)
-    values = F.posexplode(F.array(*map(normalize, _IDENTIFYING_FIELDS))).alias("field", "value")
-    marks = companies.select(F.col("company_key").alias("vertex"), values).where(F.isnotnull("value"))
+    values = f"posexplode(array({', '.join(map(normalize, _IDENTIFYING_FIELDS))})) AS (field, value)"
+    marks = companies.selectExpr("company_key AS vertex", values).where("value IS NOT NULL")
     # The keys that share a value are each linked to the least of them, not to one another.
     hubs = marks.groupBy("value", "field").agg(F.min("vertex").alias("neighbour"), F.count("*").alias("sharers"))
     edges = join_summary(marks, hubs.where("sharers > 1"), ["value", "field"]).where("vertex != neighbour")

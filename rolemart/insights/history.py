@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.functions.postings import salary_midpoint
+from rolemart.functions.postings import SALARY_MIDPOINT
 from rolemart.operators.running import equal_runs
 from rolemart.plans.payloads import VERSION_AGE, accepted_versions
 
@@ -36,10 +36,9 @@ def market_on(bronze: DataFrame, days: Sequence[date]) -> DataFrame:
     Bronze is read and shuffled once for all days: each posting keeps one candidate version per day.
     """
     cutoffs = {day: datetime.combine(day, time.min, UTC) for day in days}
-    versions = accepted_versions(bronze.where(F.col("ingested_at") < max(cutoffs.values()))).select(
-        "vacancy_uid",
-        F.struct(*VERSION_AGE, "source", "company_key", "remote", salary_midpoint().alias("pay")).alias("version"),
-    )
+    version = F.struct(*VERSION_AGE, "source", "company_key", "remote", F.expr(f"{SALARY_MIDPOINT} AS pay"))
+    in_time = bronze.where(F.col("ingested_at") < max(cutoffs.values()))
+    versions = accepted_versions(in_time).select("vacancy_uid", version.alias("version"))
     known = (
         F.struct(
             F.lit(day).alias("as_of"),

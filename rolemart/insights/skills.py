@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolemart.functions.postings import posting_date
+from rolemart.functions.postings import POSTING_DATE, POSTING_MONTH
 from rolemart.operators.baskets import baskets, frequent_subsets, item_codes
 from rolemart.operators.joins import join_summary
 from rolemart.operators.ranking import top_per_key
@@ -21,7 +21,7 @@ SIMILAR_POSTINGS = NearestSets(limit=5, least_shared=3, least_jaccard=0.25)
 
 def monthly_trend(silver: Tables, kind: ItemKind = SKILL) -> DataFrame:
     """Each item's postings, share and rank per month, next to those of the calendar month before."""
-    months = silver.read(VACANCIES).select("vacancy_uid", F.trunc(posting_date(), "month").alias("month_start"))
+    months = silver.read(VACANCIES).selectExpr("vacancy_uid", f"{POSTING_MONTH} AS month_start")
     totals = months.groupBy("month_start").agg(F.count("*").alias("total"))
     totals = totals.join(
         totals.selectExpr("add_months(month_start, 1) AS month_start", "total AS previous_total"), "month_start", "left"
@@ -119,7 +119,7 @@ def similar_postings(silver: Tables, since: date, nearest: NearestSets = SIMILAR
         F.col("vacancy_uid").alias("id"),
         # A posting without a company only excludes itself. The marks keep the two kinds of key apart.
         F.expr("coalesce('c' || company_key, 'p' || vacancy_uid) AS owner"),
-        (posting_date() >= F.lit(since)).alias("wanted"),
+        (F.expr(POSTING_DATE) >= F.lit(since)).alias("wanted"),
         "size",
         "codes",
     )

@@ -1,7 +1,6 @@
 """The collector: from fetched pages to postings on the log, with every failure on the error channel."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from rolemart.plans.messages import dead_letter_records, posting_document, posti
 from rolemart.plans.pages import parse_pages
 from rolemart.sources.log import ERRORS_TOPIC, POSTINGS_TOPIC, Log
 from rolemart.sources.scratch import materialize
-from rolemart.sources.warehouse import side_by_side
 
 
 @dataclass(frozen=True)
@@ -30,13 +28,8 @@ class Collector:
         walk = walk_listings(listing_pages, self.board)
         outcomes = materialize(self._outcomes(collected_links(walk, self.max_pages), vacancy_pages))
         failed = F.isnotnull("stage")
-        side_by_side(
-            outcomes.sparkSession,
-            [
-                partial(self.postings_log.publish, posting_records(outcomes.where(~failed), self.postings_topic)),
-                partial(self.errors_log.publish, dead_letter_records(outcomes.where(failed), self.errors_topic)),
-            ],
-        )
+        self.postings_log.publish(posting_records(outcomes.where(~failed), self.postings_topic))
+        self.errors_log.publish(dead_letter_records(outcomes.where(failed), self.errors_topic))
         counters = outcomes.groupBy("crawl_id").agg(
             F.count("*").alias("links_count"),
             F.count_if(~F.col("stage").eqNullSafe("parse")).alias("parsed_count"),
@@ -56,7 +49,7 @@ class Collector:
         keys = ["url", "crawl_id"]
         good = F.isnull("reason")
         pages = parse_pages(vacancy_pages, self.board).withColumns(
-            {"good": good, "document": F.when(good, posting_document())}
+            {"good": good, "document": F.when(good, F.expr(posting_document()))}
         )
         limit = self.postings_log.max_record_bytes
         oversized = F.octet_length("document") > limit if limit else F.lit(False)

@@ -7,12 +7,15 @@ Until it is, a rerun comes to the same decisions and repeats the other writes, e
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.functions.postings import posting_date
+from rolemart.functions import first_that_applies
+from rolemart.functions.postings import POSTING_DATE
+from rolemart.operators.stacking import stacked
 from rolemart.plans import gold, silver
-from rolemart.plans.payloads import VERSION_AGE
+from rolemart.plans.payloads import IS_ACCEPTED, VERSION_AGE
+from rolemart.sources.concurrency import side_by_side
 from rolemart.sources.scratch import materialize, staged
 from rolemart.sources.tables import (
     COMPANIES,
@@ -22,83 +25,81 @@ from rolemart.sources.tables import (
     REJECTED_VACANCIES,
     VACANCIES,
     ItemKind,
+    Table,
 )
-from rolemart.sources.warehouse import Warehouse, side_by_side, stamped
+from rolemart.sources.warehouse import Warehouse, stamped
 
 INSERTED, UPDATED, STALE, UNTOUCHED = "inserted", "updated", "stale", "untouched"
 
 
 class Merge:
-    """One merge of Bronze rows into a warehouse. Creating it reads the rows and decides; its methods write."""
+    """One merge of Bronze rows into a warehouse. Creating it reads the rows and decides; ``run`` writes."""
 
     def __init__(self, warehouse: Warehouse, bronze: DataFrame):
         self.warehouse = warehouse
-        self.bronze = bronze
-        stored = warehouse.read(VACANCIES)
-        changes = silver.current_postings(bronze)
-        self.postings = materialize(_judged(changes, stored, "vacancy_uid", VERSION_AGE, stored_date=posting_date()))
+        changes, stored = silver.sifted_records(bronze), warehouse.read(VACANCIES)
+        self._records = materialize(_judged(changes, stored, "vacancy_uid", VERSION_AGE, stored_date=POSTING_DATE))
+        self.postings = self._records.where(IS_ACCEPTED)
         self.applied = self.postings.where(F.col("outcome") != STALE)
 
     def run(self, kinds: Sequence[ItemKind] = ITEM_KINDS, companies: bool = True, overview: bool = False) -> None:
         """Write the quarantine and the chosen dependent tables, then the postings."""
-        dependents = [self._quarantine, *(partial(self._merge_items, kind) for kind in kinds)]
+        dependents = [partial(step, kind) for kind in kinds for step in (self._replace_links, self._merge_names)]
         if companies:
             dependents.append(partial(merge_companies, self.warehouse, self.postings))
         if overview:
             dependents.append(self._refresh_overview)
-        side_by_side(self.warehouse.spark, dependents)
-        self.warehouse.upsert(VACANCIES, stamped(VACANCIES, self.applied), ["vacancy_uid"])
+        side_by_side(self.warehouse.spark, [self._quarantine, *dependents])
+        self.warehouse.upsert(VACANCIES, _fresh(self.applied, VACANCIES), ["vacancy_uid"])
 
     def affected_days(self) -> DataFrame:
         """The posting dates that applied postings move to or away from."""
-        days = F.explode(F.array_compact(F.array(posting_date(), "stored_date")))
-        return self.applied.select(days.alias("vacancy_date")).distinct()
+        days = self.applied.selectExpr(f"explode(array({POSTING_DATE}, stored_date)) AS vacancy_date")
+        return days.dropna().distinct()
 
     def _quarantine(self) -> None:
         """Store the rejects of these Bronze rows in place of any that an earlier attempt stored for them."""
-        kept = self.warehouse.read(REJECTED_VACANCIES)
-        with staged(stamped(REJECTED_VACANCIES, silver.rejected_records(self.bronze))) as rejected:
-            kept = kept.join(rejected.select(*LOG_POSITION).distinct(), list(LOG_POSITION), "anti")
-            self.warehouse.replace(REJECTED_VACANCIES, kept.unionByName(rejected))
-
-    def _merge_items(self, kind: ItemKind) -> None:
-        """Give applied postings their new links, and the dimension its new names and lesser spellings."""
-        fresh = {table: stamped(table, rows) for table, rows in silver.item_tables(self.applied, kind).items()}
-        stored_names = self.warehouse.read(kind.dimension).select(kind.key, F.col("name").alias("stored_name"))
-        names = fresh[kind.dimension].join(stored_names, kind.key, "left").where("(name >= stored_name) IS NOT TRUE")
-        other_links = self.warehouse.read(kind.links).join(self.applied, "vacancy_uid", "anti")
-        side_by_side(
-            self.warehouse.spark,
-            [
-                partial(self.warehouse.upsert, kind.dimension, names, [kind.key]),
-                partial(self.warehouse.replace, kind.links, other_links.unionByName(fresh[kind.links])),
-            ],
-        )
+        rejected = _fresh(self._records, REJECTED_VACANCIES)
+        self.warehouse.replace_matching(REJECTED_VACANCIES, rejected, rejected.select(*LOG_POSITION).distinct())
+
+    def _replace_links(self, kind: ItemKind) -> None:
+        links = _fresh(self.applied, kind.links)
+        self.warehouse.replace_matching(kind.links, links, self.applied.select("vacancy_uid"))
+
+    def _merge_names(self, kind: ItemKind) -> None:
+        """Give the dimension its new names and lesser spellings."""
+        stored = self.warehouse.read(kind.dimension).selectExpr(kind.key, "name AS stored_name")
+        names = _fresh(self.applied, kind.dimension).join(stored, kind.key, "left")
+        with staged(names.where("stored_name IS NULL OR name < stored_name")) as changes:
+            self.warehouse.upsert(kind.dimension, changes, [kind.key])
 
     def _refresh_overview(self) -> None:
         """Recompute the affected days of the daily mart from the postings as they will stand after the merge."""
         days = self.affected_days()
         unchanged = self.warehouse.read(VACANCIES).join(self.applied, "vacancy_uid", "anti")
-        merged = unchanged.select(*VACANCIES.content).unionByName(self.applied.select(*VACANCIES.content))
-        on_those_days = merged.join(days, posting_date() == F.col("vacancy_date"), "semi")
-        self.warehouse.create(OVERVIEW_DAILY)
-        with staged(gold.overview_daily(on_those_days)) as figures:
+        merged = stacked([unchanged, self.applied]).join(days, F.expr(f"{POSTING_DATE} = vacancy_date"), "semi")
+        with staged(gold.overview_daily(merged)) as figures:
             self.warehouse.replace_partitions(OVERVIEW_DAILY, stamped(OVERVIEW_DAILY, figures))
+            # At most one row per partition of the mart.
             emptied = days.join(figures, "vacancy_date", "anti").collect()
         self.warehouse.remove_days(OVERVIEW_DAILY, (row.vacancy_date for row in emptied))
 
 
 def merge_companies(warehouse: Warehouse, postings: DataFrame) -> DataFrame:
     """Store the companies of ``postings`` that are new or were seen later; return all with their ``outcome``."""
-    stored = warehouse.read(COMPANIES)
-    changes = silver.companies(postings)
-    judged = materialize(_judged(changes, stored, "company_key", ["last_seen_at"], stored_name=F.col("name")))
+    changes, stored = silver.companies(postings), warehouse.read(COMPANIES)
+    judged = materialize(_judged(changes, stored, "company_key", ["last_seen_at"], stored_name="name"))
     warehouse.upsert(COMPANIES, stamped(COMPANIES, judged.where(F.col("outcome") != STALE)), ["company_key"])
     return judged
 
 
-def _judged(changes: DataFrame, stored: DataFrame, key: str, age: Sequence[str], **remembered: Column) -> DataFrame:
+def _fresh(records: DataFrame, table: Table) -> DataFrame:
+    return stamped(table, silver.table_content(records, table))
+
+
+def _judged(changes: DataFrame, stored: DataFrame, key: str, age: Sequence[str], **remembered: str) -> DataFrame:
     """Each change with its ``outcome`` and the ``remembered`` values of the stored row. Only a newer one applies."""
-    known = stored.select(key, F.struct(*age).alias("stored_age"), *(old.alias(name) for name, old in remembered.items()))
-    outcome = F.when(F.isnull("stored_age"), INSERTED).when(F.struct(*age) > F.col("stored_age"), UPDATED)
-    return changes.join(known, key, "left").withColumn("outcome", outcome.otherwise(STALE)).drop("stored_age")
+    own_age = f"struct({', '.join(age)})"
+    known = stored.selectExpr(key, f"{own_age} AS stored_age", *(f"{old} AS {name}" for name, old in remembered.items()))
+    outcome = first_that_applies({INSERTED: "stored_age IS NULL", UPDATED: f"{own_age} > stored_age", STALE: "true"})
+    return changes.join(known, key, "left").selectExpr("* EXCEPT (stored_age)", f"{outcome} AS outcome")

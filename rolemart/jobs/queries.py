@@ -12,7 +12,7 @@ from rolemart.jobs.rebuild import rebuild_gold, rebuild_silver, table_sizes
 from rolemart.plans.gold import item_labels
 from rolemart.plans.messages import as_messages, posting_document, posting_records
 from rolemart.plans.pages import parse_pages
-from rolemart.plans.silver import current_postings
+from rolemart.plans.payloads import latest_versions
 from rolemart.sources import tables
 from rolemart.sources.folder import Folder
 from rolemart.sources.log import POSTINGS_TOPIC, ParquetLog
@@ -25,7 +25,6 @@ def collector_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every posting page and store those that yield no posting, each with its reason."""
     warehouse = ParquetWarehouse.scratch(spark)
     failed = parse_pages(Folder(spark, folder).read(tables.VACANCY_PAGES)).where(F.isnotnull("reason"))
-    warehouse.create(tables.FAILED_PAGES)
     warehouse.replace(tables.FAILED_PAGES, failed.withColumn("stage", F.lit("parse")))
     return warehouse.read(tables.FAILED_PAGES)
 
@@ -34,8 +33,8 @@ def publish_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the posting of every good page, and show the written records as text."""
     log = _scratch_log(spark)
     postings = parse_pages(Folder(spark, folder).read(tables.VACANCY_PAGES)).where(F.isnull("reason"))
-    log.publish(posting_records(postings.withColumn("document", posting_document()), POSTINGS_TOPIC))
-    return as_messages(log.read(spark)).selectExpr(
+    log.publish(posting_records(postings.withColumn("document", F.expr(posting_document())), POSTINGS_TOPIC))
+    return as_messages(log.read(spark, POSTINGS_TOPIC)).selectExpr(
         "kafka_offset AS page_id", "kafka_topic AS topic", "event_key AS record_key", "payload AS record_value", "headers"
     )
 
@@ -96,7 +95,7 @@ def upsert_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Merge Bronze into the stored companies, and show each company with what the merge did to it."""
     given, warehouse = Folder(spark, folder), ParquetWarehouse.scratch(spark)
     warehouse.load(given, tables.COMPANIES)
-    judged = merge_companies(warehouse, current_postings(given.read(tables.VACANCIES_RAW)))
+    judged = merge_companies(warehouse, latest_versions(given.read(tables.VACANCIES_RAW)))
     renamed = (F.col("outcome") == UPDATED) & ~F.col("name").eqNullSafe(F.col("stored_name"))
     outcomes = judged.select("company_key", "outcome", F.when(renamed, F.col("stored_name")).alias("previous_name"))
     key, *attributes = tables.COMPANIES.content

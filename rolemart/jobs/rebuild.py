@@ -1,48 +1,38 @@
 """Rebuilding a layer from the one below it."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from rolemart.functions import literal
 from rolemart.operators.stacking import stacked
 from rolemart.plans.gold import GoldViews
-from rolemart.plans.silver import current_postings, normalized_tables, rejected_records
+from rolemart.plans.silver import sifted_records, table_content
 from rolemart.sources.scratch import staged
-from rolemart.sources.tables import GOLD_TABLES, REJECTED_VACANCIES, SILVER_TABLES, Table, Tables
-from rolemart.sources.warehouse import Warehouse, side_by_side
+from rolemart.sources.tables import GOLD_TABLES, SILVER_TABLES, Table, Tables
+from rolemart.sources.warehouse import Warehouse
 
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Replace the nine Silver tables by what ``bronze`` holds. Versions are resolved once for all of them."""
-    warehouse.create(*SILVER_TABLES)
-    now = datetime.now(UTC)
-
-    def normalize() -> None:
-        with staged(current_postings(bronze)) as postings:
-            warehouse.replace_all(normalized_tables(postings), now)
-
-    def quarantine() -> None:
-        warehouse.replace_all({REJECTED_VACANCIES: rejected_records(bronze)}, now)
-
-    side_by_side(warehouse.spark, [normalize, quarantine])
+    """Replace the nine Silver tables by what ``bronze`` holds. It is read, parsed and shuffled once for all of them."""
+    with staged(sifted_records(bronze)) as records:
+        warehouse.replace_all(SILVER_TABLES, partial(table_content, records))
 
 
 def rebuild_gold(warehouse: Warehouse, silver: Tables, tables: Sequence[Table] = GOLD_TABLES) -> None:
     """Replace the Gold tables by what ``silver`` holds."""
-    warehouse.create(*tables)
-    warehouse.replace_all({table: GoldViews(silver).read(table) for table in tables})
+    warehouse.replace_all(tables, GoldViews(silver).read)
 
 
 def table_sizes(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """A run's report: the rows of each table and the postings that they stand for."""
     return stacked(
-        size_of(warehouse.read(table)).select(F.lit(table.layer).alias("layer"), F.lit(table.name).alias("table_name"), "*")
+        warehouse.read(table).selectExpr(
+            f"{literal(table.layer)} AS layer",
+            f"{literal(table.name)} AS table_name",
+            "count(*) AS row_count",
+            f"zeroifnull(sum({'vacancies_count' if 'vacancies_count' in table.columns else 1})) AS vacancies_total",
+        )
         for table in tables
     )
-
-
-def size_of(rows: DataFrame) -> DataFrame:
-    postings = F.sum("vacancies_count") if "vacancies_count" in rows.columns else F.count("*")
-    return rows.agg(F.count("*").alias("row_count"), F.zeroifnull(postings).alias("vacancies_total"))

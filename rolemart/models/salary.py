@@ -51,10 +51,10 @@ def _described(silver: Tables, currency: str) -> DataFrame:
     item = F.hex(F.xxhash64("kind", "item_key"))
     linked = all_links(silver).groupBy("vacancy_uid").agg(F.collect_list(item).alias("items"))
     categories = F.array(*(F.expr(f"concat_ws('=', '{name}', lower(string({name})))") for name in _CATEGORIES))
-    traits = F.concat(categories, words("title"), F.coalesce("items", F.array()))
+    traits = F.concat(categories, F.expr(words("title")), F.coalesce("items", F.array()))
     return (
         silver.read(VACANCIES)
         .join(linked, "vacancy_uid", "left")
-        .select("vacancy_uid", monthly_pay(currency).alias("stated_salary"), traits.alias("traits"))
+        .select("vacancy_uid", F.expr(monthly_pay(currency)).alias("stated_salary"), traits.alias("traits"))
         .withColumn("role", role("stated_salary"))
     )

@@ -44,7 +44,7 @@ def segment_profiles(silver: Tables, assigned: DataFrame, skills: int = 5, curre
     vacancies = silver.read(VACANCIES)
     members = (
         posting_facts(vacancies)
-        .withColumn("salary_midpoint", monthly_pay(currency))
+        .withColumn("salary_midpoint", F.expr(monthly_pay(currency)))
         .join(assigned, "vacancy_uid", "left")
         .fillna({"segment_no": WITHOUT_SKILLS})
     )

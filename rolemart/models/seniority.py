@@ -21,8 +21,8 @@ def estimate_levels(vacancies: DataFrame) -> Estimates:
     The error is the share of wrong answers. The baseline always answers the commonest level.
     """
     level = F.lower("qualification")
-    title = F.transform(F.array_distinct(words("title")), lambda word: F.concat(F.lit("title:"), word))
-    terms = F.concat(F.flatten(F.array_repeat(title, _TITLE_WEIGHT)), F.array_distinct(words("description_text")))
+    title = f"transform(array_distinct({words('title')}), word -> 'title:' || word)"
+    terms = F.expr(f"flatten(array_repeat({title}, {_TITLE_WEIGHT})) || array_distinct({words('description_text')})")
     postings = vacancies.select(
         "vacancy_uid", F.when(level.isin(LEVELS), level).alias("stated_level"), terms.alias("terms")
     ).withColumn("role", role("stated_level"))

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolemart.operators.joins import join_summary
 from rolemart.sources.scratch import materialize
 
 
@@ -100,7 +101,7 @@ def equal_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
         ) AS (run_no, tracked, rows_count, run_start, run_end)"""
     )
     return (
-        pieces.join(shifts, [*keys, "block"], "left")
+        join_summary(pieces, shifts, [*keys, "block"], "left")
         .withColumn("own_run", F.col("piece_no") + F.zeroifnull("runs_before"))
         .select(*keys, parts)
         .where("run_no > 0")

@@ -2,9 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class Board:
@@ -19,7 +16,5 @@ class Board:
 
 DEFAULT_BOARD = Board()
 
-
-def was_fetched() -> Column:
-    """Whether the board answered with a page and not with an error."""
-    return F.expr("(http_status < 400 AND html IS NOT NULL) IS TRUE")
+# Whether the board answered with a page and not with an error.
+WAS_FETCHED = "((http_status < 400 AND html IS NOT NULL) IS TRUE)"

@@ -7,15 +7,17 @@ all crawls are read at once: a link is new on the lowest page that has it, and p
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolemart.functions import literal
 from rolemart.functions.html import has_link, link_targets
 from rolemart.functions.urls import origin
+from rolemart.operators.columns import with_columns
 from rolemart.operators.joins import join_summary
 from rolemart.operators.ranking import newest_per_key
 from rolemart.operators.running import Fold, with_running
-from rolemart.plans.board import DEFAULT_BOARD, Board, was_fetched
+from rolemart.plans.board import DEFAULT_BOARD, WAS_FETCHED, Board
 from rolemart.sources.scratch import materialize
 
 NO_PAGE_CAP = 0
@@ -25,8 +27,8 @@ _PAGES_PER_BLOCK = 256
 
 def page_links(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
     """The distinct posting links of each fetched page, numbered from 1 in page order."""
-    links = pages.select("page_id", "crawl_id", "page_no", F.posexplode(_posting_links(board)).alias("link_no", "link"))
-    return links.withColumn("link_no", F.col("link_no") + 1)
+    links = pages.selectExpr("*", f"posexplode({_posting_links(board)}) AS (place, link)")
+    return links.selectExpr("page_id", "crawl_id", "page_no", "place + 1 AS link_no", "link")
 
 
 def walk_listings(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
@@ -83,22 +85,20 @@ def collected_links(walk: DataFrame, max_pages: int = NO_PAGE_CAP) -> DataFrame:
     )
 
 
-def _posting_links(board: Board) -> Column:
+def _posting_links(board: Board) -> str:
     hrefs = link_targets("html", board.posting_link_class)
-    paths = F.array_distinct(F.filter(hrefs, lambda href: href.startswith(board.posting_path)))
-    return F.when(was_fetched(), F.transform(paths, lambda path: F.concat(F.lit(origin(board.base_url)), path)))
+    paths = f"array_distinct(filter({hrefs}, href -> startswith(href, {literal(board.posting_path)})))"
+    return f"IF({WAS_FETCHED}, transform({paths}, path -> {literal(origin(board.base_url))} || path), array())"
 
 
 def _read_pages(pages: DataFrame, board: Board) -> DataFrame:
     """What a crawler sees on each page. Of several fetches of one page the last successful one counts."""
-    read = pages.withColumns(
-        {
-            "fetched": was_fetched(),
-            "has_next": has_link("html", board.next_page_class),
-            "links": F.coalesce(F.when(F.col("page_no") > 0, _posting_links(board)), F.array()),
-        }
-    )
-    return newest_per_key(read, ["crawl_id", "page_no"], ["fetched", "fetched_at", "page_id"])
+    seen = {
+        "fetched": WAS_FETCHED,
+        "has_next": has_link("html", board.next_page_class),
+        "links": f"IF(page_no > 0, {_posting_links(board)}, array())",
+    }
+    return newest_per_key(with_columns(pages, seen), ["crawl_id", "page_no"], ["fetched", "fetched_at", "page_id"])
 
 
 def _with_new_links(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemart.functions.postings import posting_date, salary_band, salary_midpoint
+from rolemart.functions.postings import POSTING_DATE, SALARY_MIDPOINT, salary_band
 from rolemart.operators.joins import join_summary
 from rolemart.operators.stacking import stacked_by
 from rolemart.sources.tables import (
@@ -61,7 +61,7 @@ _FIGURES = {
 
 def posting_facts(vacancies: DataFrame) -> DataFrame:
     """Silver postings with the day and the pay that they count with."""
-    return vacancies.withColumns({"vacancy_date": posting_date(), "salary_midpoint": salary_midpoint()})
+    return vacancies.selectExpr("*", f"{POSTING_DATE} AS vacancy_date", f"{SALARY_MIDPOINT} AS salary_midpoint")
 
 
 def posting_figures(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -163,7 +163,7 @@ def company_demand(silver: Tables) -> DataFrame:
 def salary_distribution(vacancies: DataFrame) -> DataFrame:
     """Postings that state a salary, by pay band and by the terms that make salaries comparable."""
     salaried = posting_facts(vacancies).where("salary_from IS NOT NULL OR salary_to IS NOT NULL")
-    banded = salaried.withColumn("salary_bucket", salary_band(F.col("salary_midpoint")))
+    banded = salaried.withColumn("salary_bucket", F.expr(salary_band("salary_midpoint")))
     return posting_figures(banded, list(SALARY_GROUP)).select(*SALARY_DISTRIBUTION.content)
 
 

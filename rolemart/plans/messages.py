@@ -1,80 +1,78 @@
 """The messages of the log: how postings and failures are written to it, and how Bronze stores what it reads."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from rolemart.functions import documents as doc
-from rolemart.functions.documents import to_json_text
-from rolemart.functions.evaluation import once
+from rolemart.functions import literal
+from rolemart.operators.columns import with_columns, with_costly_column
 from rolemart.sources.tables import POSTING_DOCUMENT
 
 # What every message announces after its source.
 _FORMAT_HEADERS = {"schema_version": "1", "content_type": "application/json"}
+_NESTED_MEMBERS = {
+    "company": "struct(company_id AS id, company_name AS name, company_url AS url, company_site AS site)",
+    "salary": "struct(salary_from, salary_to, currency, formatted, period)",
+}
 
 
-def posting_document() -> Column:
-    """The JSON document of a parsed page, with every member present."""
-    nested = {
-        "company": F.struct(*(F.col(f"company_{name}").alias(name) for name in ("id", "name", "url", "site"))),
-        "salary": F.struct("salary_from", "salary_to", "currency", "formatted", "period"),
-    }
-    return to_json_text(F.struct(*(nested[name].alias(name) if name in nested else name for name in POSTING_DOCUMENT)))
+def posting_document() -> str:
+    """SQL for the JSON document of a parsed page, with every member present."""
+    members = (f"{_NESTED_MEMBERS.get(name, name)} AS {name}" for name in POSTING_DOCUMENT)
+    return doc.to_json_text(f"struct({', '.join(members)})")
 
 
 def posting_records(postings: DataFrame, topic: str) -> DataFrame:
     """Each ``document`` as a log record, keyed by the posting's id so that its versions stay in order."""
-    return _records(postings, topic, key=F.col("id"), value=F.col("document"))
+    return _records(postings, topic, key="id", value="document")
 
 
 def dead_letter_records(failures: DataFrame, topic: str) -> DataFrame:
     """Each failure as a keyless log record. Only a posting that was parsed has a ``vacancy_id`` to report."""
-    vacancy_id = F.when(F.col("stage") == "publish", F.col("id")).alias("vacancy_id")
-    letter = F.to_json(F.struct("stage", "source", vacancy_id, "url", "error"), {"ignoreNullFields": "true"})
-    return _records(failures, topic, key=F.lit(None), value=letter)
+    letter = "struct(stage, source, IF(stage = 'publish', id, NULL) AS vacancy_id, url, error)"
+    return _records(failures, topic, key="NULL", value=f"to_json({letter}, map('ignoreNullFields', 'true'))")
 
 
 def read_dead_letters(records: DataFrame) -> DataFrame:
     """The records that hold a dead letter, a JSON object that names a ``url``, with its ``stage`` and ``error``."""
-    doc.accept_repeated_members(records.sparkSession)
-    letters = records.withColumn("letter", once(doc.parse_document(F.expr("try_validate_utf8(string(record_value))"))))
-    return letters.withColumns(
-        {name: F.try_variant_get("letter", f"$.{name}", "string") for name in ("stage", "error")}
-        | {"url": doc.as_text(doc.member("letter", "url"))}
-    ).where("url != ''")
+    shape = dict.fromkeys(["url", "stage", "error"])
+    texts = with_columns(records, {"json": doc.marked("try_validate_utf8(string(record_value))")})
+    letters = with_costly_column(texts, "reading", doc.read_object("json", shape))
+    members = {name: doc.as_text(doc.member(f"letter.{name}")) for name in shape}
+    return with_columns(letters, {"letter": "get(reading.items, 0)"} | members).where(
+        f"url != '' AND {doc.document_status('json', 'reading')} = 'ok'"
+    )
 
 
 def as_messages(records: DataFrame) -> DataFrame:
     """Log records in Bronze's columns. Bytes are read as UTF-8, with U+FFFD standing in for invalid ones."""
-    headers = F.transform("headers", lambda header: header.withField("value", _text(header["value"])))
-    return records.select(
-        F.col("topic").alias("kafka_topic"),
-        F.col("record_partition").alias("kafka_partition"),
-        F.col("record_offset").alias("kafka_offset"),
-        F.col("record_timestamp").alias("kafka_timestamp"),
-        F.col("timestamp_type").alias("kafka_timestamp_type"),
-        _text(F.col("record_key")).alias("event_key"),
-        _text(F.col("record_value")).alias("payload"),
-        headers.alias("headers"),
+    header = f"IF(header IS NULL, NULL, named_struct('key', header.key, 'value', {_text('header.value')}))"
+    return records.selectExpr(
+        "topic AS kafka_topic",
+        "record_partition AS kafka_partition",
+        "record_offset AS kafka_offset",
+        "record_timestamp AS kafka_timestamp",
+        "timestamp_type AS kafka_timestamp_type",
+        f"{_text('record_key')} AS event_key",
+        f"{_text('record_value')} AS payload",
+        f"transform(headers, header -> {header}) AS headers",
     )
 
 
-def _records(rows: DataFrame, topic: str, key: Column, value: Column) -> DataFrame:
+def _records(rows: DataFrame, topic: str, key: str, value: str) -> DataFrame:
     """A broker numbers and stamps records itself. In a file log they stand by their page and its fetch time."""
-    announced = {"source": F.col("source")} | {name: F.lit(text) for name, text in _FORMAT_HEADERS.items()}
-    headers = (
-        F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value")) for name, text in announced.items()
-    )
-    return rows.select(
-        F.lit(topic).alias("topic"),
-        F.lit(0).alias("record_partition"),
-        F.col("page_id").alias("record_offset"),
-        F.col("fetched_at").alias("record_timestamp"),
-        F.when(F.isnull("fetched_at"), -1).otherwise(0).alias("timestamp_type"),
-        key.cast("binary").alias("record_key"),
-        value.cast("binary").alias("record_value"),
-        F.array(*headers).alias("headers"),
+    announced = {"source": "source"} | {name: literal(text) for name, text in _FORMAT_HEADERS.items()}
+    headers = (f"named_struct('key', '{name}', 'value', binary({text}))" for name, text in announced.items())
+    return rows.selectExpr(
+        f"{literal(topic)} AS topic",
+        "0 AS record_partition",
+        "page_id AS record_offset",
+        "fetched_at AS record_timestamp",
+        "IF(fetched_at IS NULL, -1, 0) AS timestamp_type",
+        f"binary({key}) AS record_key",
+        f"binary({value}) AS record_value",
+        f"array({', '.join(headers)}) AS headers",
     )
 
 
-def _text(data: Column) -> Column:
-    return F.make_valid_utf8(data.cast("string"))
+def _text(data: str) -> str:
+    return f"make_valid_utf8(string({data}))"

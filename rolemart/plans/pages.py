@@ -1,18 +1,20 @@
 """Turning a posting's page into a typed posting, or into the reason why it isn't one.
 
-A page embeds two JSON documents: the board's own state and a schema.org ``JobPosting`` in JSON-LD. Neither has
-a dependable shape, so both are held as variants. Each field is first chosen from them and then read as its
-type; a value that is stated but can't be read fails the page.
+A page embeds two JSON documents: the board's own ``state`` and a schema.org ``JobPosting`` in JSON-LD, ``ld``.
+Each field is first chosen from them and then read as its type; a value that is stated but can't be read fails
+the page. All of it happens within the row, in one pass and without a shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 
 from rolemart.functions import documents as doc
-from rolemart.functions.evaluation import once
-from rolemart.functions.html import html_to_text, script_content
+from rolemart.functions import first_that_applies, literal
+from rolemart.functions.html import html_to_text, script_content, scripts
 from rolemart.functions.urls import absolute_url, last_segment
-from rolemart.plans.board import DEFAULT_BOARD, Board, was_fetched
+from rolemart.operators.columns import with_columns, with_costly_column
+from rolemart.plans.board import DEFAULT_BOARD, WAS_FETCHED, Board
 
 # The attributes of the script element that holds each document.
 _BLOCKS = {
@@ -22,11 +24,11 @@ _BLOCKS = {
 
 # Each single-valued field: how it is read, then where it is found. A blank value gives way to the next place.
 _FIELDS = {
-    "id": (doc.as_identifier, "state.vacancy.id", "ld.identifier.value", "fallback.id"),
-    "title": (doc.as_text, "state.vacancy.title", "ld.title", "fallback.title"),
+    "id": (doc.as_identifier, "state.vacancy.id", "ld.identifier.value", "NULL"),
+    "title": (doc.as_text, "state.vacancy.title", "ld.title", "NULL"),
     "company_id": (doc.as_integer, "state.vacancy.company.id"),
     "company_name": (doc.as_text, "state.company.name", "ld.hiringOrganization.name"),
-    "company_href": (doc.as_text, "state.company.href", "fallback.none"),
+    "company_url": (doc.as_text, "state.company.href", "NULL"),
     "company_site": (doc.as_text, "state.company.url.href", "ld.hiringOrganization.sameAs"),
     "description_html": (doc.as_text, "state.vacancy.description", "ld.description"),
     "date_posted": (doc.as_date, "ld.datePosted"),
@@ -43,140 +45,154 @@ _FIELDS = {
     "qualification": (doc.as_text, "state.vacancy.qualification"),
     "salary_qualification": (doc.as_text, "state.vacancy.salaryQualification.title"),
     "banner_description": (doc.as_text, "state.vacancy.bannerDescription"),
-    "salary_from": (doc.as_amount, "ld_salary.value.minValue", "ld_salary.value.value | state_salary.from"),
-    "salary_to": (doc.as_amount, "ld_salary.value.maxValue | state_salary.to"),
-    "currency": (doc.as_text, "ld_salary.currency | state_salary.currency"),
-    "formatted": (doc.as_text, "state_salary.formatted"),
-    "period": (doc.as_text, "ld_salary.value.unitText"),
 }
+# The lists of objects whose titles are taken.
 _TITLE_LISTS = {"skills": "state.vacancy.skills", "specializations": "state.vacancy.divisions"}
-_OBJECTS = ("state", "ld", "state.vacancy", "state.company", "ld.hiringOrganization")
-_ADDRESS_PARTS = ("addressLocality", "addressRegion", "addressCountry")
+# The members that must be objects if they are there at all.
+_OBJECTS = ("state.vacancy", "state.company", "ld.hiringOrganization")
+# The salary objects, the preferred one first, and how the fields taken from them are read.
+_SALARIES = ("state.vacancy.salary", "ld.baseSalary")
+_SALARY_FIELDS = {
+    "salary_from": doc.as_amount,
+    "salary_to": doc.as_amount,
+    "currency": doc.as_text,
+    "formatted": doc.as_text,
+    "period": doc.as_text,
+}
 # The board states its own salaries per month.
 _STATE_SALARY_PERIOD = "MONTH"
+_PLACES = "ld.jobLocation"
+_ADDRESS_PARTS = ("addressLocality", "addressRegion", "addressCountry")
+_PAGE_COLUMNS = ("page_id", "crawl_id", "fetched_at", "url")
 
 
 def embedded_blocks(pages: DataFrame) -> DataFrame:
-    """Add the text, the status and the parsed value of both documents: ``ld_text``, ``ld_status``, ``ld`` and so on."""
-    doc.accept_repeated_members(pages.sparkSession)
-    return (
-        pages.withColumns({f"{block}_text": script_content("html", tag) for block, tag in _BLOCKS.items()})
-        .withColumns({block: doc.parse_document(f"{block}_text") for block in _BLOCKS})
-        .withColumns({f"{block}_status": _block_status(block) for block in _BLOCKS})
-    )
+    """Add the text, the status and the members of both documents: ``ld_text``, ``ld_status``, ``ld`` and so on."""
+    shapes, columns = _shapes(), {"scripts": scripts("html")}
+    for block, attributes in _BLOCKS.items():
+        columns |= {
+            f"{block}_text": script_content("scripts", attributes),
+            f"{block}_json": doc.marked(f"{block}_text"),
+            f"{block}_read": doc.read_object(f"{block}_json", shapes[block]),
+            f"{block}_status": doc.document_status(f"{block}_json", f"{block}_read"),
+            block: f"get({block}_read.items, 0)",
+        }
+    return with_columns(pages, columns)
 
 
 def parse_pages(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
     """One row per page with the posting's fields, and with a ``reason`` and an ``error`` if it yields no posting."""
-    chosen = _with_salary_objects(embedded_blocks(pages)).withColumn("fallback", _fallbacks())
-    chosen = chosen.withColumns(
-        {f"stated_{name}": _first_given(*places) for name, (_, *places) in _FIELDS.items()}
-        | {f"stated_{name}": _titles(place) for name, place in _TITLE_LISTS.items()}
-    )
-    typed = chosen.withColumns(
-        {name: read(F.col(f"stated_{name}")) for name, (read, *_) in _FIELDS.items()}
-        | {name: F.transform(f"stated_{name}", doc.as_text) for name in _TITLE_LISTS}
-    )
-    from_state = F.isnotnull("state_salary")
-    return typed.withColumn("failure", once(_failure())).select(
-        "page_id",
-        "crawl_id",
-        "fetched_at",
-        "failure.*",
-        F.lit(board.source).alias("source"),
-        "url",
-        *(name for name in _FIELDS if name not in ("company_href", "period")),
-        *_TITLE_LISTS,
-        absolute_url(board.base_url, F.col("company_href")).alias("company_url"),
-        html_to_text(F.col("description_html")).alias("description_text"),
-        _place_names(_at("ld.jobLocation")).alias("locations"),
-        F.when(from_state, _STATE_SALARY_PERIOD).otherwise(F.col("period")).alias("period"),
-        F.when(from_state, "state").when(F.isnotnull("ld_salary"), "json_ld").otherwise("none").alias("origin"),
+    readers = {name: read for name, (read, *_) in _FIELDS.items()} | _SALARY_FIELDS
+    stated = _stated_values(embedded_blocks(with_columns(pages, {"fetched": WAS_FETCHED})))
+    typed = with_columns(
+        stated,
+        {name: read(f"stated_{name}") for name, read in readers.items()}
+        | {name: _given_texts(f"stated_{name}") for name in _TITLE_LISTS},
     )
-
-
-def _at(place: str) -> Column:
-    """The value at ``column.member.member``, or at whichever of ``place | place`` exists."""
-    found = []
-    for alternative in place.split(" | "):
-        column, _, path = alternative.partition(".")
-        found.append(doc.member(column, path) if path else F.col(column))
-    return F.coalesce(*found) if len(found) > 1 else found[0]
-
-
-def _first_given(*places: str) -> Column:
-    """The first value that isn't blank, or else the last one as it is."""
-    *preferred, last = map(_at, places)
-    return F.coalesce(*map(doc.unless_blank, preferred), last) if preferred else last
-
-
-def _fallbacks() -> Column:
-    return F.to_variant_object(F.struct(last_segment("url").alias("id"), F.lit("").alias("title")))
-
-
-def _block_status(block: str) -> Column:
-    return (
-        F.when(F.isnull(f"{block}_text"), "missing")
-        .when(F.isnull(block), "malformed")
-        .when(doc.is_object(block), "ok")
-        .otherwise("not_object")
+    kept = (*_PAGE_COLUMNS, "error", "origin", *readers, *_TITLE_LISTS)
+    columns = {name: name for name in kept} | {
+        "reason": "substring_index(error, ':', 1)",
+        "source": literal(board.source),
+        "id": f"coalesce(id, {last_segment('url')})",
+        "title": "coalesce(title, '')",
+        "company_url": absolute_url(board.base_url, "company_url"),
+        "description_text": html_to_text("description_html"),
+        "locations": _place_names("stated_locations"),
+        "period": f"IF(origin = 'state', '{_STATE_SALARY_PERIOD}', period)",
+    }
+    judged = with_costly_column(typed, "error", f"coalesce(document_error, {_value_error(readers)})")
+    return judged.selectExpr(*(f"{expression} AS {name}" for name, expression in columns.items()))
+
+
+def _shapes() -> dict[str, doc.Shape]:
+    """The members of each document that anything is taken from."""
+    values = [*(place for _, *places in _FIELDS.values() for place in places), *_SALARIES, _PLACES]
+    shapes = {}
+    for place, shape in (dict.fromkeys(values) | dict.fromkeys(_TITLE_LISTS.values(), [{"title": None}])).items():
+        *parents, name = place.split(".")
+        parent = shapes
+        for step in parents:
+            parent = parent.setdefault(step, {})
+        parent[name] = shape
+    return shapes
+
+
+def _stated_values(pages: DataFrame) -> DataFrame:
+    """The value that each field is to be read from. A salary comes wholly from the first object with any member."""
+    own, listed = (doc.first_given(doc.member(place), "NULL") for place in _SALARIES)
+    salaries = {
+        "own": doc.members(own, "from", "to", "currency", "formatted"),
+        "listed": f"IF(own IS NULL, {doc.members(listed, 'currency', 'value')}, NULL)",
+        "amounts": doc.members("listed.value", "minValue", "maxValue", "value", "unitText"),
+    }
+    values = {
+        **{name: doc.first_given(*map(doc.member, places)) for name, (_, *places) in _FIELDS.items()},
+        **{name: doc.member(f"{place}.title") for name, place in _TITLE_LISTS.items()},
+        "locations": doc.member(_PLACES),
+        "salary_from": f"coalesce(own.from, {doc.first_given('amounts.minValue', 'amounts.value')})",
+        "salary_to": "coalesce(own.to, amounts.maxValue)",
+        "currency": "coalesce(own.currency, listed.currency)",
+        "formatted": "own.formatted",
+        "period": "amounts.unitText",
+    }
+    return with_columns(pages, salaries).selectExpr(
+        *_PAGE_COLUMNS,
+        f"{_document_error()} AS document_error",
+        "CASE WHEN own IS NOT NULL THEN 'state' WHEN listed IS NOT NULL THEN 'json_ld' ELSE 'none' END AS origin",
+        *(f"{value} AS stated_{name}" for name, value in values.items()),
     )
 
 
-def _with_salary_objects(pages: DataFrame) -> DataFrame:
-    """Keep the state's salary if it has any member, else that of the JSON-LD. The two are never mixed."""
-    state, ld = (
-        F.when(doc.is_object(salary), doc.unless_blank(salary))
-        for salary in (_at("state.vacancy.salary"), _at("ld.baseSalary"))
+def _given_texts(values: str) -> str:
+    given = f"filter({values}, entry -> {doc.is_given('entry')})"
+    return f"coalesce(transform({given}, entry -> {doc.as_text('entry')}), array())"
+
+
+def _place_names(job_location: str) -> str:
+    """The address of each place, as text or joined from its parts; without an address, the place's own name."""
+    part_name = f"coalesce({doc.as_text('part')}, nullif({doc.as_text('named.name')}, ''))"
+    part_name = f"transform(array({doc.members('part', 'name')}), named -> {part_name})[0]"
+    parts = f"array({', '.join(f'place.parts.{part}' for part in _ADDRESS_PARTS)})"
+    joined = f"array_join(transform({parts}, part -> {part_name}), ', ')"
+    plain = f"coalesce({doc.as_text('place.address')}, {doc.as_text('place.name')})"
+    places = f"coalesce({doc.elements(job_location)}, array({job_location}))"
+    for step in (
+        doc.members("place", "address", "name"),
+        f"named_struct('parts', {doc.members('place.address', *_ADDRESS_PARTS)}, 'plain', {plain})",
+        f"IF(place.parts IS NULL, place.plain, {joined})",
+    ):
+        places = f"transform({places}, place -> {step})"
+    return f"filter({places}, place -> place != '')"
+
+
+def _document_error() -> str:
+    """``reason: detail`` if the page has no usable documents."""
+
+    def misfits(place: str) -> str:
+        block, _, path = place.partition(".")
+        return f"{doc.member(place)} IS NULL AND {doc.has_member(f'{block}_json', path)}"
+
+    return first_that_applies(
+        {
+            "fetch_failed: the board gave no page": "NOT fetched",
+            **{f"bad_json: {block} is no valid JSON": f"{block}_status = 'malformed'" for block in _BLOCKS},
+            **{f"bad_shape: {block} is no object": f"{block}_status = 'not_object'" for block in _BLOCKS},
+            **{f"bad_shape: {place} is no object": misfits(place) for place in _OBJECTS},
+            **{
+                f"bad_shape: {place} is no list of objects": f"{misfits(place)} OR {_holds_null(doc.member(place))}"
+                for place in _TITLE_LISTS.values()
+            },
+        }
     )
-    return pages.withColumn("state_salary", state).withColumn("ld_salary", F.when(F.isnull("state_salary"), ld))
-
 
-def _titles(place: str) -> Column:
-    titles = F.transform(doc.as_list(_at(place)), lambda entry: doc.member(entry, "title"))
-    return F.coalesce(F.filter(titles, lambda title: ~doc.is_blank(title)), F.array())
 
-
-def _place_names(job_location: Column) -> Column:
-    places = F.coalesce(doc.as_list(job_location), F.array(job_location))
-    return F.filter(F.transform(places, _place_name), lambda name: name != "")
-
-
-def _place_name(place: Column) -> Column:
-    """The address of a place, as text or joined from its parts; without an address, the place's own name."""
-    address = doc.member(place, "address")
-    parts = F.transform(
-        F.array(*(doc.member(place, f"address.{part}") for part in _ADDRESS_PARTS)),
-        lambda part: F.coalesce(doc.as_text(part), F.nullif(doc.as_text(doc.member(part, "name")), F.lit(""))),
-    )
-    return F.when(doc.is_object(address), F.array_join(parts, ", ")).otherwise(
-        F.coalesce(doc.as_text(address), doc.as_text(doc.member(place, "name")))
+def _value_error(fields: Iterable[str]) -> str:
+    """``reason: detail`` if a stated value couldn't be read as its type."""
+    return first_that_applies(
+        {f"bad_value: {name} is unreadable": f"{name} IS NULL AND stated_{name} IS NOT NULL" for name in fields}
+        | {f"bad_value: a title in {name} is no text": _holds_null(name) for name in _TITLE_LISTS}
     )
 
 
-def _failure() -> Column:
-    """The ``reason`` and ``error`` of the first check that the page fails; null if it passes them all."""
-
-    def holds_non_object(place: str) -> Column:
-        all_objects = F.forall(doc.as_list(_at(place)), doc.is_object)
-        return _at(place).isNotNull() & ~all_objects.eqNullSafe(True)
-
-    checks = {
-        "fetch_failed": {"the page wasn't fetched": ~was_fetched()},
-        "bad_json": {f"{block} isn't valid JSON": F.col(f"{block}_status") == "malformed" for block in _BLOCKS},
-        "bad_shape": {
-            **{f"{place} is no object": _at(place).isNotNull() & ~doc.is_object(_at(place)) for place in _OBJECTS},
-            **{f"{place} is no list of objects": holds_non_object(place) for place in _TITLE_LISTS.values()},
-        },
-        "bad_value": {
-            **{f"{name} is unreadable": F.isnull(name) & doc.is_stated(F.col(f"stated_{name}")) for name in _FIELDS},
-            **{f"a title in {name} is no text": F.exists(name, F.isnull) for name in _TITLE_LISTS},
-        },
-    }
-    return F.coalesce(
-        *(
-            F.when(fails, F.struct(F.lit(reason).alias("reason"), F.lit(error).alias("error")))
-            for reason, errors in checks.items()
-            for error, fails in errors.items()
-        )
-    )
+def _holds_null(entries: str) -> str:
+    return f"size({entries}) > 0 AND get(sort_array({entries}), 0) IS NULL"

@@ -1,11 +1,12 @@
 """Reading Bronze payloads: parse them, tell usable from unusable ones, then clean, type and key the postings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolemart.functions import first_that_applies
 from rolemart.functions.dates import iso_date, iso_instant
-from rolemart.functions.evaluation import once
 from rolemart.functions.text import clean, hash_key, normalize
+from rolemart.operators.columns import with_columns, with_costly_column
 from rolemart.operators.ranking import newest_per_key
 from rolemart.sources.tables import POSTING_DOCUMENT
 
@@ -17,42 +18,41 @@ VERSION_AGE = (
     "bronze_kafka_partition",
     "bronze_kafka_topic",
 )
-INVALID_JSON, MISSING_SOURCE, MISSING_ID = REJECT_REASONS = ("invalid_json", "missing_source", "missing_vacancy_id")
-
-_UNREAD = "_unread_payload"
-_PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREAD, "allowNonNumericNumbers": "false"}
+# Why a row can't become a posting; the first that applies is given.
+REJECT_REASONS = {
+    "invalid_json": "is_corrupt",
+    "missing_source": "source IS NULL",
+    "missing_vacancy_id": "vacancy_id IS NULL",
+}
+IS_ACCEPTED = "reject_reason IS NULL"
+DESCRIPTIONS = ("description_html", "description_text")
+
+_PARSER_OPTIONS = "map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', 'unread', 'allowNonNumericNumbers', 'false')"
 _TEMPORAL_MEMBERS = {"date_posted": iso_date, "valid_through": iso_date, "published_at": iso_instant}
 
 
-def parse_payloads(bronze: DataFrame) -> DataFrame:
+def parse_payloads(bronze: DataFrame, descriptions: bool = False) -> DataFrame:
     """Each row under ``bronze_`` names, with ``is_corrupt`` and the raw members of its posting document.
 
     A payload is corrupt if it isn't blank and is no JSON object or has a member of the wrong type. Its members
-    are all null then.
+    are all null then. Descriptions are half of a payload and can't be of a wrong type, so they are read on request.
     """
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in (POSTING_DOCUMENT | {_UNREAD: "string"}).items())
-    parsed = bronze.toDF(*(f"bronze_{name}" for name in bronze.columns)).withColumn(
-        "parsed", once(F.from_json("bronze_payload", schema, _PARSER_OPTIONS))
+    members = [name for name in POSTING_DOCUMENT if descriptions or name not in DESCRIPTIONS]
+    schema = ", ".join(f"{name} {POSTING_DOCUMENT[name]}" for name in members)
+    renamed = bronze.toDF(*(f"bronze_{name}" for name in bronze.columns))
+    document = f"from_json(bronze_payload, '{schema}, unread string', {_PARSER_OPTIONS})"
+    return with_costly_column(renamed, "parsed", document).selectExpr(
+        "* EXCEPT (parsed)",
+        r"(parsed.unread RLIKE r'\S') IS TRUE AS is_corrupt",
+        *(f"IF(parsed.unread IS NULL, parsed.{name}, NULL) AS {name}" for name in members),
     )
-    return parsed.selectExpr(
-        "*",
-        rf"(parsed.{_UNREAD} RLIKE r'\S') IS TRUE AS is_corrupt",
-        *(f"IF(parsed.{_UNREAD} IS NULL, parsed.{name}, NULL) AS {name}" for name in POSTING_DOCUMENT),
-    ).drop("parsed")
 
 
-def identify(bronze: DataFrame) -> DataFrame:
+def identify(bronze: DataFrame, descriptions: bool = False) -> DataFrame:
     """Parsed rows with the posting that they are a version of, or else with a ``reject_reason``."""
-    reason = (
-        F.when(F.col("is_corrupt"), INVALID_JSON)
-        .when(F.isnull("source"), MISSING_SOURCE)
-        .when(F.isnull("vacancy_id"), MISSING_ID)
-    )
-    return (
-        parse_payloads(bronze)
-        .withColumns({"source": normalize("source"), "vacancy_id": clean("id")})
-        .withColumns({"vacancy_uid": hash_key("source", "vacancy_id"), "reject_reason": reason})
-    )
+    names = {"source": normalize("source"), "vacancy_id": clean("id")}
+    verdict = {"vacancy_uid": hash_key("source", "vacancy_id"), "reject_reason": first_that_applies(REJECT_REASONS)}
+    return with_columns(with_columns(parse_payloads(bronze, descriptions), names), verdict)
 
 
 def flatten(records: DataFrame) -> DataFrame:
@@ -60,31 +60,45 @@ def flatten(records: DataFrame) -> DataFrame:
 
     A company is known by its id at the source, failing that by its name, its profile or its site.
     """
-    texts = [name for name, sql_type in POSTING_DOCUMENT.items() if sql_type == "string" and name != "source"]
-    cleaned = records.withColumns(
+    texts = [name for name in records.columns if POSTING_DOCUMENT.get(name) == "string" and name != "source"]
+    cleaned = with_columns(
+        records,
         {name: clean(name) for name in texts}
         | {f"company_{name}": clean(f"company.{name}") for name in ("name", "url", "site")}
         | {f"salary_{name}": clean(f"salary.{name}") for name in ("currency", "formatted", "period")}
-        | {name: F.col(f"salary.{name}") for name in ("salary_from", "salary_to")}
-        | {"source_company_id": F.col("company.id")}
-    )
-    identity = F.coalesce(
-        F.col("source_company_id").cast("string"), F.lower(F.coalesce("company_name", "company_url", "company_site"))
+        | {"salary_from": "salary.salary_from", "salary_to": "salary.salary_to", "source_company_id": "company.id"},
     )
-    return cleaned.withColumns(
-        {name: read(F.col(name)) for name, read in _TEMPORAL_MEMBERS.items()} | {"company_identity": identity}
-    ).withColumn("company_key", hash_key(F.coalesce("source", F.lit("")), "company_identity"))
+    company = {
+        "company_identity": "coalesce(string(company.id), lower(coalesce(company_name, company_url, company_site)))",
+        "company_key": hash_key("coalesce(source, '')", "company_identity"),
+    }
+    return with_columns(cleaned, {name: read(name) for name, read in _TEMPORAL_MEMBERS.items()} | company)
 
 
-def accepted_versions(bronze: DataFrame) -> DataFrame:
+def accepted_versions(bronze: DataFrame, descriptions: bool = False) -> DataFrame:
     """Every usable row, flattened."""
-    return flatten(_accepted(bronze))
+    return flatten(identify(bronze, descriptions).where(IS_ACCEPTED))
 
 
-def latest_versions(bronze: DataFrame) -> DataFrame:
+def latest_versions(bronze: DataFrame, descriptions: bool = False) -> DataFrame:
     """The newest usable row of each posting, flattened. Superseded versions are dropped before any text is cleaned."""
-    return flatten(newest_per_key(_accepted(bronze), ["vacancy_uid"], VERSION_AGE))
+    return flatten(newest_per_key(identify(bronze, descriptions).where(IS_ACCEPTED), ["vacancy_uid"], VERSION_AGE))
 
 
-def _accepted(bronze: DataFrame) -> DataFrame:
-    return identify(bronze).where(F.isnull("reject_reason"))
+def latest_or_rejected(bronze: DataFrame) -> DataFrame:
+    """``latest_versions`` together with every rejected row, from a single parse. Only those keep their payload.
+
+    A rejected row is ranked under its place in the log instead of a uid, where it can only tie with its copies.
+    Copies of a usable row are told apart, so that just one of them comes first.
+    """
+    place = "array(bronze_kafka_offset, bronze_kafka_partition, unix_micros(bronze_ingested_at), spark_partition_id())"
+    records = with_columns(
+        identify(bronze, descriptions=True),
+        {
+            "vacancy_uid": f"coalesce(vacancy_uid, string({place}) || bronze_kafka_topic)",
+            "bronze_payload": f"IF({IS_ACCEPTED}, NULL, bronze_payload)",
+            "copy": f"IF({IS_ACCEPTED}, monotonically_increasing_id(), 0)",
+        },
+    )
+    newest_first = Window.partitionBy("vacancy_uid").orderBy(*map(F.desc_nulls_last, VERSION_AGE), "copy")
+    return flatten(records.withColumn("standing", F.rank().over(newest_first)).where("standing = 1"))

@@ -87,7 +87,7 @@ def silver_rejected_vacancies(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     """The newest usable version of each posting in Bronze."""
-    return _current_postings(spark, folder).select(*tables.VACANCIES.content)
+    return payloads.latest_versions(_bronze(spark, folder), descriptions=True).selectExpr(*tables.VACANCIES.content)
 
 
 def silver_companies(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +154,7 @@ def _bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_postings(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.current_postings(_bronze(spark, folder))
+    return payloads.latest_versions(_bronze(spark, folder))
 
 
 def _gold(spark: SparkSession, folder: str, table: tables.Table) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolemart.functions.text import hash_key, squeeze
 from rolemart.operators.ranking import newest_per_key
-from rolemart.plans.payloads import VERSION_AGE, identify, latest_versions
+from rolemart.plans.payloads import IS_ACCEPTED, VERSION_AGE, identify, latest_or_rejected
 from rolemart.sources.tables import (
     COMPANIES,
     ITEM_KINDS,
@@ -26,43 +26,39 @@ _COMPANY_COLUMNS = {
     "site": "company_site",
     "last_seen_at": "bronze_ingested_at",
 }
+# A name has the same key in all sources.
+_ITEM_KEY = f"{hash_key('normalized_name')} AS item_key"
 
 
-def current_postings(bronze: DataFrame) -> DataFrame:
-    """The newest version of each posting with all that the Silver tables take from it."""
-    return latest_versions(bronze).select(*VACANCIES.content, *POSTING_EXTRAS)
+def rejected_records(bronze: DataFrame) -> DataFrame:
+    """The rows that can't become a posting, with the reason and all that is needed to replay them."""
+    return _quarantined(identify(bronze))
 
 
-def normalized_tables(postings: DataFrame) -> dict[Table, DataFrame]:
-    """The content of the eight tables that current postings are split into."""
-    tables = {VACANCIES: postings.select(*VACANCIES.content), COMPANIES: companies(postings)}
-    for kind in ITEM_KINDS:
-        tables |= item_tables(postings, kind)
-    return tables
+def sifted_records(bronze: DataFrame) -> DataFrame:
+    """Current postings and rejected records together, for a job that needs both and should read Bronze once."""
+    kept = (*VACANCIES.content, *POSTING_EXTRAS, "reject_reason", "is_corrupt", "bronze_payload")
+    return latest_or_rejected(bronze).selectExpr(*kept)
 
 
-def rejected_records(bronze: DataFrame) -> DataFrame:
-    """The rows that can't become a posting, with the reason and all that is needed to replay them."""
-    return (
-        identify(bronze)
-        .where(F.isnotnull("reject_reason"))
-        .withColumn("corrupt_record", F.when(F.col("is_corrupt"), F.col("bronze_payload")))
-        .select(*REJECTED_VACANCIES.content)
-    )
+def table_content(sifted: DataFrame, table: Table) -> DataFrame:
+    """What one of the nine Silver tables holds of sifted records."""
+    postings = sifted.where(IS_ACCEPTED)
+    if table is REJECTED_VACANCIES:
+        return _quarantined(sifted)
+    if table is VACANCIES:
+        return postings.selectExpr(*VACANCIES.content)
+    if table is COMPANIES:
+        return companies(postings)
+    (kind,) = (kind for kind in ITEM_KINDS if table in (kind.dimension, kind.links))
+    rows = (item_links if table is kind.links else item_names)(first_mentions(postings, [kind]))
+    return rows.withColumnsRenamed({"item_key": kind.key, "item_position": kind.position}).selectExpr(*table.content)
 
 
 def companies(postings: DataFrame) -> DataFrame:
     """Each company as its most recently sent posting describes it."""
     newest = newest_per_key(postings.where(F.isnotnull("company_key")), ["company_key"], VERSION_AGE)
-    return newest.select(*(F.col(_COMPANY_COLUMNS.get(name, name)).alias(name) for name in COMPANIES.content))
-
-
-def item_tables(postings: DataFrame, kind: ItemKind) -> dict[Table, DataFrame]:
-    """The dimension and the link table of one name list."""
-    mentions = first_mentions(postings, [kind])
-    own_names = {"item_key": kind.key, "item_position": kind.position}
-    contents = {kind.dimension: item_names(mentions), kind.links: item_links(mentions)}
-    return {table: rows.withColumnsRenamed(own_names).select(*table.content) for table, rows in contents.items()}
+    return newest.selectExpr(*(f"{_COMPANY_COLUMNS.get(name, name)} AS {name}" for name in COMPANIES.content))
 
 
 def first_mentions(postings: DataFrame, kinds: Sequence[ItemKind] = ITEM_KINDS) -> DataFrame:
@@ -70,22 +66,14 @@ def first_mentions(postings: DataFrame, kinds: Sequence[ItemKind] = ITEM_KINDS)
 
     Repeats are found by sorting each list within its row, which needs no shuffle.
     """
-    lists = F.stack(F.lit(len(kinds)), *(part for kind in kinds for part in (F.lit(kind.name), kind.plural)))
-    entries = F.transform(
-        F.transform("names", lambda name: squeeze(name)),
-        lambda name, position: F.struct(
-            F.lower(name).alias("normalized_name"), position.alias("item_position"), name.alias("name")
-        ),
-    )
-    firsts = F.filter(
-        "entries",
-        lambda entry, place: (entry["name"] != "")
-        & ~entry["normalized_name"].eqNullSafe(F.get("entries", place - 1)["normalized_name"]),
-    )
+    lists = ", ".join(f"'{kind.name}', {kind.plural}" for kind in kinds)
+    spellings = f"transform(names, name -> {squeeze('name')})"
+    entry = "named_struct('normalized_name', lower(name), 'item_position', place, 'name', name)"
+    is_first = "entry.name != '' AND NOT entry.normalized_name <=> get(entries, place - 1).normalized_name"
     return (
-        postings.select(*POSTING_KEY, lists.alias("kind", "names"))
-        .withColumn("entries", F.sort_array(entries))
-        .select("kind", *POSTING_KEY, F.inline(firsts))
+        postings.selectExpr(*POSTING_KEY, f"stack({len(kinds)}, {lists}) AS (kind, names)")
+        .selectExpr("*", f"sort_array(transform({spellings}, (name, place) -> {entry})) AS entries")
+        .selectExpr("kind", *POSTING_KEY, f"inline(filter(entries, (entry, place) -> {is_first}))")
     )
 
 
@@ -94,8 +82,14 @@ def item_names(mentions: DataFrame) -> DataFrame:
     # Dropping repeats first is a hash aggregation; the least text of all mentions would be found by sorting them.
     spellings = mentions.select("kind", "normalized_name", "name").distinct()
     names = spellings.groupBy("kind", "normalized_name").agg(F.min_by("name", "name").alias("name"))
-    return names.select("kind", hash_key("normalized_name").alias("item_key"), "normalized_name", "name")
+    return names.selectExpr("kind", _ITEM_KEY, "normalized_name", "name")
 
 
 def item_links(mentions: DataFrame) -> DataFrame:
-    return mentions.select("kind", *POSTING_KEY, hash_key("normalized_name").alias("item_key"), "item_position")
+    return mentions.selectExpr("kind", *POSTING_KEY, _ITEM_KEY, "item_position")
+
+
+def _quarantined(records: DataFrame) -> DataFrame:
+    rejected = records.where("reject_reason IS NOT NULL")
+    with_text = rejected.selectExpr("*", "IF(is_corrupt, bronze_payload, NULL) AS corrupt_record")
+    return with_text.selectExpr(*REJECTED_VACANCIES.content)

@@ -5,6 +5,7 @@ the requests that it matches, and grouping and ranking then go by that number.
 """
 
 import operator
+import re
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
@@ -33,6 +34,21 @@ def equal_if_given(column: str, value: str | bool | None) -> Column:
     return F.lit(True) if value in (None, "") else F.col(column) == F.lit(value)
 
 
+def contains_pattern(text: Column, pattern: str) -> Column:
+    """Whether ``pattern`` occurs in ``text``; ``%`` is any run of characters, ``_`` any one, the rest literal.
+
+    The literal pieces are looked for first, as plain bytes, which settles most rows. Each stretch between
+    two ``%`` then takes its earliest place for good, so that no pattern can cause backtracking.
+    """
+    found = all_of(map(text.contains, re.split("[%_]", pattern)))
+    if not set(pattern) & {"%", "_"}:
+        return found
+    stretches = (
+        "".join("." if sign == "_" else f"\\x{{{ord(sign):x}}}" for sign in stretch) for stretch in pattern.split("%")
+    )
+    return found & text.rlike(r"(?s)\A" + "".join(f"(?>.*?{stretch})" for stretch in stretches))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -53,15 +53,14 @@ class Tool:
 
     def bind(self, given: Mapping[str, object]) -> dict[str, object]:
         """The checked arguments of a call, with defaults for those that it leaves out or gives as none."""
+        if not isinstance(given, Mapping):
+            raise ValueError("arguments must be given by name")
         if unknown := sorted(given.keys() - self.arguments):
             raise ValueError(f"{self.name} takes no argument {', '.join(unknown)}")
         stated = {name: value for name, value in given.items() if value is not None}
         if missing := sorted(self.required - stated.keys()):
             raise ValueError(f"{self.name} needs the argument {', '.join(missing)}")
-        for name, value in stated.items():
-            if type(value) is not ARGUMENTS[name].type:
-                raise ValueError(f"{name} must be of type {_JSON_TYPES[ARGUMENTS[name].type]}")
-        return {**self.defaults, **stated}
+        return {**self.defaults, **{name: _typed(name, value) for name, value in stated.items()}}
 
     def describe(self) -> dict:
         """The tool with a JSON Schema of its arguments, as function-calling interfaces expect it."""
@@ -73,6 +72,16 @@ class Tool:
         return {"name": self.name, "description": self.purpose, "parameters": parameters}
 
 
+def _typed(name: str, value: object) -> object:
+    """The value, if it has the argument's type. Assistants often quote whole numbers, so those are let through."""
+    wanted = ARGUMENTS[name].type
+    if wanted is int and isinstance(value, str) and value.removeprefix("-").isdecimal():
+        return int(value)
+    if type(value) is not wanted:
+        raise ValueError(f"{name} must be of type {_JSON_TYPES[wanted]}")
+    return value
+
+
 _TOP_LIST = {"limit": DEFAULT_ROWS, "source": None}
 _REMOTE_AND_PAY = ("remote_count", "remote_share", "salary_count", "salary_avg", "salary_median")
 _SEEN = ("first_seen_date", "last_seen_date")

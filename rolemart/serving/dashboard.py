@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rolemart.operators.ranking import numbered_per_key
 from rolemart.operators.stacking import merged_by_key
 from rolemart.plans.gold import company_counts, posting_figures
 from rolemart.serving.batching import DEFAULT_DAYS, NEWEST_FIRST, clamp, equal_if_given, in_last_days, ranked, tagged
+from rolemart.sources.concurrency import side_by_side
 from rolemart.sources.tables import (
     COMPANY_DEMAND,
     ITEM_KINDS,
@@ -80,6 +82,16 @@ class Dashboard:
             "vacancies": self.recent_vacancies(),
         }
 
+    def load(self) -> dict[str, list[dict]]:
+        """The rows of all panels in display order, fetched side by side. Each panel is a top list or a roll-up."""
+
+        def fetch(panel: DataFrame) -> list[dict]:
+            return sorted((row.asDict() for row in panel.collect()), key=lambda row: (row["request_no"], row.get("row_no")))
+
+        panels = self.panels()
+        fetched = side_by_side(self.gold.spark, (partial(fetch, panel) for panel in panels.values()))
+        return dict(zip(panels, fetched, strict=True))
+
     def sources(self) -> DataFrame:
         """The sources that the filter offers, in order."""
         names = self.gold.read(OVERVIEW_DAILY).select("source").where(F.col("source") != "").distinct()
@@ -137,7 +149,7 @@ class Dashboard:
             .fillna("unknown", terms)
             .groupBy("request_no", "salary_bucket", *terms)
             .agg(*map(_rolled_up, figures))
-            .withColumn("band_place", salary_band_place(F.col("salary_bucket")))
+            .withColumn("band_place", F.expr(salary_band_place("salary_bucket")))
         )
         in_order = ranked(bands, "request_no", ["band_place", "-vacancies_count", *terms])
         return in_order.select("request_no", "row_no", "salary_bucket", *terms, *figures)

@@ -10,15 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemart.jobs.rebuild import rebuild_gold
 from rolemart.operators.stacking import stacked, stacked_by
 from rolemart.plans.gold import GoldViews
 from rolemart.serving.catalog import TOOLS
 from rolemart.serving.dashboard import Dashboard, Request
 from rolemart.serving.tools import Arguments, Call, Toolbox, row_json
 from rolemart.sources.folder import Folder
-from rolemart.sources.tables import ITEM_KINDS, VACANCIES_ENRICHED, Tables
-from rolemart.sources.warehouse import ParquetWarehouse
+from rolemart.sources.scratch import Snapshot
+from rolemart.sources.tables import GOLD_TABLES, ITEM_KINDS, VACANCIES_ENRICHED, Tables
 
 EXAMPLE_DAY = date(2026, 3, 1)
 
@@ -209,6 +208,4 @@ def _views(spark: SparkSession, folder: str) -> Tables:
 
 
 def _stored_gold(spark: SparkSession, folder: str) -> Tables:
-    warehouse = ParquetWarehouse.scratch(spark)
-    rebuild_gold(warehouse, Folder(spark, folder))
-    return warehouse
+    return Snapshot(_views(spark, folder), GOLD_TABLES)

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.functions.documents import to_json_text
-from rolemart.functions.text import contains_pattern
 from rolemart.operators.stacking import stacked
-from rolemart.serving.batching import all_of, equal_if_given, in_last_days, ranked, tagged
+from rolemart.serving.batching import all_of, contains_pattern, equal_if_given, in_last_days, ranked, tagged
 from rolemart.serving.catalog import ARGUMENTS, MAX_ROWS, TOOLS, Tool
 from rolemart.sources.tables import Tables
 
@@ -69,7 +68,7 @@ class Toolbox:
             "call_no", "tool", "status", "coalesce(found, row_count) AS row_count", "coalesce(array, result) AS result"
         )
 
-    def call(self, name: str, **arguments: object) -> str:
+    def call(self, name: str, arguments: Arguments) -> str:
         """The JSON answer to a single call."""
         return self.answers([Call(name, arguments)]).first()["result"]
 
@@ -88,7 +87,7 @@ class Toolbox:
 
 def row_json(tool: Tool) -> Column:
     """A row of the tool's table as the JSON object that the tool answers with."""
-    return to_json_text(F.struct(*tool.columns)).alias("row_json")
+    return F.expr(to_json_text(f"struct({', '.join(tool.columns)})")).alias("row_json")
 
 
 def _tool_named(name: str) -> Tool:

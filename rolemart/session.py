@@ -1,18 +1,35 @@
-"""The Spark session that the command line and the tests use. The library works with any other, too."""
+"""Starting a Spark session, and the settings that the plans do best with in any session."""
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression takes longer than many of the queries do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# None of these changes a result.
+_TUNING = {
+    # Split a hot join key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keys are long hashes and slow to sort. Join by hash table wherever the measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep the median sketches of a whole mart in a hash table. Beyond 128 groups Spark would sort the rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+}
 
 
 def build_session(app_name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Catalogs, credentials and ``spark.checkpoint.dir`` come from Spark's own settings."""
-    builder = SparkSession.builder.appName(app_name).config(map=_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {}))
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with the library's choice for each of a few settings that its owner has left unset."""
+    # By default a table's partition folders are listed by one task each.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for name, value in (_TUNING | listing).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

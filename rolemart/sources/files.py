@@ -1,8 +1,14 @@
-"""The two file operations that DataFrames lack, on whichever file system a path names."""
+"""The few file operations that DataFrames lack, on whichever file system a path names."""
 
 from pyspark.sql import SparkSession
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The full URI of a location. A catalog would resolve a relative one against a folder of its own."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, path = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]

@@ -30,6 +30,9 @@ class Log(Protocol):
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """The topic as a stream with the columns of ``VACANCY_LOG``."""
 
+    def read(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """All records that the topics hold now, as a batch."""
+
     def publish(self, records: DataFrame) -> None:
         """Append rows that have the columns of ``VACANCY_LOG``."""
 
@@ -50,6 +53,10 @@ class KafkaLog:
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         return from_connector(spark.readStream.format("kafka").options(**self.read_options(topic)).load())
 
+    def read(self, spark: SparkSession, *topics: str) -> DataFrame:
+        options = self.read_options(",".join(topics)) | {"startingOffsets": "earliest"}
+        return from_connector(spark.read.format("kafka").options(**options).load())
+
     def publish(self, records: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all"}
         to_connector(records).write.format("kafka").options(**options).save()
@@ -84,12 +91,11 @@ class ParquetLog:
         parent, slash, name = self.path.rstrip("/").rpartition("/")
         return reader.parquet(f"{parent}{slash}{{{name}}}").where(F.col("topic") == topic)
 
-    def publish(self, records: DataFrame) -> None:
-        records.select(*VACANCY_LOG.columns).write.mode("append").parquet(self.path)
+    def read(self, spark: SparkSession, *topics: str) -> DataFrame:
+        return spark.read.schema(VACANCY_LOG.schema).parquet(self.path).where(F.col("topic").isin(*topics))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records of all topics, as a batch."""
-        return spark.read.schema(VACANCY_LOG.schema).parquet(self.path)
+    def publish(self, records: DataFrame) -> None:
+        records.selectExpr(*VACANCY_LOG.columns).write.mode("append").parquet(self.path)
 
 
 def from_connector(messages: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rolemart.sources.concurrency import side_by_side
 from rolemart.sources.files import discard
+from rolemart.sources.tables import Table, Tables
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -33,6 +36,21 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return materialize(rows.observe(seen, F.count_if(condition).alias("rows"))), seen.get["rows"]
 
 
+class Snapshot:
+    """Tables that are computed once, side by side, and can then be read any number of times."""
+
+    def __init__(self, source: Tables, tables: Sequence[Table]):
+        def store(table: Table) -> DataFrame:
+            return materialize(source.read(table))
+
+        self.spark = source.spark
+        stored = side_by_side(self.spark, (partial(store, table) for table in tables))
+        self._contents = dict(zip(tables, stored, strict=True))
+
+    def read(self, table: Table) -> DataFrame:
+        return self._contents[table]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, after which the files are removed."""

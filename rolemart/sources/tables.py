@@ -12,11 +12,8 @@ class Table:
     name: str
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
-
-    @property
-    def clustered(self) -> bool:
-        """Whether one write spreads over many partitions. A stream's load is a single one."""
-        return bool(self.partition_by) and "load_id" not in self.partition_by
+    # Whether a partition holds just a few aggregated rows, however many postings there are.
+    is_roll_up: bool = False
 
     @property
     def schema(self) -> str:
@@ -46,8 +43,8 @@ def _silver(name: str, columns: dict[str, str]) -> Table:
     return Table("silver", name, columns | {"silver_processed_at": "timestamp"})
 
 
-def _gold(name: str, columns: dict[str, str], partition_by: tuple[str, ...] = ()) -> Table:
-    return Table("gold", name, columns | {"gold_processed_at": "timestamp"}, partition_by)
+def _gold(name: str, columns: dict[str, str], partition_by: tuple[str, ...] = (), is_roll_up: bool = False) -> Table:
+    return Table("gold", name, columns | {"gold_processed_at": "timestamp"}, partition_by, is_roll_up)
 
 
 # Inputs: fetched pages and broker messages.
@@ -238,6 +235,7 @@ OVERVIEW_DAILY = _gold(
     | _PAY
     | _PAY_RANGE,
     partition_by=("vacancy_date",),
+    is_roll_up=True,
 )
 COMPANY_DEMAND = _gold(
     "company_demand",

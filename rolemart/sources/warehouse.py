@@ -4,28 +4,29 @@ import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, MergeIntoWriter, SparkSession
 from pyspark.sql import functions as F
 
-from rolemart.sources.files import discard, matching_paths
+from rolemart.functions import literal
+from rolemart.session import tuned
+from rolemart.sources.concurrency import side_by_side
+from rolemart.sources.files import absolute, discard, matching_paths
 from rolemart.sources.scratch import scratch_location
-from rolemart.sources.tables import Table, Tables
+from rolemart.sources.tables import LOAD_COLUMNS, Table, Tables
 
 log = logging.getLogger(__name__)
 
 
 class Warehouse(ABC):
-    """Tables named ``<catalog>.<prefix><layer>.<table>``. One job at a time may write to a table."""
+    """Tables named ``<catalog>.<prefix><layer>.<table>``, created on first use. A table takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = ""):
-        self.spark = spark
-        self.location = location.rstrip("/")
+        self.spark = tuned(spark)
+        self.location = absolute(spark, location)
         self.catalog = catalog
         self.prefix = prefix
 
@@ -36,31 +37,43 @@ class Warehouse(ABC):
         """Where a stream keeps its progress unless told otherwise: beside the tables that it fills."""
         return f"{self.location}/checkpoints/{stream}"
 
-    def create(self, *tables: Table) -> None:
-        """Declare the tables and their namespaces if they are missing."""
-        for table in tables:
-            if not self.spark.catalog.tableExists(self.name(table)):
-                self._declare(table)
+    def create(self, table: Table) -> str:
+        """Declare the table and its namespace if they are missing, and return its name."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            self._declare(table)
+        return self.name(table)
 
     def read(self, table: Table) -> DataFrame:
-        self.create(table)
-        return self.spark.table(self.name(table)).select(*table.columns)
+        return self.spark.table(self.create(table)).selectExpr(*table.columns)
 
     def load(self, source: Tables, *tables: Table) -> None:
         """Take tables over from elsewhere as they are, processing times included."""
-        self.create(*tables)
         side_by_side(self.spark, (partial(self.replace, table, source.read(table)) for table in tables))
 
-    def replace_all(self, contents: Mapping[Table, DataFrame], processed_at: datetime | None = None) -> None:
+    def replace_all(self, tables: Iterable[Table], content_of: Callable[[Table], DataFrame]) -> None:
         """Replace several tables side by side, stamping all rows with the same processing time."""
-        now = processed_at or datetime.now(UTC)
-        side_by_side(
-            self.spark, (partial(self.replace, table, stamped(table, rows, now)) for table, rows in contents.items())
-        )
+        now = datetime.now(UTC)
+
+        def replace_one(table: Table) -> None:
+            self.replace(table, stamped(table, content_of(table), now))
+
+        side_by_side(self.spark, (partial(replace_one, table) for table in tables))
+
+    def obsolete_folders(self) -> list[str]:
+        """Replaced versions of tables, which are left for an operator to expire unless the table format does that."""
+        return []
 
     @abstractmethod
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the whole content. The rows may be computed from the table itself if it isn't partitioned."""
+        """Replace the whole content, all of it or nothing. The rows may be computed from the table itself."""
+
+    @abstractmethod
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store ``rows``, at most one per key, in place of any with their keys; all of them or none."""
+
+    @abstractmethod
+    def replace_matching(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
+        """Store ``rows`` in place of all that match a row of ``keys``. Repeating it changes nothing."""
 
     @abstractmethod
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -70,10 +83,6 @@ class Warehouse(ABC):
     def remove_days(self, table: Table, days: Iterable[date]) -> None:
         """Remove whole partitions of a table that is partitioned by one date column."""
 
-    @abstractmethod
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows``, at most one per key, in place of any with their keys; all of them or none."""
-
     @abstractmethod
     def _declare(self, table: Table) -> None: ...
 
@@ -93,8 +102,9 @@ class Warehouse(ABC):
 class ParquetWarehouse(Warehouse):
     """Plain Parquet tables under ``location``, which need nothing but Spark.
 
-    An unpartitioned table is never overwritten in place. Its new content goes to a new numbered folder, and the
-    table is pointed there once that is complete, so a stop at any moment leaves either the old rows or the new.
+    A table is never overwritten as a whole. Its new content goes to a new numbered folder, and the table is pointed
+    there once that is complete, so a stop at any moment leaves either the old rows or the new. Parquet can't change
+    single rows, so upserts write the table anew as well.
     """
 
     def __init__(self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = ""):
@@ -107,13 +117,11 @@ class ParquetWarehouse(Warehouse):
         return cls(spark, scratch_location(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        if table.partition_by:
-            self._insert_overwrite(table, rows, "static")
-            return
         folder = self._version_folder(table, max(self._versions(table), default=0) + 1)
-        marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        _fitted(table, rows, table.columns).write.options(**marked).parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
+        writer = _fitted(table, rows, table.columns).write.partitionBy(*table.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self._forget(table)
+        self._declare(table)
         self._written(table)
         # Of the versions that this run wrote, the one before the newest stays for readers that are under way.
         own = self._own_versions[self.name(table)]
@@ -121,8 +129,19 @@ class ParquetWarehouse(Warehouse):
         if len(own) > 2:
             discard(self.spark, own.pop(0))
 
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.replace_matching(table, rows, rows.select(*keys))
+
+    def replace_matching(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
+        kept = self.read(table).join(keys, keys.columns, "anti")
+        self.replace(table, kept.unionByName(rows.selectExpr(*table.columns)))
+
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        self._insert_overwrite(table, rows, "dynamic")
+        # The writer API takes the mode from the session alone; the statement can name it.
+        statement = f"INSERT OVERWRITE {self.create(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
+        stored_order = sorted(table.columns, key=table.partition_by.__contains__)
+        rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=_fitted(table, rows, stored_order))
+        self._written(table)
 
     def remove_days(self, table: Table, days: Iterable[date]) -> None:
         (column,) = table.partition_by
@@ -130,32 +149,39 @@ class ParquetWarehouse(Warehouse):
         for day in days:
             # Dropping a partition keeps its files, and a later session would pick their rows up again.
             partition = f"PARTITION ({column} = DATE '{day}')"
-            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} {partition} {no_rows}")
+            self.spark.sql(f"INSERT OVERWRITE {self.create(table)} {partition} {no_rows}")
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        kept = self.read(table).join(rows.select(*keys), list(keys), "anti")
-        self.replace(table, kept.unionByName(rows.select(*table.columns)))
+    def obsolete_folders(self) -> list[str]:
+        stored = (Table(*path.split("/")[-2:], columns={}) for path in matching_paths(self.spark, f"{self.location}/*/*"))
+        return [
+            self._version_folder(table, version)
+            for table in stored
+            for version in sorted(set(self._versions(table)) & set(range(self._current_version(table))))
+        ]
 
     def _declare(self, table: Table) -> None:
         """Rows that an earlier session left in the table's folder are picked up, so no metastore is needed."""
-        layer = _quoted(f"{self.location}/{table.layer}")
-        current = self._version_folder(table, max(self._versions(table, "/_SUCCESS"), default=0))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {layer}")
-        self.spark.sql(f"{self._definition(table, 'parquet')} LOCATION {_quoted(current)}")
-        if table.partition_by and self._versions(table):
+        layer, current = f"{self.location}/{table.layer}", self._current_version(table)
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {literal(layer)}")
+        self.spark.sql(f"{self._definition(table, 'parquet')} LOCATION {literal(self._version_folder(table, current))}")
+        if table.partition_by and current in self._versions(table):
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _insert_overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
-        # The writer API takes the mode from the session alone; the statement can name it.
-        statement = f"INSERT OVERWRITE {self.name(table)} WITH ('partitionOverwriteMode' = '{mode}')"
-        stored_order = sorted(table.columns, key=table.partition_by.__contains__)
-        rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=_fitted(table, rows, stored_order))
-        self._written(table)
+    def _forget(self, table: Table) -> None:
+        """Drop the catalog's entry. That of a managed table, which isn't ours, would take its files with it."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            return
+        if self.spark.catalog.getTable(self.name(table)).tableType != "EXTERNAL":
+            raise RuntimeError(f"{self.name(table)} exists and doesn't belong to this warehouse")
+        self.spark.sql(f"DROP TABLE {self.name(table)}")
 
     def _version_folder(self, table: Table, version: int | str) -> str:
         return f"{self.location}/{table.layer}/{table.name}/v{version}"
 
+    def _current_version(self, table: Table) -> int:
+        return max(self._versions(table, holding="/_SUCCESS"), default=0)
+
     def _versions(self, table: Table, holding: str = "") -> list[int]:
         found = matching_paths(self.spark, self._version_folder(table, "[0-9]*") + holding)
         return [int(path.removesuffix(holding).rpartition("/v")[2]) for path in found]
@@ -164,28 +190,38 @@ class ParquetWarehouse(Warehouse):
 class CatalogWarehouse(Warehouse):
     """Tables of a transactional format, whose catalog places the files. ``location`` holds only checkpoints."""
 
-    def __init__(self, spark: SparkSession, location: str, catalog: str, prefix: str = "", table_format: str = "iceberg"):
+    def __init__(
+        self, spark: SparkSession, location: str, catalog: str, prefix: str = "", table_format: str = "iceberg"
+    ):
         super().__init__(spark, location, catalog, prefix)
         self.table_format = table_format
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        _fitted(table, rows, table.columns).writeTo(self.name(table)).overwrite(F.lit(True))
+        _fitted(table, rows, table.columns).writeTo(self.create(table)).overwrite(F.lit(True))
+        self._written(table)
+
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        merge = self._merge_into(table, _fitted(table, rows, table.columns), keys)
+        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        self._written(table)
+
+    def replace_matching(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
+        self._merge_into(table, keys.distinct(), keys.columns).whenMatched().delete().merge()
+        _fitted(table, rows, table.columns).writeTo(self.name(table)).append()
         self._written(table)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        _fitted(table, rows, table.columns).writeTo(self.name(table)).overwritePartitions()
+        _fitted(table, rows, table.columns).writeTo(self.create(table)).overwritePartitions()
         self._written(table)
 
     def remove_days(self, table: Table, days: Iterable[date]) -> None:
         (column,) = table.partition_by
         if listed := ", ".join(f"DATE '{day}'" for day in days):
-            self.spark.sql(f"DELETE FROM {self.name(table)} WHERE {column} IN ({listed})")
+            self.spark.sql(f"DELETE FROM {self.create(table)} WHERE {column} IN ({listed})")
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    def _merge_into(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> MergeIntoWriter:
         same_key = F.expr(" AND ".join(f"changes.{key} = `{table.name}`.{key}" for key in keys))
-        merge = _fitted(table, rows, table.columns).alias("changes").mergeInto(self.name(table), same_key)
-        merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
-        self._written(table)
+        return changes.alias("changes").mergeInto(self.create(table), same_key)
 
     def _declare(self, table: Table) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)}")
@@ -197,20 +233,15 @@ def stamped(table: Table, rows: DataFrame, processed_at: datetime | None = None)
     return rows.withColumn(table.stamp, F.lit(processed_at or datetime.now(UTC)))
 
 
-def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], object]]) -> None:
-    """Run independent writes at the same time; wait for all of them, then raise the first failure."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-    for write in running:
-        write.result()
-
-
 def _fitted(table: Table, rows: DataFrame, order: Iterable[str]) -> DataFrame:
-    """The rows with the declared types. A partition's rows are brought together, and split again if they are many."""
-    typed = rows.selectExpr(*(f"CAST({name} AS {table.columns[name]}) AS {name}" for name in order))
-    return typed.hint("rebalance", *table.partition_by) if table.clustered else typed
-
+    """The rows with the declared types, shared out among tasks so that a partition gets few files.
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    A load is a single partition and stays where it is. A roll-up is so small that Spark would leave all its files to
+    one task. Any other partition is brought together, and split again if it is large.
+    """
+    typed = rows.selectExpr(*(f"CAST({name} AS {table.columns[name]}) AS {name}" for name in order))
+    if table.partition_by in ((), tuple(LOAD_COLUMNS)):
+        return typed
+    if table.is_roll_up:
+        return typed.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
+    return typed.hint("rebalance", *table.partition_by)

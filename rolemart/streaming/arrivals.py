@@ -25,7 +25,7 @@ class DailyArrivals(PostingTotals):
 
     def lift(self, versions: DataFrame) -> DataFrame:
         dated = versions.where(F.isnotnull("bronze_kafka_timestamp"))
-        return dated.withColumns({"event_date": utc_date("bronze_kafka_timestamp"), "records_count": F.lit(1)})
+        return dated.selectExpr("*", f"{utc_date('bronze_kafka_timestamp')} AS event_date", "1 AS records_count")
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.state_keys).agg(F.sum("records_count").alias("records_count"))

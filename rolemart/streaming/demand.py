@@ -33,8 +33,8 @@ class SkillDemand(PostingTotals):
     totals_keys = ("normalized_name", "source")
 
     def lift(self, versions: DataFrame) -> DataFrame:
-        names = F.array_compact(F.transform("skills", lambda name: normalize(name)))
-        return versions.withColumn("skills", F.coalesce(F.array_distinct(names), F.array()))
+        names = f"array_distinct(array_compact(transform(skills, name -> {normalize('name')})))"
+        return versions.withColumn("skills", F.expr(f"coalesce({names}, array())"))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.state_keys, RECORD_AGE)

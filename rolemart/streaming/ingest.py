@@ -32,7 +32,6 @@ def import_bronze(warehouse: Warehouse, rows: DataFrame, load_id: str = "import"
 
 def append_load(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> None:
     """Append rows once: a load has partitions of its own, so writing it again replaces it."""
-    warehouse.create(table)
     warehouse.replace_partitions(
-        table, rows.withColumns({"ingested_date": utc_date("ingested_at"), "load_id": F.lit(load_id)})
+        table, rows.withColumns({"ingested_date": F.expr(utc_date("ingested_at")), "load_id": F.lit(load_id)})
     )

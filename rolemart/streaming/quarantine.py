@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rolemart.plans.payloads import accepted_versions
 from rolemart.plans.silver import rejected_records
+from rolemart.sources.concurrency import side_by_side
 from rolemart.sources.tables import LOAD_COLUMNS, POSTING_EXTRAS, REJECTED_VACANCIES, VACANCIES, Table
-from rolemart.sources.warehouse import side_by_side
 from rolemart.streaming.consumer import LogConsumer
 from rolemart.streaming.ingest import append_load
 
@@ -26,12 +26,11 @@ class Validation(LogConsumer):
     name = "validation"
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        routes = {ACCEPTED_RECORDS: accepted_versions, QUARANTINED_RECORDS: rejected_records}
-        self.warehouse.create(*routes)
-        side_by_side(
-            self.warehouse.spark,
-            (partial(self._append, table, route(batch), load_id) for table, route in routes.items()),
-        )
+        routes = {
+            ACCEPTED_RECORDS: accepted_versions(batch, descriptions=True),
+            QUARANTINED_RECORDS: rejected_records(batch),
+        }
+        side_by_side(self.warehouse.spark, (partial(self._append, *route, load_id) for route in routes.items()))
 
     def _append(self, table: Table, records: DataFrame, load_id: str) -> None:
         append_load(self.warehouse, table, records.withColumn("ingested_at", F.col("bronze_ingested_at")), load_id)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemart.operators.stacking import stacked_by
-from rolemart.plans.payloads import accepted_versions
+from rolemart.plans.payloads import DESCRIPTIONS, accepted_versions
 from rolemart.sources.scratch import staged
 from rolemart.sources.tables import Table
 from rolemart.streaming.consumer import LogConsumer
@@ -41,7 +41,8 @@ class PostingState(LogConsumer):
         if self.has_load(self.state, load_id):
             return
         stored = self.warehouse.read(self.state).drop("load_id")
-        with staged(self.fold(self.lift(accepted_versions(batch)).select(*stored.columns))) as arrived:
+        versions = accepted_versions(batch, descriptions=self.state.columns.keys() >= set(DESCRIPTIONS))
+        with staged(self.fold(self.lift(versions).selectExpr(*stored.columns))) as arrived:
             before = stored.join(arrived, "vacancy_uid", "semi")
             with staged(self.fold(before.unionByName(arrived))) as after:
                 self.on_change(before, after, load_id)

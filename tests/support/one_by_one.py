@@ -7,9 +7,10 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
-from rolemart.sources.tables import ITEM_KINDS, POSTING_DOCUMENT
+from rolemart.sources.tables import COMPANIES, ITEM_KINDS, POSTING_DOCUMENT, REJECTED_VACANCIES, VACANCIES, Table
 from tests.support.stored import Rows
 
+INGESTED_AT = datetime(2026, 6, 15, 3, tzinfo=UTC)
 SHAPE = dict.fromkeys(POSTING_DOCUMENT, str) | {
     "company": {"id": int, "name": str, "url": str, "site": str},
     "salary": {"salary_from": float, "salary_to": float, "currency": str, "formatted": str, "period": str},
@@ -45,13 +46,13 @@ def by(*names: str) -> Callable[[dict], list]:
 age = by(*(f"bronze_{name}" for name in ("kafka_timestamp", "ingested_at", "kafka_offset", "kafka_partition", "kafka_topic")))
 
 
-def ingested(log: Rows, at: datetime = datetime(2026, 6, 15, 3, tzinfo=UTC), topic: str = "vacancies.raw") -> Rows:
+def ingested(log: Rows, topic: str = "vacancies.raw") -> Rows:
     def text(data: bytes | None) -> str | None:
         return None if data is None else data.decode(errors="replace")
 
     return [
         {f"kafka_{name}": record[f"record_{name}"] for name in ("partition", "offset", "timestamp")}
-        | {"kafka_topic": topic, "kafka_timestamp_type": record["timestamp_type"], "ingested_at": at}
+        | {"kafka_topic": topic, "kafka_timestamp_type": record["timestamp_type"], "ingested_at": INGESTED_AT}
         | {"event_key": text(record["record_key"]), "payload": text(record["record_value"])}
         | {"headers": record["headers"] and [each | {"value": text(each["value"])} for each in record["headers"]]}
         for record in log
@@ -133,6 +134,15 @@ def names(mentions: Rows) -> Rows:
     return [min(same, key=by("name")) for same in grouped(mentions, "kind", "item_key").values()]
 
 
+def silver_tables(bronze: Rows) -> dict[Table, Rows]:
+    postings = current(bronze)
+    contents = {VACANCIES: postings, COMPANIES: companies(postings), REJECTED_VACANCIES: rejected(bronze)}
+    for kind in ITEM_KINDS:
+        mentions = [link for link in links(postings) if link["kind"] == kind.name]
+        contents |= {kind.links: mentions, kind.dimension: names(mentions)}
+    return contents
+
+
 def _conformed(value: object, shape: object) -> object:
     if value is None:
         return None

@@ -9,7 +9,6 @@ from rolemart.jobs.collect import Collector
 from rolemart.plans import crawl
 from rolemart.plans import queries as plans
 from rolemart.plans.board import Board
-from rolemart.sources.folder import Folder
 from rolemart.sources.log import ParquetLog
 from rolemart.sources.tables import LISTING_PAGES, POSTING_DOCUMENT, VACANCY_PAGES
 from tests.support import page_by_page
@@ -139,9 +138,9 @@ def test_each_link_ends_on_one_of_the_two_logs(spark, tmp_path):
     )
 
     assert [tuple(row) for row in counters.collect()] == [(1, False, 5, 3, 2, 3)]
-    assert sorted(bytes(row.record_key) for row in postings.read(spark).collect()) == [b"fine", b"retried"]
-    records = errors.read(spark).collect()
-    assert {(row.topic, row.record_key) for row in records} == {("vacancies.errors", None)}
+    assert sorted(bytes(row.record_key) for row in postings.read(spark, "vacancies.raw").collect()) == [b"fine", b"retried"]
+    records = errors.read(spark, "vacancies.errors").collect()
+    assert {row.record_key for row in records} == {None}
     letters = [json.loads(row.record_value) for row in records]
     assert all(letter["error"] and letter["source"] == "small" for letter in letters)
     assert Counter((letter["stage"], letter["url"].rpartition("/")[2], letter.get("vacancy_id")) for letter in letters) == {
