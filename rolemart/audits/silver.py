@@ -47,7 +47,8 @@ def integrity_violations(silver: Tables) -> DataFrame:
 def field_coverage(silver: Tables) -> DataFrame:
     """The share of postings that fill each field, per source and month. A sudden drop means a board has changed."""
     has_links = (F.bool_or(F.col("kind") == kind.name).alias(kind.plural) for kind in ITEM_KINDS)
-    postings = silver.read(VACANCIES).join(all_links(silver).groupBy("vacancy_uid").agg(*has_links), "vacancy_uid", "left")
+    linked = all_links(silver).groupBy("vacancy_uid").agg(*has_links)
+    postings = silver.read(VACANCIES).join(linked, "vacancy_uid", "left")
     filled = (
         {name: F.isnotnull(name) for name in _WATCHED_COLUMNS}
         | {"salary": F.isnotnull(F.coalesce("salary_from", "salary_to"))}

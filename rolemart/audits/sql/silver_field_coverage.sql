@@ -15,4 +15,6 @@ WITH filled AS (
     GROUP BY 1, 2
 )
 SELECT source, month_start, field_name, vacancies_count, filled_count, filled_count / vacancies_count AS filled_share
-FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (source, month_start, vacancies_count)) INTO NAME field_name VALUE filled_count)
+FROM (
+    UNPIVOT filled ON COLUMNS(* EXCLUDE (source, month_start, vacancies_count)) INTO NAME field_name VALUE filled_count
+)

@@ -22,8 +22,10 @@ from rolemart.serving.dashboard import Dashboard, Request
 from rolemart.serving.tools import Toolbox
 from rolemart.session import build_session
 from rolemart.sources import tables
+from rolemart.sources.concurrency import spread
 from rolemart.sources.folder import Folder
 from rolemart.sources.log import ERRORS_TOPIC, POSTINGS_TOPIC, KafkaLog, Log, ParquetLog
+from rolemart.sources.scratch import scratch_scope
 from rolemart.sources.warehouse import CatalogWarehouse, ParquetWarehouse, Warehouse
 from rolemart.streaming.arrivals import DailyArrivals
 from rolemart.streaming.consumer import LogConsumer
@@ -51,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         warehouse = CatalogWarehouse(spark, options.warehouse, options.catalog, options.prefix, options.table_format)
     try:
-        options.run(warehouse, options)
+        with scratch_scope(spark):
+            options.run(warehouse, options)
     except StageFailed as failure:
         log.exception("%s", failure)
         return 1
@@ -64,7 +67,7 @@ def _collect(warehouse: Warehouse, options: Options) -> None:
     logs = (_log(address, options) for address in (options.log, options.errors_log or options.log))
     board = Board(options.source, options.base_url)
     collector = Collector(*logs, board, options.max_pages, options.topic, options.errors_topic)
-    _deliver(collector.run(pages.read(tables.LISTING_PAGES), pages.read(tables.VACANCY_PAGES)), options)
+    _deliver(collector.run(pages.read(tables.LISTING_PAGES), spread(pages.read(tables.VACANCY_PAGES))), options)
 
 
 def _import(warehouse: Warehouse, options: Options) -> None:

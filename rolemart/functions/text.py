@@ -2,16 +2,13 @@
 
 from rolemart.functions import literal
 
-# Any run of ASCII white space but a lone space, which would only be replaced by itself.
-_LOOSE_SPACE = literal(r"\s(?:\s+|(?<! ))")
-_WORD = literal(r"[\p{L}\p{N}]+")
 # What stands between the parts of a hashed key.
 _KEY_SEPARATOR = "||"
 
 
 def squeeze(text: str) -> str:
     """Turn each run of ASCII white space into one space and trim the ends. No-break spaces stay."""
-    return f"trim(regexp_replace({text}, {_LOOSE_SPACE}, ' '))"
+    return rf"trim(regexp_replace({text}, r'\s+', ' '))"
 
 
 def clean(text: str) -> str:
@@ -25,8 +22,8 @@ def normalize(text: str) -> str:
 
 
 def words(text: str) -> str:
-    """The runs of letters and digits in a text, spelled alike whatever its case; none if it is null."""
-    return f"regexp_extract_all(lower(upper(coalesce({text}, ''))), {_WORD}, 0)"
+    """What stands between the spaces of a clean text, spelled alike whatever its case; nothing if it is null."""
+    return f"coalesce(split(lower(upper({text})), ' '), array())"
 
 
 def hash_key(*parts: str) -> str:

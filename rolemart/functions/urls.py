@@ -18,7 +18,8 @@ def absolute_url(site: str, href: str) -> str:
     query_and_fragment = f"regexp_extract({href}, '(?s)[?#].*', 0)"
     return rf"""CASE
         WHEN startswith({href}, '//') THEN {scheme} || {href}
-        WHEN left({href}, 1) IN ('?', '#') OR startswith({href}, '/') AND NOT contains({href}, '/.') THEN {root} || {href}
+        WHEN startswith({href}, '/') AND NOT contains({href}, '/.') THEN {root} || {href}
+        WHEN left({href}, 1) IN ('?', '#') THEN {root} || {href}
         WHEN {href} RLIKE r'\A[A-Za-z][A-Za-z0-9+.-]*:' THEN {href}
         WHEN {href} != '' THEN {root} || {_without_dot_segments(path)} || {query_and_fragment}
     END"""

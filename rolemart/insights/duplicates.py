@@ -20,7 +20,8 @@ def reposts(vacancies: DataFrame) -> DataFrame:
     Texts are compared by their SHA-256 digest, so they are read once and never shuffled.
     """
     # Stating their lengths keeps the end of one text from passing for the start of the next.
-    wording = "octet_length(company_key), octet_length(lower(title)), company_key, lower(title), lower(description_text)"
+    lengths = "octet_length(company_key), octet_length(lower(title))"
+    wording = f"{lengths}, company_key, lower(title), lower(description_text)"
     job = f"unhex(sha2(concat_ws(' ', {wording}), 256)) AS job"
     described = vacancies.dropna(subset=["company_key", "title", "description_text"])
     postings = materialize(described.selectExpr(job, f"{POSTING_DATE} AS vacancy_date", "vacancy_uid", "company_key"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rolemart.functions.postings import POSTING_DATE, POSTING_MONTH
 from rolemart.operators.baskets import baskets, frequent_subsets, item_codes
-from rolemart.operators.joins import join_summary
+from rolemart.operators.joins import join_summary, never_broadcast
 from rolemart.operators.ranking import top_per_key
 from rolemart.operators.similarity import NearestSets
 from rolemart.operators.stacking import stacked
@@ -53,8 +53,9 @@ def monthly_trend(silver: Tables, kind: ItemKind = SKILL) -> DataFrame:
 def leading_skills(silver: Tables, within: ItemKind = SPECIALIZATION, limit: int = 10) -> DataFrame:
     """The most demanded skills of each specialization or location, and their ``lift`` over the whole market."""
     skills, groups = _mentions(silver, SKILL), _mentions(silver, within)
-    together = groups.join(skills, "vacancy_uid").groupBy(within.key, SKILL.key).count()
-    top = top_per_key(together, [within.key], ["-count", SKILL.key], limit).withColumnRenamed("count", "vacancies_count")
+    both = groups.join(skills, "vacancy_uid")
+    together = both.groupBy(within.key, SKILL.key).agg(F.count("*").alias("vacancies_count"))
+    top = top_per_key(together, [within.key], ["-vacancies_count", SKILL.key], limit)
     for kind, mentions, total in ((within, groups, "group_total"), (SKILL, skills, "skill_total")):
         top = top.join(mentions.groupBy(kind.key).agg(F.count("*").alias(total)), kind.key)
         top = top.join(item_labels(silver, kind), kind.key, "left")
@@ -83,9 +84,9 @@ def related_skills(silver: Tables, limit: int = 5, least_together: int = 2) -> D
         "baskets_count AS together_count", "stack(2, subset[0], subset[1], subset[1], subset[0]) AS (code, partner)"
     )
     partners = skills.toDF("partner", "partner_postings", "related_key", "related_name")
-    scored = join_summary(join_summary(pairs, skills, ["code"]), partners, ["partner"]).withColumn(
-        "jaccard", F.expr("together_count / (postings + partner_postings - together_count)")
-    )
+    for key, named in (("code", skills), ("partner", partners)):
+        pairs = join_summary(never_broadcast(pairs), named, [key])
+    scored = pairs.selectExpr("*", "together_count / (postings + partner_postings - together_count) AS jaccard")
     top = top_per_key(scored, [SKILL.key], ["-jaccard", "-together_count", "related_key"], limit)
     return top.select(SKILL.key, "row_no", SKILL.label, "related_key", "related_name", "together_count", "jaccard")
 

@@ -1,6 +1,7 @@
 -- For each skill, the five with the highest Jaccard index over postings.
 WITH listed AS (
-    SELECT *, count(*) OVER (PARTITION BY skill_key) AS postings FROM {posting_skills} LEFT JOIN skills USING (skill_key)
+    SELECT *, count(*) OVER (PARTITION BY skill_key) AS postings
+    FROM {posting_skills} LEFT JOIN skills USING (skill_key)
 ), pairs AS (
     SELECT a.skill_key, a.name AS skill_name, b.skill_key AS related_key, b.name AS related_name,
            count(*) AS together_count,
@@ -10,7 +11,9 @@ WITH listed AS (
     HAVING count(*) >= 2
 )
 SELECT skill_key,
-       row_number() OVER (PARTITION BY skill_key ORDER BY jaccard DESC, together_count DESC, related_key)::INT AS row_no,
+       row_number() OVER (
+           PARTITION BY skill_key ORDER BY jaccard DESC, together_count DESC, related_key
+       )::INT AS row_no,
        * EXCLUDE (skill_key)
 FROM pairs
 QUALIFY row_no <= 5

@@ -13,7 +13,9 @@ WITH listed AS (
     GROUP BY a.vacancy_uid, a.size, b.vacancy_uid, b.size
 )
 SELECT vacancy_uid,
-       row_number() OVER (PARTITION BY vacancy_uid ORDER BY jaccard DESC, shared_count DESC, similar_uid)::INT AS row_no,
+       row_number() OVER (
+           PARTITION BY vacancy_uid ORDER BY jaccard DESC, shared_count DESC, similar_uid
+       )::INT AS row_no,
        similar_uid, shared_count, jaccard
 FROM pairs
 WHERE shared_count >= 3 AND jaccard >= 0.25

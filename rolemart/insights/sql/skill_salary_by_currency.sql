@@ -4,7 +4,8 @@ WITH salaried AS (
     FROM {posting_facts}
     WHERE salary_midpoint IS NOT NULL
 ), sorted AS (
-    SELECT skill_key, salary_currency, salary_period, market_median, count(*) AS n, list_sort(list(salary_midpoint)) AS pay
+    SELECT skill_key, salary_currency, salary_period, market_median,
+           count(*) AS n, list_sort(list(salary_midpoint)) AS pay
     FROM salaried JOIN vacancy_skills USING (vacancy_uid)
     GROUP BY 1, 2, 3, 4
 )

@@ -15,6 +15,7 @@ SELECT this.month_start, this.skill_key, skills.name AS skill_name,
        this.n - coalesce(earlier.n, 0) AS count_change
 FROM counts this
 JOIN totals total ON total.month_start = this.month_start
-LEFT JOIN counts earlier ON earlier.skill_key = this.skill_key AND earlier.month_start = this.month_start - INTERVAL 1 MONTH
+LEFT JOIN counts earlier
+  ON earlier.skill_key = this.skill_key AND earlier.month_start = this.month_start - INTERVAL 1 MONTH
 LEFT JOIN totals earlier_total ON earlier_total.month_start = this.month_start - INTERVAL 1 MONTH
 LEFT JOIN skills ON skills.skill_key = this.skill_key

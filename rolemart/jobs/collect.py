@@ -26,7 +26,8 @@ class Collector:
     def run(self, listing_pages: DataFrame, vacancy_pages: DataFrame) -> DataFrame:
         """Publish a posting or a dead letter for each link of each crawl, and return the crawls' counters."""
         walk = walk_listings(listing_pages, self.board)
-        outcomes = materialize(self._outcomes(collected_links(walk, self.max_pages), vacancy_pages))
+        crawls = crawl_stops(walk, [self.max_pages])
+        outcomes = materialize(self._outcomes(collected_links(walk, crawls), vacancy_pages))
         failed = F.isnotnull("stage")
         self.postings_log.publish(posting_records(outcomes.where(~failed), self.postings_topic))
         self.errors_log.publish(dead_letter_records(outcomes.where(failed), self.errors_topic))
@@ -36,7 +37,6 @@ class Collector:
             F.count_if(~failed).alias("published_count"),
             F.count_if(failed).alias("failed_count"),
         )
-        crawls = crawl_stops(walk, [self.max_pages])
         aborted = (F.col("stop_reason") == FETCH_FAILED).alias("aborted")
         return crawls.select("crawl_id", aborted).join(counters, "crawl_id", "left").fillna(0)
 
@@ -55,7 +55,7 @@ class Collector:
         oversized = F.octet_length("document") > limit if limit else F.lit(False)
         error = F.when(F.isnull("page_id"), "the page wasn't fetched").when(oversized, f"larger than {limit} bytes")
         return (
-            links.withColumnRenamed("link", "url")
+            links.selectExpr("crawl_id", "link AS url")
             .join(newest_per_key(pages, keys, ["good", "fetched_at", "page_id"]), keys, "left")
             .select(
                 *keys,

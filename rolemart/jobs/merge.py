@@ -100,6 +100,7 @@ def _fresh(records: DataFrame, table: Table) -> DataFrame:
 def _judged(changes: DataFrame, stored: DataFrame, key: str, age: Sequence[str], **remembered: str) -> DataFrame:
     """Each change with its ``outcome`` and the ``remembered`` values of the stored row. Only a newer one applies."""
     own_age = f"struct({', '.join(age)})"
-    known = stored.selectExpr(key, f"{own_age} AS stored_age", *(f"{old} AS {name}" for name, old in remembered.items()))
+    old_values = (f"{old} AS {name}" for name, old in remembered.items())
+    known = stored.selectExpr(key, f"{own_age} AS stored_age", *old_values)
     outcome = first_that_applies({INSERTED: "stored_age IS NULL", UPDATED: f"{own_age} > stored_age", STALE: "true"})
     return changes.join(known, key, "left").selectExpr("* EXCEPT (stored_age)", f"{outcome} AS outcome")

@@ -14,6 +14,7 @@ from rolemart.plans.messages import as_messages, posting_document, posting_recor
 from rolemart.plans.pages import parse_pages
 from rolemart.plans.payloads import latest_versions
 from rolemart.sources import tables
+from rolemart.sources.concurrency import spread
 from rolemart.sources.folder import Folder
 from rolemart.sources.log import POSTINGS_TOPIC, ParquetLog
 from rolemart.sources.scratch import scratch_location
@@ -24,7 +25,7 @@ from rolemart.streaming.ingest import BronzeIngestion, import_bronze
 def collector_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every posting page and store those that yield no posting, each with its reason."""
     warehouse = ParquetWarehouse.scratch(spark)
-    failed = parse_pages(Folder(spark, folder).read(tables.VACANCY_PAGES)).where(F.isnotnull("reason"))
+    failed = parse_pages(spread(Folder(spark, folder).read(tables.VACANCY_PAGES))).where(F.isnotnull("reason"))
     warehouse.replace(tables.FAILED_PAGES, failed.withColumn("stage", F.lit("parse")))
     return warehouse.read(tables.FAILED_PAGES)
 
@@ -32,10 +33,14 @@ def collector_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 def publish_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the posting of every good page, and show the written records as text."""
     log = _scratch_log(spark)
-    postings = parse_pages(Folder(spark, folder).read(tables.VACANCY_PAGES)).where(F.isnull("reason"))
+    postings = parse_pages(spread(Folder(spark, folder).read(tables.VACANCY_PAGES))).where(F.isnull("reason"))
     log.publish(posting_records(postings.withColumn("document", F.expr(posting_document())), POSTINGS_TOPIC))
     return as_messages(log.read(spark, POSTINGS_TOPIC)).selectExpr(
-        "kafka_offset AS page_id", "kafka_topic AS topic", "event_key AS record_key", "payload AS record_value", "headers"
+        "kafka_offset AS page_id",
+        "kafka_topic AS topic",
+        "event_key AS record_key",
+        "payload AS record_value",
+        "headers",
     )
 
 
@@ -138,7 +143,7 @@ def _scratch_log(spark: SparkSession) -> ParquetLog:
 
 def _collect(given: Folder, postings_log: ParquetLog) -> DataFrame:
     collector = Collector(postings_log, errors_log=_scratch_log(given.spark))
-    return collector.run(given.read(tables.LISTING_PAGES), given.read(tables.VACANCY_PAGES))
+    return collector.run(given.read(tables.LISTING_PAGES), spread(given.read(tables.VACANCY_PAGES)))
 
 
 def _merge_into(given: Folder, *stored: tables.Table) -> Merge:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from rolemart.functions import literal
 from rolemart.operators.stacking import stacked
-from rolemart.plans.gold import GoldViews
+from rolemart.plans.gold import GoldViews, postings_per_row
 from rolemart.plans.silver import sifted_records, table_content
 from rolemart.sources.scratch import staged
 from rolemart.sources.tables import GOLD_TABLES, SILVER_TABLES, Table, Tables
@@ -32,7 +32,7 @@ def table_sizes(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
             f"{literal(table.layer)} AS layer",
             f"{literal(table.name)} AS table_name",
             "count(*) AS row_count",
-            f"zeroifnull(sum({'vacancies_count' if 'vacancies_count' in table.columns else 1})) AS vacancies_total",
+            f"zeroifnull(sum({postings_per_row(table)})) AS vacancies_total",
         )
         for table in tables
     )

@@ -35,6 +35,6 @@ def role(label: str) -> Column:
 
 def scored(name: str, rows: DataFrame, model_error: Column, baseline_error: Column) -> Estimates:
     """The rows with their score, which is also logged."""
-    score = Score(*rows.where(F.col("role") == TEST).agg(F.count("*"), F.avg(model_error), F.avg(baseline_error)).first())
-    log.info("%s: error %s against a baseline of %s on %d test rows", name, score.model_error, score.baseline_error, score.test_rows)
-    return Estimates(rows, score)
+    figures = rows.where(F.col("role") == TEST).agg(F.count("*"), F.avg(model_error), F.avg(baseline_error)).first()
+    log.info("%s model on %d test rows: error %s, baseline error %s", name, *figures)
+    return Estimates(rows, Score(*figures))

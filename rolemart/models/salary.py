@@ -2,15 +2,16 @@
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolemart.functions import literal
 from rolemart.functions.postings import HOME_CURRENCY, monthly_pay
 from rolemart.functions.text import words
 from rolemart.models.holdout import TRAIN, Estimates, role, scored
+from rolemart.operators.stacking import stacked
 from rolemart.plans.gold import all_links
 from rolemart.sources.scratch import materialize
 from rolemart.sources.tables import VACANCIES, Tables
@@ -27,7 +28,7 @@ def estimate_salaries(silver: Tables, currency: str = HOME_CURRENCY) -> Estimate
 
     The error is the mean absolute difference of logarithms. The baseline always answers the median.
     """
-    postings = materialize(_described(silver, currency))
+    postings = _described(silver, currency)
     shown = ("vacancy_uid", "role", "stated_salary")
     train = postings.where(F.col("role") == TRAIN)
     quantiles = train.approxQuantile("stated_salary", [*_TRUSTED, 0.5], 0.001)
@@ -36,25 +37,28 @@ def estimate_salaries(silver: Tables, currency: str = HOME_CURRENCY) -> Estimate
 
     lowest, highest, median = (F.lit(math.log(amount)) for amount in quantiles)
     stated = F.log("stated_salary")
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_TRAITS, binary=True),
-        LinearRegression(solver="normal", regParam=0.002, standardization=False),
-    ]
-    model = Pipeline(stages=stages).fit(train.withColumn("label", F.least(F.greatest(stated, lowest), highest)))
+    regression = LinearRegression(solver="normal", regParam=0.002, standardization=False)
+    model = regression.fit(train.withColumn("label", F.least(F.greatest(stated, lowest), highest)))
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
     rows = model.transform(postings).select(*shown, estimate.alias("estimated_salary"))
     return scored("salary", rows, F.abs(F.log("estimated_salary") - stated), F.abs(median - stated))
 
 
 def _described(silver: Tables, currency: str) -> DataFrame:
-    """Each posting's label and its ``traits``, which leave out everything that states its pay."""
-    item = F.hex(F.xxhash64("kind", "item_key"))
-    linked = all_links(silver).groupBy("vacancy_uid").agg(F.collect_list(item).alias("items"))
-    categories = F.array(*(F.expr(f"concat_ws('=', '{name}', lower(string({name})))") for name in _CATEGORIES))
-    traits = F.concat(categories, F.expr(words("title")), F.coalesce("items", F.array()))
-    return (
-        silver.read(VACANCIES)
-        .join(linked, "vacancy_uid", "left")
-        .select("vacancy_uid", F.expr(monthly_pay(currency)).alias("stated_salary"), traits.alias("traits"))
-        .withColumn("role", role("stated_salary"))
+    """Each posting's label and its ``features``, which leave out everything that states its pay."""
+    categories = ", ".join(f"concat_ws(' ', '{name}', lower(string({name})))" for name in _CATEGORIES)
+    postings = silver.read(VACANCIES).selectExpr(
+        "vacancy_uid", f"{monthly_pay(currency)} AS stated_salary", f"array({categories}) || {words('title')} AS traits"
     )
+    links = all_links(silver).selectExpr("vacancy_uid", "hex(xxhash64(kind, item_key)) AS trait")
+    mentions = stacked([links, postings.selectExpr("explode(traits) AS trait")])
+    commonest = mentions.groupBy("trait").count().orderBy(F.desc("count"), "trait").take(_TRAITS)
+    vocabulary = [row.trait for row in commonest] or ["none"]
+
+    weighed = links.where(f"trait IN ({', '.join(map(literal, vocabulary))})")
+    linked = weighed.groupBy("vacancy_uid").agg(F.collect_list("trait").alias("items"))
+    joined = postings.join(linked, "vacancy_uid", "left").selectExpr(
+        "vacancy_uid", "stated_salary", "traits || coalesce(items, array()) AS traits"
+    )
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
+    return counter.transform(materialize(joined.withColumn("role", role("stated_salary"))))

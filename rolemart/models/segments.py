@@ -1,6 +1,5 @@
 """Market segments: groups of postings that ask for similar skills."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
@@ -13,26 +12,25 @@ from rolemart.sources.scratch import materialize, materialize_counting
 from rolemart.sources.tables import SKILL, VACANCIES, Tables
 
 WITHOUT_SKILLS = 0
-_SKILL_BUCKETS = 2**14
+_SKILL_BUCKETS = 2**13
+_PASSES = 12
 
 
 def assign_segments(silver: Tables, segments: int = 12, seed: int = 1) -> DataFrame:
-    """Each posting that lists skills with its ``segment_no``, from 1 up to at most ``segments``.
+    """Each posting that lists known skills with its ``segment_no``, from 1 up to at most ``segments``.
 
     This is k-means over unit vectors in which rare skills weigh more, so that a skill which half the market asks
     for doesn't decide the segments.
     """
-    lists = silver.read(SKILL.links).groupBy("vacancy_uid").agg(F.collect_list(F.hash(SKILL.key)).alias("skills"))
+    known = silver.read(SKILL.links).join(silver.read(SKILL.dimension), SKILL.key, "semi")
+    lists = known.groupBy("vacancy_uid").agg(F.collect_list(F.hash(SKILL.key)).alias("skills"))
     postings, found = materialize_counting(lists.join(silver.read(VACANCIES), "vacancy_uid", "semi"), F.lit(True))
     if not found:
         return postings.select("vacancy_uid", F.lit(WITHOUT_SKILLS).alias("segment_no"))
-    stages = [
-        HashingTF(inputCol="skills", outputCol="listed", numFeatures=_SKILL_BUCKETS, binary=True),
-        IDF(inputCol="listed", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=segments, seed=seed, maxIter=15),
-    ]
-    clustered = Pipeline(stages=stages).fit(postings).transform(postings)
+    listed = HashingTF(inputCol="skills", outputCol="listed", numFeatures=_SKILL_BUCKETS).transform(postings)
+    weighted = IDF(inputCol="listed", outputCol="weighted").fit(listed).transform(listed)
+    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
+    clustered = KMeans(k=segments, seed=seed, maxIter=_PASSES).fit(vectors).transform(vectors)
     return materialize(clustered.selectExpr("vacancy_uid", "prediction + 1 AS segment_no"))
 
 
@@ -52,7 +50,8 @@ def segment_profiles(silver: Tables, assigned: DataFrame, skills: int = 5, curre
     weight = F.col("count") / F.sum("count").over(Window.partitionBy(SKILL.key)) * F.col("count")
     named = listed.withColumn("weight", weight).join(item_labels(silver, SKILL), SKILL.key)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", SKILL.label)))[SKILL.label]
-    leading = top_per_key(named, ["segment_no"], ["-weight", SKILL.key], skills).groupBy("segment_no").agg(in_order.alias("names"))
+    top = top_per_key(named, ["segment_no"], ["-weight", SKILL.key], skills)
+    leading = top.groupBy("segment_no").agg(in_order.alias("names"))
     return (
         market_figures(members, ["segment_no"])
         .join(leading, "segment_no", "left")

@@ -21,12 +21,16 @@ def estimate_levels(vacancies: DataFrame) -> Estimates:
     The error is the share of wrong answers. The baseline always answers the commonest level.
     """
     level = F.lower("qualification")
-    title = f"transform(array_distinct({words('title')}), word -> 'title:' || word)"
-    terms = F.expr(f"flatten(array_repeat({title}, {_TITLE_WEIGHT})) || array_distinct({words('description_text')})")
-    postings = vacancies.select(
-        "vacancy_uid", F.when(level.isin(LEVELS), level).alias("stated_level"), terms.alias("terms")
-    ).withColumn("role", role("stated_level"))
-    postings = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_BUCKETS).transform(postings)
+    # Title words are counted apart from those of the description, and under several marks.
+    titles = (f"transform(title_words, word -> 'title {mark} ' || word)" for mark in range(_TITLE_WEIGHT))
+    postings = (
+        vacancies.withColumn("stated_level", F.when(level.isin(LEVELS), level))
+        .withColumn("role", role("stated_level"))
+        .selectExpr("*", f"{words('title')} AS title_words")
+        .selectExpr("*", f"concat({', '.join(titles)}, {words('description_text')}) AS terms")
+    )
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True)
+    postings = hashing.transform(postings)
     shown = ("vacancy_uid", "role", "stated_level")
     train = postings.where(F.col("role") == TRAIN)
     counts = dict(train.groupBy("stated_level").count().collect())

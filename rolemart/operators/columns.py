@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """``withColumns`` for SQL text. An expression may use the new columns before it, but sees replaced ones unchanged."""
+    """``withColumns`` for SQL text. An expression sees the columns added before it, but replaced ones as they were."""
     replaced = expressions.keys() & rows.columns
     others = f"* EXCEPT ({', '.join(sorted(replaced))})" if replaced else "*"
     return rows.selectExpr(others, *(f"{expression} AS {name}" for name, expression in expressions.items()))

@@ -66,7 +66,7 @@ def _local_pieces(edges: DataFrame, pass_no: int) -> DataFrame:
     return (
         edges.selectExpr("stack(2, vertex, neighbour, neighbour, vertex) AS (vertex, neighbour)")
         .repartitionByRange("vertex", "neighbour")
-        .sortWithinPartitions("vertex")
+        .sortWithinPartitions("vertex", "neighbour")
         .select("*", *(F.xxhash64(end, F.lit(pass_no)).alias(f"{end}_draw") for end in ("vertex", "neighbour")))
         .mapInArrow(contract, f"vertex {vertex_type}, piece {vertex_type}")
     )

@@ -1,8 +1,8 @@
 """Which postings a crawl finds on a board's numbered listing pages.
 
 A crawler reads page 1, 2, 3 and so on until a page brings no new link or offers no next page. Here all pages of
-all crawls are read at once: a link is new on the lowest page that has it, and page ``n`` is reached if exactly
-``n - 1`` pages before it lead on.
+all crawls are read at once: a link is new on the lowest page that has it, and a crawl stops on the lowest page that
+gives it a reason to.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.functions import literal
+from rolemart.functions import first_that_applies, literal
 from rolemart.functions.html import has_link, link_targets
 from rolemart.functions.urls import origin
 from rolemart.operators.columns import with_columns
@@ -22,6 +22,13 @@ from rolemart.sources.scratch import materialize
 
 NO_PAGE_CAP = 0
 FETCH_FAILED = "fetch_failed"
+# Why a crawl ends with a page; the first that applies is given.
+_STOP_REASONS = {
+    FETCH_FAILED: "NOT fetched",
+    "no_new_links": "size(new_links) = 0",
+    "max_pages": "page_no = max_pages",
+    "no_next_page": "NOT has_next",
+}
 _PAGES_PER_BLOCK = 256
 
 
@@ -32,59 +39,73 @@ def page_links(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
 
 
 def walk_listings(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
-    """One row per crawl and page: its ``new_links``, the number of ``links_before`` it, and if it is ``reached``."""
-    steps = materialize(_with_new_links(_read_pages(pages, board)))
-    found = F.size("new_links")
-    walk = with_running(
-        steps.withColumn("block", F.floor(F.col("page_no") / _PAGES_PER_BLOCK)),
-        ["crawl_id"],
-        ["page_no"],
-        links_before=Fold(F.sum, found),
-        leading_on=Fold(F.sum, ((found > 0) & F.col("has_next")).cast("int")),
-    ).fillna(0, ["links_before", "leading_on"])
-    return walk.withColumn("reached", F.col("leading_on") + 1 == F.col("page_no")).drop("leading_on")
+    """One row per crawl and page, with whether it was ``fetched``, whether it ``has_next``, and its ``new_links``.
 
-
-def crawl_stops(walk: DataFrame, page_caps: Sequence[int] = (NO_PAGE_CAP,)) -> DataFrame:
-    """Where and why each crawl stops under each page cap. Needing a page that isn't there aborts the crawl."""
-    cap, page_no = F.col("max_pages"), F.col("page_no")
-    visited = F.col("reached") & ((cap <= NO_PAGE_CAP) | (page_no <= cap))
-    reason = (
-        F.when(~F.col("fetched"), FETCH_FAILED)
-        .when(F.size("new_links") == 0, "no_new_links")
-        .when(page_no == cap, "max_pages")
-        .when(~F.col("has_next"), "no_next_page")
+    Page 1 and the page after each given one have a row even if they are absent, since a crawler may ask for them.
+    """
+    seen = _read_pages(pages, board).selectExpr(
+        "crawl_id",
+        """inline(
+            transform(links, (link, place) -> struct(link, page_no, place, fetched, has_next))
+            || transform(array(1, page_no, try_add(page_no, 1)), number -> struct(
+                string(number) AS link, number AS page_no, int(NULL) AS place,
+                number = page_no AND fetched AS fetched, number = page_no AND has_next AS has_next
+            ))
+        )""",
     )
-    # Only the last visited page can have a reason. If it has none, the page after it is absent.
-    visits = (
-        walk.withColumn("max_pages", F.explode(F.lit(list(page_caps))))
-        .groupBy("crawl_id", "max_pages")
+    # A page's number passes for a link that no other page has, so that a page without new links keeps its row.
+    first_seen = seen.groupBy("link", "crawl_id").agg(
+        F.min("page_no").alias("page_no"),
+        F.min_by("place", "page_no").alias("place"),
+        *(F.expr(f"bool_or({flag} AND place IS NULL) AS {flag}") for flag in ("fetched", "has_next")),
+    )
+    return materialize(
+        first_seen.where("page_no > 0")
+        .groupBy("crawl_id", "page_no")
         .agg(
-            F.count_if(visited).alias("pages"),
-            F.max(F.when(visited, reason)).alias("reason"),
-            F.sum(F.when(visited, F.size("new_links"))).alias("links"),
+            F.bool_or("fetched").alias("fetched"),
+            F.bool_or("has_next").alias("has_next"),
+            F.expr("sort_array(collect_list(IF(place IS NULL, NULL, struct(place, link)))).link AS new_links"),
         )
     )
-    return visits.select(
-        "crawl_id",
-        "max_pages",
-        (F.col("pages") + F.isnull("reason").cast("int")).cast("int").alias("stop_page"),
-        F.coalesce("reason", F.lit(FETCH_FAILED)).alias("stop_reason"),
-        F.when(F.col("reason") != FETCH_FAILED, F.col("links")).otherwise(0).alias("links_count"),
-    )
 
 
-def collected_links(walk: DataFrame, max_pages: int = NO_PAGE_CAP) -> DataFrame:
-    """The links of every crawl that wasn't aborted, ranked from 1 in the order in which they were found."""
-    finished = crawl_stops(walk, [max_pages]).where(F.col("stop_reason") != FETCH_FAILED)
+def crawl_stops(walk: DataFrame, page_caps: Sequence[int] = (NO_PAGE_CAP,)) -> DataFrame:
+    """Where and why each crawl stops under each page cap. Needing a page that isn't there aborts the crawl."""
     return (
-        join_summary(walk, finished.select("crawl_id", "stop_page"), ["crawl_id"])
-        .where(F.col("page_no") <= F.col("stop_page"))
-        .select("crawl_id", "page_no", "links_before", F.posexplode("new_links").alias("place", "link"))
-        .select("crawl_id", "link", "page_no", (F.col("links_before") + F.col("place") + 1).alias("link_rank"))
+        walk.withColumn("max_pages", F.explode(F.lit(list(page_caps))))
+        .withColumn("reason", F.expr(first_that_applies(_STOP_REASONS)))
+        .where("reason IS NOT NULL")
+        .groupBy("crawl_id", "max_pages")
+        .agg(F.min("page_no").alias("stop_page"), F.min_by("reason", "page_no").alias("stop_reason"))
     )
 
 
+def crawl_yields(walk: DataFrame, page_caps: Sequence[int]) -> DataFrame:
+    """``crawl_stops`` with the number of links that each crawl ends up with."""
+    stops = crawl_stops(walk, page_caps)
+    kept = F.expr(f"sum(IF(stop_reason = '{FETCH_FAILED}', 0, size(new_links))) AS links_count")
+    return _visited(walk, stops).groupBy(*stops.columns).agg(kept)
+
+
+def collected_links(walk: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each ``link`` of every crawl that wasn't aborted, with its page's row and its ``place`` among the new ones."""
+    finished = stops.where(F.col("stop_reason") != FETCH_FAILED)
+    return _visited(walk, finished).selectExpr("*", "posexplode(new_links) AS (place, link)")
+
+
+def ranked_links(walk: DataFrame, max_pages: int = NO_PAGE_CAP) -> DataFrame:
+    """The collected links, ranked from 1 in the order in which each crawl finds them."""
+    in_blocks = walk.selectExpr("*", f"page_no DIV {_PAGES_PER_BLOCK} AS block")
+    counted = with_running(in_blocks, ["crawl_id"], ["page_no"], links_before=Fold(F.sum, F.size("new_links")))
+    links = collected_links(counted, crawl_stops(walk, [max_pages]))
+    return links.selectExpr("crawl_id", "link", "page_no", "zeroifnull(links_before) + place + 1 AS link_rank")
+
+
+def _visited(walk: DataFrame, stops: DataFrame) -> DataFrame:
+    return join_summary(walk, stops, ["crawl_id"]).where("page_no <= stop_page")
+
+
 def _posting_links(board: Board) -> str:
     hrefs = link_targets("html", board.posting_link_class)
     paths = f"array_distinct(filter({hrefs}, href -> startswith(href, {literal(board.posting_path)})))"
@@ -99,18 +120,3 @@ def _read_pages(pages: DataFrame, board: Board) -> DataFrame:
         "links": f"IF(page_no > 0, {_posting_links(board)}, array())",
     }
     return newest_per_key(with_columns(pages, seen), ["crawl_id", "page_no"], ["fetched", "fetched_at", "page_id"])
-
-
-def _with_new_links(pages: DataFrame) -> DataFrame:
-    """Narrow each page's links to those that no lower page of its crawl has."""
-    # A page's own number stands before its links. No other page has it, so a page without new links keeps a row.
-    entries = F.array_prepend("links", F.col("page_no").cast("string"))
-    first_seen = (
-        pages.select("*", F.posexplode(entries).alias("place", "link"))
-        .groupBy("crawl_id", "link")
-        .agg(*(F.min_by(name, "page_no").alias(name) for name in ("page_no", "place", "fetched", "has_next")))
-    )
-    in_page_order = F.sort_array(F.collect_list(F.when(F.col("place") > 0, F.struct("place", "link"))))
-    return first_seen.groupBy("crawl_id", "page_no", "fetched", "has_next").agg(
-        in_page_order["link"].alias("new_links")
-    )

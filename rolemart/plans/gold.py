@@ -82,6 +82,11 @@ def market_figures(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return posting_figures(facts, keys).join(company_counts(facts, keys), list(keys), "left")
 
 
+def postings_per_row(rows: DataFrame | Table) -> str:
+    """SQL for how many postings a row stands for: its count if it is an aggregate, else one."""
+    return "vacancies_count" if "vacancies_count" in rows.columns else "1"
+
+
 def all_links(silver: Tables) -> DataFrame:
     """The three link tables as one, with a ``kind`` and an ``item_key``."""
     return stacked_by(

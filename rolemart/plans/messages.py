@@ -65,7 +65,7 @@ def _records(rows: DataFrame, topic: str, key: str, value: str) -> DataFrame:
     return rows.selectExpr(
         f"{literal(topic)} AS topic",
         "0 AS record_partition",
-        "page_id AS record_offset",
+        "coalesce(page_id, -1) AS record_offset",
         "fetched_at AS record_timestamp",
         "IF(fetched_at IS NULL, -1, 0) AS timestamp_type",
         f"binary({key}) AS record_key",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rolemart.plans import crawl, pages, payloads, silver
 from rolemart.plans.gold import GoldViews
 from rolemart.sources import tables
+from rolemart.sources.concurrency import spread
 from rolemart.sources.folder import Folder
 
 
@@ -18,17 +19,17 @@ def listing_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_frontier(spark: SparkSession, folder: str, max_pages: int = crawl.NO_PAGE_CAP) -> DataFrame:
     """The posting links that each crawl collects before its walk stops, in order."""
-    return crawl.collected_links(_walk(spark, folder), max_pages)
+    return crawl.ranked_links(_walk(spark, folder), max_pages)
 
 
 def crawl_stop_reasons(spark: SparkSession, folder: str, page_caps: Sequence[int] = (0, 1, 5)) -> DataFrame:
     """Where and why each crawl stops under several page caps, to show what a cap would cost."""
-    return crawl.crawl_stops(_walk(spark, folder), page_caps)
+    return crawl.crawl_yields(_walk(spark, folder), page_caps)
 
 
 def page_json_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The two JSON documents embedded in each posting page, and whether they are usable."""
-    answered = Folder(spark, folder).read(tables.VACANCY_PAGES).where(F.isnotnull("html"))
+    answered = spread(Folder(spark, folder).read(tables.VACANCY_PAGES)).where(F.isnotnull("html"))
     return pages.embedded_blocks(answered).select("page_id", "ld_status", "state_status", "ld_text", "state_text")
 
 
@@ -145,7 +146,7 @@ def _walk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _page_fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    parsed = pages.parse_pages(Folder(spark, folder).read(tables.VACANCY_PAGES))
+    parsed = pages.parse_pages(spread(Folder(spark, folder).read(tables.VACANCY_PAGES)))
     return parsed.where(F.isnull("reason")).select("page_id", *fields)
 
 

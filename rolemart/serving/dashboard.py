@@ -86,7 +86,8 @@ class Dashboard:
         """The rows of all panels in display order, fetched side by side. Each panel is a top list or a roll-up."""
 
         def fetch(panel: DataFrame) -> list[dict]:
-            return sorted((row.asDict() for row in panel.collect()), key=lambda row: (row["request_no"], row.get("row_no")))
+            rows = [row.asDict() for row in panel.collect()]
+            return sorted(rows, key=lambda row: (row["request_no"], row.get("row_no")))
 
         panels = self.panels()
         fetched = side_by_side(self.gold.spark, (partial(fetch, panel) for panel in panels.values()))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.operators.stacking import stacked, stacked_by
-from rolemart.plans.gold import GoldViews
+from rolemart.plans.gold import GoldViews, postings_per_row
 from rolemart.serving.catalog import TOOLS
 from rolemart.serving.dashboard import Dashboard, Request
 from rolemart.serving.tools import Arguments, Call, Toolbox, row_json
@@ -96,17 +96,14 @@ def dashboard_bundle(
 ) -> DataFrame:
     """Store Gold, load all eight panels from it, and count the rows and postings of each."""
     panels = Dashboard(_stored_gold(spark, folder), requests, today).panels()
-    shown = {
-        name: rows.selectExpr("request_no", f"{'vacancies_count' if 'vacancies_count' in rows.columns else 1} AS postings")
-        for name, rows in panels.items()
-    }
+    shown = {name: rows.selectExpr("request_no", f"{postings_per_row(rows)} AS n") for name, rows in panels.items()}
     asked = spark.range(1, len(requests) + 1, 1, 1).select(
         F.col("id").cast("int").alias("request_no"), F.explode(F.lit(list(panels))).alias("panel")
     )
     return (
         stacked([asked, stacked_by("panel", shown)])
         .groupBy("request_no", "panel")
-        .agg(F.count("postings").alias("row_count"), F.zeroifnull(F.sum("postings")).alias("vacancies_total"))
+        .agg(F.count("n").alias("row_count"), F.zeroifnull(F.sum("n")).alias("vacancies_total"))
     )
 
 

@@ -10,7 +10,8 @@ WITH requests (request_no, look_back, of_source, list_size) AS (
     UNION ALL
     SELECT request_no, list_size, 'companies', name FROM postings JOIN companies USING (company_key)
 ), shown (request_no, panel, postings) AS (
-    SELECT request_no, unnest(['overview', 'skills', 'specializations', 'locations', 'companies', 'salaries', 'vacancies']), NULL
+    SELECT request_no,
+           unnest(['overview', 'skills', 'specializations', 'locations', 'companies', 'salaries', 'vacancies']), NULL
     FROM requests
     UNION ALL
     SELECT request_no, 'metrics', count(company_key) FILTER (recent)

@@ -11,5 +11,6 @@ SELECT request_no,
        max(vacancy_date) AS last_seen_date
 FROM (VALUES (1, 30, NULL), (2, 365, 'venko_board'), (3, 7, 'nowhere')) requests (request_no, look_back, of_source)
 LEFT JOIN {posting_facts}
-  ON company_key IS NOT NULL AND vacancy_date >= DATE '2026-03-01' - look_back AND (of_source IS NULL OR source = of_source)
+  ON company_key IS NOT NULL AND vacancy_date >= DATE '2026-03-01' - look_back
+ AND (of_source IS NULL OR source = of_source)
 GROUP BY request_no

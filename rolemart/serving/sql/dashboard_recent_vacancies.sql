@@ -9,5 +9,6 @@ SELECT request_no,
        coalesce(human_city_names, short_geo, '') AS location,
        url
 FROM (VALUES (1, 30, NULL), (2, 7, 'kuzo_careers')) requests (request_no, look_back, of_source)
-JOIN {gold_vacancies_enriched} ON vacancy_date >= DATE '2026-03-01' - look_back AND (of_source IS NULL OR source = of_source)
+JOIN {gold_vacancies_enriched} ON vacancy_date >= DATE '2026-03-01' - look_back
+ AND (of_source IS NULL OR source = of_source)
 QUALIFY row_no <= 20

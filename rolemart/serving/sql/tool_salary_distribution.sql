@@ -2,7 +2,8 @@
 SELECT call_no,
        row_number() OVER (
            PARTITION BY call_no
-           ORDER BY vacancies_count DESC, source, salary_currency, salary_period, qualification, employment, remote, salary_bucket
+           ORDER BY vacancies_count DESC,
+                    source, salary_currency, salary_period, qualification, employment, remote, salary_bucket
        )::INT AS row_no,
        mart.*
 FROM (VALUES

@@ -1,14 +1,23 @@
-"""Running independent Spark jobs at the same time, so that none leaves the cluster idle while it plans or commits."""
+"""Keeping all cores busy when a job alone, or its input, is too small to do so."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Sharing rows out is worth its shuffle if that puts at least this many times as many cores to work.
+_LEAST_GAIN = 4
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Share out an input of very few partitions ahead of costly work. Any other input is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.select().rdd.getNumPartitions() * _LEAST_GAIN <= cores else scan
 
 
 def side_by_side[Result](spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """The results of all jobs, in order. If some fail, the first failure is raised once all have ended."""
+    """Run independent jobs at the same time. If some fail, the first failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

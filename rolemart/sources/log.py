@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rolemart.sources.tables import VACANCY_LOG
 
@@ -51,11 +52,10 @@ class KafkaLog:
     max_record_bytes: int | None = 1_000_000
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return from_connector(spark.readStream.format("kafka").options(**self.read_options(topic)).load())
+        return self._load(spark, spark.readStream, self.read_options(topic))
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
-        options = self.read_options(",".join(topics)) | {"startingOffsets": "earliest"}
-        return from_connector(spark.read.format("kafka").options(**options).load())
+        return self._load(spark, spark.read, self.read_options(",".join(topics)) | {"startingOffsets": "earliest"})
 
     def publish(self, records: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all"}
@@ -73,6 +73,11 @@ class KafkaLog:
             options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
         return options
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, options: dict) -> DataFrame:
+        # A topic may have a single partition. Its offsets are then read in ranges, by all cores.
+        reader = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_connector(reader.options(**options).load())
+
 
 @dataclass(frozen=True)
 class ParquetLog:

@@ -14,11 +14,23 @@ from rolemart.sources.files import discard
 from rolemart.sources.tables import Table, Tables
 
 _SETTING = "spark.checkpoint.dir"
+_open_scopes: list[str] = []
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    parent = _open_scopes[-1] if _open_scopes else _shared_folder(spark).rstrip("/")
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch files that this process makes during a ``with`` block in one new folder, and then remove it."""
+    _open_scopes.append(scratch_location(spark, "run"))
+    try:
+        yield
+    finally:
+        discard(spark, _open_scopes.pop())
 
 
 def materialize(rows: DataFrame) -> DataFrame:

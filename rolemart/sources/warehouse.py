@@ -153,12 +153,12 @@ class ParquetWarehouse(Warehouse):
             self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
 
     def obsolete_folders(self) -> list[str]:
-        stored = (Table(*path.split("/")[-2:], columns={}) for path in matching_paths(self.spark, f"{self.location}/*/*"))
-        return [
-            self._version_folder(table, version)
-            for table in stored
-            for version in sorted(set(self._versions(table)) & set(range(self._current_version(table))))
-        ]
+        obsolete = []
+        for folder in matching_paths(self.spark, f"{self.location}/*/*/v[0-9]*"):
+            *_, layer, name, version = folder.split("/")
+            if int(version[1:]) < self._current_version(Table(layer, name, {})):
+                obsolete.append(folder)
+        return obsolete
 
     def _declare(self, table: Table) -> None:
         """Rows that an earlier session left in the table's folder are picked up, so no metastore is needed."""

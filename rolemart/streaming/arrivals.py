@@ -33,7 +33,8 @@ class DailyArrivals(PostingTotals):
     def tally(self, state: DataFrame) -> DataFrame:
         # A posting has one row per day here, however often it was sent.
         is_first_day = F.col("event_date") == F.min("event_date").over(Window.partitionBy("vacancy_uid"))
-        return state.select(*_DAY, F.lit(1).alias("postings_count"), is_first_day.cast("int").alias("new_postings_count"))
+        is_new = is_first_day.cast("int").alias("new_postings_count")
+        return state.select(*_DAY, F.lit(1).alias("postings_count"), is_new)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.totals).drop("load_id")

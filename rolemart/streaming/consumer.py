@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading the topic, keeping progress, and naming each batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
 from datetime import datetime
 from typing import ClassVar
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rolemart.plans.messages import as_messages
 from rolemart.sources.log import POSTINGS_TOPIC, Log
+from rolemart.sources.tables import Table
 from rolemart.sources.warehouse import Warehouse
 
 
@@ -39,11 +41,17 @@ class LogConsumer(ABC):
         """Go on processing new records until the returned query is stopped."""
         return self._writer().trigger(processingTime=interval).start()
 
+    @abstractmethod
+    def tables(self) -> Sequence[Table]:
+        """The tables that the job fills. They are created before it starts, if they are missing."""
+
     @abstractmethod
     def store(self, batch: DataFrame, load_id: str) -> None:
         """Store one batch, which has the columns of Bronze."""
 
     def _writer(self) -> DataStreamWriter:
+        for table in self.tables():
+            self.warehouse.create(table)
         now = F.lit(self.ingested_at) if self.ingested_at else F.current_timestamp()
         messages = as_messages(self.log.stream(self.warehouse.spark, self.topic)).withColumn("ingested_at", now)
         progress = self.checkpoint or self.warehouse.checkpoint(self.name)

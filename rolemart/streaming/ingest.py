@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from rolemart.functions import literal
 from rolemart.functions.dates import utc_date
+from rolemart.operators.columns import with_columns
+from rolemart.sources.concurrency import spread
 from rolemart.sources.tables import VACANCIES_RAW, Table
 from rolemart.sources.warehouse import Warehouse
 from rolemart.streaming.consumer import LogConsumer
@@ -21,17 +23,18 @@ class BronzeIngestion(LogConsumer):
     def name(self) -> str:
         return self.table.name
 
+    def tables(self) -> list[Table]:
+        return [self.table]
+
     def store(self, batch: DataFrame, load_id: str) -> None:
-        append_load(self.warehouse, self.table, batch, load_id)
+        self.warehouse.replace_partitions(self.table, as_load(batch, load_id))
 
 
 def import_bronze(warehouse: Warehouse, rows: DataFrame, load_id: str = "import") -> None:
     """Take over Bronze rows that were ingested elsewhere, with their own ingestion times."""
-    append_load(warehouse, VACANCIES_RAW, rows, load_id)
+    warehouse.replace_partitions(VACANCIES_RAW, spread(as_load(rows, load_id), "ingested_date"))
 
 
-def append_load(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str) -> None:
-    """Append rows once: a load has partitions of its own, so writing it again replaces it."""
-    warehouse.replace_partitions(
-        table, rows.withColumns({"ingested_date": F.expr(utc_date("ingested_at")), "load_id": F.lit(load_id)})
-    )
+def as_load(rows: DataFrame, load_id: str, ingested_at: str = "ingested_at") -> DataFrame:
+    """The rows in partitions of their own. Replacing those appends the rows once, however often it is done."""
+    return with_columns(rows, {"ingested_date": utc_date(ingested_at), "load_id": literal(load_id)})

@@ -21,8 +21,6 @@ class LatestVacancies(PostingState):
 
     def fold(self, rows: DataFrame) -> DataFrame:
         version = F.struct(*(name for name in VACANCIES.content if name != "vacancy_uid"))
-        return (
-            rows.groupBy("vacancy_uid")
-            .agg(F.max_by(version, F.struct(*RECORD_AGE)).alias("newest"), F.sum("records_count").alias("records_count"))
-            .select("vacancy_uid", "newest.*", "records_count")
-        )
+        newest = F.max_by(version, F.struct(*RECORD_AGE)).alias("newest")
+        folded = rows.groupBy("vacancy_uid").agg(newest, F.sum("records_count").alias("records_count"))
+        return folded.select("vacancy_uid", "newest.*", "records_count")

@@ -3,14 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rolemart.plans.payloads import accepted_versions
 from rolemart.plans.silver import rejected_records
 from rolemart.sources.concurrency import side_by_side
 from rolemart.sources.tables import LOAD_COLUMNS, POSTING_EXTRAS, REJECTED_VACANCIES, VACANCIES, Table
 from rolemart.streaming.consumer import LogConsumer
-from rolemart.streaming.ingest import append_load
+from rolemart.streaming.ingest import as_load
 
 ACCEPTED_RECORDS = Table(
     "live", "accepted_records", VACANCIES.content | POSTING_EXTRAS | LOAD_COLUMNS, partition_by=tuple(LOAD_COLUMNS)
@@ -25,6 +24,9 @@ class Validation(LogConsumer):
 
     name = "validation"
 
+    def tables(self) -> list[Table]:
+        return [ACCEPTED_RECORDS, QUARANTINED_RECORDS]
+
     def store(self, batch: DataFrame, load_id: str) -> None:
         routes = {
             ACCEPTED_RECORDS: accepted_versions(batch, descriptions=True),
@@ -33,4 +35,4 @@ class Validation(LogConsumer):
         side_by_side(self.warehouse.spark, (partial(self._append, *route, load_id) for route in routes.items()))
 
     def _append(self, table: Table, records: DataFrame, load_id: str) -> None:
-        append_load(self.warehouse, table, records.withColumn("ingested_at", F.col("bronze_ingested_at")), load_id)
+        self.warehouse.replace_partitions(table, as_load(records, load_id, "bronze_ingested_at"))

@@ -37,6 +37,9 @@ class PostingState(LogConsumer):
     def on_change(self, before: DataFrame, after: DataFrame, load_id: str) -> None:
         """Called with the state of the touched postings, before the new state is stored."""
 
+    def tables(self) -> list[Table]:
+        return [self.state]
+
     def store(self, batch: DataFrame, load_id: str) -> None:
         if self.has_load(self.state, load_id):
             return
@@ -65,6 +68,9 @@ class PostingTotals(PostingState):
     def tally(self, state: DataFrame) -> DataFrame:
         """What state rows add to the totals: any number of rows with the keys and the counters."""
 
+    def tables(self) -> list[Table]:
+        return [self.state, self.totals]
+
     def on_change(self, before: DataFrame, after: DataFrame, load_id: str) -> None:
         if self.has_load(self.totals, load_id):
             return

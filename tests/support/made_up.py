@@ -12,14 +12,16 @@ from tests.support.one_by_one import digest
 from tests.support.stored import Rows
 
 SOURCES = ["orla_jobs", "orla_jobs", "venko_board", "tamsi_remote", "kuzo_careers", "pelo_gigs"]
-NAMES = ["Vexo", "Zyl++", "Kelvo\\Dock", "Tarn_DB", "TarnXDB", "Учёт", "Élva, \"100%\"", *(f"Tool {n}" for n in range(17))]
+NAMES = ["Vexo", "Zyl++", "Kelvo\\Dock", "Tarn_DB", "TarnXDB", "Учёт", 'Élva, "100%"']
+NAMES += [f"Tool {n}" for n in range(17)]
+MIDNIGHT = datetime(2026, 2, 22, tzinfo=UTC)
 STORED_AT = datetime(2026, 3, 1, 3, tzinfo=UTC)
 ABSENT = object()
 
 DESCRIPTIONS = [
     "<p>Build <b>things</b>&nbsp;</p><!-- <i>draft</i> --><ul><li> R&amp;D &lt;b&gt;<li>&#1059;&#x447;ёт</ul>",
     "<img alt='a > b'>left<script>if (a < b) { x('</p>') }</script>right<STYLE>p {}</STYLE> 1 < 2 &amp;amp; on",
-    "<p>   </p>",
+    "<p> \N{NO-BREAK SPACE}\N{EM SPACE}</p>",
     "plain  text\nin two lines &unknown; &mdash; 🙂",
 ]
 BROKEN_PAYLOADS = [
@@ -87,7 +89,7 @@ def silver(dice: random.Random, size: int = 240) -> dict[tables.Table, Rows]:
             description_text=pick([None, "Ведём УЧЁТ", "ведём учёт", 'Say "hi"\\ \x01']),
             company_key=pick([keys[2], pick(keys), pick(keys)]),
             date_posted=pick([None, day(), day()]),
-            published_at=pick([None, datetime(2026, 2, 21, 23, 59, 59, 999_999, UTC), datetime(2026, 2, 22, tzinfo=UTC)]),
+            published_at=pick([None, MIDNIGHT - timedelta.resolution, MIDNIGHT]),
             valid_through=pick([None, day()]),
             remote=pick([None, True, False]),
             employment=pick([None, "full_time"]),
@@ -153,7 +155,7 @@ def log(dice: random.Random, size: int = 240) -> Rows:
                 "timestamp_type": 0 if sent else -1,
                 "record_key": dice.choice([None, b"", "ключ".encode()]),
                 "record_value": value and value.encode(),
-                "headers": dice.choice([None, [], [{"key": "source", "value": b"a"}, {"key": "source", "value": None}]]),
+                "headers": dice.choice([None, [], [{"key": "source", "value": value} for value in (b"a", None)]]),
             }
         )
     return records
@@ -189,7 +191,7 @@ def _payload(dice: random.Random) -> str | None:
     if dice.random() < 0.25:
         return pick(BROKEN_PAYLOADS)
     source, number = pick([("orla_jobs", 0), *((pick(SOURCES[:3]), dice.randrange(40)) for _ in range(2))])
-    names = [None, "", " ", "vexo", " VEXO\t", "Vexo ", "УЧЁТ", "New  Name", *NAMES[:6]]
+    names = [None, "", " ", "vexo", " VEXO\t", "Vexo\xa0", "УЧЁТ", "New  Name", *NAMES[:6]]
     document = _members(
         source=pick([source, source, f" {source.upper()}\n"]),
         id=pick([str(number), f" {number}", number]),
@@ -212,7 +214,8 @@ def _posting_page(dice: random.Random) -> str:
         return dice.choice(rarely if rarely and dice.random() < 0.02 else usual)
 
     def text() -> object:
-        return one(ABSENT, None, "", " Text ", "0", "false", "[]", 'Учёт "1"', rarely=(0, False, [], {}, 7, True, ["a"]))
+        no_texts = (0, False, [], {}, 7, True, ["a"])
+        return one(ABSENT, None, "", " Text ", "0", "false", "[]", 'Учёт "1"', rarely=no_texts)
 
     def amount() -> object:
         return one(ABSENT, None, 0, 0.0, 1500, 2.5, 1e21, rarely=("much", "", [1]))
@@ -224,10 +227,12 @@ def _posting_page(dice: random.Random) -> str:
         return one(ABSENT, [], [_members(title=text()) for _ in range(3)], rarely=(None, "a", {}, ["a"], [None], [[]]))
 
     def place() -> object:
-        parts = {f"address{part}": one(text(), 5, {"name": one("Lado", "", None)}) for part in ("Country", "Region", "Locality")}
+        names = ("addressCountry", "addressRegion", "addressLocality")
+        parts = {name: one(text(), 5, {"name": one("Lado", "", None)}) for name in names}
         return one(None, "Lado", *(_members(address=one(text(), _members(**parts)), name=text()) for _ in range(4)))
 
-    instant = one(None, "2026-06-07T01:02:03+05:30", "2026-06-07T01:02:03.25Z", "2026-06-07T01:02:03", rarely=("", "now"))
+    instant = one(None, *(f"2026-06-07T01:02:03{end}" for end in ("+05:30", ".25Z", "")), rarely=("", "now"))
+    salary = _members(**{"from": amount()}, to=amount(), currency=text(), formatted=text())
     vacancy = _members(
         id=one(ABSENT, None, 0, "", 17, "A-1", rarely=([1], {"a": 1})),
         description=one(text(), *DESCRIPTIONS),
@@ -235,15 +240,18 @@ def _posting_page(dice: random.Random) -> str:
         publishedDate=one(None, _members(date=instant, title=text())),
         remoteWork=one(ABSENT, None, True, False, rarely=("partly", [])),
         salaryQualification=one(None, _members(title=text())),
-        salary=one(ABSENT, None, {}, {"other": None}, _members(**{"from": amount()}, to=amount(), currency=text(), formatted=text())),
+        salary=one(ABSENT, None, {}, {"other": None}, salary),
         skills=titles(),
         divisions=titles(),
         **{name: text() for name in ("title", "employment", "employmentType", "humanCityNames", "shortGeo")},
         **{name: text() for name in ("qualification", "bannerDescription")},
     )
-    href = one(ABSENT, None, "", "/companies/a", "b/../c?d=/../", "//other.example/e", "http://f.example", rarely=(0, 3))
+    links = ["/companies/a", "b/../c?d=/../", "//other.example/e", "http://f.example"]
+    href = one(ABSENT, None, "", *links, rarely=(0, 3))
     company = _members(name=text(), href=href, url=one(None, _members(href=text())))
-    state = _members(vacancy=one(*[vacancy] * 9, ABSENT, rarely=(None, [])), company=one(company, ABSENT, rarely=(None, "a")))
+    state = _members(
+        vacancy=one(*[vacancy] * 9, ABSENT, rarely=(None, [])), company=one(company, ABSENT, rarely=(None, "a"))
+    )
     pay = _members(minValue=amount(), maxValue=amount(), value=amount(), unitText=text())
     described = _members(
         identifier=one(ABSENT, _members(value=one(None, "", "55", 56))),

@@ -11,6 +11,7 @@ from rolemart.sources.tables import COMPANIES, ITEM_KINDS, POSTING_DOCUMENT, REJ
 from tests.support.stored import Rows
 
 INGESTED_AT = datetime(2026, 6, 15, 3, tzinfo=UTC)
+LOG_PARTITION = ("bronze_kafka_partition", "bronze_kafka_topic")
 SHAPE = dict.fromkeys(POSTING_DOCUMENT, str) | {
     "company": {"id": int, "name": str, "url": str, "site": str},
     "salary": {"salary_from": float, "salary_to": float, "currency": str, "formatted": str, "period": str},
@@ -43,7 +44,7 @@ def by(*names: str) -> Callable[[dict], list]:
     return lambda row: [(row[name] is not None, row[name]) for name in names]
 
 
-age = by(*(f"bronze_{name}" for name in ("kafka_timestamp", "ingested_at", "kafka_offset", "kafka_partition", "kafka_topic")))
+age = by("bronze_kafka_timestamp", "bronze_ingested_at", "bronze_kafka_offset", *LOG_PARTITION)
 
 
 def ingested(log: Rows, topic: str = "vacancies.raw") -> Rows:
@@ -111,7 +112,9 @@ def current(bronze: Rows) -> Rows:
 def companies(postings: Rows) -> Rows:
     newest = (max(own, key=age) for (key,), own in grouped(postings, "company_key").items() if key)
     return [
-        row | {name: row[f"company_{name}"] for name in ("name", "url", "site")} | {"last_seen_at": row["bronze_ingested_at"]}
+        row
+        | {name: row[f"company_{name}"] for name in ("name", "url", "site")}
+        | {"last_seen_at": row["bronze_ingested_at"]}
         for row in newest
     ]
 

@@ -56,7 +56,7 @@ def answered(page: dict | None) -> bool:
 
 def links(page: dict) -> list[str]:
     targets = Page(page["html"]).targets("vacancy-card__title-link") if answered(page) else []
-    return [SITE + href for place, href in enumerate(targets) if href.startswith("/vacancies/") and href not in targets[:place]]
+    return [SITE + href for href in sorted(set(targets), key=targets.index) if href.startswith("/vacancies/")]
 
 
 def walk(pages: Rows, max_pages: int = 0) -> dict:
@@ -104,8 +104,10 @@ def _posting(page: dict) -> dict:
     found = blocks(page["html"])
     if "malformed" in (found["ld_status"], found["state_status"]):
         raise Unusable("bad_json")
-    lists = {"skills": _at(found, "state.vacancy.skills", []), "specializations": _at(found, "state.vacancy.divisions", [])}
-    objects = [_at(found, path, {}) for path in ("ld", "state", "state.vacancy", "state.company", "ld.hiringOrganization")]
+    members = {"skills": "skills", "specializations": "divisions"}
+    lists = {name: _at(found, f"state.vacancy.{member}", []) for name, member in members.items()}
+    object_paths = ("ld", "state", "state.vacancy", "state.company", "ld.hiringOrganization")
+    objects = [_at(found, path, {}) for path in object_paths]
     for entries in [objects, *lists.values()]:
         if not isinstance(entries, list) or {type(entry) for entry in entries} - {dict}:
             raise Unusable("bad_shape")
@@ -145,7 +147,7 @@ def _posting(page: dict) -> dict:
     }
     return {
         **{name: read(str, *paths) for name, paths in texts.items()},
-        **{name: [_typed(each["title"], str) for each in entries if each.get("title")] for name, entries in lists.items()},
+        **{name: [_typed(each["title"], str) for each in lists[name] if each.get("title")] for name in lists},
         "id": str(read(str | int | float, "job.id", "ld.identifier.value", "segment")),
         "company_id": read(int, "job.company.id"),
         "company_url": href and urljoin(SITE, href),
@@ -180,7 +182,8 @@ def _typed(value: object, kind: type) -> object:
             raise Unusable("bad_value") from None
         return moment.replace(tzinfo=moment.tzinfo or UTC) if kind is datetime else moment
     value = float(value) if kind is float and type(value) is int else value
-    if not isinstance(value, kind) or isinstance(value, bool) != (kind is bool) or (kind is int and abs(value) >= 2**63):
+    too_large = isinstance(value, int) and kind is int and abs(value) >= 2**63
+    if too_large or not isinstance(value, kind) or isinstance(value, bool) != (kind is bool):
         raise Unusable("bad_value")
     return value
 

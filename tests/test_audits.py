@@ -64,6 +64,7 @@ def test_backlog_of_dead_letters(spark, folder):
         expected.append(
             newest
             | {"failures_count": len(failures), "last_stage": newest.get("stage"), "last_error": newest.get("error")}
-            | {"last_failed_at": failed, "last_published_at": sent, "recovered": bool(sent and failed and sent > failed)}
+            | {"last_failed_at": failed, "last_published_at": sent}
+            | {"recovered": bool(sent and failed and sent > failed)}
         )
     assert_rows(audits.dead_letter_backlog(spark, folder), expected)

@@ -66,7 +66,7 @@ def test_stop_reasons(spark, folder, crawls):
 def test_a_long_crawl_is_ranked_across_tasks(spark, many_tasks):
     pages = [listing(n, ["pinned", n, n - 1], more=n != 900) for n in range(-1, 1000)] + [listing(5, [], status=503)]
     walk = crawl.walk_listings(spark.createDataFrame(pages, LISTING_PAGES.schema), SMALL_BOARD)
-    ranked = [row.link for row in crawl.collected_links(walk).orderBy("link_rank").collect()]
+    ranked = [row.link for row in crawl.ranked_links(walk).orderBy("link_rank").collect()]
     assert ranked == [f"http://small.example/j/{job}" for job in ["pinned", 1, 0, *range(2, 901)]]
 
 
@@ -104,7 +104,8 @@ def test_published_records_hold_the_whole_posting(spark, folder, outcomes):
         assert [tuple(header.values()) for header in record["headers"]] == list(HEADERS.items())
         assert document.keys() == POSTING_DOCUMENT.keys()
         assert not parsed({"payload": record["record_value"]})["is_corrupt"]
-        document |= document.pop("salary") | {f"company_{name}": value for name, value in document.pop("company").items()}
+        document |= document.pop("salary")
+        document |= {f"company_{name}": value for name, value in document.pop("company").items()}
         for name, kind in {"date_posted": date, "valid_through": date, "published_at": datetime}.items():
             document[name] = document[name] and kind.fromisoformat(document[name])
         assert document == {name: page[name] for name in document}
@@ -116,7 +117,8 @@ def test_crawl_counters(spark, folder, crawls, outcomes):
     for crawl_id, pages in crawls.items():
         walk = page_by_page.walk(pages)
         published = sum((crawl_id, link) in good for link in walk["found"])
-        counts = {"parsed_count": published, "published_count": published, "failed_count": len(walk["found"]) - published}
+        failed = len(walk["found"]) - published
+        counts = {"parsed_count": published, "published_count": published, "failed_count": failed}
         expected.append(walk | counts | {"crawl_id": crawl_id, "aborted": walk["stop_reason"] == "fetch_failed"})
     assert_rows(jobs.collect_vacancies(spark, folder), expected)
 
@@ -138,12 +140,13 @@ def test_each_link_ends_on_one_of_the_two_logs(spark, tmp_path):
     )
 
     assert [tuple(row) for row in counters.collect()] == [(1, False, 5, 3, 2, 3)]
-    assert sorted(bytes(row.record_key) for row in postings.read(spark, "vacancies.raw").collect()) == [b"fine", b"retried"]
+    assert sorted(row.record_key for row in postings.read(spark, "vacancies.raw").collect()) == [b"fine", b"retried"]
     records = errors.read(spark, "vacancies.errors").collect()
     assert {row.record_key for row in records} == {None}
     letters = [json.loads(row.record_value) for row in records]
     assert all(letter["error"] and letter["source"] == "small" for letter in letters)
-    assert Counter((letter["stage"], letter["url"].rpartition("/")[2], letter.get("vacancy_id")) for letter in letters) == {
+    reported = ((letter["stage"], letter["url"].rpartition("/")[2], letter.get("vacancy_id")) for letter in letters)
+    assert Counter(reported) == {
         ("publish", "huge", "huge"): 1,
         ("parse", "broken", None): 1,
         ("parse", "absent", None): 1,

@@ -89,7 +89,7 @@ def test_huge_pages_are_read_whole(evaluate):
 
 def test_links_are_resolved(evaluate):
     site = "https://board.example"
-    links = ["/a", "a/b", "/a/../b/./c", "../a/..", "?q=/../", "#top", "//cdn.example/a", "http://b.example", "/.well/x"]
+    links = ["/a", "a/b", "/a/../b/./c", "../a/..", "?q=/../", "#top", "//cdn.example/a", "http://b.example", "/.x/y"]
     assert evaluate(absolute_url(site, "text"), [*links, "", None]) == [*(urljoin(site, x) for x in links), None, None]
 
 
@@ -116,6 +116,7 @@ def test_marked_strings_come_back_unchanged_and_other_values_are_no_text(evaluat
 def test_search_patterns(spark):
     texts, patterns = all_texts(["a", "\\", "\n", "🙂"], 4), ["", "%", "_", "a_a", "\\%a", "a%🙂_", "%a%a%", "."]
     found = F.array(*(contains_pattern(F.col("text"), pattern) for pattern in patterns))
-    for text, matches in spark.createDataFrame([(text,) for text in texts], "text string").select("text", found).collect():
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, matches in rows.select("text", found).collect():
         wildcards = (re.escape(pattern).replace("%", ".*").replace("_", ".") for pattern in patterns)
         assert matches == [bool(re.search(wildcard, text, re.DOTALL)) for wildcard in wildcards]

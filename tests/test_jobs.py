@@ -140,7 +140,7 @@ def test_links_and_names_follow_the_merged_postings(spark, folder):
 def test_the_refreshed_mart_equals_a_rebuilt_one(spark, folder, tmp_path):
     postings, applied = merged_postings(folder)
     versions = (version for row in applied for version in (row, row["before"]))
-    days = {row["date_posted"] or (row["published_at"] or row["bronze_ingested_at"]).astimezone(UTC).date() for row in versions}
+    days = {row["date_posted"] or (row["published_at"] or row["bronze_ingested_at"]).date() for row in versions}
     rebuilt = defined_rows(write_tables(tmp_path, {VACANCIES: postings}), "gold_overview_daily")
     expected = (row | {"rewritten": row["vacancy_date"] in days} for row in rebuilt)
     assert_rows(jobs.refresh_overview_changed_days(spark, folder), expected)

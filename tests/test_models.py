@@ -82,7 +82,8 @@ def test_models_with_no_or_one_label_to_learn_from(spark, tmp_path, uid, salary,
     folder = write_tables(tmp_path, NO_LINKS | {VACANCIES: [posting(1, vacancy_uid=uid, qualification="LEAD", **pay)]})
     assert models.salary_estimates(spark, folder).first().estimated_salary == pytest.approx(salary)
     assert models.qualification_estimates(spark, folder).first().estimated_level == level
-    assert [(row.segment_no, row.leading_skills) for row in models.vacancy_segments(spark, folder).collect()] == [(0, [])]
+    (segment,) = models.vacancy_segments(spark, folder).collect()
+    assert (segment.segment_no, segment.leading_skills) == (0, [])
 
 
 def test_segments_are_the_planted_trades_and_not_the_skill_that_all_share(spark, tmp_path):

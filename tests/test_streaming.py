@@ -96,12 +96,10 @@ def test_ingestion_stores_messages_as_they_are(spark, folder):
 
 
 def test_each_record_is_accepted_or_quarantined(spark, folder):
+    accepted, rejected = one_by_one.accepted(messages(folder)), one_by_one.rejected(messages(folder))
     expected = [
-        *(as_record(row) | {"destination": "accepted", "payload": None} for row in one_by_one.accepted(messages(folder))),
-        *(
-            as_record(row) | {"destination": "quarantine", "payload": row["bronze_payload"]}
-            for row in one_by_one.rejected(messages(folder))
-        ),
+        *(as_record(row) | {"destination": "accepted", "payload": None} for row in accepted),
+        *(as_record(row) | {"destination": "quarantine", "payload": row["bronze_payload"]} for row in rejected),
     ]
     assert_rows(streams.stream_quarantine(spark, folder), expected)
 
@@ -162,7 +160,8 @@ def test_a_running_ingestion_keeps_invalid_bytes_and_leaves_earlier_rows_alone(s
 
 
 def test_kafka_columns_and_options(spark):
-    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    position = "topic string, partition int, offset bigint"
+    columns = f"key binary, value binary, {position}, timestamp timestamp, timestampType int"
     received = spark.createDataFrame([(b"k", b"v", "t", 1, 2, None, -1)], columns).selectExpr("*", "array() AS headers")
     records = from_connector(received)
     assert records.columns == list(VACANCY_LOG.columns)
