@@ -20,7 +20,7 @@ from rolemart.reports import REPORTS
 from rolemart.serving.catalog import TOOLS
 from rolemart.serving.dashboard import Dashboard, Request
 from rolemart.serving.tools import Toolbox
-from rolemart.session import build_session
+from rolemart.session import build_session, rest_catalog
 from rolemart.sources import tables
 from rolemart.sources.concurrency import spread
 from rolemart.sources.folder import Folder
@@ -47,13 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(f"rolemart {options.command}")
-    if options.table_format == "parquet":
-        warehouse = ParquetWarehouse(spark, options.warehouse, options.catalog, options.prefix)
-    else:
-        warehouse = CatalogWarehouse(spark, options.warehouse, options.catalog, options.prefix, options.table_format)
+    warehouse = _warehouse(options)
     try:
-        with scratch_scope(spark):
+        with scratch_scope(warehouse.spark):
             options.run(warehouse, options)
     except StageFailed as failure:
         log.exception("%s", failure)
@@ -138,6 +134,15 @@ def _obsolete(warehouse: Warehouse, options: Options) -> None:
         print(folder)
 
 
+def _warehouse(options: Options) -> Warehouse:
+    binding = (options.catalog, options.catalog_uri, options.warehouse, options.s3_endpoint)
+    spark = build_session(f"rolemart {options.command}", settings=options.catalog_uri and rest_catalog(*binding))
+    place = (spark, options.warehouse, options.catalog, options.prefix)
+    if options.table_format == "parquet":
+        return ParquetWarehouse(*place, options.buckets)
+    return CatalogWarehouse(*place, options.table_format)
+
+
 def _log(address: str, options: Options) -> Log:
     if address.startswith(_KAFKA_SCHEME):
         servers = address.removeprefix(_KAFKA_SCHEME)
@@ -187,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--catalog", default="spark_catalog")
     parser.add_argument("--prefix", default="", help="put before the namespaces bronze, silver, gold and live")
     parser.add_argument("--table-format", default="parquet", help="or a transactional format such as iceberg")
+    parser.add_argument("--buckets", type=int, default=0, help="write Parquet postings and links in so many buckets")
+    parser.add_argument("--catalog-uri", help="bind --catalog to the Iceberg REST catalog at this address")
+    parser.add_argument("--s3-endpoint", help="the address of that catalog's object store, if it isn't AWS")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -1,7 +1,7 @@
 """JSON documents of undependable shape, and strictly typed reads of their values.
 
 Asked for text, Spark's JSON parser accepts any value, so it can't tell ``"7"`` from ``7``. Variants can, but
-reading a page through them takes several times as long. Instead a document is first *marked*: a space is put after
+reading a page through them takes over half as long again. Instead a document is first *marked*: a space is put after
 every quote. After a closing quote that is mere white space, and after an opening one it becomes part of the string.
 
 A *value* here is what the parser then gives as text: a string with its leading space, or else the JSON of a number,

@@ -14,13 +14,13 @@ from rolemart.functions import literal
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"(?>[\s/]*+[^\s/<>=]++(?:\s*+=\s*+{_VALUE})?+)"
-_REST_OF_TAG = rf"(?:[^<>=]++|=\s*+(?>{_VALUE}))*+>"
+_REST_OF_TAG = rf"(?:[^<>=]+|=\s*+(?>{_VALUE}))*+>"
 _SCRIPT_TAG = rf"<(?i:script){_NAME_END}{_REST_OF_TAG}"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 
 
 def _raw_text_until(element: str) -> str:
-    return rf"(?:[^<]++|<(?!/(?i:{element}){_NAME_END}))*+"
+    return rf"(?:[^<]+|<(?!/(?i:{element}){_NAME_END}))*+"
 
 
 def _raw_element(element: str) -> str:
@@ -69,7 +69,7 @@ def script_content(found_scripts: str, attributes: dict[str, str]) -> str:
 
 def html_to_text(html: str) -> str:
     """One line per non-blank text node, decoded and stripped; null if the HTML is null or empty."""
-    nodes = _matches(html, rf"(?s)\G(?>{_MARKUP})*+((?:[^<]++|(?!{_MARKUP})<)++)")
+    nodes = _matches(html, rf"(?s)\G(?>{_MARKUP})*+((?:[^<]+|(?!{_MARKUP})<)++)")
     lines = f"transform({nodes}, node -> btrim({decode_entities('node')}, {literal(_UNICODE_SPACES)}))"
     return rf"IF({html} != '', array_join(array_remove({lines}, ''), '\n'), NULL)"
 
@@ -116,7 +116,7 @@ def _anchor_start(class_token: str) -> str:
 
 def _skip_to(wanted: str) -> str:
     """A pattern that consumes text and markup up to the next place where ``wanted`` matches."""
-    return rf"(?:[^<]++|(?!{wanted})(?>{_MARKUP}|<))*+"
+    return rf"(?:[^<]+|(?!{wanted})(?>{_MARKUP}|<))*+"
 
 
 def _with_attribute(name: str, value: str, among_others: bool = False) -> str:

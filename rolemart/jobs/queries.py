@@ -126,6 +126,14 @@ def upsert_skills_and_links(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def upsert_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge Bronze into all stored Silver tables at once, and count their rows afterwards."""
+    stored = (table for table in tables.SILVER_TABLES if table is not tables.REJECTED_VACANCIES)
+    merge = _merge_into(Folder(spark, folder), *stored)
+    merge.run()
+    return table_sizes(merge.warehouse, tables.SILVER_TABLES).select("table_name", "row_count")
+
+
 def refresh_overview_changed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Build the daily mart, merge Bronze into the postings, and rewrite only the days that the merge affects."""
     given, mart = Folder(spark, folder), tables.OVERVIEW_DAILY

@@ -7,6 +7,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than many of the queries do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The daily chain generates more classes than the hundred that Spark keeps, and its marts share most of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # None of these changes a result.
 _TUNING = {
@@ -14,17 +16,28 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keys are long hashes and slow to sort. Join by hash table wherever the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Tables in buckets of the uid can be joined as they lie even if the join compares further columns.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Keep the median sketches of a whole mart in a hash table. Beyond 128 groups Spark would sort the rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
 
 def build_session(app_name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Catalogs, credentials and ``spark.checkpoint.dir`` come from Spark's own settings."""
+    """Start or join a session. The cluster's own settings, such as ``spark.checkpoint.dir``, stay in force."""
     builder = SparkSession.builder.appName(app_name).config(map=_STARTUP_SETTINGS | (settings or {}))
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
+def rest_catalog(name: str, uri: str, location: str, s3_endpoint: str | None = None) -> dict[str, str]:
+    """The settings that bind an Iceberg REST catalog. Its client finds credentials in the usual AWS places."""
+    options = {"type": "rest", "uri": uri, "warehouse": location}
+    if s3_endpoint:
+        options |= {"s3.endpoint": s3_endpoint, "s3.path-style-access": "true"}
+    catalog = f"spark.sql.catalog.{name}"
+    return {catalog: "org.apache.iceberg.spark.SparkCatalog"} | {f"{catalog}.{key}": options[key] for key in options}
+
+
 def tuned(spark: SparkSession) -> SparkSession:
     """The session, with the library's choice for each of a few settings that its owner has left unset."""
     # By default a table's partition folders are listed by one task each.

@@ -14,6 +14,8 @@ class Table:
     partition_by: tuple[str, ...] = ()
     # Whether a partition holds just a few aggregated rows, however many postings there are.
     is_roll_up: bool = False
+    # The column on which the table is joined to other large ones.
+    bucket_by: str | None = None
 
     @property
     def schema(self) -> str:
@@ -40,7 +42,8 @@ class Tables(Protocol):
 
 
 def _silver(name: str, columns: dict[str, str]) -> Table:
-    return Table("silver", name, columns | {"silver_processed_at": "timestamp"})
+    bucket_by = "vacancy_uid" if "vacancy_uid" in columns else None
+    return Table("silver", name, columns | {"silver_processed_at": "timestamp"}, bucket_by=bucket_by)
 
 
 def _gold(name: str, columns: dict[str, str], partition_by: tuple[str, ...] = (), is_roll_up: bool = False) -> Table:

@@ -20,6 +20,10 @@ from rolemart.sources.tables import LOAD_COLUMNS, Table, Tables
 
 log = logging.getLogger(__name__)
 
+# The _SUCCESS file is what tells a complete version from one that a stopped job left behind.
+_MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_BUCKETS_MARK = "-buckets-"
+
 
 class Warehouse(ABC):
     """Tables named ``<catalog>.<prefix><layer>.<table>``, created on first use. A table takes one writer at a time."""
@@ -105,10 +109,16 @@ class ParquetWarehouse(Warehouse):
     A table is never overwritten as a whole. Its new content goes to a new numbered folder, and the table is pointed
     there once that is complete, so a stop at any moment leaves either the old rows or the new. Parquet can't change
     single rows, so upserts write the table anew as well.
+
+    With ``buckets``, Silver postings and links are stored in that many buckets of their uid. That costs one shuffle
+    when a table is written and spares it in every later join. A folder's name records its number of buckets.
     """
 
-    def __init__(self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = "", buckets: int = 0
+    ):
         super().__init__(spark, location, catalog, prefix)
+        self.buckets = buckets
         self._own_versions: dict[str, list[str]] = defaultdict(list)
 
     @classmethod
@@ -118,9 +128,13 @@ class ParquetWarehouse(Warehouse):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         folder = self._version_folder(table, max(self._versions(table), default=0) + 1)
-        writer = _fitted(table, rows, table.columns).write.partitionBy(*table.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._forget(table)
+        rows = _fitted(table, rows, table.columns)
+        if self.buckets and table.bucket_by:
+            folder += f"{_BUCKETS_MARK}{self.buckets}"
+            self._write_buckets(table, rows, folder)
+        else:
+            rows.write.partitionBy(*table.partition_by).options(**_MARK_COMPLETION).parquet(folder)
+        self._forget(self.name(table))
         self._declare(table)
         self._written(table)
         # Of the versions that this run wrote, the one before the newest stays for readers that are under way.
@@ -154,37 +168,52 @@ class ParquetWarehouse(Warehouse):
 
     def obsolete_folders(self) -> list[str]:
         obsolete = []
-        for folder in matching_paths(self.spark, f"{self.location}/*/*/v[0-9]*"):
-            *_, layer, name, version = folder.split("/")
-            if int(version[1:]) < self._current_version(Table(layer, name, {})):
-                obsolete.append(folder)
+        for path in matching_paths(self.spark, f"{self.location}/*/*"):
+            table = Table(*path.split("/")[-2:], columns={})
+            current = max(self._versions(table, complete=True), default=0)
+            obsolete += [folder for version, folder in self._versions(table).items() if version < current]
         return obsolete
 
     def _declare(self, table: Table) -> None:
         """Rows that an earlier session left in the table's folder are picked up, so no metastore is needed."""
-        layer, current = f"{self.location}/{table.layer}", self._current_version(table)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {literal(layer)}")
-        self.spark.sql(f"{self._definition(table, 'parquet')} LOCATION {literal(self._version_folder(table, current))}")
-        if table.partition_by and current in self._versions(table):
+        complete = self._versions(table, complete=True)
+        folder = complete[max(complete)] if complete else self._version_folder(table, 0)
+        buckets = folder.rpartition("/")[2].partition(_BUCKETS_MARK)[2]
+        clustering = f"CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS" if buckets else ""
+        self._create_namespace(table)
+        self.spark.sql(f"{self._definition(table, 'parquet')} {clustering} LOCATION {literal(folder)}")
+        if table.partition_by and matching_paths(self.spark, folder):
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _forget(self, table: Table) -> None:
+    def _create_namespace(self, table: Table) -> None:
+        folder = literal(f"{self.location}/{table.layer}")
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {folder}")
+
+    def _forget(self, name: str) -> None:
         """Drop the catalog's entry. That of a managed table, which isn't ours, would take its files with it."""
-        if not self.spark.catalog.tableExists(self.name(table)):
+        if not self.spark.catalog.tableExists(name):
             return
-        if self.spark.catalog.getTable(self.name(table)).tableType != "EXTERNAL":
-            raise RuntimeError(f"{self.name(table)} exists and doesn't belong to this warehouse")
-        self.spark.sql(f"DROP TABLE {self.name(table)}")
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise RuntimeError(f"{name} exists and doesn't belong to this warehouse")
+        self.spark.sql(f"DROP TABLE {name}")
+
+    def _write_buckets(self, table: Table, rows: DataFrame, folder: str) -> None:
+        # Spark writes buckets only to a catalog table, so the folder has a passing name until it is complete.
+        draft = f"{self._namespace(table)}.draft_{uuid.uuid4().hex}"
+        self._create_namespace(table)
+        writer = rows.repartition(self.buckets, table.bucket_by).write.bucketBy(self.buckets, table.bucket_by)
+        writer.saveAsTable(draft, "parquet", path=folder, **_MARK_COMPLETION)
+        self._forget(draft)
 
     def _version_folder(self, table: Table, version: int | str) -> str:
         return f"{self.location}/{table.layer}/{table.name}/v{version}"
 
-    def _current_version(self, table: Table) -> int:
-        return max(self._versions(table, holding="/_SUCCESS"), default=0)
-
-    def _versions(self, table: Table, holding: str = "") -> list[int]:
-        found = matching_paths(self.spark, self._version_folder(table, "[0-9]*") + holding)
-        return [int(path.removesuffix(holding).rpartition("/v")[2]) for path in found]
+    def _versions(self, table: Table, complete: bool = False) -> dict[int, str]:
+        """The table's folders by their number."""
+        mark = "/_SUCCESS" if complete else ""
+        found = matching_paths(self.spark, self._version_folder(table, "[0-9]*") + mark)
+        folders = (path.removesuffix(mark) for path in found)
+        return {int(folder.rpartition("/v")[2].partition(_BUCKETS_MARK)[0]): folder for folder in folders}
 
 
 class CatalogWarehouse(Warehouse):

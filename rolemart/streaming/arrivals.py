@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolemart.functions.dates import utc_date
+from rolemart.operators.columns import with_columns
+from rolemart.plans.payloads import accepted_versions
 from rolemart.sources.tables import Table
 from rolemart.streaming.state import PostingTotals
 
@@ -23,9 +25,9 @@ class DailyArrivals(PostingTotals):
     )
     totals_keys = ("event_date", "source")
 
-    def lift(self, versions: DataFrame) -> DataFrame:
-        dated = versions.where(F.isnotnull("bronze_kafka_timestamp"))
-        return dated.selectExpr("*", f"{utc_date('bronze_kafka_timestamp')} AS event_date", "1 AS records_count")
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        dated = accepted_versions(batch.where("kafka_timestamp IS NOT NULL"))
+        return self.fold(with_columns(dated, {"event_date": utc_date("bronze_kafka_timestamp"), "records_count": "1"}))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.state_keys).agg(F.sum("records_count").alias("records_count"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rolemart.functions.text import normalize
 from rolemart.operators.ranking import newest_per_key
+from rolemart.plans.payloads import latest_versions
 from rolemart.sources.tables import LINEAGE_COLUMNS, Table
 from rolemart.streaming.latest import RECORD_AGE
 from rolemart.streaming.state import PostingTotals
@@ -32,9 +33,9 @@ class SkillDemand(PostingTotals):
     )
     totals_keys = ("normalized_name", "source")
 
-    def lift(self, versions: DataFrame) -> DataFrame:
+    def summarize(self, batch: DataFrame) -> DataFrame:
         names = f"array_distinct(array_compact(transform(skills, name -> {normalize('name')})))"
-        return versions.withColumn("skills", F.expr(f"coalesce({names}, array())"))
+        return latest_versions(batch).withColumn("skills", F.expr(f"coalesce({names}, array())"))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.state_keys, RECORD_AGE)

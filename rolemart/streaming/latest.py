@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.sources.tables import VACANCIES, Table
+from rolemart.plans.payloads import IS_ACCEPTED, flatten, identify
+from rolemart.sources.tables import LINEAGE_COLUMNS, POSTING_DOCUMENT, VACANCIES, Table
 from rolemart.streaming.state import PostingState
 
 # Which of two records is the newer. The time of ingestion plays no part, as it depends on how batches are cut.
@@ -16,11 +17,13 @@ class LatestVacancies(PostingState):
     name = "latest_vacancies"
     state = Table("live", "latest_vacancies", VACANCIES.content | {"records_count": "bigint", "load_id": "string"})
 
-    def lift(self, versions: DataFrame) -> DataFrame:
-        return versions.withColumn("records_count", F.lit(1))
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        versions = identify(batch, descriptions=True).where(IS_ACCEPTED)
+        columns = ("vacancy_uid", "vacancy_id", *POSTING_DOCUMENT, *LINEAGE_COLUMNS, "1 AS records_count")
+        return flatten(self.fold(versions.selectExpr(*columns)))
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        version = F.struct(*(name for name in VACANCIES.content if name != "vacancy_uid"))
-        newest = F.max_by(version, F.struct(*RECORD_AGE)).alias("newest")
+        version = ", ".join(name for name in rows.columns if name not in ("vacancy_uid", "records_count"))
+        newest = F.expr(f"max_by(struct({version}), struct({', '.join(RECORD_AGE)})) AS newest")
         folded = rows.groupBy("vacancy_uid").agg(newest, F.sum("records_count").alias("records_count"))
         return folded.select("vacancy_uid", "newest.*", "records_count")

@@ -1,7 +1,7 @@
 """Streams that keep something per posting, and totals over it.
 
 The state is a table and not Spark's state store: no watermark could ever expire it, and as a table it can be
-queried. Each batch is first folded on its own, which pre-aggregates a posting that is sent very often, and then
+queried. Each batch is first summarized alone, which pre-aggregates a posting that is sent very often, and then
 only the postings that it touches are worked on.
 
 Every stored row names the load that wrote it last. Writes are atomic, so a table that names a load has all of it.
@@ -14,21 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemart.operators.stacking import stacked_by
-from rolemart.plans.payloads import DESCRIPTIONS, accepted_versions
 from rolemart.sources.scratch import staged
 from rolemart.sources.tables import Table
 from rolemart.streaming.consumer import LogConsumer
 
 
 class PostingState(LogConsumer):
-    """Keeps the table ``state`` equal to the ``fold`` of all usable records so far."""
+    """Keeps the table ``state`` equal to the summary of all records so far."""
 
     state: ClassVar[Table]
     state_keys: ClassVar[tuple[str, ...]] = ("vacancy_uid",)
 
     @abstractmethod
-    def lift(self, versions: DataFrame) -> DataFrame:
-        """Each version as the state row that it would make on its own."""
+    def summarize(self, batch: DataFrame) -> DataFrame:
+        """The state that the batch would make on its own."""
 
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -44,8 +43,7 @@ class PostingState(LogConsumer):
         if self.has_load(self.state, load_id):
             return
         stored = self.warehouse.read(self.state).drop("load_id")
-        versions = accepted_versions(batch, descriptions=self.state.columns.keys() >= set(DESCRIPTIONS))
-        with staged(self.fold(self.lift(versions).selectExpr(*stored.columns))) as arrived:
+        with staged(self.summarize(batch).selectExpr(*stored.columns)) as arrived:
             before = stored.join(arrived, "vacancy_uid", "semi")
             with staged(self.fold(before.unionByName(arrived))) as after:
                 self.on_change(before, after, load_id)

@@ -137,6 +137,29 @@ def test_links_and_names_follow_the_merged_postings(spark, folder):
     assert_rows(jobs.upsert_skills_and_links(spark, folder), expected)
 
 
+def test_one_merge_keeps_all_silver_tables_in_step(spark, odd_folder):
+    postings, applied = merged_postings(odd_folder)
+    rebuilt, replaced = silver_tables(read_rows(odd_folder, VACANCIES_RAW)), {row["vacancy_uid"] for row in applied}
+    companies = grouped(read_rows(odd_folder, COMPANIES) + rebuilt[COMPANIES], "company_key")
+    expected = rebuilt | {VACANCIES: postings, COMPANIES: companies}
+    for kind in tables.ITEM_KINDS:
+        new = [link for link in one_by_one.links(applied) if link["kind"] == kind.name]
+        kept = [link for link in read_rows(odd_folder, kind.links) if link["vacancy_uid"] not in replaced]
+        names = grouped(read_rows(odd_folder, kind.dimension) + new, kind.key)
+        expected |= {kind.links: kept + new, kind.dimension: names}
+    sizes = ({"table_name": table.name, "row_count": len(rows)} for table, rows in expected.items())
+    assert_rows(jobs.upsert_silver(spark, odd_folder), sizes)
+
+
+def test_merging_in_batches_ends_with_the_postings_and_links_of_a_rebuild(spark, odd_folder, warehouse):
+    warehouse.buckets = 3
+    for batch in ("ingested_at > '2026-04-15'", "ingested_at <= '2026-04-15'"):
+        Merge(warehouse, Folder(spark, odd_folder).read(VACANCIES_RAW).where(batch)).run([SKILL], companies=False)
+    rebuilt = silver_tables(read_rows(odd_folder, VACANCIES_RAW))
+    for table in (VACANCIES, SKILL.links, tables.REJECTED_VACANCIES):
+        assert_rows(warehouse.read(table).drop(table.stamp), rebuilt[table])
+
+
 def test_the_refreshed_mart_equals_a_rebuilt_one(spark, folder, tmp_path):
     postings, applied = merged_postings(folder)
     versions = (version for row in applied for version in (row, row["before"]))

@@ -13,7 +13,10 @@ from rolemart.plans.silver import sifted_records
 from rolemart.serving import queries as serving
 from rolemart.serving.tools import Toolbox
 from rolemart.sources.folder import Folder
-from rolemart.sources.tables import OVERVIEW_DAILY, VACANCIES_ENRICHED, VACANCIES_RAW
+from rolemart.sources.tables import OVERVIEW_DAILY, SKILL, VACANCIES, VACANCIES_ENRICHED, VACANCIES_RAW
+from rolemart.sources.warehouse import ParquetWarehouse
+from tests.support.compare import assert_rows
+from tests.support.stored import defined_rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -76,6 +79,14 @@ def test_a_hot_company_is_split_among_join_tasks(spark, odd_folder, plan_of, con
     assert re.search(r"Join\(skew=true\) \[company_key", plan_of(enriched))
 
 
+def test_bucketed_silver_is_joined_without_a_shuffle_in_any_later_session(spark, odd_folder, warehouse, plan_of):
+    writer = ParquetWarehouse(spark, warehouse.location, prefix=f"{warehouse.prefix}writer_", buckets=4)
+    writer.load(Folder(spark, odd_folder), VACANCIES, SKILL.links, SKILL.dimension)
+    mart = GoldViews(warehouse).read(SKILL.demand)
+    assert "hashpartitioning(vacancy_uid" not in plan_of(mart)
+    assert_rows(mart, defined_rows(odd_folder, "gold_skill_demand"))
+
+
 def test_a_look_back_reads_only_its_partitions(spark, odd_folder, warehouse, plan_of):
     rebuild_gold(warehouse, Folder(spark, odd_folder), [OVERVIEW_DAILY])
     rows = Toolbox(warehouse, serving.EXAMPLE_DAY).rows("get_market_overview", {"days": 7, "source": "orla_jobs"})

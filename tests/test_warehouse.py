@@ -41,7 +41,7 @@ def test_a_table_is_replaced_wholly_or_not_at_all(warehouse, rows, table):
     assert letters(later, table) == "abc"
     later.replace(table, later.read(table).where("text = 'b'"))
     assert letters(later, table) == "b"
-    (in_use,) = later.read(table).inputFiles()
+    in_use = " ".join(later.read(table).inputFiles())
     stored = Path(urlsplit(later.location).path, table.layer, table.name).iterdir()
     unused = sorted(version.name for version in stored if f"/{version.name}/" not in in_use)
     assert "v1" in unused
