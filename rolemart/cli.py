@@ -22,7 +22,6 @@ from rolemart.serving.dashboard import Dashboard, Request
 from rolemart.serving.tools import Toolbox
 from rolemart.session import build_session, rest_catalog
 from rolemart.sources import tables
-from rolemart.sources.concurrency import spread
 from rolemart.sources.folder import Folder
 from rolemart.sources.log import ERRORS_TOPIC, POSTINGS_TOPIC, KafkaLog, Log, ParquetLog
 from rolemart.sources.scratch import scratch_scope
@@ -59,11 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _collect(warehouse: Warehouse, options: Options) -> None:
     """Parse fetched pages and publish a posting or a dead letter for every link."""
-    pages = Folder(warehouse.spark, options.pages)
     logs = (_log(address, options) for address in (options.log, options.errors_log or options.log))
     board = Board(options.source, options.base_url)
     collector = Collector(*logs, board, options.max_pages, options.topic, options.errors_topic)
-    _deliver(collector.run(pages.read(tables.LISTING_PAGES), spread(pages.read(tables.VACANCY_PAGES))), options)
+    _deliver(collector.run(Folder(warehouse.spark, options.pages)), options)
 
 
 def _import(warehouse: Warehouse, options: Options) -> None:

@@ -11,6 +11,7 @@ from html.entities import html5
 
 from rolemart.functions import literal
 
+# The pieces of HTML, as Java patterns. A tag ends at the first ">" that is outside its quoted attribute values.
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"(?>[\s/]*+[^\s/<>=]++(?:\s*+=\s*+{_VALUE})?+)"
@@ -20,6 +21,7 @@ _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 
 
 def _raw_text_until(element: str) -> str:
+    """The content of a script or style, in which nothing is markup but its closing tag."""
     return rf"(?:[^<]+|<(?!/(?i:{element}){_NAME_END}))*+"
 
 
@@ -27,6 +29,7 @@ def _raw_element(element: str) -> str:
     return rf"<(?i:{element}){_NAME_END}{_REST_OF_TAG}{_raw_text_until(element)}(?:<[^>]*+>?)?"
 
 
+# One whole piece of anything that is not text: a comment, a script, a style, a tag or a declaration.
 _MARKUP = "|".join(
     [_COMMENT, _raw_element("script"), _raw_element("style"), rf"</?[A-Za-z]{_REST_OF_TAG}", r"<[!?][^<>]*+>"]
 )
@@ -110,6 +113,7 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _anchor_start(class_token: str) -> str:
+    """A pattern for the ``<a`` of an anchor that carries the class and an ``href``."""
     has_href = rf"(?={_ATTRIBUTE}*?[\s/]*+(?i:href)(?=[\s/>=]))"
     return rf"<[aA]{_NAME_END}{_with_attribute('class', class_token, among_others=True)}{has_href}"
 

@@ -21,6 +21,7 @@ def item_salaries(silver: Tables, kind: ItemKind = SKILL) -> DataFrame:
     mentions = silver.read(kind.links).select("vacancy_uid", kind.key).join(salaried, "vacancy_uid")
     # The whole market takes part as one more item, whose key is null.
     quartiles = exact_quantiles(stacked([mentions, salaried]), [kind.key, *_TERMS], "salary_midpoint", _QUARTILES)
+    # The window runs over finished quartiles, one row per item.
     market = F.max(F.when(F.isnull(kind.key), F.col("salary_median"))).over(Window.partitionBy(*_TERMS))
     return (
         quartiles.withColumn("market_median", market)

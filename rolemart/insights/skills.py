@@ -26,6 +26,7 @@ def monthly_trend(silver: Tables, kind: ItemKind = SKILL) -> DataFrame:
     totals = totals.join(
         totals.selectExpr("add_months(month_start, 1) AS month_start", "total AS previous_total"), "month_start", "left"
     )
+    # Both windows run over finished counts, one row per item and month.
     over_time = Window.partitionBy(kind.key).orderBy("month_start")
     follows_on = F.add_months(F.lag("month_start").over(over_time), 1) == F.col("month_start")
     counts = (

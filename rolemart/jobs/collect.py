@@ -10,12 +10,16 @@ from rolemart.plans.board import DEFAULT_BOARD, Board
 from rolemart.plans.crawl import FETCH_FAILED, NO_PAGE_CAP, collected_links, crawl_stops, walk_listings
 from rolemart.plans.messages import dead_letter_records, posting_document, posting_records
 from rolemart.plans.pages import parse_pages
+from rolemart.sources.concurrency import spread
 from rolemart.sources.log import ERRORS_TOPIC, POSTINGS_TOPIC, Log
 from rolemart.sources.scratch import materialize
+from rolemart.sources.tables import LISTING_PAGES, VACANCY_PAGES, Tables
 
 
 @dataclass(frozen=True)
 class Collector:
+    """Where a board's pages go. A rerun publishes its postings again, which Silver takes for further versions."""
+
     postings_log: Log
     errors_log: Log
     board: Board = DEFAULT_BOARD
@@ -23,8 +27,9 @@ class Collector:
     postings_topic: str = POSTINGS_TOPIC
     errors_topic: str = ERRORS_TOPIC
 
-    def run(self, listing_pages: DataFrame, vacancy_pages: DataFrame) -> DataFrame:
+    def run(self, fetched: Tables) -> DataFrame:
         """Publish a posting or a dead letter for each link of each crawl, and return the crawls' counters."""
+        listing_pages, vacancy_pages = (spread(fetched.read(table)) for table in (LISTING_PAGES, VACANCY_PAGES))
         walk = walk_listings(listing_pages, self.board)
         crawls = crawl_stops(walk, [self.max_pages])
         outcomes = materialize(self._outcomes(collected_links(walk, crawls), vacancy_pages))

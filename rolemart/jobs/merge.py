@@ -5,7 +5,7 @@ Until it is, a rerun comes to the same decisions and repeats the other writes, e
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +52,12 @@ class Merge:
         side_by_side(self.warehouse.spark, [self._quarantine, *dependents])
         self.warehouse.upsert(VACANCIES, _fresh(self.applied, VACANCIES), ["vacancy_uid"])
 
+    @cached_property
     def affected_days(self) -> DataFrame:
         """The posting dates that applied postings move to or away from."""
         days = self.applied.selectExpr(f"explode(array({POSTING_DATE}, stored_date)) AS vacancy_date")
-        return days.dropna().distinct()
+        # Written out, they are known to be few, and postings aren't shuffled by date just to be filtered by them.
+        return materialize(days.dropna().distinct())
 
     def _quarantine(self) -> None:
         """Store the rejects of these Bronze rows in place of any that an earlier attempt stored for them."""
@@ -75,7 +77,7 @@ class Merge:
 
     def _refresh_overview(self) -> None:
         """Recompute the affected days of the daily mart from the postings as they will stand after the merge."""
-        days = self.affected_days()
+        days = self.affected_days
         unchanged = self.warehouse.read(VACANCIES).join(self.applied, "vacancy_uid", "anti")
         merged = stacked([unchanged, self.applied]).join(days, F.expr(f"{POSTING_DATE} = vacancy_date"), "semi")
         with staged(gold.overview_daily(merged)) as figures:

@@ -140,7 +140,7 @@ def refresh_overview_changed_days(spark: SparkSession, folder: str) -> DataFrame
     merge = _merge_into(given, tables.VACANCIES)
     rebuild_gold(merge.warehouse, given, [mart])
     merge.run(kinds=(), companies=False, overview=True)
-    rewritten = merge.affected_days().withColumn("rewritten", F.lit(True))
+    rewritten = merge.affected_days.withColumn("rewritten", F.lit(True))
     stored = merge.warehouse.read(mart).select(*mart.content)
     return stored.join(rewritten, "vacancy_date", "left").fillna({"rewritten": False})
 
@@ -151,7 +151,7 @@ def _scratch_log(spark: SparkSession) -> ParquetLog:
 
 def _collect(given: Folder, postings_log: ParquetLog) -> DataFrame:
     collector = Collector(postings_log, errors_log=_scratch_log(given.spark))
-    return collector.run(given.read(tables.LISTING_PAGES), spread(given.read(tables.VACANCY_PAGES)))
+    return collector.run(given)
 
 
 def _merge_into(given: Folder, *stored: tables.Table) -> Merge:

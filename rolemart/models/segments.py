@@ -1,7 +1,7 @@
 """Market segments: groups of postings that ask for similar skills."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +14,15 @@ from rolemart.sources.tables import SKILL, VACANCIES, Tables
 WITHOUT_SKILLS = 0
 _SKILL_BUCKETS = 2**13
 _PASSES = 12
+# A skill that every posting lists would weigh nothing, and a vector of zeros has no direction.
+_LEAST_WEIGHT = 0.01
 
 
 def assign_segments(silver: Tables, segments: int = 12, seed: int = 1) -> DataFrame:
     """Each posting that lists known skills with its ``segment_no``, from 1 up to at most ``segments``.
 
-    This is k-means over unit vectors in which rare skills weigh more, so that a skill which half the market asks
-    for doesn't decide the segments.
+    This is k-means by cosine, since by Euclidean distance most of such sparse vectors end up in one segment. Rare
+    skills weigh more, so that one which half the market asks for doesn't decide the segments.
     """
     known = silver.read(SKILL.links).join(silver.read(SKILL.dimension), SKILL.key, "semi")
     lists = known.groupBy("vacancy_uid").agg(F.collect_list(F.hash(SKILL.key)).alias("skills"))
@@ -28,16 +30,17 @@ def assign_segments(silver: Tables, segments: int = 12, seed: int = 1) -> DataFr
     if not found:
         return postings.select("vacancy_uid", F.lit(WITHOUT_SKILLS).alias("segment_no"))
     listed = HashingTF(inputCol="skills", outputCol="listed", numFeatures=_SKILL_BUCKETS).transform(postings)
-    weighted = IDF(inputCol="listed", outputCol="weighted").fit(listed).transform(listed)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-    clustered = KMeans(k=segments, seed=seed, maxIter=_PASSES).fit(vectors).transform(vectors)
+    rarity = IDF(inputCol="listed").fit(listed).idf + _LEAST_WEIGHT
+    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="listed", outputCol="features").transform(listed)
+    clustered = KMeans(k=segments, seed=seed, maxIter=_PASSES, distanceMeasure="cosine").fit(vectors).transform(vectors)
     return materialize(clustered.selectExpr("vacancy_uid", "prediction + 1 AS segment_no"))
 
 
 def segment_profiles(silver: Tables, assigned: DataFrame, skills: int = 5, currency: str = HOME_CURRENCY) -> DataFrame:
     """Each segment's size, leading skills, remote share and monthly pay. Postings without skills are segment 0.
 
-    A skill leads by its postings in the segment times the share of all its postings that these are.
+    A skill leads if it is both common in the segment and typical of it: its postings there count with the squared
+    share that they have of all its postings.
     """
     vacancies = silver.read(VACANCIES)
     members = (
@@ -47,7 +50,7 @@ def segment_profiles(silver: Tables, assigned: DataFrame, skills: int = 5, curre
         .fillna({"segment_no": WITHOUT_SKILLS})
     )
     listed = silver.read(SKILL.links).join(assigned, "vacancy_uid").groupBy(SKILL.key, "segment_no").count()
-    weight = F.col("count") / F.sum("count").over(Window.partitionBy(SKILL.key)) * F.col("count")
+    weight = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy(SKILL.key))) ** 2
     named = listed.withColumn("weight", weight).join(item_labels(silver, SKILL), SKILL.key)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", SKILL.label)))[SKILL.label]
     top = top_per_key(named, ["segment_no"], ["-weight", SKILL.key], skills)

@@ -17,6 +17,7 @@ from rolemart.operators.columns import with_columns
 from rolemart.operators.joins import join_summary
 from rolemart.operators.ranking import newest_per_key
 from rolemart.operators.running import Fold, with_running
+from rolemart.operators.stacking import stacked
 from rolemart.plans.board import DEFAULT_BOARD, WAS_FETCHED, Board
 from rolemart.sources.scratch import materialize
 
@@ -43,29 +44,21 @@ def walk_listings(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
 
     Page 1 and the page after each given one have a row even if they are absent, since a crawler may ask for them.
     """
-    seen = _read_pages(pages, board).selectExpr(
-        "crawl_id",
-        """inline(
-            transform(links, (link, place) -> struct(link, page_no, place, fetched, has_next))
-            || transform(array(1, page_no, try_add(page_no, 1)), number -> struct(
-                string(number) AS link, number AS page_no, int(NULL) AS place,
-                number = page_no AND fetched AS fetched, number = page_no AND has_next AS has_next
-            ))
-        )""",
-    )
-    # A page's number passes for a link that no other page has, so that a page without new links keeps its row.
-    first_seen = seen.groupBy("link", "crawl_id").agg(
-        F.min("page_no").alias("page_no"),
-        F.min_by("place", "page_no").alias("place"),
-        *(F.expr(f"bool_or({flag} AND place IS NULL) AS {flag}") for flag in ("fetched", "has_next")),
+    seen = _read_pages(pages, board)
+    first_sightings = (
+        seen.selectExpr("crawl_id", "page_no", "posexplode(links) AS (place, link)")
+        .groupBy("link", "crawl_id")
+        .agg(F.min("page_no").alias("page_no"), F.min_by("place", "page_no").alias("place"))
+        .selectExpr("crawl_id", "page_no", "struct(place, link) AS sighting")
     )
+    asked_for = pages.selectExpr("crawl_id", "explode(array(1, try_add(page_no, 1))) AS page_no").where("page_no > 0")
     return materialize(
-        first_seen.where("page_no > 0")
+        stacked([seen, first_sightings, asked_for])
         .groupBy("crawl_id", "page_no")
         .agg(
-            F.bool_or("fetched").alias("fetched"),
-            F.bool_or("has_next").alias("has_next"),
-            F.expr("sort_array(collect_list(IF(place IS NULL, NULL, struct(place, link)))).link AS new_links"),
+            F.expr("bool_or(fetched IS TRUE) AS fetched"),
+            F.expr("bool_or(has_next IS TRUE) AS has_next"),
+            F.expr("sort_array(collect_list(sighting)).link AS new_links"),
         )
     )
 
@@ -114,9 +107,8 @@ def _posting_links(board: Board) -> str:
 
 def _read_pages(pages: DataFrame, board: Board) -> DataFrame:
     """What a crawler sees on each page. Of several fetches of one page the last successful one counts."""
-    seen = {
-        "fetched": WAS_FETCHED,
-        "has_next": has_link("html", board.next_page_class),
-        "links": f"IF(page_no > 0, {_posting_links(board)}, array())",
-    }
-    return newest_per_key(with_columns(pages, seen), ["crawl_id", "page_no"], ["fetched", "fetched_at", "page_id"])
+    seen = with_columns(
+        pages.where("page_no > 0"),
+        {"fetched": WAS_FETCHED, "has_next": has_link("html", board.next_page_class), "links": _posting_links(board)},
+    )
+    return newest_per_key(seen, ["crawl_id", "page_no"], ["fetched", "fetched_at", "page_id"])

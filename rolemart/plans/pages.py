@@ -150,19 +150,20 @@ def _given_texts(values: str) -> str:
 
 def _place_names(job_location: str) -> str:
     """The address of each place, as text or joined from its parts; without an address, the place's own name."""
-    part_name = f"coalesce({doc.as_text('part')}, nullif({doc.as_text('named.name')}, ''))"
-    part_name = f"transform(array({doc.members('part', 'name')}), named -> {part_name})[0]"
-    parts = f"array({', '.join(f'place.parts.{part}' for part in _ADDRESS_PARTS)})"
-    joined = f"array_join(transform({parts}, part -> {part_name}), ', ')"
-    plain = f"coalesce({doc.as_text('place.address')}, {doc.as_text('place.name')})"
-    places = f"coalesce({doc.elements(job_location)}, array({job_location}))"
-    for step in (
-        doc.members("place", "address", "name"),
-        f"named_struct('parts', {doc.members('place.address', *_ADDRESS_PARTS)}, 'plain', {plain})",
-        f"IF(place.parts IS NULL, place.plain, {joined})",
-    ):
-        places = f"transform({places}, place -> {step})"
-    return f"filter({places}, place -> place != '')"
+    entries = f"coalesce({doc.elements(job_location)}, array({job_location}))"
+    places = f"transform({entries}, entry -> {doc.members('entry', 'address', 'name')})"
+    name = f"coalesce({doc.as_text('place.address')}, {_joined_address('place.address')}, {doc.as_text('place.name')})"
+    return f"filter(transform({places}, place -> {name}), name -> name != '')"
+
+
+def _joined_address(address: str) -> str:
+    """The parts of an address object, each a text or an object with a name; null if the address is no object."""
+    own_name = doc.as_text(f"{doc.members('part', 'name')}.name")
+    parts = f"array({', '.join(f'found.{part}' for part in _ADDRESS_PARTS)})"
+    names = f"transform({parts}, part -> coalesce({doc.as_text('part')}, nullif({own_name}, '')))"
+    # A list of one, or of none, gives the parsed address a name, so that it is parsed only once.
+    found = f"array_compact(array({doc.members(address, *_ADDRESS_PARTS)}))"
+    return f"get(transform({found}, found -> array_join({names}, ', ')), 0)"
 
 
 def _document_error() -> str:

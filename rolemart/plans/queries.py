@@ -14,7 +14,7 @@ from rolemart.sources.folder import Folder
 
 def listing_links(spark: SparkSession, folder: str) -> DataFrame:
     """The posting links of every listing page: absolute, without repeats, in page order."""
-    return crawl.page_links(Folder(spark, folder).read(tables.LISTING_PAGES))
+    return crawl.page_links(spread(Folder(spark, folder).read(tables.LISTING_PAGES)))
 
 
 def link_frontier(spark: SparkSession, folder: str, max_pages: int = crawl.NO_PAGE_CAP) -> DataFrame:
@@ -142,7 +142,7 @@ def gold_salary_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _walk(spark: SparkSession, folder: str) -> DataFrame:
-    return crawl.walk_listings(Folder(spark, folder).read(tables.LISTING_PAGES))
+    return crawl.walk_listings(spread(Folder(spark, folder).read(tables.LISTING_PAGES)))
 
 
 def _page_fields(spark: SparkSession, folder: str, *fields: str) -> DataFrame:

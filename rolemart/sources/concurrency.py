@@ -7,7 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Sharing rows out is worth its shuffle if that puts at least this many times as many cores to work.
-_LEAST_GAIN = 4
+_LEAST_GAIN = 2
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

@@ -31,6 +31,7 @@ class LogConsumer(ABC):
     _: KW_ONLY
     topic: str = POSTINGS_TOPIC
     checkpoint: str | None = None
+    # A fixed ingestion time for a backfill, in place of each batch's own. A restart must be given the same one.
     ingested_at: datetime | None = None
 
     def drain(self) -> None:

@@ -9,13 +9,14 @@ from rolemart.jobs.collect import Collector
 from rolemart.plans import crawl
 from rolemart.plans import queries as plans
 from rolemart.plans.board import Board
+from rolemart.sources.folder import Folder
 from rolemart.sources.log import ParquetLog
 from rolemart.sources.tables import LISTING_PAGES, POSTING_DOCUMENT, VACANCY_PAGES
 from tests.support import page_by_page
 from tests.support.compare import assert_rows, rows_of
 from tests.support.made_up import STORED_AT
 from tests.support.one_by_one import grouped, parsed
-from tests.support.stored import read_rows
+from tests.support.stored import read_rows, write_tables
 
 HEADERS = {"source": "orla_jobs", "schema_version": "1", "content_type": "application/json"}
 SMALL_BOARD = Board("small", "http://small.example/", "job", "/j/", "more")
@@ -135,9 +136,9 @@ def test_each_link_ends_on_one_of_the_two_logs(spark, tmp_path):
         *(page(4, "retried", "{}"), page(5, "retried", "{"), page(6, "capped", "{}"), page(7, "unlinked", "{}")),
     ]
     postings, errors = ParquetLog(f"{tmp_path}/postings", max_record_bytes=1500), ParquetLog(f"{tmp_path}/errors")
-    counters = Collector(postings, errors, SMALL_BOARD, max_pages=2).run(
-        spark.createDataFrame(listings, LISTING_PAGES.schema), spark.createDataFrame(pages, VACANCY_PAGES.schema)
-    )
+    given = {LISTING_PAGES: listings, VACANCY_PAGES: pages}
+    rows = {table: [dict(zip(table.columns, row, strict=True)) for row in given[table]] for table in given}
+    counters = Collector(postings, errors, SMALL_BOARD, max_pages=2).run(Folder(spark, write_tables(tmp_path, rows)))
 
     assert [tuple(row) for row in counters.collect()] == [(1, False, 5, 3, 2, 3)]
     assert sorted(row.record_key for row in postings.read(spark, "vacancies.raw").collect()) == [b"fine", b"retried"]
