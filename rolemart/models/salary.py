@@ -11,11 +11,13 @@ from rolemart.functions import literal
 from rolemart.functions.postings import HOME_CURRENCY, monthly_pay
 from rolemart.functions.text import words
 from rolemart.models.holdout import TRAIN, Estimates, role, scored
+from rolemart.operators.columns import with_columns
 from rolemart.operators.stacking import stacked
 from rolemart.plans.gold import all_links
 from rolemart.sources.scratch import materialize
 from rolemart.sources.tables import VACANCIES, Tables
 
+_SHOWN = ("vacancy_uid", "role", "stated_salary")
 _CATEGORIES = ("source", "qualification", "salary_qualification", "employment", "remote")
 # The model weighs this many of the commonest traits, few enough to be fitted exactly in one pass over the rows.
 _TRAITS = 400
@@ -29,36 +31,35 @@ def estimate_salaries(silver: Tables, currency: str = HOME_CURRENCY) -> Estimate
     The error is the mean absolute difference of logarithms. The baseline always answers the median.
     """
     postings = _described(silver, currency)
-    shown = ("vacancy_uid", "role", "stated_salary")
     train = postings.where(F.col("role") == TRAIN)
     quantiles = train.approxQuantile("stated_salary", [*_TRUSTED, 0.5], 0.001)
     if not quantiles:
-        return Estimates(postings.selectExpr(*shown, "double(NULL) AS estimated_salary"))
+        return Estimates(postings.selectExpr(*_SHOWN, "double(NULL) AS estimated_salary"))
 
     lowest, highest, median = (F.lit(math.log(amount)) for amount in quantiles)
     stated = F.log("stated_salary")
     regression = LinearRegression(solver="normal", regParam=0.002, standardization=False)
     model = regression.fit(train.withColumn("label", F.least(F.greatest(stated, lowest), highest)))
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
-    rows = model.transform(postings).select(*shown, estimate.alias("estimated_salary"))
+    rows = model.transform(postings).select(*_SHOWN, estimate.alias("estimated_salary"))
     return scored("salary", rows, F.abs(F.log("estimated_salary") - stated), F.abs(median - stated))
 
 
 def _described(silver: Tables, currency: str) -> DataFrame:
     """Each posting's label and its ``features``, which leave out everything that states its pay."""
     categories = ", ".join(f"concat_ws(' ', '{name}', lower(string({name})))" for name in _CATEGORIES)
-    postings = silver.read(VACANCIES).selectExpr(
-        "vacancy_uid", f"{monthly_pay(currency)} AS stated_salary", f"array({categories}) || {words('title')} AS traits"
-    )
+    own = {"stated_salary": monthly_pay(currency), "traits": f"array({categories}) || {words('title')}"}
+    postings = with_columns(silver.read(VACANCIES), own).withColumn("role", role("stated_salary"))
     links = all_links(silver).selectExpr("vacancy_uid", "hex(xxhash64(kind, item_key)) AS trait")
-    mentions = stacked([links, postings.selectExpr("explode(traits) AS trait")])
-    commonest = mentions.groupBy("trait").count().orderBy(F.desc("count"), "trait").take(_TRAITS)
-    vocabulary = [row.trait for row in commonest] or ["none"]
+    vocabulary = _commonest_traits(postings.where(F.col("role") == TRAIN), links) or ["none"]
 
     weighed = links.where(f"trait IN ({', '.join(map(literal, vocabulary))})")
     linked = weighed.groupBy("vacancy_uid").agg(F.collect_list("trait").alias("items"))
-    joined = postings.join(linked, "vacancy_uid", "left").selectExpr(
-        "vacancy_uid", "stated_salary", "traits || coalesce(items, array()) AS traits"
-    )
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-    return counter.transform(materialize(joined.withColumn("role", role("stated_salary"))))
+    joined = postings.join(linked, "vacancy_uid", "left")
+    described = materialize(joined.selectExpr(*_SHOWN, "traits || coalesce(items, array()) AS traits"))
+    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True).transform(described)
+
+
+def _commonest_traits(postings: DataFrame, links: DataFrame) -> list[str]:
+    mentions = stacked([links.join(postings, "vacancy_uid", "semi"), postings.selectExpr("explode(traits) AS trait")])
+    return [row.trait for row in mentions.groupBy("trait").count().orderBy(F.desc("count"), "trait").take(_TRAITS)]

@@ -34,10 +34,15 @@ def plan_of(capsys, configure):
 
 
 @pytest.mark.parametrize("query", [plans.listing_links, plans.extract_postings, plans.silver_rejected_vacancies])
-def test_parsing_needs_neither_python_nor_a_shuffle(spark, sample_folder, plan_of, query):
+def test_parsing_many_splits_needs_neither_python_nor_a_shuffle(spark, sample_folder, plan_of, configure, query):
+    configure("spark.sql.files.maxPartitionBytes", 100)
     assert not re.search("Exchange|EvalPython|InArrow|InPandas", plan_of(query(spark, sample_folder)))
 
 
+def test_a_single_split_of_pages_is_parsed_by_all_cores(spark, sample_folder):
+    assert plans.listing_links(spark, sample_folder).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_silver_parses_once_and_drops_old_versions_before_its_only_shuffle(spark, sample_folder, plan_of):
     plan = plan_of(sifted_records(Folder(spark, sample_folder).read(VACANCIES_RAW)))
     assert plan.count("from_json") == plan.count("Exchange") == 1
