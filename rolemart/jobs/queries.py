@@ -68,7 +68,7 @@ def daily_run(spark: SparkSession, folder: str, run_at: datetime = datetime(2026
     given, warehouse = Folder(spark, folder), ParquetWarehouse.scratch(spark)
     import_bronze(warehouse, given.read(tables.VACANCIES_RAW))
     run_daily(BronzeIngestion(warehouse, given.log(), ingested_at=run_at))
-    return warehouse.read(tables.OVERVIEW_DAILY).select(*tables.OVERVIEW_DAILY.content)
+    return warehouse.read(tables.OVERVIEW_DAILY).selectExpr(*tables.OVERVIEW_DAILY.content)
 
 
 def pages_to_skill_demand(
@@ -78,7 +78,7 @@ def pages_to_skill_demand(
     log, warehouse, mart = _scratch_log(spark), ParquetWarehouse.scratch(spark), tables.SKILL.demand
     _collect(Folder(spark, folder), log)
     run_daily(BronzeIngestion(warehouse, log, ingested_at=run_at), [mart])
-    return warehouse.read(mart).select(*mart.content)
+    return warehouse.read(mart).selectExpr(*mart.content)
 
 
 def upsert_vacancies(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +141,7 @@ def refresh_overview_changed_days(spark: SparkSession, folder: str) -> DataFrame
     rebuild_gold(merge.warehouse, given, [mart])
     merge.run(kinds=(), companies=False, overview=True)
     rewritten = merge.affected_days.withColumn("rewritten", F.lit(True))
-    stored = merge.warehouse.read(mart).select(*mart.content)
+    stored = merge.warehouse.read(mart).selectExpr(*mart.content)
     return stored.join(rewritten, "vacancy_date", "left").fillna({"rewritten": False})
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.functions.postings import POSTING_DATE, SALARY_MIDPOINT, salary_band
+from rolemart.operators.columns import with_columns
 from rolemart.operators.joins import join_summary
 from rolemart.operators.stacking import stacked_by
 from rolemart.sources.tables import (
@@ -89,24 +90,20 @@ def postings_per_row(rows: DataFrame | Table) -> str:
 
 def all_links(silver: Tables) -> DataFrame:
     """The three link tables as one, with a ``kind`` and an ``item_key``."""
-    return stacked_by(
-        "kind",
-        {
-            kind.name: silver.read(kind.links).select(*POSTING_KEY, F.col(kind.key).alias("item_key"))
-            for kind in ITEM_KINDS
-        },
-    )
+    links = {kind.name: silver.read(kind.links).withColumnRenamed(kind.key, "item_key") for kind in ITEM_KINDS}
+    return stacked_by("kind", links).selectExpr("kind", *POSTING_KEY, "item_key")
 
 
 def item_labels(silver: Tables, kind: ItemKind) -> DataFrame:
     """A dimension's keys with their display names."""
-    return silver.read(kind.dimension).select(kind.key, F.col("name").alias(kind.label))
+    return silver.read(kind.dimension).selectExpr(kind.key, f"name AS {kind.label}")
 
 
 def vacancies_enriched(silver: Tables) -> DataFrame:
     """Every posting that has a company, with that company, its name lists and its search text.
 
-    All that is added is first gathered per posting, so the long texts cross the network only once.
+    All that is added is first gathered per posting, so the long texts cross the network only once. It also
+    shows Spark that no join can add rows, so that it leaves out those whose columns a reader doesn't ask for.
     """
     postings = posting_facts(silver.read(VACANCIES)).where(F.isnotnull("company_key"))
     employers = (
@@ -118,16 +115,14 @@ def vacancies_enriched(silver: Tables) -> DataFrame:
     wide = postings.join(employers, "vacancy_uid", "left")
     for kind in ITEM_KINDS:
         wide = wide.join(_name_lists(silver, kind), "vacancy_uid", "left")
-    return (
-        wide.withColumns({kind.plural: F.coalesce(kind.plural, F.array()) for kind in ITEM_KINDS})
-        .withColumn("search_text", F.lower(F.concat_ws(" ", *_SEARCHED)))
-        .select(*VACANCIES_ENRICHED.content)
-    )
+    lists = {kind.plural: f"coalesce({kind.plural}, array())" for kind in ITEM_KINDS}
+    search_text = f"lower(concat_ws(' ', {', '.join(_SEARCHED)}))"
+    return with_columns(wide, lists | {"search_text": search_text}).selectExpr(*VACANCIES_ENRICHED.content)
 
 
 def overview_daily(vacancies: DataFrame) -> DataFrame:
     """The market per posting date and source."""
-    return market_figures(posting_facts(vacancies), ["vacancy_date", "source"]).select(*OVERVIEW_DAILY.content)
+    return market_figures(posting_facts(vacancies), ["vacancy_date", "source"]).selectExpr(*OVERVIEW_DAILY.content)
 
 
 def item_demand(silver: Tables, kind: ItemKind) -> DataFrame:
@@ -139,7 +134,7 @@ def item_demand(silver: Tables, kind: ItemKind) -> DataFrame:
         join_summary(market_figures(mentions, [kind.key, "source"]), totals, ["source"], "left")
         .join(silver.read(kind.dimension).withColumnRenamed("name", kind.label), kind.key, "left")
         .withColumn("demand_share", F.col("vacancies_count") / F.col("source_vacancies_count"))
-        .select(*kind.demand.content)
+        .selectExpr(*kind.demand.content)
     )
 
 
@@ -161,7 +156,7 @@ def company_demand(silver: Tables) -> DataFrame:
         .join(breadth, keys, "left")
         .fillna(0, list(counts))
         .join(_company_labels(silver), "company_key", "left")
-        .select(*COMPANY_DEMAND.content)
+        .selectExpr(*COMPANY_DEMAND.content)
     )
 
 
@@ -169,7 +164,7 @@ def salary_distribution(vacancies: DataFrame) -> DataFrame:
     """Postings that state a salary, by pay band and by the terms that make salaries comparable."""
     salaried = posting_facts(vacancies).where("salary_from IS NOT NULL OR salary_to IS NOT NULL")
     banded = salaried.withColumn("salary_bucket", F.expr(salary_band("salary_midpoint")))
-    return posting_figures(banded, list(SALARY_GROUP)).select(*SALARY_DISTRIBUTION.content)
+    return posting_figures(banded, list(SALARY_GROUP)).selectExpr(*SALARY_DISTRIBUTION.content)
 
 
 _BUILDERS: dict[Table, Callable[[Tables], DataFrame]] = {
@@ -196,12 +191,12 @@ class GoldViews:
 
 
 def _company_labels(silver: Tables) -> DataFrame:
-    labels = (F.col(name).alias(f"company_{name}") for name in ("name", "url", "site"))
-    return silver.read(COMPANIES).select("company_key", *labels)
+    labels = (f"{name} AS company_{name}" for name in ("name", "url", "site"))
+    return silver.read(COMPANIES).selectExpr("company_key", *labels)
 
 
 def _name_lists(silver: Tables, kind: ItemKind) -> DataFrame:
     """Each posting's names in list order. A list has each name once, so it is never longer than the dimension."""
     named = silver.read(kind.links).join(item_labels(silver, kind), kind.key)
-    in_order = F.sort_array(F.collect_list(F.struct(kind.position, kind.label)))
-    return named.groupBy("vacancy_uid").agg(in_order[kind.label].alias(kind.plural))
+    in_order = f"sort_array(collect_list(struct({kind.position}, {kind.label}))).{kind.label} AS {kind.plural}"
+    return named.groupBy("vacancy_uid").agg(F.expr(in_order))

@@ -42,7 +42,7 @@ class Toolbox:
         conditions = [all_of(self._filter(*argument) for argument in arguments.items()) for arguments in bound]
         limits = [_row_limit(tool, arguments["limit"]) for arguments in bound if "limit" in arguments]
         matches = tagged(self.gold.read(tool.table), "call_no", conditions)
-        return ranked(matches, "call_no", tool.order, limits).select("call_no", "row_no", *tool.columns)
+        return ranked(matches, "call_no", tool.order, limits).selectExpr("call_no", "row_no", *tool.columns)
 
     def answers(self, calls: Sequence[Call]) -> DataFrame:
         """One row per call, whose ``result`` is a JSON array of rows. A bad call gets an error object instead."""

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rolemart.session import build_session
+from rolemart.sources.scratch import scratch_scope
 from rolemart.sources.warehouse import ParquetWarehouse
 from tests.support import made_up
 from tests.support.stored import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -22,7 +23,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("tests", "local[*]", settings)
+    session = build_session("tests", "local[*]", settings)
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture(scope="session")
