@@ -133,7 +133,7 @@ def _obsolete(warehouse: Warehouse, options: Options) -> None:
 
 
 def _warehouse(options: Options) -> Warehouse:
-    binding = (options.catalog, options.catalog_uri, options.warehouse, options.s3_endpoint)
+    binding = (options.catalog, options.catalog_uri, options.catalog_warehouse, options.s3_endpoint)
     spark = build_session(f"rolemart {options.command}", settings=options.catalog_uri and rest_catalog(*binding))
     place = (spark, options.warehouse, options.catalog, options.prefix)
     if options.table_format == "parquet":
@@ -180,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     logs.add_argument("--fail-on-data-loss", action="store_true", help="stop if Kafka offsets have expired")
     errors.add_argument("--errors-topic", default=ERRORS_TOPIC)
     progress.add_argument("--checkpoint", help="where the stream keeps its progress; by default in the warehouse")
-    follow.add_argument("--follow", metavar="INTERVAL", help="keep running with a batch every so often: '1 minute'")
+    follow.add_argument("--follow", metavar="INTERVAL", help="keep running with a batch every so often: '1 hour'")
     bronze.add_argument("--bronze-table", default=tables.VACANCIES_RAW.name)
     today.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
     output.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")
@@ -192,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--table-format", default="parquet", help="or a transactional format such as iceberg")
     parser.add_argument("--buckets", type=int, default=0, help="write Parquet postings and links in so many buckets")
     parser.add_argument("--catalog-uri", help="bind --catalog to the Iceberg REST catalog at this address")
+    parser.add_argument("--catalog-warehouse", help="where that catalog keeps tables, if it must be told")
     parser.add_argument("--s3-endpoint", help="the address of that catalog's object store, if it isn't AWS")
     commands = parser.add_subparsers(dest="command", required=True)
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rolemart.functions.postings import POSTING_DATE, SALARY_MIDPOINT, salary_band
 from rolemart.operators.columns import with_columns
-from rolemart.operators.joins import join_summary
 from rolemart.operators.stacking import stacked_by
 from rolemart.sources.tables import (
     COMPANIES,
@@ -131,7 +130,8 @@ def item_demand(silver: Tables, kind: ItemKind) -> DataFrame:
     mentions = silver.read(kind.links).join(facts, list(POSTING_KEY))
     totals = facts.groupBy("source").agg(F.count("*").alias("source_vacancies_count"))
     return (
-        join_summary(market_figures(mentions, [kind.key, "source"]), totals, ["source"], "left")
+        market_figures(mentions, [kind.key, "source"])
+        .join(totals, "source", "left")
         .join(silver.read(kind.dimension).withColumnRenamed("name", kind.label), kind.key, "left")
         .withColumn("demand_share", F.col("vacancies_count") / F.col("source_vacancies_count"))
         .selectExpr(*kind.demand.content)

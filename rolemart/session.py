@@ -29,9 +29,11 @@ def build_session(app_name: str, master: str | None = None, settings: dict[str,
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
-def rest_catalog(name: str, uri: str, location: str, s3_endpoint: str | None = None) -> dict[str, str]:
+def rest_catalog(name: str, uri: str, warehouse: str | None = None, s3_endpoint: str | None = None) -> dict[str, str]:
     """The settings that bind an Iceberg REST catalog. Its client finds credentials in the usual AWS places."""
-    options = {"type": "rest", "uri": uri, "warehouse": location}
+    options = {"type": "rest", "uri": uri}
+    if warehouse:
+        options["warehouse"] = warehouse
     if s3_endpoint:
         options |= {"s3.endpoint": s3_endpoint, "s3.path-style-access": "true"}
     catalog = f"spark.sql.catalog.{name}"

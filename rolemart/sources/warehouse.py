@@ -170,7 +170,7 @@ class ParquetWarehouse(Warehouse):
         obsolete = []
         for path in matching_paths(self.spark, f"{self.location}/*/*"):
             table = Table(*path.split("/")[-2:], columns={})
-            current = max(self._versions(table, complete=True), default=0)
+            current = self._version_in_use(table)
             obsolete += [folder for version, folder in self._versions(table).items() if version < current]
         return obsolete
 
@@ -213,7 +213,14 @@ class ParquetWarehouse(Warehouse):
         mark = "/_SUCCESS" if complete else ""
         found = matching_paths(self.spark, self._version_folder(table, "[0-9]*") + mark)
         folders = (path.removesuffix(mark) for path in found)
-        return {int(folder.rpartition("/v")[2].partition(_BUCKETS_MARK)[0]): folder for folder in folders}
+        return {_version_of(folder): folder for folder in folders}
+
+    def _version_in_use(self, table: Table) -> int:
+        """The catalog has the last word, as a job may have stopped before pointing it to the newest version."""
+        if not self.spark.catalog.tableExists(self.name(table)):
+            return max(self._versions(table, complete=True), default=0)
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
+        return _version_of(details.where("col_name = 'Location'").first()["data_type"])
 
 
 class CatalogWarehouse(Warehouse):
@@ -262,6 +269,10 @@ def stamped(table: Table, rows: DataFrame, processed_at: datetime | None = None)
     return rows.withColumn(table.stamp, F.lit(processed_at or datetime.now(UTC)))
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("/v")[2].partition(_BUCKETS_MARK)[0])
+
+
 def _fitted(table: Table, rows: DataFrame, order: Iterable[str]) -> DataFrame:
     """The rows with the declared types, shared out among tasks so that a partition gets few files.
 

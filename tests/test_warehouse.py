@@ -65,6 +65,12 @@ def test_a_run_removes_only_versions_that_it_wrote_itself(warehouse, rows):
     assert [folder.rpartition("/")[2] for folder in later.obsolete_folders()] == ["v1", "v3"]
 
 
+def test_the_version_that_the_catalog_points_to_is_never_obsolete(warehouse, rows):
+    warehouse.replace(NOTES, rows("a"))
+    rows("b").write.parquet(f"{warehouse.location}/silver/notes/v2")
+    assert (letters(warehouse, NOTES), warehouse.obsolete_folders()) == ("a", [])
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, rows):
     spark.sql(f"CREATE NAMESPACE {warehouse.prefix}silver")
     rows("own").write.saveAsTable(warehouse.name(NOTES))
