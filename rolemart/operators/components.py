@@ -3,7 +3,8 @@
 In each pass Spark sorts the edges into even ranges, so that a vertex meets its neighbours and a hub is spread
 over several tasks. A task merges what is connected within its range and names each piece after the vertex with
 the lowest draw. The pieces that share a vertex are the next, smaller graph. Draws are made anew in each pass,
-which shrinks even a long chain by about half, so the number of passes is logarithmic.
+which shrinks even a long chain by about half, so the number of passes is logarithmic. Pieces that share a vertex
+are tied to the one among them that will draw lowest next, so that they merge in a single pass.
 """
 
 import itertools
@@ -28,11 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A vertex is in at most one piece per range, which bounds its list by the number of tasks.
         memberships = _local_pieces(edges, pass_no).groupBy("vertex").agg(F.collect_set("piece").alias("pieces"))
         memberships, shared = materialize_counting(memberships, F.size("pieces") > 1)
-        passes.append(memberships.select("vertex", F.array_min("pieces").alias("component")))
+        hub = F.expr(f"array_min(transform(pieces, piece -> struct(xxhash64(piece, {pass_no + 1}), piece))).piece")
+        passes.append(memberships.select("vertex", hub.alias("component")))
         if not shared:
             break
-        edges = memberships.select(F.array_min("pieces").alias("vertex"), F.explode("pieces").alias("neighbour"))
-        edges = edges.where("vertex != neighbour")
+        edges = memberships.where("size(pieces) > 1").select(hub.alias("vertex"), "pieces")
+        edges = edges.select("vertex", F.explode("pieces").alias("neighbour")).where("vertex != neighbour")
 
     labels = passes.pop()
     for earlier in reversed(passes):
