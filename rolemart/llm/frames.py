@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemart.llm.ragged import slices_of
+from rolemart.operators.joins import never_broadcast
 from rolemart.operators.running import Fold, with_running
 
 # A task works on about this much text at a time, or on one text that is longer.
 _BYTES_AT_A_TIME = 2 << 20
-# 64-bit keys are broadcast up to this number, about 32 MB as a hash table.
-_MOST_BROADCAST_KEYS = 1_000_000
+# Document keys are broadcast up to this number, about 50 MB as a hash table.
+_MOST_BROADCAST_KEYS = 500_000
 # Running totals are cut into this many ranges per shuffle partition, so that the partitions come out even.
 _RANGES_PER_PARTITION = 4
 
@@ -42,24 +43,35 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return restored(work.select("*", F.inline(F.array("result"))), rows, *work.schema["result"].dataType.names)
 
 
-def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """Apply a function of Arrow arrays to ``text``. It sees null as empty, and U+FFFD for bytes that aren't UTF-8."""
+def over_texts(function: Callable[..., pa.Array], result_type: str, *others: str) -> Column:
+    """Apply a function of Arrow arrays to ``text`` and any other columns, a bounded amount of text at a time.
+
+    The function sees a null text as empty, and U+FFFD for bytes that aren't UTF-8.
+    """
 
     @F.arrow_udf(result_type)
     def per_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices_of(np.asarray(pc.binary_length(texts)) + 1, _BYTES_AT_A_TIME):
-                yield function(texts[part])
+        for rows in batches:
+            for part in slices_of(np.asarray(pc.binary_length(rows.field(0))) + 1, _BYTES_AT_A_TIME):
+                yield function(*rows[part].flatten())
+
+    return per_text(F.struct(F.make_valid_utf8(F.coalesce("text", F.lit(""))), *others))
+
 
-    return per_text(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+def document_key() -> dict[str, Column]:
+    """What tells documents apart even where an id is null or repeated."""
+    return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.hash("text")}
 
 
-def key_set(keys: DataFrame) -> DataFrame:
-    """One column of 64-bit keys, ready for a semi or anti join: broadcast if counted to be few, shuffled otherwise.
+def split_by_key(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``document_key`` is among the stored ``keys``, and the others.
 
-    ``keys`` is read twice, so it should come from stored rows.
+    Keys are broadcast only if they are counted to be few, which spares the texts a shuffle.
     """
-    return F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_KEYS else keys.distinct().hint("merge")
+    keys = keys.select(F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash"))
+    keys = F.broadcast(keys) if keys.count() <= _MOST_BROADCAST_KEYS else never_broadcast(keys)
+    same = F.expr("doc_id <=> wanted_id AND text_hash <=> wanted_hash")
+    return docs.join(keys, same, "semi"), docs.join(keys, same, "anti")
 
 
 def with_offsets(rows: DataFrame, keys: list[str], size: Column) -> DataFrame:

@@ -1,11 +1,13 @@
 """Each operator with its production settings, as a function of a session and a folder of ``<table>.parquet`` files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolemart.llm import licences, mixing, pieces, shards
+from rolemart.llm import jaccard, language, licences, mixing, passages, pieces, quality, search, shards, vector_dedup
+from rolemart.llm.rules import RuleEnsemble
 
 SHARDS = 24
+QUALITY_THRESHOLD = 0.7
 # No source counts for more than this share of the corpus when the weights of the mix are set.
 SOURCE_CEILING = 0.05
 
@@ -14,6 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.9 on three-word shingles, and its number of links."""
+    return jaccard.jaccard_classes(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.9)
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of the ids and of the text that they decode to."""
     return with_token_digests(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text", "token_ids")
@@ -29,6 +36,36 @@ def with_token_digests(docs: DataFrame) -> DataFrame:
     return pieces.encode(docs, pieces.PieceModel.load(), with_decoded=True).withColumns(digests).drop("decoded")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five others with the highest inner product in steps of 1/256."""
+    vectors = read_table(spark, folder, "embeddings").withColumn("embedding", search.quantised("embedding", 256))
+    return search.top_k_search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and its code-switched spans, from a model that didn't see the ``held_out`` fifth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(folds=5, fold=0))
+    model = language.fit_languages(docs.where("NOT held_out"))
+    return language.identify_languages(docs.drop("lang"), model).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, from a model that didn't see the labels of the ``held_out`` fourth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", _held_out(folds=4, fold=2))
+    scored = quality.score_quality(docs, quality_model(spark, folder)).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_model(spark: SparkSession, folder: str) -> RuleEnsemble:
+    labels = read_table(spark, folder, "labels").where(~_held_out(folds=4, fold=2))
+    return quality.fit_quality(read_table(spark, folder, "documents"), labels)
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that repeat an earlier one, and those passages."""
+    return passages.remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in a training stream that no source dominates; null for a large source's surplus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
@@ -50,3 +87,12 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states."""
     return licences.scan_licences(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def vector_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's class under a cosine of 0.9, its number of links, and whether it is the one to keep."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.9)
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == fold).alias("held_out")

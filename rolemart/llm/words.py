@@ -80,3 +80,8 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters and offsets of valid, non-null strings."""
     wide = to_utf8(texts)[0].tobytes().decode().encode("utf-32-le")
     return np.frombuffer(wide, "<u4"), offsets_of(np.asarray(pc.utf8_length(texts)))
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    """The space, and tab to carriage return."""
+    return (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
