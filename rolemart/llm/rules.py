@@ -13,9 +13,9 @@ _DEPTH = 3
 _LEARNING_RATE = 0.15
 _CUTS_PER_STATISTIC = 64
 _SMALLEST_LEAF = 2
-# The lasso penalty on the summed log loss is this times the square root of the number of examples.
-_PENALTY = 0.03
-_NEWTON_STEPS = 15
+# The lasso penalties that are tried on the summed log loss, in square roots of the number of examples.
+_PENALTIES = (1, 0.3, 0.1, 0.03)
+_NEWTON_STEPS = 6
 _SWEEPS = 30
 
 
@@ -52,8 +52,14 @@ def fit_rules(names: Sequence[str], statistics: np.ndarray, labels: np.ndarray,
     rules = list({holds[rule].tobytes(): rule for rule in sorted(holds, key=len, reverse=True)}.values())
     if not rules:
         return RuleEnsemble(prior, {})
-    intercept, weights = _lasso_logistic(np.column_stack([holds[rule] for rule in rules]), labels, prior)
-    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights.tolist(), strict=True) if weight})
+    design = np.column_stack([np.ones(len(labels), bool), *(holds[rule] for rule in rules)]).astype(np.float32)
+    fits = [np.append(prior, np.zeros(len(rules)))]
+    for penalty in _PENALTIES:
+        fits.append(_lasso_logistic(design, labels, penalty * np.sqrt(len(labels)), fits[-1]))
+    # The Bayesian information criterion picks the penalty, so that noisy labels don't breed rules.
+    best = min(fits[1:], key=lambda fit: 2 * _loss(design, labels, fit) + np.log(len(labels)) * np.count_nonzero(fit))
+    intercept, *weights = best.tolist()
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights, strict=True) if weight})
 
 
 def _tree_paths(
@@ -100,15 +106,12 @@ def _best_cut(bins: np.ndarray, residual: np.ndarray) -> tuple[float, int]:
     return gain.max(), best[len(best) // 2]
 
 
-def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
-    """The intercept and weights, by coordinate descent on successive quadratic approximations of the loss."""
-    design = np.column_stack([np.ones(len(labels), bool), holds]).astype(np.float32)
-    penalties = np.append(0, np.full(holds.shape[1], _PENALTY * np.sqrt(len(labels))))
-    weights = np.append(prior, np.zeros(holds.shape[1]))
+def _lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float, weights: np.ndarray) -> np.ndarray:
+    """Improve the weights by coordinate descent on successive quadratic approximations. The first is not penalised."""
+    penalties = np.append(0, np.full(len(weights) - 1, penalty))
 
-    def loss(candidate: np.ndarray) -> float:
-        log_odds = design @ candidate.astype(np.float32)
-        return np.logaddexp(0, np.where(labels, -log_odds, log_odds)).sum(dtype=float) + penalties @ np.abs(candidate)
+    def objective(candidate: np.ndarray) -> float:
+        return _loss(design, labels, candidate) + penalties @ np.abs(candidate)
 
     for _ in range(_NEWTON_STEPS):
         predicted = _sigmoid(design @ weights.astype(np.float32))
@@ -121,8 +124,13 @@ def _lasso_logistic(holds: np.ndarray, labels: np.ndarray, prior: float) -> tupl
                 shrunk = np.sign(pull) * max(abs(pull) - penalties[rule], 0) / curvature[rule, rule]
                 slope += curvature[rule] * (shrunk - proposed[rule])
                 proposed[rule] = shrunk
-        weights = min((weights * (1 - step) + proposed * step for step in (1, 0.5, 0.1, 0.01)), key=loss)
-    return float(weights[0]), weights[1:]
+        weights = min((weights * (1 - step) + proposed * step for step in (1, 0.5, 0.1, 0.01)), key=objective)
+    return weights
+
+
+def _loss(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    log_odds = design @ weights.astype(np.float32)
+    return np.logaddexp(0, np.where(labels, -log_odds, log_odds)).sum(dtype=float)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
