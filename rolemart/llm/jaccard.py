@@ -9,7 +9,9 @@ the pruning:
    A row takes part in the product of its block with another only if that block has such a partner.
 4. Each such tile accumulates the overlap counts of its rows and keeps the pairs that reach the threshold.
 
-Every pair meets in one tile at most, and a group of near copies is spread over as many tiles as it needs.
+Every pair meets in one tile at most, and a group of near copies is spread over as many tiles as it needs. Counting
+its links takes all of them. Where only the classes are wanted, such a crowd is first connected through a single block,
+and the pairs within it are skipped.
 """
 
 from fractions import Fraction
@@ -21,12 +23,13 @@ from pyspark.sql import functions as F
 
 from rolemart.llm.frames import document_key, restored, set_aside, split_by_key
 from rolemart.llm.incidence import Incidence, map_with_commonness
-from rolemart.llm.links import LINK_SUMMARY, summarise_links, with_classes
+from rolemart.llm.links import LINK_SUMMARY, linked_components, summarise_links, with_classes
 from rolemart.llm.ragged import from_lists, offsets_of, owners, ranges, scramble, slices_of, to_lists
 from rolemart.llm.words import gram_hashes, split_words
 from rolemart.operators.joins import never_broadcast
 from rolemart.operators.ranking import top_per_key
-from rolemart.sources.scratch import materialize
+from rolemart.operators.stacking import stacked
+from rolemart.sources.scratch import materialize, materialize_counting
 
 # A block of the product has at most this many entries besides those of its last row.
 _BLOCK_ENTRIES = 1 << 19
@@ -36,9 +39,13 @@ _CELLS_AT_A_TIME = 1 << 21
 _DENSE_SPEEDUP = 400
 # Rows are sorted by this many of their smallest hashes, which similar sets mostly share.
 _ANCHOR_COLUMNS = 3
+# A column that is among the rarest in more blocks than this points to a crowd of near copies.
+_CROWD_BLOCKS = 16
 
 
-def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 512) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 512
+) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the rows linked with it directly.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
@@ -46,7 +53,7 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     rows link if their similarity is at the threshold or above, and ``component_id`` is the smallest id that links lead
     to. Repeated rows link like any copies, and so do rows with a null id, which is never the smallest.
     """
-    classes = _classes(docs, shingle_words, threshold, block_rows)
+    classes = _classes(docs, shingle_words, threshold, block_rows, count_links=True)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -58,7 +65,7 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows without words are each a class of their own, so they all stay.
     """
     key = list(document_key())
-    linked = _classes(docs, shingle_words, threshold, block_rows).where("n_links > 0")
+    linked = _classes(docs, shingle_words, threshold, block_rows, count_links=False).where("n_links > 0")
     linked = materialize(linked.select("component", *key))
     firsts = materialize(top_per_key(linked, ["component"], key, 1))
     keyed = set_aside(docs, **document_key())
@@ -66,20 +73,27 @@ def drop_near_duplicates(
     return restored(split_by_key(keyed, linked)[1].unionByName(kept), docs)
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_rows: int) -> DataFrame:
+def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_rows: int, count_links: bool) -> DataFrame:
+    """Without ``count_links``, ``n_links`` only tells whether a row has any."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     rows = materialize(_reduced_rows(docs, shingle_words, least))
     able = rows.where("key IS NOT NULL")
-    sets = top_per_key(able.select("key", "n_shingles", "shared"), ["key"], ["key"], 1).drop("row_no")
-    summaries = (
-        never_broadcast(_tile_members(_in_blocks(able, block_rows), least))
-        .join(sets, "key")
-        .groupBy("low_block", "high_block")
-        .applyInArrow(lambda tile: _tile_links(tile, least), LINK_SUMMARY)
-    )
-    return with_classes(rows.select("doc_id", "text_hash", "n_shingles", "key"), "doc_id", summaries)
+    columns = top_per_key(able.select("key", "n_shingles", "shared"), ["key"], ["key"], 1).drop("row_no")
+
+    def multiplied(members: DataFrame) -> DataFrame:
+        tiles = never_broadcast(members).join(columns, "key").groupBy("low_block", "high_block")
+        return tiles.applyInArrow(lambda tile: _tile_links(tile, least), LINK_SUMMARY)
+
+    distinct = able.groupBy("key", "n_shingles", "anchor", "rarest").agg(F.count("*").alias("copies"))
+    sets, summaries = _in_blocks(distinct.withColumn("crowd", F.lit(None).cast("binary")), block_rows), []
+    if not count_links and (pivot_members := _pivot_members(sets)) is not None:
+        summaries.append(materialize(multiplied(pivot_members)))
+        crowds = linked_components(summaries[0]).toDF("key", "crowd")
+        sets = _in_blocks(sets.drop("crowd").join(crowds, "key", "left"), block_rows)
+    summaries.append(multiplied(_tile_members(sets, least)))
+    return with_classes(rows.select("doc_id", "text_hash", "n_shingles", "key"), "doc_id", stacked(summaries))
 
 
 def _reduced_rows(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
@@ -125,36 +139,53 @@ def _set_digests(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [digest.tobytes() for digest in np.column_stack(halves)]
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """One row per distinct set, with its number of ``copies`` and its ``block``."""
+def _in_blocks(sets: DataFrame, block_rows: int) -> DataFrame:
+    """Give each set its ``block``."""
     weight = F.greatest("n_shingles", F.lit(_BLOCK_ENTRIES // block_rows))
-    before = F.sum(weight).over(Window.partitionBy("range").orderBy("anchor", "key")) - weight
-    distinct = rows.groupBy("key", "n_shingles", "anchor", "rarest").agg(F.count("*").alias("copies"))
+    before = F.sum(weight).over(Window.partitionBy("range").orderBy("crowd", "anchor", "key")) - weight
     return materialize(
-        distinct.repartitionByRange("anchor", "key")
+        sets.repartitionByRange("crowd", "anchor", "key")
         .withColumn("range", F.spark_partition_id().cast("long"))
         .withColumn("block", F.shiftleft("range", 32) + F.floor(before / _BLOCK_ENTRIES))
-        .drop("anchor", "range")
+        .drop("range")
     )
 
 
 def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set once for every tile (``low_block``, ``high_block``) in which it may have a partner."""
-    entries = sets.withColumn("gram", F.explode("rarest")).drop("rarest")
-    holders = entries.groupBy("gram", F.col("block").alias("other_block")).agg(
-        F.count("*").alias("holders"), F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    )
-    return (
+    """Each set once for every tile in which it may have a partner outside its ``crowd``."""
+    entries = sets.withColumn("gram", F.explode("rarest"))
+    holders = entries.groupBy("gram", "crowd", "block").agg(F.count("*"), F.min("n_shingles"), F.max("n_shingles"))
+    holders = holders.toDF("gram", "other_crowd", "other_block", "holders", "smallest", "largest")
+    return _in_tiles(
         entries.join(never_broadcast(holders), "gram")
-        .where("other_block != block OR holders > 1")
+        .where("(other_block != block OR holders > 1) AND (crowd = other_crowd) IS NOT TRUE")
         .where(F.col("largest") * least.denominator >= F.col("n_shingles") * least.numerator)
         .where(F.col("n_shingles") * least.denominator >= F.col("smallest") * least.numerator)
-        .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
-        .select("key", "copies", "block", "low_block", "high_block")
+        .select("key", "copies", "block", "other_block")
         .distinct()
     )
 
 
+def _pivot_members(sets: DataFrame) -> DataFrame | None:
+    """One tile for each block that shares a rare column with many others, with the first of those; None if none do.
+
+    These few tiles connect most of a large group of near copies, whose pairs then need no further look.
+    """
+    holders = sets.select(F.explode("rarest").alias("gram"), "block").distinct()
+    spread = holders.groupBy("gram").agg(F.min("block").alias("first_block"), F.count("*").alias("blocks"))
+    crowded, found = materialize_counting(spread.where(F.col("blocks") > _CROWD_BLOCKS), F.lit(True))
+    if not found:
+        return None
+    pivots = holders.join(crowded, "gram").groupBy("block").agg(F.min("first_block").alias("pivot"))
+    visits = pivots.selectExpr("stack(2, block, pivot, pivot, block) AS (block, other_block)").distinct()
+    return _in_tiles(sets.join(never_broadcast(visits), "block"))
+
+
+def _in_tiles(visiting: DataFrame) -> DataFrame:
+    tile = "least(block, other_block) AS low_block", "greatest(block, other_block) AS high_block"
+    return visiting.selectExpr("key", "copies", "block", *tile)
+
+
 def _tile_links(tile: pa.Table, least: Fraction) -> pa.Table:
     block, sizes = np.asarray(tile["block"]), np.asarray(tile["n_shingles"])
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()

@@ -33,6 +33,12 @@ def summarise_links(items: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.
     )
 
 
+def linked_components(summaries: DataFrame) -> DataFrame:
+    """Each linked ``key`` with its ``component``, named after one of its keys."""
+    edges = summaries.where("key != piece").selectExpr("key AS vertex", "piece AS neighbour")
+    return connected_components(edges).withColumnRenamed("vertex", "key")
+
+
 def with_classes(members: DataFrame, id_column: str, summaries: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component`` (a key in the class) and ``component_id`` (its smallest id) to each member.
 
@@ -40,12 +46,11 @@ def with_classes(members: DataFrame, id_column: str, summaries: DataFrame) -> Da
     ``summaries`` must have counted each link between two keys once.
     """
     summaries = materialize(summaries)
-    edges = summaries.where("key != piece").selectExpr("key AS vertex", "piece AS neighbour")
     keyed = members.where("key IS NOT NULL")
     facts = [
         keyed.select("key", F.col(id_column).alias("first_id"), F.lit(1).alias("n_links")),
         summaries.select("key", "n_links"),
-        connected_components(edges).withColumnRenamed("vertex", "key"),
+        linked_components(summaries),
     ]
     keys = materialize(
         stacked(facts)

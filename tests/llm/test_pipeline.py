@@ -48,11 +48,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_folder)
     labelled = sample.join(queries.read_table(spark, sample_folder, "labels"), "doc_id").orderBy("doc_id")
     junk = labelled.where("quality = 0 AND n_chars > 500").first().text
     # Every seventh word of some good documents: as clean as they are, and with no passage in common.
-    pool = " ".join(row.text for row in labelled.where("quality = 1").take(150)).split(" ")[::7]
-    clean = [pool[start::40][:160] for start in range(40)]
+    pool = " ".join(row.text for row in labelled.where("quality = 1").take(300)).split(" ")[::7]
+    clean = [pool[start::90][:160] for start in range(90)]
     texts = {number: " ".join(words) for number, words in enumerate(clean[:-1])}
     texts |= {100: junk, 101: texts[0], 102: " ".join(edited(clean[1], 1, 0)), 103: " ".join(clean[-1] + clean[2][:60])}
-    rows = [(n, text, "en", "hot" if 10 <= n < 39 else "rare", len(text)) for n, text in texts.items()]
+    rows = [(n, text, "en", "hot" if 10 <= n < 89 else "rare", len(text)) for n, text in texts.items()]
     odd = [(None, text, None, None, None) for text in ODD_TEXTS]
     docs = with_clashes(spark.createDataFrame([*rows, rows[3], *odd], sample.schema), "score", "passages", "position")
 
@@ -65,8 +65,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_folder)
     def ids(name: str) -> list[int]:
         return sorted(row.doc_id for row in kept[name])
 
-    assert ids("quality_filter") == sorted([*range(39), 3, 101, 102, 103])
-    assert ids("near_duplicates") == ids("repeated_passages") == [*range(39), 103]
+    assert ids("quality_filter") == sorted([*range(89), 3, 101, 102, 103])
+    assert ids("near_duplicates") == ids("repeated_passages") == [*range(89), 103]
     (cut,) = (row for row in kept["repeated_passages"] if row.text != texts[row.doc_id])
     assert (cut.doc_id, cut.text, cut.n_chars) == (103, " ".join(clean[-1]), len(cut.text))
     assert {*range(10), 103} < set(ids("source_mix")) < set(ids("repeated_passages"))
