@@ -140,30 +140,38 @@ def _set_digests(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def _in_blocks(sets: DataFrame, block_rows: int) -> DataFrame:
-    """Give each set its ``block``."""
-    weight = F.greatest("n_shingles", F.lit(_BLOCK_ENTRIES // block_rows))
-    before = F.sum(weight).over(Window.partitionBy("range").orderBy("crowd", "anchor", "key")) - weight
+    """Give each set its ``block``, and a ``bit`` of its own in a ``lane`` of up to 64 neighbours."""
+    seats = F.ceil(F.col("n_shingles") / (_BLOCK_ENTRIES // block_rows))
+    taken = F.sum(seats).over(Window.partitionBy("range").orderBy("crowd", "anchor", "key")) - seats
     return materialize(
         sets.repartitionByRange("crowd", "anchor", "key")
         .withColumn("range", F.spark_partition_id().cast("long"))
-        .withColumn("block", F.shiftleft("range", 32) + F.floor(before / _BLOCK_ENTRIES))
-        .drop("range")
+        .withColumn("seat", F.shiftleft("range", 36) + taken)
+        .withColumns({"block": F.expr(f"seat DIV {block_rows:d}"), "lane": F.expr("seat DIV 64")})
+        .withColumn("bit", F.expr("shiftleft(1L, int(seat % 64))"))
+        .drop("range", "seat")
     )
 
 
 def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set once for every tile in which it may have a partner outside its ``crowd``."""
+    """Each set once for every tile in which it may have a partner outside its ``crowd``.
+
+    The holders of a column meet the other blocks that have it lane by lane, as the bits of a single row.
+    """
+    sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
     entries = sets.withColumn("gram", F.explode("rarest"))
-    holders = entries.groupBy("gram", "crowd", "block").agg(F.count("*"), F.min("n_shingles"), F.max("n_shingles"))
-    holders = holders.toDF("gram", "other_crowd", "other_block", "holders", "smallest", "largest")
-    return _in_tiles(
-        entries.join(never_broadcast(holders), "gram")
+    own = entries.groupBy("gram", "crowd", "block", "lane").agg(F.bit_or("bit").alias("bits"), *sizes)
+    other = entries.groupBy("gram", "crowd", "block").agg(F.count("*"), *sizes)
+    other = other.toDF("gram", "other_crowd", "other_block", "holders", "other_smallest", "other_largest")
+    visits = (
+        own.join(never_broadcast(other), "gram")
         .where("(other_block != block OR holders > 1) AND (crowd = other_crowd) IS NOT TRUE")
-        .where(F.col("largest") * least.denominator >= F.col("n_shingles") * least.numerator)
-        .where(F.col("n_shingles") * least.denominator >= F.col("smallest") * least.numerator)
-        .select("key", "copies", "block", "other_block")
-        .distinct()
+        .where(F.col("other_largest") * least.denominator >= F.col("smallest") * least.numerator)
+        .where(F.col("largest") * least.denominator >= F.col("other_smallest") * least.numerator)
+        .groupBy("block", "lane", "other_block")
+        .agg(F.bit_or("bits").alias("bits"))
     )
+    return _in_tiles(sets.join(never_broadcast(visits), ["block", "lane"]).where("bits & bit != 0"))
 
 
 def _pivot_members(sets: DataFrame) -> DataFrame | None:
