@@ -4,30 +4,39 @@ from rolemart.functions import literal
 
 _SECONDS_PER_DAY = 86_400
 
-# ISO 8601 text: a day and time with an offset, or anything from a bare year down to fractions of a second without.
-_TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_WITH_OFFSET = rf"\A(\d{{4}}-\d\d-\d\d{_TIME})({_OFFSET})\z"
-_LOCAL = rf"\A\d{{4}}(?:-\d\d(?:-\d\d(?:{_TIME})?)?)?\z"
-# The usual form, which Spark reads as it is.
-_COMPLETE = rf"\A\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}\z"
+# ISO 8601 text, with or without its separators: from a bare year down to fractions of a second and an offset.
+_HOUR, _SIXTY = r"(?:[01]\d|2[0-3])", r"[0-5]\d"
+_OFFSET = rf"[+-](?:(?:0\d|1[0-7])(?::?{_SIXTY})?|18(?::?00)?)"
+_SECOND = rf"\k<colon>(?<second>{_SIXTY})(?:[.,](?<part>\d+))?"
+_TIME = rf"[T ](?<hour>{_HOUR})(?:(?<colon>:?)(?<minute>{_SIXTY})(?:{_SECOND})?)?"
+_DAY = rf"\k<dash>(?<day>\d\d)(?:{_TIME}(?:Z|(?<offset>{_OFFSET}))?)?"
+_ISO = rf"\A(?!\d{{6}}\z)(?<year>\d{{4}})(?:(?<dash>-?)(?<month>\d\d)(?:{_DAY})?)?\z"
+# The usual forms, which Spark reads as they are.
+_PLAIN_DAY = r"\A\d{4}-\d\d-\d\d"
+_COMPLETE = rf"{_PLAIN_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|{_OFFSET})\z"
+# How a part that the text leaves out shows in the rewritten text, and what it means.
+_OMISSIONS = {"--": "-01-", "-T": "-01T", "T:": "T00:", "::": ":00:", ":.": ":00."}
 
 
 def iso_date(text: str) -> str:
     """The calendar day that the text names; a year and month alone mean their first day."""
-    return f"IF({text} RLIKE {literal(f'{_LOCAL}|{_WITH_OFFSET}')}, try_cast({text} AS date), NULL)"
+    return f"try_cast({_spelled_out(text, usual=rf'{_PLAIN_DAY}\z')} AS date)"
 
 
 def iso_instant(text: str) -> str:
     """The instant that the text names; without an offset it is read as UTC."""
-    local, offset = (f"regexp_extract({text}, {literal(_WITH_OFFSET)}, {group})" for group in (1, 2))
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE {literal(_COMPLETE)} THEN {text}
-        WHEN {text} RLIKE {literal(_LOCAL)} THEN string(try_cast({text} AS timestamp_ntz)) || 'Z'
-        ELSE string(try_cast({local} AS timestamp_ntz)) || {offset}
-    END AS timestamp_ltz)"""
+    return f"try_cast({_spelled_out(text, usual=_COMPLETE)} AS timestamp_ltz)"
 
 
 def utc_date(instant: str) -> str:
     """The UTC day of an instant."""
     return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))"
+
+
+def _spelled_out(text: str, usual: str) -> str:
+    """ISO text with all its parts and separators, unless it has the usual form; null for any other text."""
+    every_part = "${year}-${month}-${day}T${hour}:${minute}:${second}.${part}0 UTC${offset}"
+    rewritten = f"regexp_replace({text}, {literal(_ISO)}, {literal(every_part)})"
+    for gap, filled in _OMISSIONS.items():
+        rewritten = f"replace({rewritten}, '{gap}', '{filled}')"
+    return f"CASE WHEN {text} RLIKE {literal(usual)} THEN {text} WHEN {text} RLIKE {literal(_ISO)} THEN {rewritten} END"

@@ -2,7 +2,7 @@
 
 Each function walks the page once from the left, stepping over whole comments, scripts and tags, so that
 markup quoted inside them is never mistaken for the real thing. The loops are possessive: a page of any
-length needs neither backtracking nor stack.
+length needs neither backtracking nor stack. A tag that never closes is text, and is stepped over as a whole too.
 """
 
 import json
@@ -15,7 +15,10 @@ from rolemart.functions import literal
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _ATTRIBUTE = rf"(?>[\s/]*+[^\s/<>=]++(?:\s*+=\s*+{_VALUE})?+)"
-_REST_OF_TAG = rf"(?:[^<>=]+|=\s*+(?>{_VALUE}))*+>"
+_TAG_BODY = rf"(?:[^<>=]+|=\s*+(?>{_VALUE}))*+"
+_REST_OF_TAG = f"{_TAG_BODY}>"
+# A "<" that opens no markup, with all that was read to find that out.
+_FALSE_START = rf"<(?:/?[A-Za-z]{_TAG_BODY})?+"
 _SCRIPT_TAG = rf"<(?i:script){_NAME_END}{_REST_OF_TAG}"
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
 
@@ -72,7 +75,7 @@ def script_content(found_scripts: str, attributes: dict[str, str]) -> str:
 
 def html_to_text(html: str) -> str:
     """One line per non-blank text node, decoded and stripped; null if the HTML is null or empty."""
-    nodes = _matches(html, rf"(?s)\G(?>{_MARKUP})*+((?:[^<]+|(?!{_MARKUP})<)++)")
+    nodes = _matches(html, rf"(?s)\G(?>{_MARKUP})*+((?:[^<]+|(?!{_MARKUP}){_FALSE_START})++)")
     lines = f"transform({nodes}, node -> btrim({decode_entities('node')}, {literal(_UNICODE_SPACES)}))"
     return rf"IF({html} != '', array_join(array_remove({lines}, ''), '\n'), NULL)"
 
@@ -120,14 +123,16 @@ def _anchor_start(class_token: str) -> str:
 
 def _skip_to(wanted: str) -> str:
     """A pattern that consumes text and markup up to the next place where ``wanted`` matches."""
-    return rf"(?:[^<]+|(?!{wanted})(?>{_MARKUP}|<))*+"
+    return rf"(?:[^<]+|(?!{wanted})(?>{_MARKUP}|{_FALSE_START}))*+"
 
 
 def _with_attribute(name: str, value: str, among_others: bool = False) -> str:
     """A look-ahead, from the end of a tag's name, for an attribute with this value or this word in its value."""
     word = re.escape(value)
     quoted = [
-        rf"{quote}(?:[^{quote}]*?\s)?{word}(?:\s[^{quote}]*+)?{quote}" if among_others else f"{quote}{word}{quote}"
+        rf"{quote}(?>(?:[^{quote}]*?\s)?{word}(?=[\s{quote}]))[^{quote}]*+{quote}"
+        if among_others
+        else f"{quote}{word}{quote}"
         for quote in "\"'"
     ]
     return rf"(?={_ATTRIBUTE}*?[\s/]*+(?i:{re.escape(name)})\s*+=\s*+(?:{'|'.join(quoted)}|{word}(?=[\s>])))"

@@ -4,11 +4,13 @@ Spark pays per scan and per job, so requests aren't run one after another. Each
 the requests that it matches, and grouping and ranking then go by that number.
 """
 
+import json
 import operator
 import re
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from rolemart.operators.ranking import numbered_per_key, sort_keys, top_per_key
 
 DEFAULT_DAYS, MAX_DAYS = 30, 365
 NEWEST_FIRST = ("-vacancy_date", "-published_at", "vacancy_uid")
+_SIGNS_PER_PART = 50
 
 
 def clamp(value: int, greatest: int) -> int:
@@ -37,16 +40,27 @@ def equal_if_given(column: str, value: str | bool | None) -> Column:
 def contains_pattern(text: Column, pattern: str) -> Column:
     """Whether ``pattern`` occurs in ``text``; ``%`` is any run of characters, ``_`` any one, the rest literal.
 
-    The literal pieces are looked for first, as plain bytes, which settles most rows. Each stretch between
-    two ``%`` then takes its earliest place for good, so that no pattern can cause backtracking.
+    The longest literal piece is looked for first, as plain bytes, which settles most rows. Each stretch between two
+    ``%`` then takes its earliest place for good, so that no pattern can cause backtracking. A stretch is matched in
+    short parts, so that a pattern of any length needs no more stack than a short one.
     """
-    found = all_of(map(text.contains, re.split("[%_]", pattern)))
     if not set(pattern) & {"%", "_"}:
-        return found
-    stretches = (
-        "".join("." if sign == "_" else f"\\x{{{ord(sign):x}}}" for sign in stretch) for stretch in pattern.split("%")
-    )
-    return found & text.rlike(r"(?s)\A" + "".join(f"(?>.*?{stretch})" for stretch in stretches))
+        return text.contains(pattern)
+    stretches = [_stretch_regex(stretch) for stretch in pattern.split("%") if stretch]
+
+    def after(rest: Column, stretch: Column) -> Column:
+        return F.get(F.split(rest, stretch, 2), 1)
+
+    rest = F.aggregate(F.from_json(F.lit(json.dumps(stretches)), "array<string>"), text, after)
+    return text.contains(max(re.split("[%_]", pattern), key=len)) & F.isnotnull(rest)
+
+
+def _stretch_regex(stretch: str) -> str:
+    """Java's matcher goes a call deeper for each sign, but returns at the end of an atomic group."""
+    signs = ["." if sign == "_" else f"\\x{{{ord(sign):x}}}" for sign in stretch]
+    while len(signs) > 1:
+        signs = [f"(?>{''.join(part)})" for part in batched(signs, _SIGNS_PER_PART)]
+    return f"(?s){signs[0]}"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

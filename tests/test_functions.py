@@ -4,6 +4,7 @@ import html
 import itertools
 import json
 import re
+import time
 from datetime import UTC, date, datetime
 from html.entities import html5
 from urllib.parse import urljoin
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rolemart.functions import documents, literal
 from rolemart.functions.dates import iso_date, iso_instant, utc_date
-from rolemart.functions.html import decode_entities, html_to_text, link_targets, script_content, scripts
+from rolemart.functions.html import decode_entities, has_link, html_to_text, link_targets, script_content, scripts
 from rolemart.functions.postings import salary_band
 from rolemart.functions.text import clean, hash_key
 from rolemart.functions.urls import absolute_url
@@ -56,7 +57,12 @@ def test_dates_and_instants(evaluate):
         "2026-05-02T01:30+03": (date(2026, 5, 2), datetime(2026, 5, 1, 22, 30, tzinfo=UTC)),
         "2026-05-02T23:00:00.5-0530": (date(2026, 5, 2), datetime(2026, 5, 3, 4, 30, 0, 500_000, UTC)),
         "1969-12-31T23:59:59.9Z": (date(1969, 12, 31), datetime(1969, 12, 31, 23, 59, 59, 900_000, UTC)),
+        "20260502T101010Z": (date(2026, 5, 2), datetime(2026, 5, 2, 10, 10, 10, tzinfo=UTC)),
+        "20260502T10+0300": (date(2026, 5, 2), datetime(2026, 5, 2, 7, tzinfo=UTC)),
+        "20260502": (date(2026, 5, 2), datetime(2026, 5, 2, tzinfo=UTC)),
+        "2026-05-02T10:10:10,1234567": (date(2026, 5, 2), datetime(2026, 5, 2, 10, 10, 10, 123_456, UTC)),
     } | dict.fromkeys([None, "", "today", "12:00:00", "2026-02-30", "2026-5-2", "2026-05-02 soon"], (None, None))
+    readings |= dict.fromkeys(["2026-05-02T99:99:99", "2026-05-02T10:00:00+99:00", "2026-0502", "202605"], (None, None))
     assert evaluate(iso_date("text"), readings) == [day for day, _ in readings.values()]
     assert evaluate(iso_instant("text"), readings) == [instant for _, instant in readings.values()]
     days = evaluate(utc_date("instant"), readings, instant=iso_instant("text"))
@@ -87,6 +93,17 @@ def test_huge_pages_are_read_whole(evaluate):
     assert evaluate(script_content(scripts("text"), {"id": "x"}), [f"{filler}<script id=x>{content}"]) == [content]
 
 
+@pytest.mark.parametrize(("start", "repeated"), [("", "<a b="), ("<a", ' p="<a q"'), ('<a class="', "x ")])
+def test_a_megabyte_of_unclosed_tags_is_read_once_and_loses_no_text(evaluate, start, repeated):
+    broken = start + repeated * (1_000_000 // len(repeated))
+    page = f"{broken} end <a class=x href=y>link<script id=x>content"
+    found = (html_to_text("text"), link_targets("text", "x"), has_link("text", "x"))
+    started = time.monotonic()
+    (value,) = evaluate(f"struct({', '.join(found)}, {script_content(scripts('text'), {'id': 'x'})})", [page])
+    assert time.monotonic() - started < 60
+    assert list(value.values()) == [f"{broken} end\nlink", ["y"], True, "content"]
+
+
 def test_links_are_resolved(evaluate):
     site = "https://board.example"
     links = ["/a", "a/b", "/a/../b/./c", "../a/..", "?q=/../", "#top", "//cdn.example/a", "http://b.example", "/.x/y"]
@@ -120,3 +137,9 @@ def test_search_patterns(spark):
     for text, matches in rows.select("text", found).collect():
         wildcards = (re.escape(pattern).replace("%", ".*").replace("_", ".") for pattern in patterns)
         assert matches == [bool(re.search(wildcard, text, re.DOTALL)) for wildcard in wildcards]
+
+
+def test_very_long_search_patterns_match(spark):
+    rows = spark.createDataFrame([("ab" * 5000,), ("ab" * 4999,)], "text string")
+    found = rows.select(*(contains_pattern(F.col("text"), pattern * 5000) for pattern in ("a%", "_b")))
+    assert found.collect() == [(True, True), (False, False)]
