@@ -1,13 +1,11 @@
 """Keeping some labels back from training, and judging a model on them against the simplest possible answer."""
 
-import logging
-from dataclasses import dataclass
+import sys
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # A uid is a hash, so its last digit holds out 3 postings in 16, and the same ones in every run.
 _TEST_DIGITS = ["0", "1", "2"]
@@ -34,7 +32,13 @@ def role(label: str) -> Column:
 
 
 def scored(name: str, rows: DataFrame, model_error: Column, baseline_error: Column) -> Estimates:
-    """The rows with their score, which is also logged."""
+    """The rows with their score, which is also reported and kept as the metadata of their last column."""
     figures = rows.where(F.col("role") == TEST).agg(F.count("*"), F.avg(model_error), F.avg(baseline_error)).first()
-    log.info("%s model on %d test rows: error %s, baseline error %s", name, *figures)
-    return Estimates(rows, Score(*figures))
+    report(f"{name} model on {figures[0]} test rows: error {figures[1]}, baseline error {figures[2]}")
+    score = Score(*figures)
+    return Estimates(rows.withMetadata(rows.columns[-1], asdict(score)), score)
+
+
+def report(finding: str) -> None:
+    """Tell how well a model did on standard error, where it shows however logging is set up."""
+    print(finding, file=sys.stderr)

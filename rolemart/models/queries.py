@@ -10,12 +10,12 @@ from rolemart.sources.tables import VACANCIES
 
 
 def salary_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every posting's stated and estimated monthly pay. The held-out error is logged next to the baseline's."""
+    """Every posting's stated and estimated monthly pay. The held-out error is printed next to the baseline's."""
     return estimate_salaries(Folder(spark, folder)).rows
 
 
 def qualification_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every posting's stated and estimated seniority. The held-out error is logged next to the baseline's."""
+    """Every posting's stated and estimated seniority. The held-out error is printed next to the baseline's."""
     return estimate_levels(Folder(spark, folder).read(VACANCIES)).rows
 
 

@@ -2,64 +2,54 @@
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.functions import literal
 from rolemart.functions.postings import HOME_CURRENCY, monthly_pay
 from rolemart.functions.text import words
 from rolemart.models.holdout import TRAIN, Estimates, role, scored
 from rolemart.operators.columns import with_columns
-from rolemart.operators.stacking import stacked
 from rolemart.plans.gold import all_links
-from rolemart.sources.scratch import materialize
+from rolemart.sources.scratch import materialize_counting
 from rolemart.sources.tables import VACANCIES, Tables
 
 _SHOWN = ("vacancy_uid", "role", "stated_salary")
 _CATEGORIES = ("source", "qualification", "salary_qualification", "employment", "remote")
-# The model weighs this many of the commonest traits, few enough to be fitted exactly in one pass over the rows.
-_TRAITS = 400
 # Labels beyond these quantiles are pulled in, so that a salary that is a thousandfold off can't bend the fit.
 _TRUSTED = (0.01, 0.99)
+# The ridge penalty on the summed loss. It mutes a trait that only a posting or two have, at any size of the table.
+_RIDGE = 3.0
 
 
-def estimate_salaries(silver: Tables, currency: str = HOME_CURRENCY) -> Estimates:
-    """A ridge regression of the logarithm of pay on a posting's terms, title words, skills, fields and places.
+def estimate_salaries(silver: Tables, currency: str = HOME_CURRENCY, trait_buckets: int = 2**16) -> Estimates:
+    """A ridge regression of the logarithm of pay on all of a posting's terms, title words, skills, fields and places.
 
-    The error is the mean absolute difference of logarithms. The baseline always answers the median.
+    Traits are hashed into ``trait_buckets`` weights, which should far outnumber the common ones. The error is the
+    mean absolute difference of logarithms. The baseline always answers the median.
     """
-    postings = _described(silver, currency)
-    train = postings.where(F.col("role") == TRAIN)
-    quantiles = train.approxQuantile("stated_salary", [*_TRUSTED, 0.5], 0.001)
-    if not quantiles:
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=trait_buckets, binary=True)
+    described, examples = materialize_counting(_described(silver, currency), F.col("role") == TRAIN)
+    postings = hashing.transform(described)
+    if not examples:
         return Estimates(postings.selectExpr(*_SHOWN, "double(NULL) AS estimated_salary"))
 
+    train, stated = postings.where(F.col("role") == TRAIN), F.log("stated_salary")
+    quantiles = train.approxQuantile("stated_salary", [*_TRUSTED, 0.5], 0.001)
     lowest, highest, median = (F.lit(math.log(amount)) for amount in quantiles)
-    stated = F.log("stated_salary")
-    regression = LinearRegression(solver="normal", regParam=0.002, standardization=False)
-    model = regression.fit(train.withColumn("label", F.least(F.greatest(stated, lowest), highest)))
-    estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
-    rows = model.transform(postings).select(*_SHOWN, estimate.alias("estimated_salary"))
+    train = train.withColumn("label", F.least(F.greatest(stated, lowest), highest))
+    # Spark puts its penalty on the mean loss, and divides it by the spread of the labels.
+    penalty = _RIDGE * train.agg(F.stddev_pop("label")).first()[0] / examples
+    model = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-4).fit(train)
+    rows = model.transform(postings).select(*_SHOWN, F.exp("prediction").alias("estimated_salary"))
     return scored("salary", rows, F.abs(F.log("estimated_salary") - stated), F.abs(median - stated))
 
 
 def _described(silver: Tables, currency: str) -> DataFrame:
-    """Each posting's label and its ``features``, which leave out everything that states its pay."""
+    """Each posting's label and its ``traits``, which leave out everything that states its pay."""
     categories = ", ".join(f"concat_ws(' ', '{name}', lower(string({name})))" for name in _CATEGORIES)
     own = {"stated_salary": monthly_pay(currency), "traits": f"array({categories}) || {words('title')}"}
     postings = with_columns(silver.read(VACANCIES), own).withColumn("role", role("stated_salary"))
-    links = all_links(silver).selectExpr("vacancy_uid", "hex(xxhash64(kind, item_key)) AS trait")
-    vocabulary = _commonest_traits(postings.where(F.col("role") == TRAIN), links) or ["none"]
-
-    weighed = links.where(f"trait IN ({', '.join(map(literal, vocabulary))})")
-    linked = weighed.groupBy("vacancy_uid").agg(F.collect_list("trait").alias("items"))
-    joined = postings.join(linked, "vacancy_uid", "left")
-    described = materialize(joined.selectExpr(*_SHOWN, "traits || coalesce(items, array()) AS traits"))
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True).transform(described)
-
-
-def _commonest_traits(postings: DataFrame, links: DataFrame) -> list[str]:
-    mentions = stacked([links.join(postings, "vacancy_uid", "semi"), postings.selectExpr("explode(traits) AS trait")])
-    return [row.trait for row in mentions.groupBy("trait").count().orderBy(F.desc("count"), "trait").take(_TRAITS)]
+    linked = all_links(silver).groupBy("vacancy_uid").agg(F.expr("collect_list(hex(xxhash64(kind, item_key))) items"))
+    return postings.join(linked, "vacancy_uid", "left").selectExpr(*_SHOWN, "traits || nvl(items, array()) AS traits")

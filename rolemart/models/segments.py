@@ -1,11 +1,13 @@
 """Market segments: groups of postings that ask for similar skills."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolemart.functions.postings import HOME_CURRENCY, monthly_pay
+from rolemart.models.holdout import report
 from rolemart.operators.ranking import top_per_key
 from rolemart.plans.gold import item_labels, market_figures, posting_facts
 from rolemart.sources.scratch import materialize, materialize_counting
@@ -13,27 +15,35 @@ from rolemart.sources.tables import SKILL, VACANCIES, Tables
 
 WITHOUT_SKILLS = 0
 _SKILL_BUCKETS = 2**13
-_PASSES = 12
 # A skill that every posting lists would weigh nothing, and a vector of zeros has no direction.
 _LEAST_WEIGHT = 0.01
 
 
-def assign_segments(silver: Tables, segments: int = 12, seed: int = 1) -> DataFrame:
+def assign_segments(silver: Tables, segments: int = 12, seed: int = 1, max_passes: int = 100) -> DataFrame:
     """Each posting that lists known skills with its ``segment_no``, from 1 up to at most ``segments``.
 
     This is k-means by cosine, since by Euclidean distance most of such sparse vectors end up in one segment. Rare
-    skills weigh more, so that one which half the market asks for doesn't decide the segments.
+    skills weigh more, so that one which half the market asks for doesn't decide the segments. It runs until the
+    centres settle, and says so if ``max_passes`` stop it sooner.
+
+    ``silhouette`` rates the whole segmentation: 0 if postings are as close to another segment as to their own, and 1
+    if the segments have nothing in common and each is uniform.
     """
     known = silver.read(SKILL.links).join(silver.read(SKILL.dimension), SKILL.key, "semi")
     lists = known.groupBy("vacancy_uid").agg(F.collect_list(F.hash(SKILL.key)).alias("skills"))
     postings, found = materialize_counting(lists.join(silver.read(VACANCIES), "vacancy_uid", "semi"), F.lit(True))
     if not found:
-        return postings.select("vacancy_uid", F.lit(WITHOUT_SKILLS).alias("segment_no"))
+        return postings.selectExpr("vacancy_uid", f"{WITHOUT_SKILLS} AS segment_no", "0D AS silhouette")
     listed = HashingTF(inputCol="skills", outputCol="listed", numFeatures=_SKILL_BUCKETS).transform(postings)
     rarity = IDF(inputCol="listed").fit(listed).idf + _LEAST_WEIGHT
     vectors = ElementwiseProduct(scalingVec=rarity, inputCol="listed", outputCol="features").transform(listed)
-    clustered = KMeans(k=segments, seed=seed, maxIter=_PASSES, distanceMeasure="cosine").fit(vectors).transform(vectors)
-    return materialize(clustered.selectExpr("vacancy_uid", "prediction + 1 AS segment_no"))
+    model = KMeans(k=segments, seed=seed, maxIter=max_passes, distanceMeasure="cosine").fit(vectors)
+    clustered, fit = model.transform(vectors), model.summary
+    is_divided = max(fit.clusterSizes) < found
+    silhouette = ClusteringEvaluator(distanceMeasure="cosine").evaluate(clustered) if is_divided else 0
+    ending = "settled" if fit.numIter < max_passes else "stopped by max_passes"
+    report(f"segments {ending} after {fit.numIter} passes: silhouette {silhouette:.3f}")
+    return materialize(clustered.selectExpr("vacancy_uid", "prediction + 1 AS segment_no", f"{silhouette}D silhouette"))
 
 
 def segment_profiles(silver: Tables, assigned: DataFrame, skills: int = 5, currency: str = HOME_CURRENCY) -> DataFrame:
@@ -65,5 +75,6 @@ def segment_profiles(silver: Tables, assigned: DataFrame, skills: int = 5, curre
             F.coalesce("names", F.array()).alias("leading_skills"),
             *("companies_count", "remote_share", F.lit(currency).alias("salary_currency")),
             *("salary_count", "salary_median"),
+            assigned.select(F.max("silhouette")).scalar().alias("silhouette"),
         )
     )

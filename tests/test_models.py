@@ -43,6 +43,24 @@ def test_salary_estimates_beat_the_median(large):
     baseline = fmean(abs(math.log(usual / row["stated_salary"])) for row in test)
     assert error <= 0.6 * baseline
     assert (estimates.score.model_error, estimates.score.baseline_error) == pytest.approx((error, baseline), rel=0.01)
+    assert estimates.rows.schema["estimated_salary"].metadata["model_error"] == estimates.score.model_error
+
+
+def test_a_rare_skill_among_many_moves_the_estimate_and_gains_add_up(spark, tmp_path, capsys):
+    def paid(number, skills, uid_ending="f"):
+        amount = 100 * 2 ** sum(skill.startswith("rare") for skill in skills) if uid_ending == "f" else None
+        pay = {"salary_from": amount, "salary_currency": "RUR", "salary_period": "MONTH"}
+        return posting(number, vacancy_uid=f"{number}{uid_ending}", skills=skills, **pay)
+
+    rare = {n: [f"rare {n % 2}"] for n in range(0, 1500, 63)}
+    train = [paid(n, [f"common {(n + step * 50) % 500}" for step in range(10)] + rare.get(n, [])) for n in range(1500)]
+    asked = [paid(n, ["common 1", "rare 0", "rare 1"][: n + 1], "x") for n in range(3)]
+    links = [row | {"skill_key": skill} for row in train + asked for skill in row["skills"]]
+    folder = write_tables(tmp_path, NO_LINKS | {VACANCIES: train + asked, SKILL.links: links})
+    estimates = models.salary_estimates(spark, folder).where("role = 'unlabelled'")
+    plain, one, both = (row.estimated_salary for row in sorted(estimates.collect()))
+    assert one > 1.2 * plain and both > 200
+    assert "baseline error" in capsys.readouterr().err
 
 
 def test_level_estimates_beat_the_commonest_level(large):
@@ -86,7 +104,7 @@ def test_models_with_no_or_one_label_to_learn_from(spark, tmp_path, uid, salary,
     assert (segment.segment_no, segment.leading_skills) == (0, [])
 
 
-def test_segments_are_the_planted_trades_and_not_the_skill_that_all_share(spark, tmp_path):
+def test_segments_are_the_planted_trades_and_not_the_skill_that_all_share(spark, tmp_path, capsys):
     trades = ["cook", "smith", "pilot"]
     postings = [posting(n, remote=n % 3 == 0) for n in range(91)]
     links = [
@@ -100,6 +118,10 @@ def test_segments_are_the_planted_trades_and_not_the_skill_that_all_share(spark,
     found = {(frozenset(row.leading_skills), row.vacancies_count, row.remote_share) for row in profiles}
     planted = {(frozenset(f"{trade} {tool}" for tool in range(5)), 30, float(trade == "cook")) for trade in trades}
     assert found == planted | {(frozenset(), 1, 1.0)}
+    assert "settled" in capsys.readouterr().err
+    too_few = assign_segments(silver, segments=2, max_passes=1)
+    assert "stopped by max_passes" in capsys.readouterr().err
+    assert too_few.first().silhouette < 0.7 < profiles[0].silhouette
 
 
 def test_segments_cover_every_posting(spark, folder):
