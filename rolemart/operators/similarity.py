@@ -6,7 +6,8 @@ its own subsets. A match met under only a part of what it shares is underrated t
 is also met under the whole. The work per set is bounded, however popular its items are.
 
 Sets that are too long to list their subsets are matched by prefix filtering instead: two sets that are similar
-enough must share two of their rarest items.
+enough must share two of their rarest items. Short lists per such pair first give each set a last place to beat. The
+search proper then needs only the pairs, and the candidates, that could reach that floor by their sizes and digests.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolemart.operators.baskets import take_next
+from rolemart.operators.columns import with_costly_column
 from rolemart.operators.joins import join_summary, never_broadcast
 from rolemart.operators.ranking import top_per_key
 from rolemart.sources.scratch import materialize
 
 _BEST_FIRST = ("-jaccard", "-shared_count", "match_id")
+_SIZE_BAND = 1.5
+# A set's digest has one of this many times 64 bits set for each item. Codes are ranks, so common items don't collide.
+_DIGEST_WORDS = 8
+_DIGEST = f"""transform(sequence(0, {_DIGEST_WORDS - 1}), word -> aggregate(codes, 0L, (bits, code) ->
+    IF(code DIV 64 % {_DIGEST_WORDS} = word, bits | shiftleft(1L, int(code % 64)), bits)
+))"""
 
 
 @dataclass(frozen=True)
@@ -42,32 +50,42 @@ class NearestSets:
         ``sets`` has an ``id``, a non-null ``owner``, ``wanted``, and the ``size`` and ``codes`` of a basket.
         """
         content = F.sha2(F.array_append("codes", F.col("size")).cast("string"), 256)
-        sets = materialize(sets.where(F.size("codes") >= self._least_overlap()).withColumn("content", content))
+        able = sets.where(F.size("codes") >= self._least_overlap(self.least_jaccard))
+        sets = materialize(able.withColumn("content", content))
         offered = sets.select(F.col("id").alias("match_id"), "owner", "size", "codes", "content")
         candidates = materialize(self._short_lists(offered, "content", ["match_id"]).drop("content"))
+        askers = sets.where("wanted").select("id", "content", F.col("owner").alias("asker"))
         probes = materialize(sets.where("wanted").select("content", "size", "codes").distinct())
 
-        matches = (
-            self._by_subsets(probes, candidates)
-            .unionByName(self._by_rare_pairs(probes, candidates))
-            .withColumn("jaccard", F.expr("shared_count / (probe_size + size - shared_count)"))
+        def best(matches: DataFrame) -> DataFrame:
+            lists = never_broadcast(self._short_lists(self._scored(matches), "content", _BEST_FIRST))
+            others = join_summary(askers, lists, ["content"]).where("owner != asker")
+            return top_per_key(others, ["id"], _BEST_FIRST, self.limit)
+
+        scouted = self._by_rare_pairs(probes.withColumn("floor", F.lit(self.least_jaccard)), candidates, listed=True)
+        known = materialize(self._by_subsets(probes, candidates).unionByName(scouted))
+        last_places = best(known).where(F.col("row_no") == self.limit).select("id", "jaccard")
+        floor = F.min(F.coalesce("jaccard", F.lit(self.least_jaccard))).alias("floor")
+        floors = askers.join(last_places, "id", "left").groupBy("content").agg(floor)
+        rivals = self._by_rare_pairs(materialize(probes.join(floors, "content")), candidates, listed=False)
+        return best(known.unionByName(rivals)).select("id", "row_no", "match_id", "shared_count", "jaccard")
+
+    def _scored(self, matches: DataFrame) -> DataFrame:
+        return (
+            matches.withColumn("jaccard", F.expr("shared_count / (probe_size + size - shared_count)"))
             .where((F.col("jaccard") >= self.least_jaccard) & (F.col("shared_count") >= self.least_shared))
             .groupBy("content", "match_id", "owner")
             .agg(F.max("shared_count").alias("shared_count"), F.max("jaccard").alias("jaccard"))
         )
-        askers = sets.where("wanted").select("id", "content", F.col("owner").alias("asker"))
-        best = join_summary(askers, never_broadcast(self._short_lists(matches, "content", _BEST_FIRST)), ["content"])
-        ranked = top_per_key(best.where("owner != asker"), ["id"], _BEST_FIRST, self.limit)
-        return ranked.select("id", "row_no", "match_id", "shared_count", "jaccard")
 
     def _short_lists(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         """Enough of each key's first rows that the first ``limit`` are there whichever owner is left out."""
         per_owner = top_per_key(rows, [key, "owner"], order, self.limit)
         return top_per_key(per_owner, [key], order, 2 * self.limit).drop("row_no")
 
-    def _least_overlap(self) -> Column:
-        """How many items a set must share with any match; the margin guards against rounding up."""
-        return F.greatest(F.ceil(F.col("size") * self.least_jaccard - 1e-6), F.lit(self.least_shared))
+    def _least_overlap(self, jaccard: Column | float) -> Column:
+        """How many items a set must share with a match that similar; the margin guards against rounding up."""
+        return F.greatest(F.ceil(F.col("size") * jaccard - 1e-6), F.lit(self.least_shared))
 
     def _by_subsets(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
         """Matches between short sets. Only subsets that begin like one of a probe's are listed."""
@@ -91,29 +109,46 @@ class NearestSets:
         lookups = subsets(asked, "content", "size AS probe_size", f"{len(head)} + bit_count(picks) AS shared_count")
         return join_summary(lookups, never_broadcast(listed), ["subset"]).drop("subset")
 
-    def _by_rare_pairs(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Matches in which either set is long. Two short sets never get the same join key."""
+    def _by_rare_pairs(self, probes: DataFrame, candidates: DataFrame, listed: bool) -> DataFrame:
+        """Matches in which either set is long and that may reach the probe's ``floor``: all, or those on short lists."""
+        return (
+            self._hopeful_pairs(probes, candidates, listed)
+            .join(probes.selectExpr("content", "size AS probe_size", "codes AS probe_codes"), "content")
+            .join(candidates, "match_id")
+            .withColumn("shared_count", F.size(F.array_intersect("probe_codes", "codes")))
+            .drop("probe_codes", "codes")
+        )
+
+    def _hopeful_pairs(self, probes: DataFrame, candidates: DataFrame, listed: bool) -> DataFrame:
+        """The pairs that are worth comparing item by item. Two short sets never get the same join key."""
         is_long = F.size("codes") > self.longest_listed
 
-        def rare_pairs(rows: DataFrame) -> DataFrame:
-            pairs = take_next(take_next(rows.withColumn("rest", F.col("codes")), "rarest"), "second")
-            return pairs.withColumn("room", F.size("rest") + 2).where(F.col("room") >= self._least_overlap())
+        def rare_pairs(rows: DataFrame, floor: Column | float) -> DataFrame:
+            rows = with_costly_column(rows, "digest", _DIGEST).withColumn("coded", F.size("codes"))
+            pairs = take_next(take_next(rows.withColumnRenamed("codes", "rest"), "rarest"), "second")
+            pairs = pairs.withColumn("room", F.size("rest") + 2).where(F.col("room") >= self._least_overlap(floor))
+            # A list is of most use for a first impression if its sets are about as long as the probe.
+            size_band = F.floor(F.log(_SIZE_BAND, "size")) if listed else F.lit(0)
+            return pairs.withColumn("pair", F.xxhash64("rarest", "second", "probe_is_long", size_band))
 
-        keys = ["rarest", "second", "probe_is_long"]
-        asked = rare_pairs(probes.withColumn("probe_is_long", is_long))
+        asked = rare_pairs(probes.withColumn("probe_is_long", is_long), F.col("floor"))
         meets = F.when(is_long, F.lit([True, False])).otherwise(F.lit([True]))
-        offered = rare_pairs(candidates.withColumn("probe_is_long", F.explode(meets)))
-        most_shared = F.least("room", "probe_room")
+        offered = rare_pairs(candidates.withColumn("probe_is_long", F.explode(meets)), self.least_jaccard)
+        if listed:
+            drawn = offered.withColumn("draw", F.xxhash64("pair", "match_id"))
+            offered = top_per_key(drawn, ["pair"], ["draw"], 2 * self.limit)
+        # Every bit in which two digests differ stands for an item that only one of the sets has.
+        unlike = " + ".join(f"bit_count(digest[{word}] ^ probe_digest[{word}])" for word in range(_DIGEST_WORDS))
+        most_shared = F.expr(f"least(room, probe_room, (coded + probe_coded - ({unlike})) DIV 2)")
+        own = (f"{name} AS probe_{name}" for name in ("size", "room", "coded", "digest"))
         hopeful = (
-            asked.selectExpr(*keys, "content", "size AS probe_size", "room AS probe_room")
-            .join(never_broadcast(offered), keys)
-            .where(most_shared / (F.col("probe_size") + F.col("size") - most_shared) >= self.least_jaccard)
-            .select("content", "match_id")
-            .distinct()
-        )
-        return (
-            hopeful.join(probes.selectExpr("content", "size AS probe_size", "codes AS probe_codes"), "content")
-            .join(candidates, "match_id")
-            .withColumn("shared_count", F.size(F.array_intersect("probe_codes", "codes")))
-            .drop("probe_codes", "codes")
+            asked.selectExpr("pair", "content", "floor", *own)
+            .join(never_broadcast(offered), "pair")
+            .withColumn("bound", most_shared / (F.col("probe_size") + F.col("size") - most_shared))
+            .where("bound >= floor")
+            .groupBy("content", "match_id")
+            .agg(F.max("bound").alias("bound"))
         )
+        if listed:
+            hopeful = top_per_key(hopeful, ["content"], ["-bound", "match_id"], 3 * self.limit)
+        return hopeful.select("content", "match_id")

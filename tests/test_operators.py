@@ -84,19 +84,32 @@ def test_long_baskets_count_fully(spark):
         assert {tuple(subset): count for subset, count in subsets.collect()} == expected
 
 
-def test_nearest_sets_with_copies_long_sets_and_a_dominant_owner(spark):
-    dice, nearest = random.Random(4), NearestSets(limit=3, least_shared=2, least_jaccard=0.3, longest_listed=5)
-    contents = [{1, 2, 3} if n % 3 == 0 else set(dice.sample(range(14), dice.randint(1, 10))) for n in range(150)]
-    owners = [dice.choice(["agency", "agency", "firm", str(n)]) for n in range(150)]
+def assert_nearest(spark, nearest, contents, owners):
+    """Every second set gets the matches that comparing it with all others gives."""
     sets = [(n, owners[n], n % 2 == 0, len(items), sorted(items)) for n, items in enumerate(contents)]
     expected = []
-    for n in range(0, 150, 2):
+    for n in range(0, len(contents), 2):
         scores = (
             (-shared / len(contents[n] | other), -shared, match)
             for match, other in enumerate(contents)
-            if owners[match] != owners[n] and (shared := len(contents[n] & other)) >= 2
+            if owners[match] != owners[n] and (shared := len(contents[n] & other)) >= nearest.least_shared
         )
-        best = sorted(score for score in scores if score[0] <= -0.3)[:3]
+        best = sorted(score for score in scores if -score[0] >= nearest.least_jaccard)[: nearest.limit]
         expected += [(n, place + 1, match, -shared, -jaccard) for place, (jaccard, shared, match) in enumerate(best)]
     columns = "id int, owner string, wanted boolean, size bigint, codes array<bigint>"
     assert sorted(nearest.search(spark.createDataFrame(sets, columns)).collect()) == expected
+
+
+def test_nearest_sets_with_copies_long_sets_and_a_dominant_owner(spark):
+    dice, nearest = random.Random(4), NearestSets(limit=3, least_shared=2, least_jaccard=0.3, longest_listed=5)
+    contents = [{1, 2, 3} if n % 3 == 0 else set(dice.sample(range(14), dice.randint(1, 10))) for n in range(150)]
+    assert_nearest(spark, nearest, contents, [dice.choice(["agency", "agency", "firm", str(n)]) for n in range(150)])
+
+
+def test_long_sets_are_compared_with_few_of_those_that_qualify(spark, monkeypatch):
+    dice, compared, hopeful_pairs = random.Random(5), [], NearestSets._hopeful_pairs
+    contents = [set(dice.sample(range(100), dice.randint(13, 60))) for _ in range(400)]
+    monkeypatch.setattr(NearestSets, "_hopeful_pairs", lambda *a: compared.append(hopeful_pairs(*a)) or compared[-1])
+    assert_nearest(spark, NearestSets(5, 3, 0.25), contents, [str(n % 150) for n in range(400)])
+    qualifying = sum(len(a & b) >= len(a | b) / 4 for a in contents[::2] for b in contents)
+    assert sum(pairs.count() for pairs in compared) < qualifying / 3
