@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from rolemart.functions import literal
 from rolemart.operators.stacking import stacked
-from rolemart.plans.gold import GoldViews, postings_per_row
+from rolemart.plans.gold import gold_build, postings_per_row
 from rolemart.plans.silver import sifted_records, table_content
 from rolemart.sources.scratch import staged
 from rolemart.sources.tables import GOLD_TABLES, SILVER_TABLES, Table, Tables
@@ -22,7 +22,8 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 def rebuild_gold(warehouse: Warehouse, silver: Tables, tables: Sequence[Table] = GOLD_TABLES) -> None:
     """Replace the Gold tables by what ``silver`` holds."""
-    warehouse.replace_all(tables, GoldViews(silver).read)
+    with gold_build(silver) as gold:
+        warehouse.replace_all(tables, gold.read)
 
 
 def table_sizes(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:

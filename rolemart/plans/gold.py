@@ -4,16 +4,18 @@ Pay figures are over salary midpoints. Only the salary mart keeps currencies and
 them without conversion.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemart.functions.postings import POSTING_DATE, SALARY_MIDPOINT, salary_band
 from rolemart.operators.columns import with_columns
 from rolemart.operators.stacking import stacked_by
+from rolemart.sources.scratch import staged
 from rolemart.sources.tables import (
     COMPANIES,
     COMPANY_DEMAND,
@@ -44,6 +46,8 @@ _SEARCHED = (
     "description_text",
     "banner_description",
 )
+_MEASURED = ("company_key", "remote", "salary_midpoint", "vacancy_date")
+_PAY_TERMS = ("salary_currency", "salary_period", "qualification", "employment")
 # The median is the lower middle value. Its sketch is exact up to 5,000 values, then within 0.01% of the rank.
 _FIGURES = {
     "vacancies_count": "count(*)",
@@ -64,9 +68,9 @@ def posting_facts(vacancies: DataFrame) -> DataFrame:
     return vacancies.selectExpr("*", f"{POSTING_DATE} AS vacancy_date", f"{SALARY_MIDPOINT} AS salary_midpoint")
 
 
-def posting_figures(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def posting_figures(facts: DataFrame, keys: Sequence[str], **further: str) -> DataFrame:
     """Counts, pay and dates per group. Figures that the caller doesn't select are never computed."""
-    return facts.groupBy(*keys).agg(*(F.expr(f"{figure} AS {name}") for name, figure in _FIGURES.items()))
+    return facts.groupBy(*keys).agg(*(F.expr(f"{figure} AS {name}") for name, figure in (_FIGURES | further).items()))
 
 
 def company_counts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,9 +91,9 @@ def postings_per_row(rows: DataFrame | Table) -> str:
     return "vacancies_count" if "vacancies_count" in rows.columns else "1"
 
 
-def all_links(silver: Tables) -> DataFrame:
-    """The three link tables as one, with a ``kind`` and an ``item_key``."""
-    links = {kind.name: silver.read(kind.links).withColumnRenamed(kind.key, "item_key") for kind in ITEM_KINDS}
+def all_links(silver: Tables, kinds: Sequence[ItemKind] = ITEM_KINDS) -> DataFrame:
+    """The link tables as one, with a ``kind`` and an ``item_key``."""
+    links = {kind.name: silver.read(kind.links).withColumnRenamed(kind.key, "item_key") for kind in kinds}
     return stacked_by("kind", links).selectExpr("kind", *POSTING_KEY, "item_key")
 
 
@@ -98,96 +102,134 @@ def item_labels(silver: Tables, kind: ItemKind) -> DataFrame:
     return silver.read(kind.dimension).selectExpr(kind.key, f"name AS {kind.label}")
 
 
-def vacancies_enriched(silver: Tables) -> DataFrame:
-    """Every posting that has a company, with that company, its name lists and its search text.
-
-    All that is added is first gathered per posting, so the long texts cross the network only once. It also
-    shows Spark that no join can add rows, so that it leaves out those whose columns a reader doesn't ask for.
-    """
-    postings = posting_facts(silver.read(VACANCIES)).where(F.isnotnull("company_key"))
-    employers = (
-        postings.select("vacancy_uid", "company_key")
-        .join(_company_labels(silver), "company_key")
-        .drop("company_key")
-        .dropDuplicates(["vacancy_uid"])
-    )
-    wide = postings.join(employers, "vacancy_uid", "left")
-    for kind in ITEM_KINDS:
-        wide = wide.join(_name_lists(silver, kind), "vacancy_uid", "left")
-    lists = {kind.plural: f"coalesce({kind.plural}, array())" for kind in ITEM_KINDS}
-    search_text = f"lower(concat_ws(' ', {', '.join(_SEARCHED)}))"
-    return with_columns(wide, lists | {"search_text": search_text}).selectExpr(*VACANCIES_ENRICHED.content)
-
-
-def overview_daily(vacancies: DataFrame) -> DataFrame:
+def overview_daily(facts: DataFrame) -> DataFrame:
     """The market per posting date and source."""
-    return market_figures(posting_facts(vacancies), ["vacancy_date", "source"]).selectExpr(*OVERVIEW_DAILY.content)
-
-
-def item_demand(silver: Tables, kind: ItemKind) -> DataFrame:
-    """The market per source and skill, specialization or location, with its share of the source's postings."""
-    facts = posting_facts(silver.read(VACANCIES))
-    mentions = silver.read(kind.links).join(facts, list(POSTING_KEY))
-    totals = facts.groupBy("source").agg(F.count("*").alias("source_vacancies_count"))
-    return (
-        market_figures(mentions, [kind.key, "source"])
-        .join(totals, "source", "left")
-        .join(silver.read(kind.dimension).withColumnRenamed("name", kind.label), kind.key, "left")
-        .withColumn("demand_share", F.col("vacancies_count") / F.col("source_vacancies_count"))
-        .selectExpr(*kind.demand.content)
-    )
-
-
-def company_demand(silver: Tables) -> DataFrame:
-    """The market per company, with the breadth of what it asks for. A source's anonymous postings share a row."""
-    keys = ["company_key", "source"]
-    facts = posting_facts(silver.read(VACANCIES))
-    counts = {f"{kind.plural}_count": F.count_if(F.col("kind") == kind.name) for kind in ITEM_KINDS}
-    breadth = (
-        all_links(silver)
-        .join(facts, list(POSTING_KEY))
-        .select(*keys, "kind", "item_key")
-        .distinct()
-        .groupBy(*keys)
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    return (
-        posting_figures(facts, keys)
-        .join(breadth, keys, "left")
-        .fillna(0, list(counts))
-        .join(_company_labels(silver), "company_key", "left")
-        .selectExpr(*COMPANY_DEMAND.content)
-    )
-
-
-def salary_distribution(vacancies: DataFrame) -> DataFrame:
+    return market_figures(facts, ["vacancy_date", "source"]).selectExpr(*OVERVIEW_DAILY.content)
+
+
+def salary_distribution(facts: DataFrame) -> DataFrame:
     """Postings that state a salary, by pay band and by the terms that make salaries comparable."""
-    salaried = posting_facts(vacancies).where("salary_from IS NOT NULL OR salary_to IS NOT NULL")
+    salaried = facts.where(F.isnotnull("salary_midpoint"))
     banded = salaried.withColumn("salary_bucket", F.expr(salary_band("salary_midpoint")))
     return posting_figures(banded, list(SALARY_GROUP)).selectExpr(*SALARY_DISTRIBUTION.content)
 
 
-_BUILDERS: dict[Table, Callable[[Tables], DataFrame]] = {
-    VACANCIES_ENRICHED: vacancies_enriched,
-    OVERVIEW_DAILY: lambda silver: overview_daily(silver.read(VACANCIES)),
-    **{kind.demand: partial(item_demand, kind=kind) for kind in ITEM_KINDS},
-    COMPANY_DEMAND: company_demand,
-    SALARY_DISTRIBUTION: lambda silver: salary_distribution(silver.read(VACANCIES)),
-}
-
-
-@dataclass(frozen=True)
 class GoldViews:
     """The Gold tables as views over Silver: what the Gold job stores, computed when it is read."""
 
-    silver: Tables
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.silver.spark
+    def __init__(self, silver: Tables):
+        self.silver = silver
+        self.spark = silver.spark
 
     def read(self, table: Table) -> DataFrame:
-        return _BUILDERS[table](self.silver)
+        builders = {
+            VACANCIES_ENRICHED: self._enriched,
+            OVERVIEW_DAILY: lambda: overview_daily(self._facts()),
+            **{kind.demand: partial(self._item_demand, kind) for kind in ITEM_KINDS},
+            COMPANY_DEMAND: self._company_demand,
+            SALARY_DISTRIBUTION: lambda: salary_distribution(self._facts()),
+        }
+        return builders[table]()
+
+    def _facts(self) -> DataFrame:
+        """What the marts need to know of each posting."""
+        return posting_facts(self.silver.read(VACANCIES)).selectExpr(*POSTING_KEY, *_MEASURED, *_PAY_TERMS)
+
+    def _mentions(self, kinds: Sequence[ItemKind]) -> DataFrame:
+        """The links that agree with a posting in its whole key, each with that posting's measures."""
+        joined = all_links(self.silver, kinds).join(posting_facts(self.silver.read(VACANCIES)), list(POSTING_KEY))
+        return joined.selectExpr("kind", "item_key", "source", *_MEASURED)
+
+    def _item_figures(self, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``market_figures`` in one aggregation, which costs less than making the mentions twice would."""
+        return posting_figures(mentions, keys, companies_count="count(DISTINCT company_key)")
+
+    def _unique(self, employers: DataFrame) -> DataFrame:
+        """Show Spark that the join can't add rows, so that it is left out for a reader who needs no company."""
+        return employers.dropDuplicates(["vacancy_uid"])
+
+    def _enriched(self) -> DataFrame:
+        """Every posting that has a company, with that company, its name lists and its search text.
+
+        All that is added is first gathered per posting, so the long texts cross the network only once.
+        """
+        postings = posting_facts(self.silver.read(VACANCIES)).where(F.isnotnull("company_key"))
+        employers = self._facts().select("vacancy_uid", "company_key").join(_company_labels(self.silver), "company_key")
+        wide = postings.join(self._unique(employers.drop("company_key")), "vacancy_uid", "left")
+        for kind in ITEM_KINDS:
+            wide = wide.join(_name_lists(self.silver, kind), "vacancy_uid", "left")
+        lists = {kind.plural: f"coalesce({kind.plural}, array())" for kind in ITEM_KINDS}
+        search_text = f"lower(concat_ws(' ', {', '.join(_SEARCHED)}))"
+        return with_columns(wide, lists | {"search_text": search_text}).selectExpr(*VACANCIES_ENRICHED.content)
+
+    def _item_demand(self, kind: ItemKind) -> DataFrame:
+        """The market per source and skill, specialization or location, with its share of the source's postings."""
+        totals = self._facts().groupBy("source").agg(F.count("*").alias("source_vacancies_count"))
+        return (
+            self._item_figures(self._mentions([kind]).withColumnRenamed("item_key", kind.key), [kind.key, "source"])
+            .join(totals, "source", "left")
+            .join(self.silver.read(kind.dimension).withColumnRenamed("name", kind.label), kind.key, "left")
+            .withColumn("demand_share", F.col("vacancies_count") / F.col("source_vacancies_count"))
+            .selectExpr(*kind.demand.content)
+        )
+
+    def _company_demand(self) -> DataFrame:
+        """The market per company, with the breadth of what it asks for. A source's anonymous postings share a row."""
+        keys = ["company_key", "source"]
+        counts = {f"{kind.plural}_count": F.count_if(F.col("kind") == kind.name) for kind in ITEM_KINDS}
+        breadth = (
+            self._mentions(ITEM_KINDS)
+            .select(*keys, "kind", "item_key")
+            .distinct()
+            .groupBy(*keys)
+            .agg(*(count.alias(name) for name, count in counts.items()))
+        )
+        return (
+            posting_figures(self._facts(), keys)
+            .join(breadth, keys, "left")
+            .fillna(0, list(counts))
+            .join(_company_labels(self.silver), "company_key", "left")
+            .selectExpr(*COMPANY_DEMAND.content)
+        )
+
+
+class _GoldBuild(GoldViews):
+    """Views that are read whole and side by side. What they share is staged by the first that needs it."""
+
+    def __init__(self, silver: Tables, stages: ExitStack):
+        super().__init__(silver)
+        self._stages = stages
+        self._locks = {"facts": Lock(), "mentions": Lock()}
+        self._staged: dict[str, DataFrame] = {}
+
+    def _facts(self) -> DataFrame:
+        return self._shared("facts", super()._facts)
+
+    def _mentions(self, kinds: Sequence[ItemKind]) -> DataFrame:
+        mentions = self._shared("mentions", partial(super()._mentions, ITEM_KINDS))
+        return mentions.where(F.col("kind").isin([kind.name for kind in kinds]))
+
+    def _item_figures(self, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return market_figures(mentions, keys)
+
+    def _unique(self, employers: DataFrame) -> DataFrame:
+        return employers
+
+    def _shared(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._staged:
+                self._staged[name] = self._stages.enter_context(staged(rows()))
+            return self._staged[name]
+
+
+@contextmanager
+def gold_build(silver: Tables) -> Iterator[Tables]:
+    """The Gold tables for a job that stores them within the ``with`` block.
+
+    All seven together scan the postings three times, the long texts once, and join links to postings once.
+    """
+    with ExitStack() as stages:
+        yield _GoldBuild(silver, stages)
 
 
 def _company_labels(silver: Tables) -> DataFrame:

@@ -1,5 +1,6 @@
 """What each analytics tool is: its arguments, the table that it reads, its columns and its order."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -53,7 +54,7 @@ class Tool:
 
     def bind(self, given: Mapping[str, object]) -> dict[str, object]:
         """The checked arguments of a call, with defaults for those that it leaves out or gives as none."""
-        if not isinstance(given, Mapping):
+        if not isinstance(given, Mapping) or not all(isinstance(name, str) for name in given):
             raise ValueError("arguments must be given by name")
         if unknown := sorted(given.keys() - self.arguments):
             raise ValueError(f"{self.name} takes no argument {', '.join(unknown)}")
@@ -79,6 +80,8 @@ def _typed(name: str, value: object) -> object:
         return int(value)
     if type(value) is not wanted:
         raise ValueError(f"{name} must be of type {_JSON_TYPES[wanted]}")
+    if wanted is str and re.search("[\ud800-\udfff]", value):
+        raise ValueError(f"{name} holds half of a surrogate pair")
     return value
 
 

@@ -156,9 +156,11 @@ class Dashboard:
         return in_order.select("request_no", "row_no", "salary_bucket", *terms, *figures)
 
     def recent_vacancies(self) -> DataFrame:
-        """The newest postings in display form."""
-        limits = [RECENT_VACANCIES] * len(self.requests)
-        return ranked(self._matching(VACANCIES_ENRICHED), "request_no", NEWEST_FIRST, limits).select(
+        """The newest postings in display form. Their few uids are found first, so that only they are enriched."""
+        limits, postings = [RECENT_VACANCIES] * len(self.requests), self._matching(VACANCIES_ENRICHED)
+        newest = ranked(postings, "request_no", NEWEST_FIRST, limits).select("vacancy_uid").collect()
+        shown = postings.where(F.col("vacancy_uid").isin([uid for (uid,) in newest]))
+        return ranked(shown, "request_no", NEWEST_FIRST, limits).select(
             *("request_no", "row_no", "vacancy_date", "source", "title", "company_name", "remote"),
             *("salary_from", "salary_to", "salary_currency", "salary_period"),
             *(F.concat_ws(", ", names).alias(names) for names in ("skills", "specializations")),

@@ -4,16 +4,17 @@ Each function takes the requests or calls to answer. Their defaults are worked e
 defaults and the clamps, as seen from the first day of March 2026.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.operators.stacking import stacked, stacked_by
-from rolemart.plans.gold import GoldViews, postings_per_row
-from rolemart.serving.catalog import TOOLS
+from rolemart.plans.gold import GoldViews, gold_build, postings_per_row
+from rolemart.serving.catalog import TOOLS, Tool
 from rolemart.serving.dashboard import Dashboard, Request
+from rolemart.serving.sql_functions import call_in_sql, register_tools
 from rolemart.serving.tools import Arguments, Call, Toolbox, row_json
 from rolemart.sources.folder import Folder
 from rolemart.sources.scratch import Snapshot
@@ -24,6 +25,34 @@ EXAMPLE_DAY = date(2026, 3, 1)
 Requests = Sequence[Request]
 Calls = Sequence[Arguments]
 
+EXAMPLES: Mapping[str, Calls] = {
+    "get_market_overview": ({}, {"days": 1000, "source": "venko_board"}),
+    "get_top_skills": ({}, {"limit": 50, "source": "pelo_gigs"}),
+    "get_top_specializations": ({"limit": 20}, {"limit": 0, "source": "tamsi_remote"}),
+    "get_top_locations": ({"limit": 15, "source": ""}, {"limit": -3, "source": "venko_board"}),
+    "get_top_companies": ({}, {"limit": 25, "source": "venko_board"}),
+    "search_vacancies": (
+        {"query": "VEXO"},
+        {"query": "zyl++", "remote_only": True, "limit": 50},
+        {"query": "kelvo\\dock", "remote_only": False, "limit": 0},
+        {"query": "tarn_db", "source": "venko_board"},
+        {"query": "senior%УЧЁТ", "limit": 5},
+    ),
+    "get_salary_distribution": (
+        {},
+        {"currency": "RUR", "period": "MONTH", "remote_only": True, "limit": 5},
+        {"source": "orla_jobs", "currency": "USD", "period": "", "remote_only": False, "limit": 0},
+    ),
+}
+# The column that says what a tool's row is about.
+_LABELS = {
+    "get_market_overview": "vacancy_date",
+    **{f"get_top_{kind.plural}": kind.label for kind in ITEM_KINDS},
+    "get_top_companies": "company_name",
+    "search_vacancies": "vacancy_uid",
+    "get_salary_distribution": "salary_bucket",
+}
+
 
 def dashboard_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The sources that the dashboard's filter offers."""
@@ -108,73 +137,64 @@ def dashboard_bundle(
 
 
 def tool_market_overview(
-    spark: SparkSession,
-    folder: str,
-    calls: Calls = ({}, {"days": 1000, "source": "venko_board"}),
-    today: date = EXAMPLE_DAY,
+    spark: SparkSession, folder: str, calls: Calls = EXAMPLES["get_market_overview"], today: date = EXAMPLE_DAY
 ) -> DataFrame:
     """The daily market rows of the last days, newest first."""
     return Toolbox(_views(spark, folder), today).rows("get_market_overview", *calls)
 
 
-def tool_top_skills(
-    spark: SparkSession, folder: str, calls: Calls = ({}, {"limit": 50, "source": "pelo_gigs"})
-) -> DataFrame:
+def tool_top_skills(spark: SparkSession, folder: str, calls: Calls = EXAMPLES["get_top_skills"]) -> DataFrame:
     """The most demanded skills per source."""
     return Toolbox(_views(spark, folder)).rows("get_top_skills", *calls)
 
 
 def tool_top_specializations(
-    spark: SparkSession, folder: str, calls: Calls = ({"limit": 20}, {"limit": 0, "source": "tamsi_remote"})
+    spark: SparkSession, folder: str, calls: Calls = EXAMPLES["get_top_specializations"]
 ) -> DataFrame:
     """The most demanded specializations per source."""
     return Toolbox(_views(spark, folder)).rows("get_top_specializations", *calls)
 
 
-def tool_top_locations(
-    spark: SparkSession,
-    folder: str,
-    calls: Calls = ({"limit": 15, "source": ""}, {"limit": -3, "source": "venko_board"}),
-) -> DataFrame:
+def tool_top_locations(spark: SparkSession, folder: str, calls: Calls = EXAMPLES["get_top_locations"]) -> DataFrame:
     """The locations with the most postings per source."""
     return Toolbox(_views(spark, folder)).rows("get_top_locations", *calls)
 
 
-def tool_top_companies(
-    spark: SparkSession, folder: str, calls: Calls = ({}, {"limit": 25, "source": "venko_board"})
-) -> DataFrame:
+def tool_top_companies(spark: SparkSession, folder: str, calls: Calls = EXAMPLES["get_top_companies"]) -> DataFrame:
     """The companies with the most postings."""
     return Toolbox(_views(spark, folder)).rows("get_top_companies", *calls)
 
 
-def tool_search_vacancies(
-    spark: SparkSession,
-    folder: str,
-    calls: Calls = (
-        {"query": "VEXO"},
-        {"query": "zyl++", "remote_only": True, "limit": 50},
-        {"query": "kelvo\\dock", "remote_only": False, "limit": 0},
-        {"query": "tarn_db", "source": "venko_board"},
-        {"query": "senior%УЧЁТ", "limit": 5},
-    ),
-) -> DataFrame:
+def tool_search_vacancies(spark: SparkSession, folder: str, calls: Calls = EXAMPLES["search_vacancies"]) -> DataFrame:
     """The newest postings that hold a text."""
     return Toolbox(_views(spark, folder)).rows("search_vacancies", *calls)
 
 
 def tool_salary_distribution(
-    spark: SparkSession,
-    folder: str,
-    calls: Calls = (
-        {},
-        {"currency": "RUR", "period": "MONTH", "remote_only": True, "limit": 5},
-        {"source": "orla_jobs", "currency": "USD", "period": "", "remote_only": False, "limit": 0},
-    ),
+    spark: SparkSession, folder: str, calls: Calls = EXAMPLES["get_salary_distribution"]
 ) -> DataFrame:
     """The largest salary groups."""
     return Toolbox(_views(spark, folder)).rows("get_salary_distribution", *calls)
 
 
+def sql_tool_functions(
+    spark: SparkSession, folder: str, calls: Mapping[str, Calls] = EXAMPLES, today: date = EXAMPLE_DAY
+) -> DataFrame:
+    """Store Gold, offer the tools as SQL table functions, and call each from SQL. One row per row that they give."""
+    register_tools(_stored_gold(spark, folder), today)
+
+    def answer(tool: Tool, arguments: Arguments) -> DataFrame:
+        figures = (name for name in ("vacancies_count", "salary_avg") if name in tool.columns)
+        label = F.col(_LABELS[tool.name]).cast("string").alias("label")
+        return call_in_sql(spark, tool.name, arguments).select("row_no", "source", label, *figures, row_json(tool))
+
+    answers = {
+        name: stacked_by("call_no", {number: answer(TOOLS[name], call) for number, call in enumerate(own, start=1)})
+        for name, own in calls.items()
+    }
+    return stacked_by("tool", answers)
+
+
 def tool_rows_as_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every enriched posting as the JSON object that the search tool would return for it."""
     return _views(spark, folder).read(VACANCIES_ENRICHED).select("vacancy_uid", row_json(TOOLS["search_vacancies"]))
@@ -205,4 +225,5 @@ def _views(spark: SparkSession, folder: str) -> Tables:
 
 
 def _stored_gold(spark: SparkSession, folder: str) -> Tables:
-    return Snapshot(_views(spark, folder), GOLD_TABLES)
+    with gold_build(Folder(spark, folder)) as gold:
+        return Snapshot(gold, GOLD_TABLES)

@@ -3,8 +3,11 @@
     SELECT * FROM get_top_skills(`limit` => 5, source => 'orla_jobs')
 """
 
+from collections.abc import Mapping
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from rolemart.functions.dates import utc_date
 from rolemart.serving.batching import MAX_DAYS
 from rolemart.serving.catalog import ARGUMENTS, MAX_ROWS, TOOLS, Tool
@@ -20,6 +23,13 @@ def register_tools(gold: Tables, today: date | None = None) -> None:
         gold.spark.sql(_definition(tool, f"DATE '{today}'" if today else utc_date("current_timestamp()")))
 
 
+def call_in_sql(spark: SparkSession, name: str, arguments: Mapping[str, object]) -> DataFrame:
+    """The rows of a registered function. The arguments are bound as parameters and never become query text."""
+    TOOLS[name].bind(arguments)
+    named = ", ".join(f"`{argument}` => :{argument}_value" for argument in arguments)
+    return spark.sql(f"SELECT * FROM {name}({named})", {f"{key}_value": value for key, value in arguments.items()})
+
+
 def _definition(tool: Tool, today: str) -> str:
     parameters = (
         f"`{name}` {_SQL_TYPES[ARGUMENTS[name].type]}{'' if name in tool.required else ' DEFAULT NULL'}"

@@ -24,6 +24,13 @@ class Call(NamedTuple):
     arguments: Arguments = {}
 
 
+class Selection(NamedTuple):
+    """What a checked call asks of its tool's table."""
+
+    condition: Column
+    limit: int | None
+
+
 class UnknownTool(ValueError):
     pass
 
@@ -38,24 +45,21 @@ class Toolbox:
     def rows(self, name: str, *calls: Arguments) -> DataFrame:
         """The rows of one or more calls of one tool, with ``call_no`` and ``row_no`` counting from 1."""
         tool = _tool_named(name)
-        bound = [tool.bind(arguments) for arguments in calls or [{}]]
-        conditions = [all_of(self._filter(*argument) for argument in arguments.items()) for arguments in bound]
-        limits = [_row_limit(tool, arguments["limit"]) for arguments in bound if "limit" in arguments]
-        matches = tagged(self.gold.read(tool.table), "call_no", conditions)
-        return ranked(matches, "call_no", tool.order, limits).selectExpr("call_no", "row_no", *tool.columns)
+        return self._selected(tool, [self._selection(tool, arguments) for arguments in calls or [{}]])
 
     def answers(self, calls: Sequence[Call]) -> DataFrame:
         """One row per call, whose ``result`` is a JSON array of rows. A bad call gets an error object instead."""
         verdicts, sound = [], defaultdict(dict)
         for call_no, (name, arguments) in enumerate(calls, start=1):
             try:
-                _tool_named(name).bind(arguments)
-            except ValueError as error:
+                selection = self._selection(_tool_named(name), arguments)
+            except Exception as error:
                 status = "unknown_tool" if isinstance(error, UnknownTool) else "failed"
-                verdicts.append((call_no, name, status, None, json.dumps({"error": str(error), "tool": name})))
+                shown = str(name).encode(errors="replace").decode()
+                verdicts.append((call_no, shown, status, None, json.dumps({"error": str(error), "tool": shown})))
             else:
                 verdicts.append((call_no, name, "ok", 0, "[]"))
-                sound[name][call_no] = arguments
+                sound[name][call_no] = selection
         answers = _literal_rows(self.gold.spark, verdicts)
         if not sound:
             return answers
@@ -72,6 +76,16 @@ class Toolbox:
         """The JSON answer to a single call."""
         return self.answers([Call(name, arguments)]).first()["result"]
 
+    def _selection(self, tool: Tool, arguments: Arguments) -> Selection:
+        bound = tool.bind(arguments)
+        limit = _row_limit(tool, bound["limit"]) if "limit" in bound else None
+        return Selection(all_of(self._filter(*argument) for argument in bound.items()), limit)
+
+    def _selected(self, tool: Tool, selections: Sequence[Selection]) -> DataFrame:
+        matches = tagged(self.gold.read(tool.table), "call_no", [condition for condition, _ in selections])
+        limits = [limit for _, limit in selections if limit]
+        return ranked(matches, "call_no", tool.order, limits).selectExpr("call_no", "row_no", *tool.columns)
+
     def _filter(self, argument: str, value: object) -> Column:
         if argument == "days":
             return in_last_days(value, self.today)
@@ -80,9 +94,9 @@ class Toolbox:
         column = ARGUMENTS[argument].equals
         return equal_if_given(column, value) if column else F.lit(True)
 
-    def _json_rows(self, name: str, calls: Mapping[int, Arguments]) -> DataFrame:
+    def _json_rows(self, name: str, calls: Mapping[int, Selection]) -> DataFrame:
         call_no = F.element_at(F.lit(list(calls)), F.col("call_no")).alias("call_no")
-        return self.rows(name, *calls.values()).select(call_no, "row_no", row_json(TOOLS[name]))
+        return self._selected(TOOLS[name], list(calls.values())).select(call_no, "row_no", row_json(TOOLS[name]))
 
 
 def row_json(tool: Tool) -> Column:
@@ -91,7 +105,7 @@ def row_json(tool: Tool) -> Column:
 
 
 def _tool_named(name: str) -> Tool:
-    if name not in TOOLS:
+    if not isinstance(name, str) or name not in TOOLS:
         raise UnknownTool(f"there is no tool named {name}")
     return TOOLS[name]
 

@@ -9,12 +9,13 @@ from rolemart.plans.gold import GoldViews
 from rolemart.serving import queries as serving
 from rolemart.serving.catalog import TOOLS
 from rolemart.serving.dashboard import Dashboard, Request
-from rolemart.serving.sql_functions import register_tools
+from rolemart.serving.sql_functions import call_in_sql, register_tools
 from rolemart.serving.tools import Call, Toolbox
 from rolemart.sources.folder import Folder
 from rolemart.sources.scratch import Snapshot
 from rolemart.sources.tables import GOLD_TABLES
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, is_close, rows_of
+from tests.support.one_by_one import grouped
 from tests.support.stored import defined_rows
 
 # An attempt at SQL injection, made up for the tests.
@@ -67,6 +68,17 @@ def test_bad_arguments_fail_their_own_call_only(toolbox):
     assert [(row.status, row.row_count) for row in answers] == [("failed", None)] * 4 + [("ok", 10), ("ok", 3)]
 
 
+def test_extreme_calls_leave_their_neighbours_alone(toolbox):
+    calls = [
+        *(Call("search_vacancies", {"query": query * 2500}) for query in ("a_", "a%")),
+        *(Call("get_top_skills", arguments) for arguments in ({"source": "\ud800"}, {1: 2}, {"\ud800": 1})),
+        *(Call(name) for name in ("\ud800", None, ["get_top_skills"])),
+        Call("search_vacancies", {"query": "%" * 5000 + "v_xo", "limit": 2}),
+    ]
+    found = [(row.status, row.row_count) for row in sorted(toolbox.answers(calls).collect())]
+    assert found == [("ok", 0)] * 2 + [("failed", None)] * 3 + [("unknown_tool", None)] * 3 + [("ok", 2)]
+
+
 def test_arguments_are_values_and_never_query_text(gold, toolbox):
     assert toolbox.call("get_top_skills", {"source": HOSTILE}) == "[]"
     assert toolbox.call("search_vacancies", {"query": f"%{HOSTILE}"}) == "[]"
@@ -87,11 +99,21 @@ def test_arguments_are_values_and_never_query_text(gold, toolbox):
     ],
 )
 def test_sql_functions_agree_with_the_tools(spark, toolbox, name, arguments):
-    named = ", ".join(f"`{argument}` => :{argument}_value" for argument in arguments)
-    values = {f"{argument}_value": value for argument, value in arguments.items()}
     expected = rows_of(toolbox.rows(name, arguments))
     assert expected
-    assert_rows(spark.sql(f"SELECT * FROM {name}({named})", values), expected)
+    assert_rows(call_in_sql(spark, name, arguments), expected)
+
+
+def test_all_example_calls_are_answered_through_sql(spark, odd_folder):
+    found = grouped(rows_of(serving.sql_tool_functions(spark, odd_folder)), "tool")
+    for name in TOOLS:
+        expected = grouped(defined_rows(odd_folder, f"tool_{name.removeprefix('get_')}"), "call_no", "row_no")
+        assert len(found[name,]) == len(expected)
+        for row in found[name,]:
+            (wanted,), shown = expected[row["call_no"], row["row_no"]], json.loads(row["row_json"])
+            assert tuple(shown) == TOOLS[name].columns and row["label"] in shown.values()
+            assert all(is_close(value, wanted[column]) for column, value in with_dates(shown).items())
+            assert all(row[column] == shown.get(column) for column in ("source", "vacancies_count", "salary_avg"))
 
 
 def test_a_loaded_dashboard_is_in_display_order(gold):
