@@ -80,11 +80,11 @@ class Merge:
         days = self.affected_days
         unchanged = self.warehouse.read(VACANCIES).join(self.applied, "vacancy_uid", "anti")
         merged = stacked([unchanged, self.applied]).join(days, F.expr(f"{POSTING_DATE} = vacancy_date"), "semi")
-        with staged(gold.overview_daily(merged)) as figures:
+        with staged(gold.overview_daily(gold.posting_facts(merged))) as figures:
             self.warehouse.replace_partitions(OVERVIEW_DAILY, stamped(OVERVIEW_DAILY, figures))
             # At most one row per partition of the mart.
             emptied = days.join(figures, "vacancy_date", "anti").collect()
-        self.warehouse.remove_days(OVERVIEW_DAILY, (row.vacancy_date for row in emptied))
+        self.warehouse.remove_partitions(OVERVIEW_DAILY, emptied)
 
 
 def merge_companies(warehouse: Warehouse, postings: DataFrame) -> DataFrame:

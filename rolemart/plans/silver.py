@@ -32,7 +32,7 @@ _ITEM_KEY = f"{hash_key('normalized_name')} AS item_key"
 
 def rejected_records(bronze: DataFrame) -> DataFrame:
     """The rows that can't become a posting, with the reason and all that is needed to replay them."""
-    return _quarantined(identify(bronze))
+    return quarantined(identify(bronze))
 
 
 def sifted_records(bronze: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def table_content(sifted: DataFrame, table: Table) -> DataFrame:
     """What one of the nine Silver tables holds of sifted records."""
     postings = sifted.where(IS_ACCEPTED)
     if table is REJECTED_VACANCIES:
-        return _quarantined(sifted)
+        return quarantined(sifted)
     if table is VACANCIES:
         return postings.selectExpr(*VACANCIES.content)
     if table is COMPANIES:
@@ -89,7 +89,8 @@ def item_links(mentions: DataFrame) -> DataFrame:
     return mentions.selectExpr("kind", *POSTING_KEY, _ITEM_KEY, "item_position")
 
 
-def _quarantined(records: DataFrame) -> DataFrame:
+def quarantined(records: DataFrame) -> DataFrame:
+    """The rejected ones among identified records, as the quarantine holds them."""
     rejected = records.where("reject_reason IS NOT NULL")
     with_text = rejected.selectExpr("*", "IF(is_corrupt, bronze_payload, NULL) AS corrupt_record")
     return with_text.selectExpr(*REJECTED_VACANCIES.content)

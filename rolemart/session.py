@@ -41,7 +41,10 @@ def rest_catalog(name: str, uri: str, warehouse: str | None = None, s3_endpoint:
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session, with the library's choice for each of a few settings that its owner has left unset."""
+    """The session, with the library's choice for each of a few settings that its owner has left unset.
+
+    ``build_session`` does this. Nothing else in the library changes a session, so call it on one of your own.
+    """
     # By default a table's partition folders are listed by one task each.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     for name, value in (_TUNING | listing).items():

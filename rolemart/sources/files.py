@@ -14,6 +14,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder; 0 if there is no such folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
 def discard(spark: SparkSession, own_folder: str) -> None:
     """Remove a folder that the caller has itself created in this run."""
     file_system, path = _resolve(spark, own_folder)

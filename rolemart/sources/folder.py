@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolemart.session import tuned
 from rolemart.sources.log import ParquetLog
 from rolemart.sources.tables import VACANCY_LOG, Table
 
@@ -16,9 +15,6 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def __post_init__(self) -> None:
-        tuned(self.spark)
-
     def location(self, table: Table) -> str:
         return f"{self.path.rstrip('/')}/{table.name}.parquet"
 

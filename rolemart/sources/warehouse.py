@@ -1,20 +1,22 @@
 """The catalog tables of one installation and the ways in which jobs change them."""
 
 import logging
+import re
 import uuid
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, MergeIntoWriter, SparkSession
+from pyspark.sql import DataFrame, MergeIntoWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.functions import literal
-from rolemart.session import tuned
+from rolemart.operators.stacking import stacked_by
 from rolemart.sources.concurrency import side_by_side
-from rolemart.sources.files import absolute, discard, matching_paths
+from rolemart.sources.files import absolute, discard, matching_paths, size_of
 from rolemart.sources.scratch import scratch_location
 from rolemart.sources.tables import LOAD_COLUMNS, Table, Tables
 
@@ -23,16 +25,20 @@ log = logging.getLogger(__name__)
 # The _SUCCESS file is what tells a complete version from one that a stopped job left behind.
 _MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _BUCKETS_MARK = "-buckets-"
+# The folder of a version that holds its changes. Its underscore hides it from scans of the version.
+_CHANGES = "_changes"
+_CHANGE_COLUMNS = {"change_no": "int", "part": "string"}
 
 
 class Warehouse(ABC):
     """Tables named ``<catalog>.<prefix><layer>.<table>``, created on first use. A table takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = ""):
-        self.spark = tuned(spark)
+        self.spark = spark
         self.location = absolute(spark, location)
         self.catalog = catalog
         self.prefix = prefix
+        self._creating: dict[str, Lock] = defaultdict(Lock)
 
     def name(self, table: Table) -> str:
         return f"{self._namespace(table)}.`{table.name}`"
@@ -43,10 +49,15 @@ class Warehouse(ABC):
 
     def create(self, table: Table) -> str:
         """Declare the table and its namespace if they are missing, and return its name."""
-        if not self.spark.catalog.tableExists(self.name(table)):
-            self._declare(table)
+        with self._creating[table.name]:
+            if not self.spark.catalog.tableExists(self.name(table)):
+                self._declare(table)
         return self.name(table)
 
+    def recover(self, table: Table) -> None:
+        """Declare the table, and show any write that a stopped job completed but didn't get to announce."""
+        self.create(table)
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.create(table)).selectExpr(*table.columns)
 
@@ -84,42 +95,50 @@ class Warehouse(ABC):
         """Replace the partitions that ``rows`` fall in and leave the others. Repeating it changes nothing."""
 
     @abstractmethod
-    def remove_days(self, table: Table, days: Iterable[date]) -> None:
-        """Remove whole partitions of a table that is partitioned by one date column."""
+    def remove_partitions(self, table: Table, partitions: Sequence[Row]) -> None:
+        """Remove whole partitions, each given by its values of the partition columns."""
 
     @abstractmethod
-    def _declare(self, table: Table) -> None: ...
+    def _declare(self, table: Table) -> object: ...
 
     def _namespace(self, table: Table) -> str:
         return f"`{self.catalog}`.`{self.prefix}{table.layer}`"
 
-    def _definition(self, table: Table, table_format: str) -> str:
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-        return f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING {table_format} {partitioning}"
-
-    def _written(self, table: Table) -> None:
+    def _written(self, table: Table, stored_as: str | None = None) -> None:
         # A stream writes through a session of its own, which leaves this one's file listing out of date.
-        self.spark.catalog.refreshTable(self.name(table))
+        self.spark.catalog.refreshTable(stored_as or self.name(table))
         log.info("wrote %s.%s", table.layer, table.name)
 
 
 class ParquetWarehouse(Warehouse):
     """Plain Parquet tables under ``location``, which need nothing but Spark.
 
-    A table is never overwritten as a whole. Its new content goes to a new numbered folder, and the table is pointed
-    there once that is complete, so a stop at any moment leaves either the old rows or the new. Parquet can't change
-    single rows, so upserts write the table anew as well.
+    A table is never overwritten as a whole. Its new content goes to a new numbered folder, which is declared under a
+    name of its own. The table's name is a view, switched in one step once all that is done, so a reader or a stop at
+    any moment finds either the old rows or the new.
+
+    An upsert only adds a folder with its rows and their keys, and the view hides the older rows of those keys. When
+    such changes reach ``max_changes`` or half the table's size, the next one folds them into a new version.
 
     With ``buckets``, Silver postings and links are stored in that many buckets of their uid. That costs one shuffle
-    when a table is written and spares it in every later join. A folder's name records its number of buckets.
+    when a version is written and spares it in every join until the table is changed. A folder's name records its
+    number of buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, catalog: str = "spark_catalog", prefix: str = "", buckets: int = 0
+        self,
+        spark: SparkSession,
+        location: str,
+        catalog: str = "spark_catalog",
+        prefix: str = "",
+        buckets: int = 0,
+        max_changes: int = 100,
     ):
         super().__init__(spark, location, catalog, prefix)
         self.buckets = buckets
+        self.max_changes = max_changes
         self._own_versions: dict[str, list[str]] = defaultdict(list)
+        self._declared_versions: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "ParquetWarehouse":
@@ -127,100 +146,144 @@ class ParquetWarehouse(Warehouse):
         return cls(spark, scratch_location(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        folder = self._version_folder(table, max(self._versions(table), default=0) + 1)
+        folder = f"{self._stem(table)}{max(self._numbered(self._stem(table)), default=0) + 1}"
         rows = _fitted(table, rows, table.columns)
         if self.buckets and table.bucket_by:
             folder += f"{_BUCKETS_MARK}{self.buckets}"
-            self._write_buckets(table, rows, folder)
+            self._create_namespace(table)
+            writer = rows.repartition(self.buckets, table.bucket_by).write.bucketBy(self.buckets, table.bucket_by)
+            writer.saveAsTable(self._version_name(table, folder), "parquet", path=folder, **_MARK_COMPLETION)
         else:
             rows.write.partitionBy(*table.partition_by).options(**_MARK_COMPLETION).parquet(folder)
-        self._forget(self.name(table))
-        self._declare(table)
-        self._written(table)
+        self._point_to(table, folder, changes={})
+        log.info("wrote %s.%s", table.layer, table.name)
         # Of the versions that this run wrote, the one before the newest stays for readers that are under way.
         own = self._own_versions[self.name(table)]
         own.append(folder)
         if len(own) > 2:
+            for suffix in ("", _CHANGES):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(table, own[0], suffix)}")
             discard(self.spark, own.pop(0))
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         self.replace_matching(table, rows, rows.select(*keys))
 
     def replace_matching(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        kept = self.read(table).join(keys, keys.columns, "anti")
-        self.replace(table, kept.unionByName(rows.selectExpr(*table.columns)))
+        version, rows = self._newest_version(table), rows.selectExpr(*table.columns)
+        if table.partition_by or not self._takes_change(version, keys.columns):
+            self.replace(table, self.read(table).join(keys, keys.columns, "anti").unionByName(rows))
+            return
+        stem = _change_stem(version)
+        folder = "-".join([f"{stem}{max(self._numbered(stem), default=0) + 1}", *keys.columns])
+        change = stacked_by("part", {"rows": rows, "keys": keys}).selectExpr("part", *_typed(table, table.columns))
+        change.write.partitionBy("part").options(**_MARK_COMPLETION).parquet(folder)
+        self._declare(table)
+        log.info("changed %s.%s", table.layer, table.name)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         # The writer API takes the mode from the session alone; the statement can name it.
-        statement = f"INSERT OVERWRITE {self.create(table)} WITH ('partitionOverwriteMode' = 'dynamic')"
+        stored = self._declare(table)
+        statement = f"INSERT OVERWRITE {stored} WITH ('partitionOverwriteMode' = 'dynamic')"
         stored_order = sorted(table.columns, key=table.partition_by.__contains__)
         rows.sparkSession.sql(f"{statement} SELECT * FROM {{rows}}", rows=_fitted(table, rows, stored_order))
-        self._written(table)
+        self._written(table, stored)
 
-    def remove_days(self, table: Table, days: Iterable[date]) -> None:
-        (column,) = table.partition_by
-        no_rows = f"SELECT {', '.join('NULL' for name in table.columns if name != column)} WHERE false"
-        for day in days:
-            # Dropping a partition keeps its files, and a later session would pick their rows up again.
-            partition = f"PARTITION ({column} = DATE '{day}')"
-            self.spark.sql(f"INSERT OVERWRITE {self.create(table)} {partition} {no_rows}")
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
+    def remove_partitions(self, table: Table, partitions: Sequence[Row]) -> None:
+        if not partitions:
+            return
+        stored, named = self._declare(table), [f"PARTITION ({_values(table, row, ', ')})" for row in partitions]
+        no_rows = f"SELECT {', '.join('NULL' for name in table.columns if name not in table.partition_by)} WHERE false"
+        # Dropping a partition keeps its files, and a later session would pick their rows up again.
+        for partition in named:
+            self.spark.sql(f"INSERT OVERWRITE {stored} {partition} {no_rows}")
+        self.spark.sql(f"ALTER TABLE {stored} DROP IF EXISTS {', '.join(named)}")
+
+    def recover(self, table: Table) -> None:
+        self._declare(table)
 
     def obsolete_folders(self) -> list[str]:
         obsolete = []
         for path in matching_paths(self.spark, f"{self.location}/*/*"):
             table = Table(*path.split("/")[-2:], columns={})
             current = self._version_in_use(table)
-            obsolete += [folder for version, folder in self._versions(table).items() if version < current]
+            obsolete += [folder for version, folder in self._numbered(self._stem(table)).items() if version < current]
         return obsolete
 
-    def _declare(self, table: Table) -> None:
-        """Rows that an earlier session left in the table's folder are picked up, so no metastore is needed."""
-        complete = self._versions(table, complete=True)
-        folder = complete[max(complete)] if complete else self._version_folder(table, 0)
-        buckets = folder.rpartition("/")[2].partition(_BUCKETS_MARK)[2]
-        clustering = f"CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS" if buckets else ""
-        self._create_namespace(table)
-        self.spark.sql(f"{self._definition(table, 'parquet')} {clustering} LOCATION {literal(folder)}")
-        if table.partition_by and matching_paths(self.spark, folder):
-            self.spark.catalog.recoverPartitions(self.name(table))
+    def _declare(self, table: Table) -> str:
+        """Show all that is complete on disk, so no metastore is needed. Returns the name of the version shown."""
+        version = self._newest_version(table)
+        self._point_to(table, version, self._numbered(_change_stem(version), complete=True))
+        return self._version_name(table, version)
+
+    def _point_to(self, table: Table, version: str, changes: dict[int, str]) -> None:
+        name, stored = self.name(table), self._version_name(table, version)
+        exists = self.spark.catalog.tableExists(name)
+        if exists and self.spark.catalog.getTable(name).tableType != "VIEW":
+            raise RuntimeError(f"{name} exists and doesn't belong to this warehouse")
+        if version not in self._declared_versions:
+            buckets = version.rpartition("/")[2].partition(_BUCKETS_MARK)[2]
+            clustering = f"CLUSTERED BY ({table.bucket_by}) INTO {buckets} BUCKETS" if buckets else ""
+            self._create_namespace(table)
+            self.spark.sql(f"{_definition(stored, table, 'parquet')} {clustering} LOCATION {literal(version)}")
+            if table.partition_by and matching_paths(self.spark, version):
+                self.spark.catalog.recoverPartitions(stored)
+            self._declared_versions.add(version)
+        content = self._with_changes(table, version, changes) if changes else stored
+        self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS SELECT * FROM {content}")
+
+    def _with_changes(self, table: Table, version: str, changes: dict[int, str]) -> str:
+        """Declare a version's changes, and return SQL for the rows whose keys no later change names."""
+        stored, changed = (self._version_name(table, version, suffix) for suffix in ("", _CHANGES))
+        parts = Table(table.layer, table.name, table.columns | _CHANGE_COLUMNS, tuple(_CHANGE_COLUMNS))
+        self.spark.sql(f"{_definition(changed, parts, 'parquet')} LOCATION {literal(f'{version}/{_CHANGES}')}")
+        partitions = (
+            f"PARTITION (change_no = {number}, part = '{part}') LOCATION {literal(f'{folder}/part={part}')}"
+            for number, folder in changes.items()
+            for part in ("rows", "keys")
+        )
+        self.spark.sql(f"ALTER TABLE {changed} ADD IF NOT EXISTS {' '.join(partitions)}")
+        columns, shown = ", ".join(table.columns), f"{changed} WHERE change_no <= {max(changes)}"
+        same_key = " AND ".join(f"own.{key} = later.{key}" for key in _keys_of(changes[max(changes)]))
+        unless_named = f"AS own ANTI JOIN (SELECT * FROM {shown} AND part = 'keys') AS later ON {same_key}"
+        return f"""(
+            SELECT {columns} FROM {stored} {unless_named}
+            UNION ALL
+            SELECT {columns} FROM (SELECT * FROM {shown} AND part = 'rows') {unless_named}
+                AND later.change_no > own.change_no
+        )"""
+
+    def _takes_change(self, version: str, keys: list[str]) -> bool:
+        changes = self._numbered(_change_stem(version), complete=True).values()
+        changed_bytes = size_of(self.spark, f"{version}/{_CHANGES}")
+        is_small = 2 * changed_bytes < size_of(self.spark, version) - changed_bytes
+        return is_small and len(changes) < self.max_changes and all(_keys_of(folder) == keys for folder in changes)
 
     def _create_namespace(self, table: Table) -> None:
         folder = literal(f"{self.location}/{table.layer}")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)} LOCATION {folder}")
 
-    def _forget(self, name: str) -> None:
-        """Drop the catalog's entry. That of a managed table, which isn't ours, would take its files with it."""
-        if not self.spark.catalog.tableExists(name):
-            return
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise RuntimeError(f"{name} exists and doesn't belong to this warehouse")
-        self.spark.sql(f"DROP TABLE {name}")
+    def _stem(self, table: Table) -> str:
+        return f"{self.location}/{table.layer}/{table.name}/v"
 
-    def _write_buckets(self, table: Table, rows: DataFrame, folder: str) -> None:
-        # Spark writes buckets only to a catalog table, so the folder has a passing name until it is complete.
-        draft = f"{self._namespace(table)}.draft_{uuid.uuid4().hex}"
-        self._create_namespace(table)
-        writer = rows.repartition(self.buckets, table.bucket_by).write.bucketBy(self.buckets, table.bucket_by)
-        writer.saveAsTable(draft, "parquet", path=folder, **_MARK_COMPLETION)
-        self._forget(draft)
+    def _version_name(self, table: Table, version: str, suffix: str = "") -> str:
+        return f"{self._namespace(table)}.`{table.name}__v{_number_of(version)}{suffix}`"
 
-    def _version_folder(self, table: Table, version: int | str) -> str:
-        return f"{self.location}/{table.layer}/{table.name}/v{version}"
-
-    def _versions(self, table: Table, complete: bool = False) -> dict[int, str]:
-        """The table's folders by their number."""
+    def _numbered(self, stem: str, complete: bool = False) -> dict[int, str]:
+        """The folders that go on from a stem with a number, by that number."""
         mark = "/_SUCCESS" if complete else ""
-        found = matching_paths(self.spark, self._version_folder(table, "[0-9]*") + mark)
-        folders = (path.removesuffix(mark) for path in found)
-        return {_version_of(folder): folder for folder in folders}
+        folders = (path.removesuffix(mark) for path in matching_paths(self.spark, f"{stem}[0-9]*{mark}"))
+        return {_number_of(folder): folder for folder in folders}
+
+    def _newest_version(self, table: Table) -> str:
+        complete = self._numbered(self._stem(table), complete=True)
+        return complete[max(complete)] if complete else f"{self._stem(table)}0"
 
     def _version_in_use(self, table: Table) -> int:
         """The catalog has the last word, as a job may have stopped before pointing it to the newest version."""
         if not self.spark.catalog.tableExists(self.name(table)):
-            return max(self._versions(table, complete=True), default=0)
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
-        return _version_of(details.where("col_name = 'Location'").first()["data_type"])
+            return _number_of(self._newest_version(table))
+        (statement,) = self.spark.sql(f"SHOW CREATE TABLE {self.name(table)}").first()
+        return int(re.search(r"__v(\d+)`", statement)[1])
 
 
 class CatalogWarehouse(Warehouse):
@@ -250,10 +313,9 @@ class CatalogWarehouse(Warehouse):
         _fitted(table, rows, table.columns).writeTo(self.create(table)).overwritePartitions()
         self._written(table)
 
-    def remove_days(self, table: Table, days: Iterable[date]) -> None:
-        (column,) = table.partition_by
-        if listed := ", ".join(f"DATE '{day}'" for day in days):
-            self.spark.sql(f"DELETE FROM {self.create(table)} WHERE {column} IN ({listed})")
+    def remove_partitions(self, table: Table, partitions: Sequence[Row]) -> None:
+        if listed := " OR ".join(_values(table, row, " AND ") for row in partitions):
+            self.spark.sql(f"DELETE FROM {self.create(table)} WHERE {listed}")
 
     def _merge_into(self, table: Table, changes: DataFrame, keys: Sequence[str]) -> MergeIntoWriter:
         same_key = F.expr(" AND ".join(f"changes.{key} = `{table.name}`.{key}" for key in keys))
@@ -261,7 +323,7 @@ class CatalogWarehouse(Warehouse):
 
     def _declare(self, table: Table) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(table)}")
-        self.spark.sql(self._definition(table, self.table_format))
+        self.spark.sql(_definition(self.name(table), table, self.table_format))
 
 
 def stamped(table: Table, rows: DataFrame, processed_at: datetime | None = None) -> DataFrame:
@@ -269,8 +331,29 @@ def stamped(table: Table, rows: DataFrame, processed_at: datetime | None = None)
     return rows.withColumn(table.stamp, F.lit(processed_at or datetime.now(UTC)))
 
 
-def _version_of(folder: str) -> int:
-    return int(folder.rpartition("/v")[2].partition(_BUCKETS_MARK)[0])
+def _definition(name: str, table: Table, table_format: str) -> str:
+    partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    return f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING {table_format} {partitioning}"
+
+
+def _values(table: Table, partition: Row, separator: str) -> str:
+    return separator.join(f"{name} = {literal(str(partition[name]))}" for name in table.partition_by)
+
+
+def _change_stem(version: str) -> str:
+    return f"{version}/{_CHANGES}/c"
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("/")[2][1:].partition("-")[0])
+
+
+def _keys_of(change: str) -> list[str]:
+    return change.rpartition("/")[2].split("-")[1:]
+
+
+def _typed(table: Table, order: Iterable[str]) -> list[str]:
+    return [f"CAST({name} AS {table.columns[name]}) AS {name}" for name in order]
 
 
 def _fitted(table: Table, rows: DataFrame, order: Iterable[str]) -> DataFrame:
@@ -279,7 +362,7 @@ def _fitted(table: Table, rows: DataFrame, order: Iterable[str]) -> DataFrame:
     A load is a single partition and stays where it is. A roll-up is so small that Spark would leave all its files to
     one task. Any other partition is brought together, and split again if it is large.
     """
-    typed = rows.selectExpr(*(f"CAST({name} AS {table.columns[name]}) AS {name}" for name in order))
+    typed = rows.selectExpr(*_typed(table, order))
     if table.partition_by in ((), tuple(LOAD_COLUMNS)):
         return typed
     if table.is_roll_up:

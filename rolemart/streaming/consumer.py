@@ -52,7 +52,7 @@ class LogConsumer(ABC):
 
     def _writer(self) -> DataStreamWriter:
         for table in self.tables():
-            self.warehouse.create(table)
+            self.warehouse.recover(table)
         now = F.lit(self.ingested_at) if self.ingested_at else F.current_timestamp()
         messages = as_messages(self.log.stream(self.warehouse.spark, self.topic)).withColumn("ingested_at", now)
         progress = self.checkpoint or self.warehouse.checkpoint(self.name)

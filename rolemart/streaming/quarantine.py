@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rolemart.plans.payloads import accepted_versions
-from rolemart.plans.silver import rejected_records
+from rolemart.plans.payloads import IS_ACCEPTED, flatten, identify
+from rolemart.plans.silver import quarantined
 from rolemart.sources.concurrency import side_by_side
+from rolemart.sources.scratch import staged
 from rolemart.sources.tables import LOAD_COLUMNS, POSTING_EXTRAS, REJECTED_VACANCIES, VACANCIES, Table
 from rolemart.streaming.consumer import LogConsumer
 from rolemart.streaming.ingest import as_load
@@ -28,11 +29,11 @@ class Validation(LogConsumer):
         return [ACCEPTED_RECORDS, QUARANTINED_RECORDS]
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        routes = {
-            ACCEPTED_RECORDS: accepted_versions(batch, descriptions=True),
-            QUARANTINED_RECORDS: rejected_records(batch),
-        }
-        side_by_side(self.warehouse.spark, (partial(self._append, *route, load_id) for route in routes.items()))
+        records = flatten(identify(batch, descriptions=True))
+        kept = (*VACANCIES.content, *POSTING_EXTRAS, "reject_reason", "is_corrupt")
+        with staged(records.selectExpr(*kept, f"IF({IS_ACCEPTED}, NULL, bronze_payload) AS bronze_payload")) as parsed:
+            routes = {ACCEPTED_RECORDS: parsed.where(IS_ACCEPTED), QUARANTINED_RECORDS: quarantined(parsed)}
+            side_by_side(self.warehouse.spark, (partial(self._append, *route, load_id) for route in routes.items()))
 
     def _append(self, table: Table, records: DataFrame, load_id: str) -> None:
         self.warehouse.replace_partitions(table, as_load(records, load_id, "bronze_ingested_at"))

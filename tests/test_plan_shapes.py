@@ -7,13 +7,15 @@ import pytest
 from rolemart.audits import queries as audits
 from rolemart.insights import queries as insights
 from rolemart.jobs.rebuild import rebuild_gold
+from rolemart.plans import gold
 from rolemart.plans import queries as plans
 from rolemart.plans.gold import GoldViews
 from rolemart.plans.silver import sifted_records
 from rolemart.serving import queries as serving
 from rolemart.serving.tools import Toolbox
 from rolemart.sources.folder import Folder
-from rolemart.sources.tables import OVERVIEW_DAILY, SKILL, VACANCIES, VACANCIES_ENRICHED, VACANCIES_RAW
+from rolemart.sources.scratch import staged
+from rolemart.sources.tables import GOLD_TABLES, OVERVIEW_DAILY, SKILL, VACANCIES, VACANCIES_ENRICHED, VACANCIES_RAW
 from rolemart.sources.warehouse import ParquetWarehouse
 from tests.support.compare import assert_rows
 from tests.support.stored import defined_rows
@@ -96,3 +98,29 @@ def test_a_look_back_reads_only_its_partitions(spark, odd_folder, warehouse, pla
     rebuild_gold(warehouse, Folder(spark, odd_folder), [OVERVIEW_DAILY])
     rows = Toolbox(warehouse, serving.EXAMPLE_DAY).rows("get_market_overview", {"days": 7, "source": "orla_jobs"})
     assert re.search(r"PartitionFilters: \[[^]]*>= 2026-02-22.*EqualTo\(source,orla_jobs\)", plan_of(rows))
+
+
+def test_an_item_mart_joins_links_to_postings_once(spark, sample_folder, plan_of):
+    assert len(re.findall(r"Join \[vacancy_uid", plan_of(plans.gold_skill_demand(spark, sample_folder)))) == 1
+
+
+def test_a_gold_build_scans_the_postings_three_times(spark, odd_folder, plan_of, monkeypatch):
+    computed = []
+    monkeypatch.setattr(gold, "staged", lambda rows: computed.append(rows) or staged(rows))
+    with gold.gold_build(Folder(spark, odd_folder)) as build:
+        tables = [build.read(table) for table in GOLD_TABLES]
+        scans = "".join(map(plan_of, computed + tables))
+    assert (scans.count("/vacancies.parquet"), scans.count("/vacancy_skills.parquet")) == (3, 2)
+
+
+def test_the_recent_panel_reads_only_the_links_of_its_postings(spark, sample_folder, plan_of):
+    scans = re.findall(r".*/vacancy_\w+\.parquet.*", plan_of(serving.dashboard_recent_vacancies(spark, sample_folder)))
+    assert scans and all("In(vacancy_uid" in scan for scan in scans)
+
+
+def test_reading_tables_leaves_the_session_alone(spark, sample_folder):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Folder(session, sample_folder).read(VACANCIES)
+    ParquetWarehouse.scratch(session).read(VACANCIES)
+    assert session.conf.getAll == before

@@ -1,9 +1,11 @@
+import itertools
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Catalog, Row, SparkSession
 
 from rolemart.sources.scratch import materialize, scratch_location, staged
 from rolemart.sources.tables import Table
@@ -51,12 +53,60 @@ def test_a_table_is_replaced_wholly_or_not_at_all(warehouse, rows, table):
 def test_changes_to_parts_of_a_table(warehouse, rows):
     warehouse.replace(DIARY, rows("abcd"))
     warehouse.replace_partitions(DIARY, rows("xy"))
-    warehouse.remove_days(DIARY, [date(2026, 1, 3), date(2030, 1, 1)])
+    warehouse.remove_partitions(DIARY, [Row(day=date(2026, 1, 3)), Row(day=date(2030, 1, 1))])
     assert letters(warehouse, DIARY) == letters(next_session(warehouse), DIARY) == "xyd"
     warehouse.upsert(DIARY, rows("z"), ["day"])
     assert letters(warehouse, DIARY) == "zyd"
 
 
+@pytest.mark.parametrize("write", ["replace", "upsert"])
+def test_after_a_stop_at_any_catalog_step_a_table_has_the_old_rows_or_the_new(spark, rows, monkeypatch, write):
+    table, arguments = (DIARY, ()) if write == "replace" else (NOTES, (["day"],))
+
+    def stopping(step, allowed):
+        def run(*given):
+            if next(allowed, None) is None:
+                raise OSError("stopped")
+            return step(*given)
+
+        return run
+
+    for steps in itertools.count():
+        warehouse, allowed = ParquetWarehouse.scratch(spark), iter(range(steps))
+        warehouse.replace(table, rows("abc"))
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(SparkSession, "sql", stopping(SparkSession.sql, allowed))
+                patch.setattr(Catalog, "recoverPartitions", stopping(Catalog.recoverPartitions, allowed))
+                getattr(warehouse, write)(table, rows("xyz"), *arguments)
+        except OSError:
+            assert (letters(warehouse, table), letters(next_session(warehouse), table)) == ("abc", "xyz")
+        else:
+            break
+    assert steps > 2 and letters(warehouse, table) == "xyz"
+
+
+def test_upserts_leave_the_stored_files_in_use_until_they_are_folded_in(spark, warehouse, rows):
+    warehouse.max_changes = 3
+    filler = spark.range(20_000).selectExpr("date(NULL) AS day", "sha1(string(id)) AS text")
+    warehouse.replace(NOTES, rows("abcd").unionByName(filler))
+    stored_files = set(warehouse.read(NOTES).inputFiles())
+
+    def dated(reader):
+        by_name = spark.sql(f"SELECT text FROM {reader.create(NOTES)} WHERE day IS NOT NULL ORDER BY day")
+        return "".join(text for (text,) in by_name.collect())
+
+    warehouse.upsert(NOTES, rows("xy"), ["day"])
+    warehouse.upsert(NOTES, rows("z"), ["day"])
+    warehouse.replace_matching(NOTES, rows(""), rows("abc").where("text > 'a'").select("day"))
+    assert dated(warehouse) == dated(next_session(warehouse)) == "zd"
+    assert stored_files < set(warehouse.read(NOTES).inputFiles())
+
+    warehouse.upsert(NOTES, rows("pq"), ["day"])
+    assert (dated(warehouse), warehouse.read(NOTES).count()) == ("pqd", 20_003)
+    assert all("/v2/part-" in path for path in warehouse.read(NOTES).inputFiles())
+
+
 def test_a_run_removes_only_versions_that_it_wrote_itself(warehouse, rows):
     warehouse.replace(NOTES, rows("a"))
     later = next_session(warehouse)
