@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rolemart.operators.ranking import newest_per_key
 from rolemart.plans.board import DEFAULT_BOARD, Board
 from rolemart.plans.crawl import FETCH_FAILED, NO_PAGE_CAP, collected_links, crawl_stops, walk_listings
-from rolemart.plans.messages import dead_letter_records, posting_document, posting_records
+from rolemart.plans.messages import dead_letter_records, posting_document, posting_records, refusal_records
 from rolemart.plans.pages import parse_pages
 from rolemart.sources.concurrency import spread
 from rolemart.sources.log import ERRORS_TOPIC, POSTINGS_TOPIC, Log
@@ -33,20 +33,31 @@ class Collector:
         walk = walk_listings(listing_pages, self.board)
         crawls = crawl_stops(walk, [self.max_pages])
         outcomes = materialize(self._outcomes(collected_links(walk, crawls), vacancy_pages))
-        failed = F.isnotnull("stage")
-        self.postings_log.publish(posting_records(outcomes.where(~failed), self.postings_topic))
-        self.errors_log.publish(dead_letter_records(outcomes.where(failed), self.errors_topic))
-        counters = outcomes.groupBy("crawl_id").agg(
-            F.count("*").alias("links_count"),
-            F.count_if(~F.col("stage").eqNullSafe("parse")).alias("parsed_count"),
-            F.count_if(~failed).alias("published_count"),
-            F.count_if(failed).alias("failed_count"),
+        failed = F.isnotnull("error")
+        unparsed = outcomes.where(failed).withColumn("stage", F.lit("parse"))
+        self.errors_log.write(dead_letter_records(unparsed, self.errors_topic))
+        refused = self.publish(outcomes.where(~failed))
+        counters = (
+            outcomes.join(refused.selectExpr("record_offset AS page_id", "true AS refused"), "page_id", "left")
+            .groupBy("crawl_id")
+            .agg(
+                F.count("*").alias("links_count"),
+                F.count_if(~failed).alias("parsed_count"),
+                (F.count_if(~failed) - F.count("refused")).alias("published_count"),
+                (F.count_if(failed) + F.count("refused")).alias("failed_count"),
+            )
         )
         aborted = (F.col("stop_reason") == FETCH_FAILED).alias("aborted")
         return crawls.select("crawl_id", aborted).join(counters, "crawl_id", "left").fillna(0)
 
+    def publish(self, postings: DataFrame) -> DataFrame:
+        """Publish stored ``document``s, and a dead letter for each that the log refuses. Returns those records."""
+        refused = self.postings_log.publish(posting_records(postings, self.postings_topic))
+        self.errors_log.write(refusal_records(refused, self.errors_topic))
+        return refused
+
     def _outcomes(self, links: DataFrame, vacancy_pages: DataFrame) -> DataFrame:
-        """For each link its ``document``, or the ``stage`` at which it fails and the ``error``.
+        """For each link its ``document``, or else the ``error``.
 
         Pages are parsed before they meet their links, so that documents are shuffled and not whole pages. Of
         several fetches of one link the last good one counts.
@@ -56,20 +67,16 @@ class Collector:
         pages = parse_pages(vacancy_pages, self.board).withColumns(
             {"good": good, "document": F.when(good, F.expr(posting_document()))}
         )
-        limit = self.postings_log.max_record_bytes
-        oversized = F.octet_length("document") > limit if limit else F.lit(False)
-        error = F.when(F.isnull("page_id"), "the page wasn't fetched").when(oversized, f"larger than {limit} bytes")
         return (
-            links.selectExpr("crawl_id", "link AS url")
+            links.selectExpr("crawl_id", "link AS url", "listed_at")
             .join(newest_per_key(pages, keys, ["good", "fetched_at", "page_id"]), keys, "left")
             .select(
                 *keys,
                 "page_id",
-                "fetched_at",
+                F.coalesce("fetched_at", "listed_at").alias("fetched_at"),
                 "id",
                 "document",
                 F.lit(self.board.source).alias("source"),
-                F.when(F.isnull("document"), "parse").when(oversized, "publish").alias("stage"),
-                error.otherwise(F.col("error")).alias("error"),
+                F.when(F.isnull("page_id"), "the page wasn't fetched").otherwise(F.col("error")).alias("error"),
             )
         )

@@ -40,7 +40,7 @@ def page_links(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
 
 
 def walk_listings(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
-    """One row per crawl and page, with whether it was ``fetched``, whether it ``has_next``, and its ``new_links``.
+    """One row per crawl and page, with ``fetched``, the time of that in ``listed_at``, ``has_next`` and ``new_links``.
 
     Page 1 and the page after each given one have a row even if they are absent, since a crawler may ask for them.
     """
@@ -57,6 +57,7 @@ def walk_listings(pages: DataFrame, board: Board = DEFAULT_BOARD) -> DataFrame:
         .groupBy("crawl_id", "page_no")
         .agg(
             F.expr("bool_or(fetched IS TRUE) AS fetched"),
+            F.expr("max(fetched_at) AS listed_at"),
             F.expr("bool_or(has_next IS TRUE) AS has_next"),
             F.expr("sort_array(collect_list(sighting)).link AS new_links"),
         )

@@ -32,6 +32,13 @@ def dead_letter_records(failures: DataFrame, topic: str) -> DataFrame:
     return _records(failures, topic, key="NULL", value=f"to_json({letter}, map('ignoreNullFields', 'true'))")
 
 
+def refusal_records(refused: DataFrame, topic: str) -> DataFrame:
+    """A dead letter for each posting record that a log gave back with an ``error``."""
+    posting = "from_json(string(record_value), 'source string, id string, url string') AS posting"
+    failures = refused.selectExpr("record_offset AS page_id", "record_timestamp AS fetched_at", "error", posting)
+    return dead_letter_records(failures.selectExpr("*", "posting.*", "'publish' AS stage"), topic)
+
+
 def read_dead_letters(records: DataFrame) -> DataFrame:
     """The records that hold a dead letter, a JSON object that names a ``url``, with its ``stage`` and ``error``."""
     shape = dict.fromkeys(["url", "stage", "error"])
@@ -59,13 +66,16 @@ def as_messages(records: DataFrame) -> DataFrame:
 
 
 def _records(rows: DataFrame, topic: str, key: str, value: str) -> DataFrame:
-    """A broker numbers and stamps records itself. In a file log they stand by their page and its fetch time."""
+    """A broker numbers and stamps records itself. In a file log they stand by their page and its fetch time.
+
+    A failure without a page gets a negative number of its own. Such offsets have gaps where nothing is missing.
+    """
     announced = {"source": "source"} | {name: literal(text) for name, text in _FORMAT_HEADERS.items()}
     headers = (f"named_struct('key', '{name}', 'value', binary({text}))" for name, text in announced.items())
     return rows.selectExpr(
         f"{literal(topic)} AS topic",
         "0 AS record_partition",
-        "coalesce(page_id, -1) AS record_offset",
+        "coalesce(page_id, -1 - shiftrightunsigned(xxhash64(url, fetched_at), 1)) AS record_offset",
         "fetched_at AS record_timestamp",
         "IF(fetched_at IS NULL, -1, 0) AS timestamp_type",
         f"binary({key}) AS record_key",

@@ -1,17 +1,24 @@
 """The message log, on a Kafka broker or in Parquet files. Both are read and written in the same columns."""
 
+import re
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from rolemart.sources.scratch import materialize
 from rolemart.sources.tables import VACANCY_LOG
 
 POSTINGS_TOPIC = "vacancies.raw"
 ERRORS_TOPIC = "vacancies.errors"
 
+# A log that has refused more single records than this, and taken nothing, is out of order.
+_REFUSALS_OF_A_DEAD_LOG = 16
+# Room in a Kafka request for a record's key, headers and framing, and the producer's default buffer.
+_ENVELOPE_BYTES = 64 << 10
+_PRODUCER_BUFFER_BYTES = 32 << 20
 # The columns of Spark's Kafka connector, by the log column that they stand for.
 _CONNECTOR_COLUMNS = {
     "topic": "topic",
@@ -25,31 +32,81 @@ _CONNECTOR_COLUMNS = {
 }
 
 
-class Log(Protocol):
-    max_record_bytes: int | None
+@dataclass(frozen=True, kw_only=True)
+class Log(ABC):
+    """With ``max_record_bytes``, a record whose value is longer than that is refused without being sent."""
 
+    max_record_bytes: int | None = None
+
+    @abstractmethod
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """The topic as a stream with the columns of ``VACANCY_LOG``."""
 
+    @abstractmethod
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         """All records that the topics hold now, as a batch."""
 
-    def publish(self, records: DataFrame) -> None:
-        """Append rows that have the columns of ``VACANCY_LOG``."""
+    @abstractmethod
+    def write(self, records: DataFrame) -> None:
+        """Append rows that have the columns of ``VACANCY_LOG``, and fail if any one is refused."""
+
+    def probe(self, records: DataFrame) -> None:
+        """Fail if the log can't be reached at all."""
+        self.write(records.limit(0))
+
+    def publish(self, records: DataFrame) -> DataFrame:
+        """Append all records that the log takes, and return the others, each with its ``error``.
+
+        The result reads ``records`` again, so they should be stored. Spark's writers only tell that something was
+        refused, so a failed write is halved until the records at fault stand alone; a broker may then get others twice.
+        A log that can't be reached, or refuses one record after another and takes none, fails the job.
+        """
+        limit = self.max_record_bytes
+        too_long = F.zeroifnull(F.octet_length("record_value")) > limit if limit else F.lit(False)
+        refused = records.where(too_long).withColumn("error", F.lit(f"the value is longer than {limit} bytes"))
+        if self._attempt(records.where(~too_long)):
+            self.probe(records)
+            return refused.unionByName(self._publish_in_parts(records.where(~too_long)))
+        return refused
+
+    def _publish_in_parts(self, records: DataFrame) -> DataFrame:
+        numbered = materialize(records.withColumn("record_no", F.monotonically_increasing_id()))
+        parts, errors, took_any = [numbered], {}, False
+        while parts:
+            part = parts.pop()
+            first, last = part.agg(F.min("record_no"), F.max("record_no")).first()
+            if not (error := self._attempt(part)):
+                took_any = True
+            elif first != last:
+                halves = ((first + last) // 2 + 1, last), (first, (first + last) // 2)
+                parts += [numbered.where(F.col("record_no").between(*half)) for half in halves]
+            elif first is None or (len(errors) == _REFUSALS_OF_A_DEAD_LOG and not took_any):
+                raise error
+            else:
+                errors[first] = _root_cause(error)
+        refusals = records.sparkSession.createDataFrame(list(errors.items()), "record_no long, error string")
+        return numbered.join(refusals, "record_no").drop("record_no")
+
+    def _attempt(self, records: DataFrame) -> Exception | None:
+        try:
+            self.write(records)
+        except Exception as error:
+            return error
+        return None
 
 
 @dataclass(frozen=True)
-class KafkaLog:
+class KafkaLog(Log):
     """A broker. Needs Spark's Kafka connector on the class path.
 
     By default offsets that have expired on the broker are passed over; the offset gap audit finds them later.
+    ``max_record_bytes`` also sets the producer's own limit, which is about a megabyte otherwise.
     """
 
     bootstrap_servers: str
     starting_offsets: str = "earliest"
     fail_on_data_loss: bool = False
     max_records_per_batch: int | None = None
-    max_record_bytes: int | None = 1_000_000
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         return self._load(spark, spark.readStream, self.read_options(topic))
@@ -57,9 +114,21 @@ class KafkaLog:
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         return self._load(spark, spark.read, self.read_options(",".join(topics)) | {"startingOffsets": "earliest"})
 
-    def publish(self, records: DataFrame) -> None:
+    def write(self, records: DataFrame) -> None:
+        to_connector(records).write.format("kafka").options(**self.write_options()).save()
+
+    def probe(self, records: DataFrame) -> None:
+        # A producer with nothing to send never calls the broker.
+        for (topic,) in records.select("topic").take(1):
+            self.read(records.sparkSession, topic).isEmpty()
+
+    def write_options(self) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all"}
-        to_connector(records).write.format("kafka").options(**options).save()
+        if self.max_record_bytes:
+            request_bytes = self.max_record_bytes + _ENVELOPE_BYTES
+            options["kafka.max.request.size"] = str(request_bytes)
+            options["kafka.buffer.memory"] = str(max(request_bytes, _PRODUCER_BUFFER_BYTES))
+        return options
 
     def read_options(self, topic: str) -> dict[str, str]:
         options = {
@@ -80,12 +149,11 @@ class KafkaLog:
 
 
 @dataclass(frozen=True)
-class ParquetLog:
+class ParquetLog(Log):
     """A Parquet file, or a directory that files are added to."""
 
     path: str
     max_files_per_batch: int | None = None
-    max_record_bytes: int | None = None
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         # Files aren't skipped for being much older than the newest one: an archive may be copied in late.
@@ -99,7 +167,7 @@ class ParquetLog:
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         return spark.read.schema(VACANCY_LOG.schema).parquet(self.path).where(F.col("topic").isin(*topics))
 
-    def publish(self, records: DataFrame) -> None:
+    def write(self, records: DataFrame) -> None:
         records.selectExpr(*VACANCY_LOG.columns).write.mode("append").parquet(self.path)
 
 
@@ -112,3 +180,9 @@ def to_connector(records: DataFrame) -> DataFrame:
     """Log records as the Kafka sink takes them; the broker assigns partition, offset and timestamp."""
     sent = ("topic", "record_key", "record_value", "headers")
     return records.select(*(F.col(name).alias(_CONNECTOR_COLUMNS[name]) for name in sent))
+
+
+def _root_cause(error: Exception) -> str:
+    """One line of what may be a whole Java stack trace."""
+    causes = re.findall(r"^Caused by: (.+)", str(error), re.MULTILINE)
+    return causes[-1] if causes else f"{type(error).__name__}: {str(error).strip()}".splitlines()[0]

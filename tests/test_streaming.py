@@ -29,6 +29,10 @@ class StopsAfterWriting(ParquetWarehouse):
         super().replace(table, rows)
         raise OSError("lost the machine")
 
+    def replace_matching(self, table, rows, keys):
+        super().replace_matching(table, rows, keys)
+        raise OSError("lost the machine")
+
     def replace_partitions(self, table, rows):
         super().replace_partitions(table, rows)
         raise OSError("lost the machine")
@@ -137,6 +141,20 @@ def test_totals_survive_a_stop_between_their_write_and_that_of_the_state(odd_fol
     assert_rows(run_with_a_stop(kind).result(), expected(odd_folder))
 
 
+def test_a_one_record_batch_writes_one_row_of_state(spark, odd_folder, warehouse, tmp_path):
+    log = ParquetLog(f"{tmp_path}/log")
+    job = LatestVacancies(warehouse, log)
+    log.publish(Folder(spark, odd_folder).read(VACANCY_LOG))
+    job.drain()
+    before = set(warehouse.read(job.state).inputFiles())
+    record = ("vacancies.raw", 0, 10**6, None, -1, None, b'{"source": "new", "id": "1"}', None)
+    log.publish(spark.createDataFrame([record], VACANCY_LOG.schema))
+    job.drain()
+    after = set(warehouse.read(job.state).inputFiles())
+    assert before < after and warehouse.read(job.state).count() == len(latest(odd_folder)) + 1
+    assert spark.read.parquet(*(path for path in after - before if "part=rows" in path)).count() == 1
+
+
 def test_a_running_ingestion_keeps_invalid_bytes_and_leaves_earlier_rows_alone(spark, warehouse, tmp_path):
     def deliver(offset, value):
         record = ("vacancies.raw", 0, offset, None, -1, None, value, None)
@@ -173,3 +191,6 @@ def test_kafka_columns_and_options(spark):
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }
+    assert "kafka.max.request.size" not in KafkaLog("broker.example:9092").write_options()
+    roomy = KafkaLog("broker.example:9092", max_record_bytes=5_000_000)
+    assert int(roomy.write_options()["kafka.max.request.size"]) > 5_000_000
