@@ -5,7 +5,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from rolemart.jobs.collect import Collector
 from rolemart.jobs.daily import StageFailed, run_daily
 from rolemart.jobs.merge import Merge
 from rolemart.jobs.rebuild import rebuild_gold, rebuild_silver
+from rolemart.jobs.retention import archive_versions, erase_companies
 from rolemart.plans.board import DEFAULT_BOARD, Board
 from rolemart.reports import REPORTS
 from rolemart.serving.catalog import TOOLS
@@ -58,7 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _collect(warehouse: Warehouse, options: Options) -> None:
     """Parse fetched pages and publish a posting or a dead letter for every link."""
-    logs = (_log(address, options) for address in (options.log, options.errors_log or options.log))
+    postings_log = replace(_log(options.log, options), max_record_bytes=options.max_record_bytes)
+    logs = (postings_log, _log(options.errors_log or options.log, options))
     board = Board(options.source, options.base_url)
     collector = Collector(*logs, board, options.max_pages, options.topic, options.errors_topic)
     _deliver(collector.run(Folder(warehouse.spark, options.pages)), options)
@@ -95,6 +97,18 @@ def _merge(warehouse: Warehouse, options: Options) -> None:
     Merge(warehouse, recent).run(overview=True)
 
 
+def _archive(warehouse: Warehouse, options: Options) -> None:
+    """Move superseded versions that were ingested before a day from Bronze to the archive."""
+    cutoff = datetime.combine(options.before, time.min, UTC)
+    log.info("moved %d rows", archive_versions(warehouse, cutoff, _bronze_table(options), _archive_table(options)))
+
+
+def _erase(warehouse: Warehouse, options: Options) -> None:
+    """Delete companies and their postings from Bronze, the archive and Silver, and rebuild Gold."""
+    deleted = erase_companies(warehouse, options.company_keys, _bronze_table(options), _archive_table(options))
+    _print_json({table.name: count for table, count in deleted.items()})
+
+
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Keep one of the live tables current from the log."""
     job = _STREAMS[options.job]
@@ -104,7 +118,18 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 def _dashboard(warehouse: Warehouse, options: Options) -> None:
     """Print the eight panels of the market dashboard as one JSON object."""
     request = Request(options.days, options.source, options.limit)
-    print(json.dumps(Dashboard(warehouse, [request], options.today).load(), ensure_ascii=False, default=str))
+    _print_json(Dashboard(warehouse, [request], options.today).load())
+
+
+def _sources(warehouse: Warehouse, options: Options) -> None:
+    """Print the sources that the dashboard can be filtered by as a JSON list."""
+    _print_json([row.source for row in sorted(Dashboard(warehouse).sources().collect())])
+
+
+def _charts(warehouse: Warehouse, options: Options) -> None:
+    """Print the points of the dashboard's three trend charts as a JSON list."""
+    points = Dashboard(warehouse, [Request(options.days, options.source)], options.today).chart_series()
+    _print_json([row.asDict() for row in sorted(points.drop("request_no").collect())])
 
 
 def _tool(warehouse: Warehouse, options: Options) -> None:
@@ -152,6 +177,10 @@ def _bronze_table(options: Options) -> tables.Table:
     return replace(tables.VACANCIES_RAW, name=options.bronze_table)
 
 
+def _archive_table(options: Options) -> tables.Table:
+    return replace(tables.VACANCIES_ARCHIVE, name=options.archive_table)
+
+
 def _ingestion(warehouse: Warehouse, options: Options) -> BronzeIngestion:
     settings = {"topic": options.topic, "checkpoint": options.checkpoint, "table": _bronze_table(options)}
     return BronzeIngestion(warehouse, _log(options.log, options), **settings)
@@ -164,6 +193,10 @@ def _consume(job: LogConsumer, options: Options) -> None:
         job.drain()
 
 
+def _print_json(value: object) -> None:
+    print(json.dumps(value, ensure_ascii=False, default=str))
+
+
 def _deliver(rows: DataFrame, options: Options) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -184,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--bronze-table", default=tables.VACANCIES_RAW.name)
     today.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
     output.add_argument("--output", help="a new folder for the whole result as Parquet; else its start is shown")
+    archived, request = (argparse.ArgumentParser(add_help=False) for _ in range(2))
+    archived.add_argument("--archive-table", default=tables.VACANCIES_ARCHIVE.name)
+    request.add_argument("--days", type=int, default=Request.days)
+    request.add_argument("--source")
 
     parser = argparse.ArgumentParser("rolemart", description="A job-posting lakehouse on Spark.")
     parser.add_argument("--warehouse", required=True, help="the shared folder for tables and stream checkpoints")
@@ -207,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--source", default=DEFAULT_BOARD.source)
     collect.add_argument("--base-url", default=DEFAULT_BOARD.base_url)
     collect.add_argument("--max-pages", type=int, default=0, help="listing pages per crawl; 0 means all")
+    collect.add_argument("--max-record-bytes", type=int, help="the log's limit; a longer posting becomes a dead letter")
     take_over = command(_import)
     take_over.add_argument("folder", help="a folder with vacancies_raw.parquet")
     take_over.add_argument("--load-id", default="import", help="importing again under the same id replaces its days")
@@ -215,11 +253,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_gold)
     command(_daily, logs, progress, bronze)
     command(_merge, bronze).add_argument("--since", type=date.fromisoformat, required=True, help="first ingestion day")
+    archive = command(_archive, bronze, archived)
+    archive.add_argument("--before", type=date.fromisoformat, required=True, help="first ingestion day to leave alone")
+    command(_erase, bronze, archived).add_argument("company_keys", nargs="+")
     command(_stream, logs, progress, follow).add_argument("job", choices=_STREAMS)
-    dashboard = command(_dashboard, today)
-    dashboard.add_argument("--days", type=int, default=Request.days)
-    dashboard.add_argument("--source")
-    dashboard.add_argument("--limit", type=int, default=Request.limit)
+    command(_dashboard, today, request).add_argument("--limit", type=int, default=Request.limit)
+    command(_sources)
+    command(_charts, today, request)
     tool = command(_tool, today)
     tool.add_argument("name", nargs="?")
     tool.add_argument("arguments", nargs="?", type=json.loads, default={}, help="a JSON object")

@@ -1,14 +1,15 @@
 """What Bronze knows and Silver forgets: the earlier versions of each posting."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rolemart.functions.dates import utc_date
 from rolemart.functions.postings import SALARY_MIDPOINT
 from rolemart.operators.running import equal_runs
-from rolemart.plans.payloads import VERSION_AGE, accepted_versions
+from rolemart.plans.payloads import IS_ACCEPTED, VERSION_AGE, accepted_versions, identify
 
 TRACKED_FIELDS = ("title", "remote", "salary_from", "salary_to", "salary_currency")
 
@@ -61,3 +62,25 @@ def market_on(bronze: DataFrame, days: Sequence[date]) -> DataFrame:
             F.avg("pay").alias("salary_avg"),
         )
     )
+
+
+def lifetimes(bronze: DataFrame, today: date, silent_days: int = 14) -> DataFrame:
+    """The Kaplan-Meier curve of each source: the share of its postings that outlast each number of days listed.
+
+    A posting is listed from the first day on which it was sent through the last. It is closed once it hasn't been
+    sent for more than ``silent_days``; until then it only shows that it lasted so far.
+    """
+    sightings = identify(bronze.where(F.isnotnull("kafka_timestamp"))).where(IS_ACCEPTED)
+    first, last = (F.expr(utc_date(f"{end}(bronze_kafka_timestamp)")) for end in ("min", "max"))
+    postings = sightings.groupBy("source", "vacancy_id").agg(
+        (F.date_diff(last, first) + 1).alias("days_listed"), (last < today - timedelta(silent_days)).alias("closed")
+    )
+    lengths = postings.groupBy("source", "days_listed").agg(
+        F.count_if("closed").alias("closed_count"), F.count_if(~F.col("closed")).alias("still_listed_count")
+    )
+    # A source has one row per length here, so the windows are as small as the calendar.
+    of_source = Window.partitionBy("source")
+    at_risk = F.sum(F.expr("closed_count + still_listed_count")).over(of_source.orderBy(F.desc("days_listed")))
+    survival = F.product(F.expr("1 - closed_count / at_risk_count")).over(of_source.orderBy("days_listed"))
+    curve = lengths.withColumn("at_risk_count", at_risk).withColumn("survival_share", survival)
+    return curve.select("source", "days_listed", "at_risk_count", "closed_count", "still_listed_count", "survival_share")

@@ -22,6 +22,11 @@ def market_as_of(
     return history.market_on(Folder(spark, folder).read(VACANCIES_RAW), days)
 
 
+def vacancy_lifetimes(spark: SparkSession, folder: str, today: date = date(2026, 6, 1)) -> DataFrame:
+    """How long postings stay on each board, allowing for those that are still listed."""
+    return history.lifetimes(Folder(spark, folder).read(VACANCIES_RAW), today)
+
+
 def open_vacancies_daily(
     spark: SparkSession, folder: str, first_day: date = date(2025, 3, 1), last_day: date = date(2026, 3, 1)
 ) -> DataFrame:

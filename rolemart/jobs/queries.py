@@ -5,10 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rolemart.functions import literal
+from rolemart.functions.text import hash_key
 from rolemart.jobs.collect import Collector
 from rolemart.jobs.daily import run_daily
 from rolemart.jobs.merge import UNTOUCHED, UPDATED, Merge, merge_companies
 from rolemart.jobs.rebuild import rebuild_gold, rebuild_silver, table_sizes
+from rolemart.jobs.retention import archive_versions, erase_companies
+from rolemart.operators.stacking import stacked_by
 from rolemart.plans.gold import item_labels
 from rolemart.plans.messages import as_messages, posting_document, posting_records
 from rolemart.plans.pages import parse_pages
@@ -16,8 +20,8 @@ from rolemart.plans.payloads import latest_versions
 from rolemart.sources import tables
 from rolemart.sources.concurrency import spread
 from rolemart.sources.folder import Folder
-from rolemart.sources.log import POSTINGS_TOPIC, ParquetLog
-from rolemart.sources.scratch import scratch_location
+from rolemart.sources.log import ERRORS_TOPIC, POSTINGS_TOPIC, ParquetLog
+from rolemart.sources.scratch import materialize, scratch_location
 from rolemart.sources.warehouse import ParquetWarehouse
 from rolemart.streaming.ingest import BronzeIngestion, import_bronze
 
@@ -34,7 +38,7 @@ def publish_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the posting of every good page, and show the written records as text."""
     log = _scratch_log(spark)
     postings = parse_pages(spread(Folder(spark, folder).read(tables.VACANCY_PAGES))).where(F.isnull("reason"))
-    log.publish(posting_records(postings.withColumn("document", F.expr(posting_document())), POSTINGS_TOPIC))
+    log.write(posting_records(postings.withColumn("document", F.expr(posting_document())), POSTINGS_TOPIC))
     return as_messages(log.read(spark, POSTINGS_TOPIC)).selectExpr(
         "kafka_offset AS page_id",
         "kafka_topic AS topic",
@@ -44,6 +48,21 @@ def publish_log_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_dead_letters(spark: SparkSession, folder: str, max_record_bytes: int = 16_384) -> DataFrame:
+    """Offer every good page's posting to a log with a size limit, and show which of the two logs each ends up on."""
+    limited = ParquetLog(scratch_location(spark, "log"), max_record_bytes=max_record_bytes)
+    collector = Collector(limited, errors_log=_scratch_log(spark))
+    postings = parse_pages(spread(Folder(spark, folder).read(tables.VACANCY_PAGES))).where(F.isnull("reason"))
+    documents = postings.selectExpr("page_id", "fetched_at", "source", "id", "url", f"{posting_document()} AS document")
+    collector.publish(materialize(documents))
+    records = limited.read(spark, POSTINGS_TOPIC).union(collector.errors_log.read(spark, ERRORS_TOPIC))
+    members = ", ".join(f"{name} string" for name in ("source", "id", "vacancy_id", "url", "stage", "error"))
+    return records.withColumn("value", F.from_json(F.col("record_value").cast("string"), members)).selectExpr(
+        *("record_offset AS page_id", "topic", "string(record_key) AS record_key", "value.source"),
+        *("coalesce(value.id, value.vacancy_id) AS vacancy_id", "value.url", "value.stage", "value.error"),
+    )
+
+
 def collect_vacancies(spark: SparkSession, folder: str) -> DataFrame:
     """Run the collector over all crawls and count their links, published postings and failures."""
     return _collect(Folder(spark, folder), _scratch_log(spark))
@@ -145,6 +164,36 @@ def refresh_overview_changed_days(spark: SparkSession, folder: str) -> DataFrame
     return stored.join(rewritten, "vacancy_date", "left").fillna({"rewritten": False})
 
 
+def archive_bronze_versions(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2026, 5, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Move Bronze's superseded versions from before a cutoff to the archive, and show where each message is now."""
+    warehouse = ParquetWarehouse.scratch(spark)
+    import_bronze(warehouse, Folder(spark, folder).read(tables.VACANCIES_RAW))
+    archive_versions(warehouse, cutoff)
+    stored = {"bronze": warehouse.read(tables.VACANCIES_RAW), "archive": warehouse.read(tables.VACANCIES_ARCHIVE)}
+    return (
+        stacked_by("stored_in", stored)
+        .groupBy("kafka_topic", "kafka_partition", "kafka_offset", "ingested_at", "stored_in")
+        .agg(F.count("*").alias("copies_count"), F.max(F.octet_length("payload")).cast("long").alias("payload_bytes"))
+    )
+
+
+def erase_company(spark: SparkSession, folder: str, source: str = "orla_jobs", identity: str = "1001") -> DataFrame:
+    """Erase a company from Bronze and Silver, rebuild Gold, and count what each table lost and has left."""
+    given, warehouse = Folder(spark, folder), ParquetWarehouse.scratch(spark)
+    silver = [table for table in tables.SILVER_TABLES if table is not tables.REJECTED_VACANCIES]
+    import_bronze(warehouse, given.read(tables.VACANCIES_RAW))
+    warehouse.load(given, *silver)
+    company_keys = spark.sql(f"SELECT {hash_key(literal(source), literal(identity))}").first()
+    deleted = {table.name: count for table, count in erase_companies(warehouse, company_keys).items()}
+    counts = F.map_from_arrays(F.lit(list(deleted)), F.lit(list(deleted.values())).cast("array<long>"))
+    sizes = table_sizes(warehouse, [tables.VACANCIES_RAW, *silver, *tables.GOLD_TABLES])
+    deleted_count = F.try_element_at(counts, "table_name").alias("deleted_count")
+    postings = F.expr("IF(layer = 'gold', vacancies_total, NULL) AS vacancies_total")
+    return sizes.select("layer", "table_name", "row_count", deleted_count, postings)
+
+
 def _scratch_log(spark: SparkSession) -> ParquetLog:
     return ParquetLog(scratch_location(spark, "log"))
 

@@ -23,6 +23,7 @@ REPORTS: dict[str, Callable[[Tables, date], DataFrame]] = {
     "field-coverage": lambda stored, _: silver.field_coverage(stored),
     "change-history": lambda stored, _: history.change_history(stored.read(VACANCIES_RAW)),
     "market-as-of": lambda stored, day: history.market_on(stored.read(VACANCIES_RAW), [day]),
+    "lifetimes": lambda stored, day: history.lifetimes(stored.read(VACANCIES_RAW), day),
     "open-postings": lambda stored, day: activity.open_postings(stored.read(VACANCIES), day - _YEAR, day),
     "hiring-companies": lambda stored, day: activity.rolling_companies(stored, day - _HALF_YEAR, day),
     "skill-trend": lambda stored, _: skills.monthly_trend(stored),

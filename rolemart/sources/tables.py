@@ -119,6 +119,13 @@ VACANCIES_RAW = Table(
     MESSAGE_COLUMNS | {"ingested_at": "timestamp"} | LOAD_COLUMNS,
     partition_by=tuple(LOAD_COLUMNS),
 )
+# Superseded versions. Each move owns its partitions, as each load does in Bronze.
+VACANCIES_ARCHIVE = Table(
+    "bronze", "vacancies_archive", VACANCIES_RAW.columns | {"move_id": "string"}, ("ingested_date", "move_id")
+)
+ERASED_POSTINGS = Table(
+    "bronze", "erased_postings", dict.fromkeys(["company_key", "vacancy_uid", "vacancy_id"], "string")
+)
 FAILED_PAGES = Table(
     "bronze",
     "failed_pages",

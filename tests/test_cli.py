@@ -1,10 +1,15 @@
 import itertools
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from rolemart.cli import main
 from rolemart.serving.catalog import TOOLS
+from rolemart.session import rest_catalog
+from rolemart.sources.tables import VACANCIES_RAW, VACANCY_LOG
+from tests.support import one_by_one
+from tests.support.stored import read_rows
 
 RUNS = itertools.count()
 
@@ -38,6 +43,44 @@ def test_from_pages_to_answers(spark, data_root, tmp_path, run):
     assert [row["vacancies_count"] for row in panels["skills"]] == [top["vacancies_count"]]
     assert "https://orla-jobs.example/vacancies/" in run("backlog", *log)
     assert run("obsolete") == ""
+    assert json.loads(run("sources")) == ["orla_jobs"]
+    points = json.loads(run("charts", "--today", "2026-06-30"))
+    counts = [point["vacancies_count"] for point in points if point["chart"] == "vacancies"]
+    assert counts == [row["vacancies_count"] for row in panels["overview"]]
+
+
+def test_from_an_imported_bronze_table_to_its_upkeep(data_root, tmp_path, run):
+    def rows_in(table):
+        newest = max((tmp_path / "lake" / table).glob("v*"))
+        return sum(pq.read_metadata(path).num_rows for path in newest.rglob("*.parquet"))
+
+    folder = str(data_root / "sf0.001")
+    postings = one_by_one.current(read_rows(folder, VACANCIES_RAW))
+    run("import", folder)
+    run("merge", "--since", "2026-05-01")
+    assert 0 < rows_in("silver/vacancies") < len(postings)
+    run("archive", "--before", "2026-05-01")
+    run("silver")
+    assert rows_in("bronze/vacancies_archive") > 0 and rows_in("silver/vacancies") == len(postings)
+    run("gold")
+    assert rows_in("gold/vacancies_enriched") == sum(row["company_key"] is not None for row in postings)
+    assert json.loads(run("erase", max(row["company_key"] or "" for row in postings)))["companies"] == 1
+    run("stream", "latest_vacancies", "--log", f"{folder}/vacancy_log.parquet")
+    streamed = one_by_one.current(one_by_one.ingested(read_rows(folder, VACANCY_LOG)))
+    assert rows_in("live/latest_vacancies") == len(streamed)
+
+
+def test_a_rest_catalog_is_bound_by_its_name():
+    settings = rest_catalog("lake", "http://catalog.example", "s3://tables", "http://store.example")
+    assert {name.removeprefix("spark.sql.catalog.lake"): value for name, value in settings.items()} == {
+        "": "org.apache.iceberg.spark.SparkCatalog",
+        ".type": "rest",
+        ".uri": "http://catalog.example",
+        ".warehouse": "s3://tables",
+        ".s3.endpoint": "http://store.example",
+        ".s3.path-style-access": "true",
+    }
+    assert len(rest_catalog("lake", "http://catalog.example")) == 3
 
 
 def test_a_failed_chain_ends_with_an_error_status(tmp_path, run, caplog):

@@ -1,9 +1,11 @@
 import json
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from rolemart.audits.dead_letters import backlog
 from rolemart.jobs import queries as jobs
 from rolemart.jobs.collect import Collector
 from rolemart.plans import crawl
@@ -11,7 +13,7 @@ from rolemart.plans import queries as plans
 from rolemart.plans.board import Board
 from rolemart.sources.folder import Folder
 from rolemart.sources.log import ParquetLog
-from rolemart.sources.tables import LISTING_PAGES, POSTING_DOCUMENT, VACANCY_PAGES
+from rolemart.sources.tables import LISTING_PAGES, POSTING_DOCUMENT, VACANCY_LOG, VACANCY_PAGES
 from tests.support import page_by_page
 from tests.support.compare import assert_rows, rows_of
 from tests.support.made_up import STORED_AT
@@ -22,6 +24,13 @@ HEADERS = {"source": "orla_jobs", "schema_version": "1", "content_type": "applic
 SMALL_BOARD = Board("small", "http://small.example/", "job", "/j/", "more")
 
 
+class PickyLog(ParquetLog):
+    """Fails any write that holds a certain key, in the task that meets it."""
+
+    def write(self, records):
+        super().write(records.where("assert_true(string(record_key) != 'banned', 'against policy') IS NULL"))
+
+
 @pytest.fixture(scope="session")
 def outcomes(folder):
     return [page_by_page.outcome(page) for page in read_rows(folder, VACANCY_PAGES)]
@@ -112,6 +121,29 @@ def test_published_records_hold_the_whole_posting(spark, folder, outcomes):
         assert document == {name: page[name] for name in document}
 
 
+def test_postings_over_the_limit_become_dead_letters(spark, folder, outcomes):
+    sizes = {row.page_id: len(row.record_value.encode()) for row in jobs.publish_log_records(spark, folder).collect()}
+    limit = sorted(sizes.values())[len(sizes) // 2]
+    refused = {"topic": "vacancies.errors", "record_key": None, "stage": "publish", "error": True}
+    expected = (
+        page
+        | {"vacancy_id": page["id"], "topic": "vacancies.raw", "record_key": page["id"], "stage": None, "error": None}
+        | (refused if sizes[page["page_id"]] > limit else {})
+        for page in outcomes
+        if not page["reason"]
+    )
+    assert_rows(jobs.publish_dead_letters(spark, folder, limit).withColumn("error", F.expr("error != ''")), expected)
+
+
+def test_a_log_that_takes_nothing_fails_the_job(spark, tmp_path):
+    records = spark.createDataFrame([("t", 0, n, None, -1, b"banned", b"", None) for n in range(18)], VACANCY_LOG.schema)
+    (tmp_path / "file").touch()
+    with pytest.raises(Exception, match="not a directory|Mkdirs"):
+        ParquetLog(f"{tmp_path}/file/log").publish(records)
+    with pytest.raises(Exception, match="against policy"):
+        PickyLog(f"{tmp_path}/log").publish(records.coalesce(1))
+
+
 def test_crawl_counters(spark, folder, crawls, outcomes):
     good = {(page["crawl_id"], page["url"]) for page in outcomes if not page["reason"]}
     expected = []
@@ -129,18 +161,20 @@ def test_each_link_ends_on_one_of_the_two_logs(spark, tmp_path):
         html = f"<script type=application/ld+json>{content}</script>"
         return (page_id, 1, f"http://small.example/j/{job}", STORED_AT, 200, html)
 
-    listings = [listing(1, ["fine", "huge"]), listing(2, ["broken", "absent", "retried"]), listing(3, ["capped"])]
+    listings = [listing(1, ["fine", "huge", "banned"]), listing(2, ["broken", "absent", "gone", "retried"])]
+    listings.append(listing(3, ["capped"]))
     # The cut-off documents are made up for the test.
     pages = [
         *(page(1, "fine", "{}"), page(2, "huge", json.dumps({"title": "x" * 2000})), page(3, "broken", "{")),
         *(page(4, "retried", "{}"), page(5, "retried", "{"), page(6, "capped", "{}"), page(7, "unlinked", "{}")),
+        page(8, "banned", "{}"),
     ]
-    postings, errors = ParquetLog(f"{tmp_path}/postings", max_record_bytes=1500), ParquetLog(f"{tmp_path}/errors")
+    postings, errors = PickyLog(f"{tmp_path}/postings", max_record_bytes=1500), ParquetLog(f"{tmp_path}/errors")
     given = {LISTING_PAGES: listings, VACANCY_PAGES: pages}
     rows = {table: [dict(zip(table.columns, row, strict=True)) for row in given[table]] for table in given}
     counters = Collector(postings, errors, SMALL_BOARD, max_pages=2).run(Folder(spark, write_tables(tmp_path, rows)))
 
-    assert [tuple(row) for row in counters.collect()] == [(1, False, 5, 3, 2, 3)]
+    assert [tuple(row) for row in counters.collect()] == [(1, False, 7, 4, 2, 5)]
     assert sorted(row.record_key for row in postings.read(spark, "vacancies.raw").collect()) == [b"fine", b"retried"]
     records = errors.read(spark, "vacancies.errors").collect()
     assert {row.record_key for row in records} == {None}
@@ -151,4 +185,13 @@ def test_each_link_ends_on_one_of_the_two_logs(spark, tmp_path):
         ("publish", "huge", "huge"): 1,
         ("parse", "broken", None): 1,
         ("parse", "absent", None): 1,
+        ("parse", "gone", None): 1,
+        ("publish", "banned", "banned"): 1,
     }
+    assert sum("against policy" in letter["error"] for letter in letters) == 1
+    assert len({row.record_offset for row in records}) == len(records)
+
+    document = json.dumps({"source": "small", "id": "absent", "url": "http://small.example/j/absent"}).encode()
+    later = ("vacancies.raw", 0, 9, STORED_AT + timedelta(1), 0, b"absent", document, None)
+    recovered = backlog(spark.createDataFrame([*records, later], VACANCY_LOG.schema)).where("recovered")
+    assert [row.url for row in recovered.collect()] == ["http://small.example/j/absent"]

@@ -2,7 +2,7 @@
 
 import bisect
 import itertools
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from statistics import fmean
 
 import pytest
@@ -106,3 +106,20 @@ def test_large_estimates_do_not_depend_on_row_order(spark, tmp_path_factory):
         estimates.append(rows_of(insights.approx_rolling_companies(spark, folder)))
         assert_close_estimates(estimates[-1], folder)
     assert estimates[0] == estimates[1]
+
+
+def test_lifetimes_allow_for_postings_that_are_still_listed(spark, folder):
+    sightings = (row for row in one_by_one.accepted(read_rows(folder, VACANCIES_RAW)) if row["bronze_kafka_timestamp"])
+    expected = []
+    for (source,), rows in grouped(sightings, "source").items():
+        seen = ([row["bronze_kafka_timestamp"].date() for row in own] for own in grouped(rows, "vacancy_id").values())
+        spans = [((max(days) - min(days)).days + 1, (date(2026, 6, 1) - max(days)).days > 14) for days in seen]
+        survival = 1.0
+        for length in sorted({days for days, _ in spans}):
+            at_risk, closed = sum(days >= length for days, _ in spans), spans.count((length, True))
+            survival *= 1 - closed / at_risk
+            expected.append(
+                {"source": source, "days_listed": length, "at_risk_count": at_risk, "closed_count": closed}
+                | {"still_listed_count": spans.count((length, False)), "survival_share": survival}
+            )
+    assert_rows(insights.vacancy_lifetimes(spark, folder), expected)
