@@ -8,10 +8,14 @@ from pyspark.sql import SparkSession
 from rolemart.session import build_session
 from rolemart.sources.scratch import scratch_scope
 from rolemart.sources.warehouse import ParquetWarehouse
-from tests.support import made_up
+from tests.support import made_up, result_columns
 from tests.support.stored import write_tables
 
 
+def pytest_configure() -> None:
+    result_columns.check_every_call()
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -30,6 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

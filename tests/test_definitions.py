@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns what that definition does."""
 
+import importlib
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from rolemart.insights import queries as insights
 from rolemart.plans import queries as plans
 from rolemart.serving import queries as serving
 from tests.support.compare import assert_rows
+from tests.support.result_columns import DECLARED
 from tests.support.stored import defined_rows
 
 DEFINED = [
@@ -25,3 +27,11 @@ def test_query_returns_its_definition(spark, folder, query):
     result, expected = query(spark, folder), defined_rows(folder, query.__name__)
     assert result.columns == list(expected[0])
     assert_rows(result, expected)
+
+
+@pytest.mark.parametrize("package", DECLARED.sections())
+def test_every_query_is_held_to_declared_columns(package):
+    module = importlib.import_module(f"rolemart.{package}.queries")
+    own = {name: value for name, value in vars(module).items() if getattr(value, "__module__", "") == module.__name__}
+    assert {name for name in own if not name.startswith("_")} == set(DECLARED[package])
+    assert all(own[name].__wrapped__ for name in DECLARED[package])
