@@ -1,10 +1,12 @@
 """The document by n-gram incidence matrix in blocks, and how common each of its columns is in the whole corpus.
 
 Row blocks are documents dealt by hash, and column blocks are ranges of n-gram hashes. A row block sends each column
-block its distinct n-grams with their counts, packed at five bytes each, and gets one byte back for each. So no n-gram
-is a hot key, however many documents hold it, and none of them ever becomes a row of its own.
+block its distinct n-grams with their counts, packed into one row at five bytes each, and gets one byte back for each.
+So no n-gram is a hot key, however many documents hold it. With so many blocks that those rows would be nearly empty,
+beyond some 30 GB of text, the n-grams travel in several hops instead, and are packed anew at each.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -20,6 +22,12 @@ from rolemart.llm.words import from_utf8, to_utf8
 _BLOCK_BYTES = 4 << 20
 # What a document counts for in a block besides its text.
 _ROW_BYTES = 64
+# A block sends its n-grams to at most this many others.
+_MOST_FAN_OUT = 8192
+# The count that each commonness stands for. Whole numbers add up alike in any order, so a repeated task agrees.
+_COUNTS = np.rint(np.exp2(np.arange(256) / 8))
+_QUESTIONS = "from_block long, to_block long, grams binary, counts binary"
+_ANSWERS = "from_block long, to_block long, commonness binary"
 
 
 class Incidence(NamedTuple):
@@ -49,39 +57,78 @@ def map_with_commonness(
     the n-gram, and is 0 only if no other row does. The rare n-grams that are counted together look more common.
     """
     size = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
-    blocks = max(shuffle_partitions(docs), -(-size // _BLOCK_BYTES))
+    route = _Route.among(max(shuffle_partitions(docs), -(-size // _BLOCK_BYTES)))
 
     def ask(rows: pa.Table) -> pa.Table:
         incidence = incidence_of(rows["text"])
-        column_block = ((incidence.grams >> np.uint64(32)).view(np.int64) * blocks) >> 32
-        offsets = run_offsets(column_block)
+        return route.questions(0, rows["row_block"][0].as_py(), incidence.grams, np.bincount(incidence.column))
+
+    rows = docs.select(*(value.alias(name) for name, value in document_key().items()), "text")
+    row_blocks = rows.withColumn("row_block", F.pmod(F.xxhash64(*document_key()), route.blocks)).groupBy("row_block")
+    answers = _answers(row_blocks.applyInArrow(ask, _QUESTIONS), route, hop=0).groupBy("from_block")
+    return row_blocks.cogroup(answers).applyInArrow(lambda block, replies: finish(block, _joined(replies)), schema)
+
+
+class _Route(NamedTuple):
+    """Block numbers have ``hops`` digits to the base ``fan_out``. Each hop sets one to that of the n-gram's block."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def among(cls, least_blocks: int) -> "_Route":
+        hops = max(1, math.ceil(math.log(least_blocks, _MOST_FAN_OUT)))
+        return cls(math.ceil(least_blocks ** (1 / hops)), hops)
+
+    @property
+    def blocks(self) -> int:
+        return self.fan_out**self.hops
+
+    def hash_type(self, hop: int) -> type:
+        """Within its column block, half of an n-gram's hash is enough to tell it from the others."""
+        return np.uint32 if hop == self.hops - 1 else np.uint64
+
+    def questions(self, hop: int, block: int, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        column_block = ((grams >> np.uint64(32)).view(np.int64) * self.blocks) >> 32
+        unit = self.fan_out ** (self.hops - 1 - hop)
+        offsets = run_offsets(column_block // unit)
+        digit = column_block[offsets[:-1]] // unit % self.fan_out
         return pa.table(
             {
-                "asking_block": np.full(len(offsets) - 1, rows["row_block"][0].as_py()),
-                "column_block": column_block[offsets[:-1]],
-                "grams": _packed(incidence.grams.astype(np.uint32), offsets),
-                "counts": _packed(_commonness(np.bincount(incidence.column)), offsets),
+                "from_block": np.full(len(digit), block),
+                "to_block": block + (digit - block // unit % self.fan_out) * unit,
+                "grams": _packed(grams.astype(self.hash_type(hop)), offsets),
+                "counts": _packed(_commonness(counts), offsets),
             }
         )
 
-    def answer(questions: pa.Table) -> pa.Table:
-        counts, offsets = to_utf8(questions["counts"])
-        column = np.unique(to_utf8(questions["grams"])[0].view(np.uint32), return_inverse=True)[1]
-        totals = np.bincount(column, np.exp2(np.arange(256) / 8)[counts])
-        packed = _packed(_commonness(totals)[column], offsets)
-        return questions.select(["asking_block", "column_block"]).append_column("answer", packed)
 
-    def answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(rows, to_utf8(answers.sort_by("column_block")["answer"])[0])
+def _answers(questions: DataFrame, route: _Route, hop: int) -> DataFrame:
+    """For each question the commonness of its n-grams. A block on the way adds up what it is asked and asks on."""
 
-    rows = docs.select(*(value.alias(name) for name, value in document_key().items()), "text")
-    row_blocks = rows.withColumn("row_block", F.pmod(F.xxhash64("doc_id", "text_hash"), blocks)).groupBy("row_block")
-    answers = (
-        row_blocks.applyInArrow(ask, "asking_block long, column_block long, grams binary, counts binary")
-        .groupBy("column_block")
-        .applyInArrow(answer, "asking_block long, column_block long, answer binary")
-    )
-    return row_blocks.cogroup(answers.groupBy("asking_block")).applyInArrow(answered, schema)
+    def summed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        grams, place = np.unique(to_utf8(asked["grams"])[0].view(route.hash_type(hop)), return_inverse=True)
+        return grams, np.bincount(place, _COUNTS[to_utf8(asked["counts"])[0]]), place
+
+    def answer(asked: pa.Table, replies: pa.Table | None) -> pa.Table:
+        _, totals, place = summed(asked)
+        commonness = _commonness(totals) if replies is None else _joined(replies)
+        packed = _packed(commonness[place], to_utf8(asked["counts"])[1])
+        return asked.select(["from_block", "to_block"]).append_column("commonness", packed)
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        return route.questions(hop + 1, asked["to_block"][0].as_py(), *summed(asked)[:2])
+
+    blocks = questions.groupBy("to_block")
+    if hop == route.hops - 1:
+        return blocks.applyInArrow(lambda asked: answer(asked, None), _ANSWERS)
+    replies = _answers(blocks.applyInArrow(ask_on, _QUESTIONS), route, hop + 1)
+    return blocks.cogroup(replies.groupBy("from_block")).applyInArrow(answer, _ANSWERS)
+
+
+def _joined(replies: pa.Table) -> np.ndarray:
+    """The answers to all questions of one block, in the order of its n-grams."""
+    return to_utf8(replies.sort_by("to_block")["commonness"])[0]
 
 
 def _commonness(counts: np.ndarray) -> np.ndarray:
