@@ -30,10 +30,10 @@ def mix_sources(
 ) -> DataFrame:
     """Place documents in a stream in which each ``source`` has its share of the whole-number ``weights``.
 
-    Adds ``epoch``, ``block_no`` within the source, that block's ``release``, ``deadline`` and ``slot``, and the
-    character ``position`` in the stream, which orders the rows. The stream ends when a source would have to be read
-    more than ``epochs`` times. A document has a row for each time that it is read; one that the stream doesn't reach,
-    or whose source has no weight, has a single row with nulls in all added columns.
+    Adds the source's ``target_share``, the ``epoch``, the ``block_no`` within the source, that block's ``release``,
+    ``deadline`` and ``slot``, and the character ``position`` in the stream, which orders the rows. The stream ends when
+    a source would have to be read more than ``epochs`` times. A document has a row for each time that it is read; one
+    that the stream doesn't reach, or whose source has no weight, has a single row with nulls in all added columns.
 
     A document belongs to the block in which it starts, and a long one uses up the following blocks too. A null or
     empty text counts as one character. Null is a source like any other, and repeated rows are separate documents.
@@ -79,6 +79,7 @@ def mix_sources(
         .where(f"slot < {end} OR epoch = 0")
     )
     results = {
+        "target_share": f"weight / {period}",
         "epoch": "epoch",
         "block_no": "block_no",
         "release": f"block_no * {period} DIV weight",

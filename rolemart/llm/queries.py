@@ -23,17 +23,13 @@ def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of SentencePiece tokens, with digests of the ids and of the text that they decode to."""
-    return with_token_digests(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text", "token_ids")
-
-
-def with_token_digests(docs: DataFrame) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and the SHA-256 of the ids in decimal with spaces and of the decoded text."""
-    digests = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return pieces.encode(docs, pieces.PieceModel.load(), with_decoded=True).withColumns(digests).drop("decoded")
+    encoded = pieces.encode(read_table(spark, folder, "documents"), pieces.PieceModel.load(), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ SCHEMAS = {
     queries.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
     queries.passage_dedup: "doc_id:bigint,text:string,removed_words:bigint,"
     "passages:array<struct<start_word:int,end_word:int,source_id:bigint>>",
-    queries.source_mix: "doc_id:bigint,source:string,epoch:int,block_no:bigint,release:bigint,deadline:bigint,"
-    "slot:bigint,position:bigint,selected:boolean",
+    queries.source_mix: "doc_id:bigint,source:string,target_share:double,epoch:int,block_no:bigint,release:bigint,"
+    "deadline:bigint,slot:bigint,position:bigint,selected:boolean",
     queries.shuffled_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
     "grown_shard:int,row_no:bigint",
     queries.licence_scan: "doc_id:bigint,licence:string,dice:double,"
