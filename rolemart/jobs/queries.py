@@ -189,8 +189,9 @@ def erase_company(spark: SparkSession, folder: str, source: str = "orla_jobs", i
     deleted = {table.name: count for table, count in erase_companies(warehouse, company_keys).items()}
     counts = F.map_from_arrays(F.lit(list(deleted)), F.lit(list(deleted.values())).cast("array<long>"))
     sizes = table_sizes(warehouse, [tables.VACANCIES_RAW, *silver, *tables.GOLD_TABLES])
-    deleted_count = F.try_element_at(counts, "table_name").alias("deleted_count")
-    postings = F.expr("IF(layer = 'gold', vacancies_total, NULL) AS vacancies_total")
+    is_gold = F.col("layer") == "gold"
+    deleted_count = F.when(~is_gold, F.zeroifnull(F.try_element_at(counts, "table_name"))).alias("deleted_count")
+    postings = F.when(is_gold, F.col("vacancies_total")).alias("vacancies_total")
     return sizes.select("layer", "table_name", "row_count", deleted_count, postings)
 
 
