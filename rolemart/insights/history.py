@@ -82,5 +82,5 @@ def lifetimes(bronze: DataFrame, today: date, silent_days: int = 14) -> DataFram
     of_source = Window.partitionBy("source")
     at_risk = F.sum(F.expr("closed_count + still_listed_count")).over(of_source.orderBy(F.desc("days_listed")))
     survival = F.product(F.expr("1 - closed_count / at_risk_count")).over(of_source.orderBy("days_listed"))
-    curve = lengths.withColumn("at_risk_count", at_risk).withColumn("survival_share", survival)
-    return curve.select("source", "days_listed", "at_risk_count", "closed_count", "still_listed_count", "survival_share")
+    counts = at_risk.alias("at_risk_count"), "closed_count", "still_listed_count"
+    return lengths.select("source", "days_listed", *counts).withColumn("survival_share", survival)

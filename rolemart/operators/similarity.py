@@ -110,7 +110,7 @@ class NearestSets:
         return join_summary(lookups, never_broadcast(listed), ["subset"]).drop("subset")
 
     def _by_rare_pairs(self, probes: DataFrame, candidates: DataFrame, listed: bool) -> DataFrame:
-        """Matches in which either set is long and that may reach the probe's ``floor``: all, or those on short lists."""
+        """Matches in which either set is long and that may reach the probe's ``floor``: all, or the short-listed."""
         return (
             self._hopeful_pairs(probes, candidates, listed)
             .join(probes.selectExpr("content", "size AS probe_size", "codes AS probe_codes"), "content")

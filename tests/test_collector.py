@@ -136,7 +136,8 @@ def test_postings_over_the_limit_become_dead_letters(spark, folder, outcomes):
 
 
 def test_a_log_that_takes_nothing_fails_the_job(spark, tmp_path):
-    records = spark.createDataFrame([("t", 0, n, None, -1, b"banned", b"", None) for n in range(18)], VACANCY_LOG.schema)
+    banned = [("t", 0, n, None, -1, b"banned", b"", None) for n in range(18)]
+    records = spark.createDataFrame(banned, VACANCY_LOG.schema)
     (tmp_path / "file").touch()
     with pytest.raises(Exception, match="not a directory|Mkdirs"):
         ParquetLog(f"{tmp_path}/file/log").publish(records)
