@@ -40,7 +40,8 @@ def test_code_switched_text_is_labelled_word_by_word(spark):
     useless = [(None, "ka"), ("123", "xx"), ("kaka", None), taught[0]]
     model = language.fit_languages(spark.createDataFrame(taught + useless, "text string, lang string"))
     mixed = f"{speech('ka', 'a', 10)} 42 {speech('же', 'b', 30).upper()}, {speech('ka', 'c', 10)}"
-    texts = [mixed, speech("ka", "d", 10_000) + " " + speech("же", "e", 90_000), None, "", "12 ?! 😀", "x" * 100_000]
+    book = speech("ka", "d", 10_000) + " " + speech("же", "e", 90_000)
+    texts = [mixed, book, None, "", "12 ?! 😀", "x" * 100_000]
     docs = with_clashes(documents(spark, enumerate(texts)), "score", "result")
     switched, long, *letterless, strange = language.identify_languages(docs, model).collect()
 

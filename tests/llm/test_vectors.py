@@ -66,7 +66,8 @@ def test_vector_classes_equal_those_of_all_pairs(spark, many_tasks):
     draw = np.random.default_rng(0)
     base = draw.standard_normal((60, 16))
     crowd = base[0] + 0.25 * draw.standard_normal((80, 16))
-    linkable = np.vstack([base, 7 * turned(base[:30], 0.901, draw), turned(base[30:], 0.899, draw), crowd, base[[1] * 9]])
+    just_in, just_out = turned(base[:30], 0.901, draw), turned(base[30:], 0.899, draw)
+    linkable = np.vstack([base, 7 * just_in, just_out, crowd, base[[1] * 9]])
     vectors = [*linkable[:-1], linkable[-1] * 2.0**900, *[*UNUSABLE, [], [0.0] * 16] * 2]
     ids = [5, 5, None, *range(3, len(vectors))]
     unit = linkable / np.linalg.norm(linkable, axis=1, keepdims=True)
