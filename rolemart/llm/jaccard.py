@@ -14,6 +14,8 @@ its links takes all of them. Where only the classes are wanted, such a crowd is
 and the pairs within it are skipped.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 import numpy as np
@@ -26,10 +28,10 @@ from rolemart.llm.incidence import Incidence, map_with_commonness
 from rolemart.llm.links import LINK_SUMMARY, linked_components, summarise_links, with_classes
 from rolemart.llm.ragged import from_lists, offsets_of, owners, ranges, scramble, slices_of, to_lists
 from rolemart.llm.words import gram_hashes, split_words
-from rolemart.operators.joins import never_broadcast
+from rolemart.operators.joins import join_summary, never_broadcast
 from rolemart.operators.ranking import top_per_key
 from rolemart.operators.stacking import stacked
-from rolemart.sources.scratch import materialize, materialize_counting
+from rolemart.sources.scratch import materialize, materialize_counting, staged
 
 # A block of the product has at most this many entries besides those of its last row.
 _BLOCK_ENTRIES = 1 << 19
@@ -53,8 +55,8 @@ def jaccard_classes(
     rows link if their similarity is at the threshold or above, and ``component_id`` is the smallest id that links lead
     to. Repeated rows link like any copies, and so do rows with a null id, which is never the smallest.
     """
-    classes = _classes(docs, shingle_words, threshold, block_rows, count_links=True)
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    with _classes(docs, shingle_words, threshold, block_rows, count_links=True) as classes:
+        return materialize(classes.select("doc_id", "n_shingles", "component_id", "n_links"))
 
 
 def drop_near_duplicates(
@@ -65,20 +67,28 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows without words are each a class of their own, so they all stay.
     """
     key = list(document_key())
-    linked = _classes(docs, shingle_words, threshold, block_rows, count_links=False).where("n_links > 0")
-    linked = materialize(linked.select("component", *key))
+    with _classes(docs, shingle_words, threshold, block_rows, count_links=False) as classes:
+        linked = materialize(classes.where("n_links > 0").select("component", *key))
     firsts = materialize(top_per_key(linked, ["component"], key, 1))
     keyed = set_aside(docs, **document_key())
     kept = top_per_key(split_by_key(keyed, firsts)[0], key, key, 1).drop("row_no")
     return restored(split_by_key(keyed, linked)[1].unionByName(kept), docs)
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_rows: int, count_links: bool) -> DataFrame:
-    """Without ``count_links``, ``n_links`` only tells whether a row has any."""
+@contextmanager
+def _classes(
+    docs: DataFrame, shingle_words: int, threshold: float, block_rows: int, count_links: bool
+) -> Iterator[DataFrame]:
+    """Each row's class, for as long as the matrix is staged. Without ``count_links``, ``n_links`` may be too low."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
-    rows = materialize(_reduced_rows(docs, shingle_words, least))
+    with staged(_reduced_rows(docs, shingle_words, least)) as rows:
+        summaries = _link_summaries(rows, least, block_rows, count_links)
+        yield with_classes(rows.select("doc_id", "text_hash", "n_shingles", "key"), "doc_id", summaries)
+
+
+def _link_summaries(rows: DataFrame, least: Fraction, block_rows: int, count_links: bool) -> DataFrame:
     able = rows.where("key IS NOT NULL")
     columns = top_per_key(able.select("key", "n_shingles", "shared"), ["key"], ["key"], 1).drop("row_no")
 
@@ -92,8 +102,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_rows:
         summaries.append(materialize(multiplied(pivot_members)))
         crowds = linked_components(summaries[0]).toDF("key", "crowd")
         sets = _in_blocks(sets.drop("crowd").join(crowds, "key", "left"), block_rows)
-    summaries.append(multiplied(_tile_members(sets, least)))
-    return with_classes(rows.select("doc_id", "text_hash", "n_shingles", "key"), "doc_id", stacked(summaries))
+    return stacked([*summaries, multiplied(_tile_members(sets, least))])
 
 
 def _reduced_rows(docs: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
@@ -163,9 +172,11 @@ def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
     own = entries.groupBy("gram", "crowd", "block", "lane").agg(F.bit_or("bit").alias("bits"), *sizes)
     other = entries.groupBy("gram", "crowd", "block").agg(F.count("*"), *sizes)
     other = other.toDF("gram", "other_crowd", "other_block", "holders", "other_smallest", "other_largest")
+    crowds = never_broadcast(other.select("gram", "other_crowd").distinct())
+    strangers = own.join(crowds, "gram").where("(crowd = other_crowd) IS NOT TRUE")
     visits = (
-        own.join(never_broadcast(other), "gram")
-        .where("(other_block != block OR holders > 1) AND (crowd = other_crowd) IS NOT TRUE")
+        join_summary(strangers, never_broadcast(other), ["gram", "other_crowd"])
+        .where("other_block != block OR holders > 1")
         .where(F.col("other_largest") * least.denominator >= F.col("smallest") * least.numerator)
         .where(F.col("largest") * least.denominator >= F.col("other_smallest") * least.numerator)
         .groupBy("block", "lane", "other_block")

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rolemart.llm import jaccard, queries
+from rolemart.llm import frames, jaccard, queries
 from tests.llm.corpus import ODD_TEXTS, classes, documents, edited, prose, shingles, with_clashes
 
 
@@ -54,7 +54,8 @@ def test_sample_documents_equal_brute_force(spark, sample_folder):
     assert Counter(map(tuple, queries.shingle_classes(spark, sample_folder).collect())) == expected
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_also_with_too_many_keys_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_MOST_BROADCAST_KEYS", 0)
     text = prose("kept", 100)
     rows = [(4, edited(text, 1, 0)), (2, text), (2, text), (None, text), (3, "unique"), (7, None), (8, None), (9, "")]
     docs = with_clashes(documents(spark, rows), "component", "text_hash", "wanted_id")
