@@ -20,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolemart.llm.frames import document_key, restored, set_aside, split_by_key
@@ -30,6 +30,7 @@ from rolemart.llm.ragged import from_lists, offsets_of, owners, ranges, scramble
 from rolemart.llm.words import gram_hashes, split_words
 from rolemart.operators.joins import join_summary, never_broadcast
 from rolemart.operators.ranking import top_per_key
+from rolemart.operators.running import Fold, with_even_blocks, with_running
 from rolemart.operators.stacking import stacked
 from rolemart.sources.scratch import materialize, materialize_counting, staged
 
@@ -101,7 +102,7 @@ def _link_summaries(rows: DataFrame, least: Fraction, block_rows: int, count_lin
     if not count_links and (pivot_members := _pivot_members(sets)) is not None:
         summaries.append(materialize(multiplied(pivot_members)))
         crowds = linked_components(summaries[0]).toDF("key", "crowd")
-        sets = _in_blocks(sets.drop("crowd").join(crowds, "key", "left"), block_rows)
+        sets = _in_blocks(sets.select(distinct.columns).join(crowds, "key", "left"), block_rows)
     return stacked([*summaries, multiplied(_tile_members(sets, least))])
 
 
@@ -151,15 +152,10 @@ def _set_digests(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 def _in_blocks(sets: DataFrame, block_rows: int) -> DataFrame:
     """Give each set its ``block``, and a ``bit`` of its own in a ``lane`` of up to 64 neighbours."""
     seats = F.ceil(F.col("n_shingles") / (_BLOCK_ENTRIES // block_rows))
-    taken = F.sum(seats).over(Window.partitionBy("range").orderBy("crowd", "anchor", "key")) - seats
-    return materialize(
-        sets.repartitionByRange("crowd", "anchor", "key")
-        .withColumn("range", F.spark_partition_id().cast("long"))
-        .withColumn("seat", F.shiftleft("range", 36) + taken)
-        .withColumns({"block": F.expr(f"seat DIV {block_rows:d}"), "lane": F.expr("seat DIV 64")})
-        .withColumn("bit", F.expr("shiftleft(1L, int(seat % 64))"))
-        .drop("range", "seat")
-    )
+    order = ["crowd", "anchor", "key"]
+    seated = with_running(with_even_blocks(sets, [], order), [], order, seat=Fold(F.sum, seats)).fillna(0, ["seat"])
+    places = f"seat DIV {block_rows:d} AS block", "seat DIV 64 AS lane", "shiftleft(1L, int(seat % 64)) AS bit"
+    return materialize(seated.selectExpr("* EXCEPT (seat)", *places))
 
 
 def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
