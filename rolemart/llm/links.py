@@ -35,7 +35,7 @@ def summarise_links(items: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.
 
 def linked_components(summaries: DataFrame) -> DataFrame:
     """Each linked ``key`` with its ``component``, named after one of its keys."""
-    edges = summaries.where("key != piece").selectExpr("key AS vertex", "piece AS neighbour")
+    edges = summaries.where("key != piece").selectExpr("key AS vertex", "piece AS neighbour").distinct()
     return connected_components(edges).withColumnRenamed("vertex", "key")
 
 
