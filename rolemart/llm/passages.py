@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 from rolemart.llm.chaining import aligned_passages, best_chains
 from rolemart.llm.frames import document_key, over_texts, restored, set_aside, split_by_key
 from rolemart.llm.incidence import Incidence, map_with_commonness
-from rolemart.llm.ragged import from_lists, list_offsets, offsets_of, owners, ranges, slices_of, to_lists, to_structs
+from rolemart.llm.ragged import (
+    from_lists,
+    list_offsets,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    slices_of,
+    to_lists,
+    to_structs,
+)
 from rolemart.llm.words import gram_hashes, split_words
 from rolemart.operators.joins import join_summary, never_broadcast
 from rolemart.sources.scratch import materialize
@@ -77,7 +87,7 @@ def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> Dat
 
     uncut = aligned.select(*_KEY, F.inline("uncut"))
     suspect = uncut.join(never_broadcast(uncut.where("borrowed").select("seed")), "seed", "semi")
-    whole = f"array(struct(position, position + {repeats.min_words}, source_id))"
+    whole = f"transform(positions, position -> struct(position, position + {repeats.min_words}, source_id))"
     exact = _matched_to_first(materialize(suspect)).select(*_KEY, F.expr(whole).cast(_PASSAGES).alias("passages"))
     return (
         aligned.select(*_KEY, "passages")
@@ -106,12 +116,12 @@ def _seeded(docs: DataFrame, repeats: Repeats) -> DataFrame:
         columns = {
             **{name: block[name] for name in _KEY},
             "codes": to_lists(hashes.astype(np.int32), words.offsets),
-            "seeds": to_lists(to_structs(seed=seeds[shared].view(np.int64), position=positions[shared]), shared_offsets),
+            "seeds": _by_seed(seeds[shared], positions[shared], shared_offsets),
         }
         distinct = np.unique(np.column_stack([block[name] for name in _KEY]), axis=0, return_index=True)[1]
         return pa.table(columns).take(distinct[np.diff(shared_offsets)[distinct] > 0])
 
-    schema = "doc_id long, text_hash int, codes array<int>, seeds array<struct<seed long, position int>>"
+    schema = "doc_id long, text_hash int, codes array<int>, seeds array<struct<seed long, positions array<int>>>"
     return map_with_commonness(docs, incidence_of, keep_shared, schema)
 
 
@@ -129,7 +139,7 @@ def _minimizers(words: np.ndarray, offsets: np.ndarray, repeats: Repeats) -> tup
         chosen[shift] |= opens_window & (grams[shift] == lowest)
     chosen = np.flatnonzero(chosen)
     seed_offsets = np.searchsorted(chosen, gram_offsets)
-    return grams[chosen], (chosen - gram_offsets[owners(seed_offsets)]).astype(np.int32), seed_offsets
+    return grams[chosen], chosen - gram_offsets[owners(seed_offsets)], seed_offsets
 
 
 def _in_company(places: np.ndarray, repeats: Repeats) -> np.ndarray:
@@ -138,11 +148,22 @@ def _in_company(places: np.ndarray, repeats: Repeats) -> np.ndarray:
     return np.repeat(places[stretches[1:] - 1] - places[stretches[:-1]] >= repeats.seed_words, np.diff(stretches))
 
 
+def _by_seed(seeds: np.ndarray, positions: np.ndarray, offsets: np.ndarray, **marks: np.ndarray) -> pa.ListArray:
+    """Each text's distinct seeds with their ``positions``, so that a text that repeats itself makes few rows."""
+    order = np.lexsort((seeds, owners(offsets)))
+    runs = run_offsets(owners(offsets), seeds[order])
+    first = order[runs[:-1]]
+    fields = {"seed": seeds[first].view(np.int64), "positions": to_lists(positions[order].astype(np.int32), runs)}
+    fields |= {name: values[first] for name, values in marks.items()}
+    return to_lists(to_structs(**fields), np.searchsorted(runs, offsets))
+
+
 def _matched_to_first(seeds: DataFrame) -> DataFrame:
-    """The occurrences of seeds that an earlier document has, each with the place of the very first."""
-    first = seeds.groupBy("seed").agg(F.min(F.struct(*_KEY, "position")).alias("first"))
+    """The seeds that an earlier document has, each with the place of its very first occurrence."""
+    first = seeds.groupBy("seed").agg(F.min(F.struct(*_KEY, F.col("positions")[0])).alias("first"))
     first = first.select("seed", "first.*").toDF("seed", "source_id", "source_hash", "source_position")
-    return join_summary(seeds, never_broadcast(first), ["seed"]).where("source_id != doc_id OR source_hash != text_hash")
+    matches = join_summary(seeds, never_broadcast(first), ["seed"])
+    return matches.where("source_id != doc_id OR source_hash != text_hash")
 
 
 def _chained(matches: DataFrame, seeded: DataFrame, repeats: Repeats) -> DataFrame:
@@ -165,10 +186,11 @@ def _chained(matches: DataFrame, seeded: DataFrame, repeats: Repeats) -> DataFra
         'source_positions', transform(chain.source_positions, position -> position - {start}),
         'excerpt', slice(codes, {start} + 1, element_at(chain.source_positions, -1) + {repeats.min_words} - {start})
     ))"""
+    anchors = F.expr("transform(positions, at -> named_struct('position', at, 'source_position', source_position))")
     # A document has at most one match at each position, which bounds all lists here by its length.
     return (
         matches.groupBy(*_KEY, "source_id", "source_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "source_position"))).alias("anchors"))
+        .agg(F.sort_array(F.flatten(F.collect_list(anchors))).alias("anchors"))
         .withColumn("chains", chains_of("anchors.position", "anchors.source_position"))
         .withColumn("borrowed", F.col("anchors.position"))
         .join(
@@ -192,9 +214,9 @@ def _aligned(seeded: DataFrame, chained: DataFrame, repeats: Repeats) -> DataFra
                 results = {"passages": pa.array(passages, _ARROW_PASSAGES), "uncut": _uncut(rows, passages, repeats)}
                 yield pa.record_batch({name: rows[name] for name in _KEY} | results)
 
-    uncut = "array<struct<seed long, position int, borrowed boolean>>"
+    uncut = "array<struct<seed long, positions array<int>, borrowed boolean>>"
     return (
-        seeded.select(*_KEY, "codes", F.col("seeds.position").alias("shared"))
+        seeded.select(*_KEY, "codes", F.flatten("seeds.positions").alias("shared"))
         .join(never_broadcast(chained), _KEY, "left")
         .mapInArrow(align, f"doc_id long, text_hash int, passages {_PASSAGES}, uncut {uncut}")
     )
@@ -239,12 +261,9 @@ def _uncut(rows: pa.RecordBatch, passages: list[list[tuple[int, int, int]]], rep
     starts = ranges(offsets[:-1], np.diff(offsets) - repeats.min_words + 1)
     starts = starts[none_within(is_cut, repeats.min_words)[starts] & seeded_throughout("shared")[starts]]
     start_offsets = np.searchsorted(starts, offsets)
-    stretches = to_structs(
-        seed=gram_hashes(codes.view(np.uint32), offsets[[0, -1]], repeats.min_words)[0][starts].view(np.int64),
-        position=(starts - offsets[owners(start_offsets)]).astype(np.int32),
-        borrowed=seeded_throughout("borrowed")[starts],
-    )
-    return to_lists(stretches, start_offsets)
+    seeds = gram_hashes(codes.view(np.uint32), offsets[[0, -1]], repeats.min_words)[0][starts]
+    positions = starts - offsets[owners(start_offsets)]
+    return _by_seed(seeds, positions, start_offsets, borrowed=seeded_throughout("borrowed")[starts])
 
 
 def _without(texts: pa.Array, passage_lists: pa.Array) -> pa.StructArray:

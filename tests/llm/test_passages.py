@@ -26,6 +26,8 @@ CASES = {
     "whole again": prose(16, 20) + SPLIT + prose(17, 20),
     "stutter": ["la"] * 70 + prose(18, 10),
     "stutter again": prose(19, 10) + ["la"] * 200,
+    "refrain": prose(21, 10) + ["tra", "la", "li"] * 20,
+    "refrain again": ["la", "li", "tra"] * 300 + prose(22, 10),
     "huge": prose("huge", 100_000),
     "huge again": prose(20, 5) + prose("huge", 100_000),
     **{f"crowd {number}": prose(("own", number), 15) + PASSAGE for number in range(60)},
@@ -53,6 +55,7 @@ def result_of(cut: list, name: str):
         ("new middle", prose(10, 25)),
         ("whole again", prose(16, 20) + prose(17, 20)),
         ("stutter again", prose(19, 10)),
+        ("refrain again", prose(22, 10)),
         ("huge again", prose(20, 5)),
         *((f"crowd {number}", prose(("own", number), 15)) for number in (0, 59)),
     ],
