@@ -33,7 +33,7 @@ from rolemart.llm.ragged import (
 )
 from rolemart.llm.words import gram_hashes, split_words
 from rolemart.operators.joins import join_summary, never_broadcast
-from rolemart.sources.scratch import materialize
+from rolemart.sources.scratch import materialize, staged
 
 _KEY = ["doc_id", "text_hash"]
 _PASSAGES = "array<struct<start_word int, end_word int, source_id long>>"
@@ -70,7 +70,7 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
     A row with a null id or text is left as it is. Rows equal in id and text are one document and get the same result;
     different texts under one id are ordered by their hashes. Other columns pass through unless a result has their name.
     """
-    found = materialize(find_repeated_passages(docs, repeats))
+    found = find_repeated_passages(docs, repeats)
     touched, untouched = split_by_key(set_aside(docs, **document_key(), text=F.col("text")), found)
     cut = over_texts(_without, f"text string, removed_words long, passages {_PASSAGES}", "passages")
     touched = touched.join(found, _KEY).withColumn("cut", cut).drop("text", "passages")
@@ -81,21 +81,20 @@ def remove_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> D
 
 def find_repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The ``document_key`` of each document that has repeated ``passages``, and those in order. They may overlap."""
-    seeded = materialize(_seeded(docs.where("doc_id IS NOT NULL"), repeats))
-    matches = _matched_to_first(seeded.select(*_KEY, F.inline("seeds")))
-    aligned = materialize(_aligned(seeded, _chained(matches, seeded, repeats), repeats))
+    with staged(_seeded(docs.where("doc_id IS NOT NULL"), repeats)) as seeded:
+        matches = _matched_to_first(seeded.select(*_KEY, F.inline("seeds")))
+        with staged(_aligned(seeded, _chained(matches, seeded, repeats), repeats)) as aligned:
+            found = aligned.select(*_KEY, "passages").unionByName(_still_whole(aligned, repeats))
+            in_order = F.sort_array(F.flatten(F.collect_list("passages"))).alias("passages")
+            return materialize(found.where("size(passages) > 0").groupBy(*_KEY).agg(in_order))
 
+
+def _still_whole(aligned: DataFrame, repeats: Repeats) -> DataFrame:
+    """The uncut stretches that an earlier document has word for word, as further ``passages``."""
     uncut = aligned.select(*_KEY, F.inline("uncut"))
     suspect = uncut.join(never_broadcast(uncut.where("borrowed").select("seed")), "seed", "semi")
     whole = f"transform(positions, position -> struct(position, position + {repeats.min_words}, source_id))"
-    exact = _matched_to_first(materialize(suspect)).select(*_KEY, F.expr(whole).cast(_PASSAGES).alias("passages"))
-    return (
-        aligned.select(*_KEY, "passages")
-        .where("size(passages) > 0")
-        .unionByName(exact)
-        .groupBy(*_KEY)
-        .agg(F.sort_array(F.flatten(F.collect_list("passages"))).alias("passages"))
-    )
+    return _matched_to_first(materialize(suspect)).select(*_KEY, F.expr(whole).cast(_PASSAGES).alias("passages"))
 
 
 def _seeded(docs: DataFrame, repeats: Repeats) -> DataFrame:
