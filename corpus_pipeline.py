@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources fairly, leaving out what the largest have beyond their share. No document is repeated.
 
-    Rows come in the order of the stream. Null is a source like any other.
+    Rows come in the order of the stream, so each file that they are written to is a fair stretch of it. Null is a
+    source like any other.
     """
     return mixing.in_mixed_order(docs, mixing.capped_weights(docs, queries.SOURCE_CEILING))
 

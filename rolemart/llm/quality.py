@@ -45,7 +45,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000, seed: int = 0) -> RuleEnsemble:
     """Learn rules from ``labels`` (``doc_id``, ``quality``), of which at most ``sample_size`` are drawn by hash.
 
-    Only their statistics reach the driver. Labels other than 0 and 1, and those without a document, are ignored.
+    Only their statistics are collected. Labels other than 0 and 1, and those without a document, are ignored.
     Repeated labels count once; contradicting ones both count.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")

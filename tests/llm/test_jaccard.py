@@ -7,6 +7,8 @@ import pytest
 
 from rolemart.llm import frames, jaccard, queries
 from tests.llm.corpus import ODD_TEXTS, classes, documents, edited, prose, shingles, with_clashes
+from tests.support.compare import assert_rows
+from tests.support.stored import defined_rows
 
 
 def brute_force(rows, n: int, percent: int) -> Counter:
@@ -49,9 +51,8 @@ def test_classes_equal_those_of_all_pairs(corpus, many_tasks, n, percent, block_
     assert Counter(map(tuple, found.collect())) == brute_force(corpus.collect(), n, percent)
 
 
-def test_sample_documents_equal_brute_force(spark, sample_folder):
-    expected = brute_force(queries.read_table(spark, sample_folder, "documents").collect(), 3, 90)
-    assert Counter(map(tuple, queries.shingle_classes(spark, sample_folder).collect())) == expected
+def test_sample_classes_equal_their_definition(spark, sample_folder):
+    assert_rows(queries.shingle_classes(spark, sample_folder), defined_rows(sample_folder, "shingle_classes"))
 
 
 def test_one_row_of_each_class_stays_also_with_too_many_keys_to_broadcast(spark, monkeypatch):

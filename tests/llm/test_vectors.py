@@ -8,6 +8,8 @@ from rolemart.llm import queries
 from rolemart.llm.search import SortedLists, quantised, top_k_search
 from rolemart.llm.vector_dedup import HashTables, near_duplicate_vectors
 from tests.llm.corpus import classes, with_clashes
+from tests.support.compare import assert_rows
+from tests.support.stored import defined_rows
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
 
@@ -50,9 +52,8 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, many_tasks, k,
     assert sorted(found.collect()) == best_by_brute_force(table.collect(), 3, k)
 
 
-def test_sample_search_equals_brute_force(spark, sample_folder):
-    expected = best_by_brute_force(queries.read_table(spark, sample_folder, "embeddings").collect(), 50, 5)
-    assert sorted(queries.nearest_vectors(spark, sample_folder).collect()) == expected
+def test_sample_search_equals_its_definition(spark, sample_folder):
+    assert_rows(queries.nearest_vectors(spark, sample_folder), defined_rows(sample_folder, "nearest_vectors"))
 
 
 def test_reading_stops_once_outsiders_cannot_qualify():
