@@ -135,8 +135,9 @@ def test_postings_over_the_limit_become_dead_letters(spark, folder, outcomes):
     assert_rows(jobs.publish_dead_letters(spark, folder, limit).withColumn("error", F.expr("error != ''")), expected)
 
 
-def test_a_log_that_takes_nothing_fails_the_job(spark, tmp_path):
-    banned = [("t", 0, n, None, -1, b"banned", b"", None) for n in range(18)]
+def test_a_log_that_takes_nothing_fails_the_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rolemart.sources.log._REFUSALS_OF_A_DEAD_LOG", 1)
+    banned = [("t", 0, n, None, -1, b"banned", b"", None) for n in range(3)]
     records = spark.createDataFrame(banned, VACANCY_LOG.schema)
     (tmp_path / "file").touch()
     with pytest.raises(Exception, match="not a directory|Mkdirs"):
