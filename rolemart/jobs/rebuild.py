@@ -1,13 +1,14 @@
 """Rebuilding a layer from the one below it."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from rolemart.functions import literal
 from rolemart.operators.stacking import stacked
-from rolemart.plans.gold import gold_build, postings_per_row
+from rolemart.plans.gold import GoldViews, gold_build, postings_per_row
 from rolemart.plans.silver import sifted_records, table_content
 from rolemart.sources.scratch import staged
 from rolemart.sources.tables import GOLD_TABLES, SILVER_TABLES, Table, Tables
@@ -21,8 +22,8 @@ def rebuild_silver(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 
 def rebuild_gold(warehouse: Warehouse, silver: Tables, tables: Sequence[Table] = GOLD_TABLES) -> None:
-    """Replace the Gold tables by what ``silver`` holds."""
-    with gold_build(silver) as gold:
+    """Replace the Gold tables by what ``silver`` holds. Several share their scans and joins."""
+    with gold_build(silver) if len(tables) > 1 else nullcontext(GoldViews(silver)) as gold:
         warehouse.replace_all(tables, gold.read)
 
 

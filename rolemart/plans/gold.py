@@ -4,7 +4,7 @@ Pay figures are over salary midpoints. Only the salary mart keeps currencies and
 them without conversion.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import partial
 from threading import Lock
@@ -102,6 +102,24 @@ def item_labels(silver: Tables, kind: ItemKind) -> DataFrame:
     return silver.read(kind.dimension).selectExpr(kind.key, f"name AS {kind.label}")
 
 
+def vacancies_enriched(silver: Tables, read_in_part: bool = False) -> DataFrame:
+    """Every posting that has a company, with that company, its name lists and its search text.
+
+    All that is added is first gathered per posting, so the long texts cross the network only once. ``read_in_part``
+    spends an aggregation on showing Spark that no join adds rows, so that it leaves out those a reader doesn't need.
+    """
+    postings = posting_facts(silver.read(VACANCIES)).where(F.isnotnull("company_key"))
+    employers = postings.select("vacancy_uid", "company_key").join(_company_labels(silver), "company_key")
+    if read_in_part:
+        employers = employers.dropDuplicates(["vacancy_uid"])
+    wide = postings.join(employers.drop("company_key"), "vacancy_uid", "left")
+    for kind in ITEM_KINDS:
+        wide = wide.join(_name_lists(silver, kind), "vacancy_uid", "left")
+    lists = {kind.plural: f"coalesce({kind.plural}, array())" for kind in ITEM_KINDS}
+    search_text = f"lower(concat_ws(' ', {', '.join(_SEARCHED)}))"
+    return with_columns(wide, lists | {"search_text": search_text}).selectExpr(*VACANCIES_ENRICHED.content)
+
+
 def overview_daily(facts: DataFrame) -> DataFrame:
     """The market per posting date and source."""
     return market_figures(facts, ["vacancy_date", "source"]).selectExpr(*OVERVIEW_DAILY.content)
@@ -117,13 +135,15 @@ def salary_distribution(facts: DataFrame) -> DataFrame:
 class GoldViews:
     """The Gold tables as views over Silver: what the Gold job stores, computed when it is read."""
 
+    _read_in_part = True
+
     def __init__(self, silver: Tables):
         self.silver = silver
         self.spark = silver.spark
 
     def read(self, table: Table) -> DataFrame:
         builders = {
-            VACANCIES_ENRICHED: self._enriched,
+            VACANCIES_ENRICHED: partial(vacancies_enriched, self.silver, self._read_in_part),
             OVERVIEW_DAILY: lambda: overview_daily(self._facts()),
             **{kind.demand: partial(self._item_demand, kind) for kind in ITEM_KINDS},
             COMPANY_DEMAND: self._company_demand,
@@ -137,31 +157,13 @@ class GoldViews:
 
     def _mentions(self, kinds: Sequence[ItemKind]) -> DataFrame:
         """The links that agree with a posting in its whole key, each with that posting's measures."""
-        joined = all_links(self.silver, kinds).join(posting_facts(self.silver.read(VACANCIES)), list(POSTING_KEY))
+        joined = all_links(self.silver, kinds).join(self._facts(), list(POSTING_KEY))
         return joined.selectExpr("kind", "item_key", "source", *_MEASURED)
 
     def _item_figures(self, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``market_figures`` in one aggregation, which costs less than making the mentions twice would."""
         return posting_figures(mentions, keys, companies_count="count(DISTINCT company_key)")
 
-    def _unique(self, employers: DataFrame) -> DataFrame:
-        """Show Spark that the join can't add rows, so that it is left out for a reader who needs no company."""
-        return employers.dropDuplicates(["vacancy_uid"])
-
-    def _enriched(self) -> DataFrame:
-        """Every posting that has a company, with that company, its name lists and its search text.
-
-        All that is added is first gathered per posting, so the long texts cross the network only once.
-        """
-        postings = posting_facts(self.silver.read(VACANCIES)).where(F.isnotnull("company_key"))
-        employers = self._facts().select("vacancy_uid", "company_key").join(_company_labels(self.silver), "company_key")
-        wide = postings.join(self._unique(employers.drop("company_key")), "vacancy_uid", "left")
-        for kind in ITEM_KINDS:
-            wide = wide.join(_name_lists(self.silver, kind), "vacancy_uid", "left")
-        lists = {kind.plural: f"coalesce({kind.plural}, array())" for kind in ITEM_KINDS}
-        search_text = f"lower(concat_ws(' ', {', '.join(_SEARCHED)}))"
-        return with_columns(wide, lists | {"search_text": search_text}).selectExpr(*VACANCIES_ENRICHED.content)
-
     def _item_demand(self, kind: ItemKind) -> DataFrame:
         """The market per source and skill, specialization or location, with its share of the source's postings."""
         totals = self._facts().groupBy("source").agg(F.count("*").alias("source_vacancies_count"))
@@ -194,33 +196,32 @@ class GoldViews:
 
 
 class _GoldBuild(GoldViews):
-    """Views that are read whole and side by side. What they share is staged by the first that needs it."""
+    """Views that are read whole and side by side. The first mart stages the facts, with their links, for all."""
+
+    _read_in_part = False
 
     def __init__(self, silver: Tables, stages: ExitStack):
         super().__init__(silver)
         self._stages = stages
-        self._locks = {"facts": Lock(), "mentions": Lock()}
-        self._staged: dict[str, DataFrame] = {}
+        self._staging = Lock()
+        self._staged: DataFrame | None = None
 
     def _facts(self) -> DataFrame:
-        return self._shared("facts", super()._facts)
+        with self._staging:
+            if self._staged is None:
+                items = F.collect_list(F.struct("kind", "item_key")).alias("items")
+                links = all_links(self.silver).groupBy(*POSTING_KEY).agg(items)
+                linked = super()._facts().join(links, list(POSTING_KEY), "left").drop("vacancy_uid", "vacancy_id")
+                self._staged = self._stages.enter_context(staged(linked))
+            return self._staged
 
     def _mentions(self, kinds: Sequence[ItemKind]) -> DataFrame:
-        mentions = self._shared("mentions", partial(super()._mentions, ITEM_KINDS))
+        mentions = self._facts().selectExpr("inline(items)", "source", *_MEASURED)
         return mentions.where(F.col("kind").isin([kind.name for kind in kinds]))
 
     def _item_figures(self, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
         return market_figures(mentions, keys)
 
-    def _unique(self, employers: DataFrame) -> DataFrame:
-        return employers
-
-    def _shared(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._staged:
-                self._staged[name] = self._stages.enter_context(staged(rows()))
-            return self._staged[name]
-
 
 @contextmanager
 def gold_build(silver: Tables) -> Iterator[Tables]:

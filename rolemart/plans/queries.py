@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.plans import crawl, pages, payloads, silver
-from rolemart.plans.gold import GoldViews
+from rolemart.plans.gold import GoldViews, vacancies_enriched
 from rolemart.sources import tables
 from rolemart.sources.concurrency import spread
 from rolemart.sources.folder import Folder
@@ -108,7 +108,7 @@ def silver_item_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_vacancies_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Each posting with its company, name lists, date, pay and search text on one row."""
-    return _gold(spark, folder, tables.VACANCIES_ENRICHED)
+    return vacancies_enriched(Folder(spark, folder))
 
 
 def gold_overview_daily(spark: SparkSession, folder: str) -> DataFrame:

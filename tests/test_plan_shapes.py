@@ -104,17 +104,20 @@ def test_an_item_mart_joins_links_to_postings_once(spark, sample_folder, plan_of
     assert len(re.findall(r"Join \[vacancy_uid", plan_of(plans.gold_skill_demand(spark, sample_folder)))) == 1
 
 
-def test_a_gold_build_scans_the_postings_three_times(spark, odd_folder, plan_of, monkeypatch):
+def test_a_gold_build_gives_the_defined_tables_from_three_scans_of_the_postings(spark, odd_folder, plan_of, monkeypatch):
     computed = []
     monkeypatch.setattr(gold, "staged", lambda rows: computed.append(rows) or staged(rows))
     with gold.gold_build(Folder(spark, odd_folder)) as build:
         tables = [build.read(table) for table in GOLD_TABLES]
         scans = "".join(map(plan_of, computed + tables))
+        for table, rows in zip(GOLD_TABLES, tables, strict=True):
+            assert_rows(rows, defined_rows(odd_folder, f"gold_{table.name.removeprefix('vacancy_')}"))
     assert (scans.count("/vacancies.parquet"), scans.count("/vacancy_skills.parquet")) == (3, 2)
 
 
 def test_the_recent_panel_reads_only_the_links_of_its_postings(spark, sample_folder, plan_of):
-    scans = re.findall(r".*/vacancy_\w+\.parquet.*", plan_of(serving.dashboard_recent_vacancies(spark, sample_folder)))
+    plan = plan_of(serving.dashboard_recent_vacancies(spark, sample_folder))
+    scans = re.findall(r".*/vacancy_\w+\.parquet.*", plan)
     assert scans and all("In(vacancy_uid" in scan for scan in scans)
 
 
