@@ -5,8 +5,8 @@ the pruning:
 
 1. Columns with a single entry add nothing to the product. They go, and so do the rows left with too few entries.
 2. The other rows are sorted so that similar ones are close, and cut into blocks of bounded size.
-3. Two rows can only link if their sizes are close and they share one of their ``n - ceil(t * n) + 1`` rarest columns.
-   A row takes part in the product of its block with another only if that block has such a partner.
+3. Two rows can only link if they share one of their ``n - ceil(t * n) + 1`` rarest columns, early enough for their
+   sizes. A row takes part in the product of its block with another only if that block may have such a partner.
 4. Each such tile accumulates the overlap counts of its rows and keeps the pairs that reach the threshold.
 
 Every pair meets in one tile at most, and a group of near copies is spread over as many tiles as it needs. Counting
@@ -161,20 +161,24 @@ def _in_blocks(sets: DataFrame, block_rows: int) -> DataFrame:
 def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each set once for every tile in which it may have a partner outside its ``crowd``.
 
+    Sets of sizes ``m`` and ``n`` need an overlap of ``t / (1 + t) * (m + n)``, all of it from their rarest common
+    column on. So each column of a set has a ``reach``: the largest partner for which the columns left would do.
     The holders of a column meet the other blocks that have it lane by lane, as the bits of a single row.
     """
-    sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    entries = sets.withColumn("gram", F.explode("rarest"))
+    top, bottom = least.numerator, least.denominator
+    columns_left = f"(n_shingles * {top} + {bottom - 1}) DIV {bottom} + size(rarest) - 1 - place"
+    reach = F.expr(f"({columns_left}) * {top + bottom} DIV {top} - n_shingles")
+    sizes = F.min("n_shingles").alias("smallest"), F.max(reach).alias("reach")
+    entries = sets.select("*", F.posexplode("rarest").alias("place", "gram"))
     own = entries.groupBy("gram", "crowd", "block", "lane").agg(F.bit_or("bit").alias("bits"), *sizes)
     other = entries.groupBy("gram", "crowd", "block").agg(F.count("*"), *sizes)
-    other = other.toDF("gram", "other_crowd", "other_block", "holders", "other_smallest", "other_largest")
+    other = other.toDF("gram", "other_crowd", "other_block", "holders", "other_smallest", "other_reach")
     crowds = never_broadcast(other.select("gram", "other_crowd").distinct())
     strangers = own.join(crowds, "gram").where("(crowd = other_crowd) IS NOT TRUE")
     visits = (
         join_summary(strangers, never_broadcast(other), ["gram", "other_crowd"])
         .where("other_block != block OR holders > 1")
-        .where(F.col("other_largest") * least.denominator >= F.col("smallest") * least.numerator)
-        .where(F.col("largest") * least.denominator >= F.col("other_smallest") * least.numerator)
+        .where("other_smallest <= reach AND smallest <= other_reach")
         .groupBy("block", "lane", "other_block")
         .agg(F.bit_or("bits").alias("bits"))
     )

@@ -65,10 +65,11 @@ def test_one_row_of_each_class_stays_also_with_too_many_keys_to_broadcast(spark,
     assert sorted((row.doc_id, row.component) for row in kept.collect()) == [(n, "component") for n in (2, 3, 7, 8, 9)]
 
 
-def test_a_crowd_takes_few_tiles_and_loses_no_link(spark, monkeypatch):
+def test_a_crowd_and_a_template_take_few_tiles_and_lose_no_link(spark, monkeypatch):
     crowd = [edited(prose("crowd", 200), 1, number) for number in range(400)]
     strays = [edited(crowd[number], number, -number) for number in range(12)]
-    docs, members, in_tiles = documents(spark, enumerate(crowd + strays)), [], jaccard._in_tiles
+    templated = [prose("template", 89) + prose(number, 15 if number % 100 else 5) for number in range(200)]
+    docs, members, in_tiles = documents(spark, enumerate(crowd + strays + templated)), [], jaccard._in_tiles
     monkeypatch.setattr(jaccard, "_in_tiles", lambda visiting: members.append(visiting) or in_tiles(visiting))
     kept = [row.doc_id for row in jaccard.drop_near_duplicates(docs, block_rows=8).collect()]
     assert sorted(kept) == sorted({component for _, _, component, _ in brute_force(docs.collect(), 5, 80)})
