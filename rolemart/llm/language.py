@@ -6,6 +6,7 @@ while a real switch is still followed. A document's language is the one that mos
 """
 
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,6 @@ from rolemart.llm.crf import forward_backward
 from rolemart.llm.frames import over_texts, with_fields
 from rolemart.llm.ragged import offsets_of, owners, ranges, run_offsets, scramble, to_lists, to_structs
 from rolemart.llm.words import code_points, gram_hashes, split_words
-from rolemart.operators.ranking import top_per_key
 
 UNDETERMINED = "und"
 
@@ -135,21 +135,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def fit_languages(docs: DataFrame, sample_size: int = 3000, excerpt_chars: int = 1000, seed: int = 0) -> LanguageModel:
     """Learn from ``text`` and its ``lang``. Rows without a language or a letter teach nothing.
 
-    The driver gets at most ``sample_size`` documents, drawn by hash and shared evenly among the languages, and of each
+    At most ``sample_size`` documents are collected, drawn by hash and shared evenly among the languages, and of each
     ``excerpt_chars`` from a random place. A model that had nothing to learn from calls everything ``und``.
     """
-    labelled = docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
-    languages = docs.select(F.count_distinct("lang")).first()[0]
-    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
-    excerpts = (
-        labelled.where(F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "text"))
-        .withColumn("text", F.substring("text", start.cast("int"), excerpt_chars))
+    labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
+    sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(sample_size))
+    size = F.create_map(*map(F.lit, chain(*sizes.items())))[F.col("lang")] if sizes else F.lit(0)
+    # About where a text stands among those of its language in the order of their hashes, found without sorting them.
+    draw = F.xxhash64(F.lit(seed), "text")
+    standing = (draw / 2.0**64 + 0.5) * size
+    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
+    sample = (
+        labelled.withColumn("standing", standing)
+        .where(F.col("standing") * len(sizes) < sample_size)
+        .withColumn("text", F.substring(F.make_valid_utf8("text"), start, excerpt_chars))
+        .where(F.col("text").rlike(r"\p{L}"))
+        .distinct()
+        .orderBy("standing", "lang", "text")
+        .limit(sample_size)
+        .toArrow()
     )
-    # Up to a thousand rows, Spark cuts each language down before the shuffle.
-    per_language = min(max(sample_size // max(languages, 1), 1), 1000)
-    drawn = top_per_key(excerpts, ["lang"], ["draw"], per_language).orderBy("row_no", "lang").limit(sample_size)
-    sample = drawn.toArrow()
     return _trained(Spellings.of(sample["text"]), sample["lang"].to_pylist(), np.random.default_rng(seed))
 
 
