@@ -110,7 +110,7 @@ def _tile_members(vectors: DataFrame, hashing: HashTables, slice_rows: int) -> D
     )
     return (
         hashed.join(slicing, "key", "left")
-        .select("*", F.posexplode("buckets").alias("table_no", "bucket"))
+        .select("*", F.posexplode_outer("buckets").alias("table_no", "bucket"))
         .withColumn("slices", F.expr("coalesce(try_element_at(slicing, bucket), 1)"))
         .selectExpr("*", "pmod(xxhash64(key, bucket), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
         .selectExpr(
