@@ -1,28 +1,28 @@
 """Mixing sources to target weights in a proportionate-fair (Pfair) order.
 
-Each source is shuffled and cut into blocks of equal size. With a share ``w`` of the weight, its block ``j`` is
-released at slot ``floor(j / w)`` and due by ``ceil((j + 1) / w)``. Every slot takes the released block with the
-earliest deadline, so that after any number of slots each source is less than one block from its share.
-
-That order repeats after as many slots as the weights add up to. One period is worked out from the weights alone,
-and Spark places all rows by arithmetic on their offsets within their sources.
+Each source is shuffled and cut into blocks of equal size. ``pfair_order`` gives every block its slot, and a document
+finds its block by its offset within its source. The weights are kept exactly, however large the corpus and however
+small a source. Only one total per source is ever collected.
 """
 
-import heapq
 import math
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolemart.llm.frames import restored, set_aside, with_offsets
+from rolemart.llm.pfair import STRETCH_SLOTS, pfair_order
+from rolemart.operators.joins import never_broadcast
+from rolemart.operators.ranking import top_per_key
+from rolemart.sources.scratch import materialize
 
 type Weights = Mapping[str | None, int]
 
 BLOCK_CHARS = 8192
-# The most that the weights may add up to, in lowest terms. It bounds the one table that is broadcast.
-LONGEST_PERIOD = 1 << 17
+# More sources than this are an error. It bounds the one table that is collected and broadcast.
+MOST_SOURCES = 1 << 17
 
 
 def mix_sources(
@@ -41,103 +41,73 @@ def mix_sources(
     """
     if block_chars < 1 or epochs < 1:
         raise ValueError("block_chars and epochs must be positive")
-    turns = pfair_period(weights)
-    period = sum(map(len, turns.values()))
-    supply = source_blocks(docs.where(_among(list(turns))), block_chars)
-
-    def first_unfilled_slot(source: str | None) -> int:
-        cycle, turn = divmod(supply.get(source, 0) * epochs, len(turns[source]))
-        return cycle * period + turns[source][turn]
-
-    def broadcast(schema: str, *columns: list) -> DataFrame:
-        table = pa.table(list(columns), [field.split()[0] for field in schema.split(",")])
-        return F.broadcast(docs.sparkSession.createDataFrame(table, schema))
-
-    end = min(map(first_unfilled_slot, turns), default=0)
-    sources = broadcast(
-        "weighted string, source_no long, weight long, blocks long",
-        list(turns),
-        list(range(len(turns))),
-        [len(slots) for slots in turns.values()],
-        [supply.get(source, 0) for source in turns],
-    )
-    calendar = broadcast(
-        "turn long, phase long",
-        [number * period + turn for number, slots in enumerate(turns.values()) for turn in range(len(slots))],
-        [slot for slots in turns.values() for slot in slots],
-    )
+    if len(weights) > MOST_SOURCES or any(weight < 0 for weight in weights.values()):
+        raise ValueError(f"weights can't be negative, and there can be {MOST_SOURCES} at most")
+    weights = {source: weight for source, weight in weights.items() if weight}
+    supply = source_blocks(docs.where(_among(list(weights))), block_chars)
+    stream = _stream_blocks(docs.sparkSession, weights, supply, epochs)
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     drawn = set_aside(docs, doc_id=F.col("doc_id"), source=_source(), chars=_chars(), draw=draw)
     placed = (
         with_offsets(drawn, ["source"], F.col("chars"))
-        .join(sources, F.col("source").eqNullSafe(F.col("weighted")), "left")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("block_no", F.expr(f"epoch * blocks + `offset` DIV {block_chars:d}"))
-        .withColumn("turn", F.expr(f"source_no * {period} + block_no % weight"))
-        .join(calendar, "turn", "left")
-        .withColumn("slot", F.expr(f"block_no DIV weight * {period} + phase"))
-        .where(f"slot < {end} OR epoch = 0")
+        .join(never_broadcast(stream), F.expr(f"source <=> name AND `offset` DIV {block_chars:d} = own_block"), "left")
+        .withColumn("position", F.col("slot") * block_chars + F.col("offset") % block_chars)
     )
-    results = {
-        "target_share": f"weight / {period}",
-        "epoch": "epoch",
-        "block_no": "block_no",
-        "release": f"block_no * {period} DIV weight",
-        "deadline": f"((block_no + 1) * {period} + weight - 1) DIV weight",
-        "slot": "slot",
-        "position": f"slot * {block_chars} + `offset` % {block_chars}",
-    }
-    reached = {name: F.expr(f"if(slot < {end}, {value}, NULL)") for name, value in results.items()}
-    return restored(placed.withColumns(reached), docs, *results)
+    return restored(placed, docs, "target_share", "epoch", "block_no", "release", "deadline", "slot", "position")
 
 
 def in_mixed_order(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
-    """The stream of ``mix_sources`` itself: the rows that it reaches, in its order, with the columns of ``docs``."""
+    """The stream of ``mix_sources`` itself: the rows that it reaches, in its order, with the columns of ``docs``.
+
+    Rows are placed by a digest of all their columns, so their texts stay out of the shuffles that find the order.
+    """
     work = set_aside(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    return restored(mix_sources(work, weights, **options).where("position IS NOT NULL").orderBy("position"), docs)
+    hashes = F.array(*(F.xxhash64(F.col(name).cast("string")) for name in work.columns[: len(docs.columns)]))
+    work = work.withColumn("digest", F.unhex(F.md5(hashes.cast("string"))))
+    places = mix_sources(work, weights, **options).where("position IS NOT NULL").select("digest", "position")
+    rows = top_per_key(work.drop("doc_id", "text", "source"), ["digest"], ["digest"], 1)
+    return restored(rows.join(never_broadcast(places), "digest").orderBy("position"), docs)
 
 
 def capped_weights(docs: DataFrame, ceiling: float, block_chars: int = BLOCK_CHARS) -> Weights:
     """Weights that follow the sources' sizes, but count none as larger than ``ceiling`` times the corpus.
 
-    The ceiling is never below the mean source. Weights are rounded down to fit ``LONGEST_PERIOD``, so that no small
-    source ends the stream early; a source too small for one slot of so long a period gets none.
+    The ceiling is never below the mean source. A stream with these weights holds all of every source under it.
     """
     supply = source_blocks(docs, block_chars)
     most = math.ceil(sum(supply.values()) * max(ceiling, 1 / max(len(supply), 1)))
-    quotas = {source: min(blocks, most) for source, blocks in supply.items()}
-    cycles = math.ceil(sum(quotas.values()) / LONGEST_PERIOD)
-    return {source: quota // cycles for source, quota in quotas.items()}
+    return {source: min(blocks, most) for source, blocks in supply.items()}
 
 
 def source_blocks(docs: DataFrame, block_chars: int) -> dict[str | None, int]:
-    """The number of blocks in each source. More sources than a period has slots can't be mixed, and are an error."""
-    totals = docs.groupBy(_source()).agg(F.sum(_chars())).limit(LONGEST_PERIOD + 1).collect()
-    if len(totals) > LONGEST_PERIOD:
-        raise ValueError(f"there are more than {LONGEST_PERIOD} sources; group them first")
+    """The number of blocks in each source. More than ``MOST_SOURCES`` are an error."""
+    totals = docs.groupBy(_source()).agg(F.sum(_chars())).limit(MOST_SOURCES + 1).collect()
+    if len(totals) > MOST_SOURCES:
+        raise ValueError(f"there are more than {MOST_SOURCES} sources; group them first")
     return {source: -(-chars // block_chars) for source, chars in totals}
 
 
-def pfair_period(weights: Weights) -> dict[str | None, list[int]]:
-    """For each source with a weight, its slots in one period of the earliest-deadline-first order."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights can't be negative")
-    sources = sorted((source for source in weights if weights[source]), key=lambda source: (source is None, source))
-    common = math.gcd(*weights.values())
-    shares = [weights[source] // common for source in sources]
-    period = sum(shares)
-    if period > LONGEST_PERIOD:
-        raise ValueError(f"the weights add up to {period} in lowest terms; round them to {LONGEST_PERIOD} at most")
-    slots: list[list[int]] = [[] for _ in sources]
-    unreleased, released = [(0, number) for number in range(len(sources))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, number = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(len(slots[number]) + 1) * period // shares[number]), number))
-        _, number = heapq.heappop(released)
-        slots[number].append(slot)
-        heapq.heappush(unreleased, (len(slots[number]) * period // shares[number], number))
-    return dict(zip(sources, slots, strict=True))
+def _stream_blocks(spark: SparkSession, weights: Weights, supply: Mapping[str | None, int], epochs: int) -> DataFrame:
+    """The blocks up to the first that a source can't fill, each with that source's ``name`` and ``own_block``."""
+    names, total = sorted(weights, key=lambda name: (name is None, name)), sum(weights.values())
+    columns = {
+        "name": pa.array(names, pa.string()),
+        "source_no": pa.array(range(len(names)), pa.int64()),
+        "weight": pa.array([weights[name] for name in names], pa.int64()),
+        "blocks": pa.array([supply.get(name, 0) for name in names], pa.int64()),
+    }
+    sources = spark.createDataFrame(pa.table(columns))
+    unfilled_deadlines = (-(-(supply.get(name, 0) * epochs + 1) * total // weights[name]) for name in names)
+    order = pfair_order(sources, total, min(unfilled_deadlines, default=0), max(STRETCH_SLOTS, len(names)))
+    order = materialize(order).join(F.broadcast(sources), "source_no")
+    end = order.where(F.col("block_no") >= F.col("blocks") * epochs).agg(F.min("slot")).first()[0] or 0
+    return order.where(F.col("slot") < end).withColumns(
+        {
+            "target_share": F.col("weight") / total,
+            "epoch": F.expr("int(block_no DIV blocks)"),
+            "own_block": F.try_mod("block_no", "blocks"),
+        }
+    )
 
 
 def _source() -> Column:

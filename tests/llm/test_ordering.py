@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rolemart.llm import mixing, queries, shards
+from rolemart.llm.pfair import pfair_order
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
 
@@ -26,12 +28,64 @@ def assert_fair(order: list, weights: dict) -> None:
         assert all(abs(taken[name] * total - weight * slots) < total for name, weight in weights.items())
 
 
-@settings(deadline=None, database=None)
-@given(st.dictionaries(st.text(max_size=2) | st.none(), st.integers(0, 40), max_size=12))
-def test_every_prefix_of_a_period_is_within_one_block(weights):
-    slots = sorted((slot, source) for source, own in mixing.pfair_period(weights).items() for slot in own)
-    assert [slot for slot, _ in slots] == list(range(len(slots)))
-    assert_fair([source for _, source in slots] * 2, weights)
+def slot_by_slot(weights: list[int], slots: int) -> list[tuple[int, int]]:
+    """The source and block of each slot, by looking at every source's next block."""
+    total, taken, order = sum(weights), [0] * len(weights), []
+    for slot in range(slots):
+        released = [source for source, weight in enumerate(weights) if taken[source] * total // weight <= slot]
+        source = min(released, key=lambda source: -(-(taken[source] + 1) * total // weights[source]))
+        order.append((source, taken[source]))
+        taken[source] += 1
+    return order
+
+
+@pytest.mark.parametrize(
+    ("weights", "stretch_slots"),
+    [
+        ([1], 7),
+        ([3, 3, 3], 2),
+        ([700, 90, 89, 31, 7, 3, 2, 1, 1, 1], 1),
+        ([700, 90, 89, 31, 7, 3, 2, 1, 1, 1], 13),
+        ([400, 399, *[1] * 30], 50),
+        ([int(1.3**power) for power in range(25)], 17),
+        ([10**17 + 1, 3 * 10**17, 10**15 - 1], 100),
+    ],
+)
+def test_stretches_join_up_to_the_order_of_a_single_queue(spark, many_tasks, weights, stretch_slots):
+    sources = spark.createDataFrame(list(enumerate(weights)), "source_no long, weight long")
+    rows = pfair_order(sources, sum(weights), 2000, stretch_slots).orderBy("slot").collect()
+    assert [row.slot for row in rows] == list(range(2000))
+    assert [(row.source_no, row.block_no) for row in rows] == slot_by_slot(weights, 2000)
+    assert_fair([row.source_no for row in rows], dict(enumerate(weights)))
+
+
+@settings(deadline=None, database=None, max_examples=20)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=12), st.integers(2, 30))
+def test_every_prefix_of_two_periods_is_within_one_block(spark, weights, stretch_slots):
+    sources = spark.range(1).select(F.posexplode(F.lit(weights)).alias("source_no", "weight"))
+    rows = sorted(pfair_order(sources, sum(weights), 2 * sum(weights), stretch_slots).collect(), key=lambda r: r.slot)
+    assert [row.slot for row in rows] == list(range(2 * sum(weights)))
+    assert [(row.source_no, row.block_no) for row in rows] == slot_by_slot(weights, len(rows))
+    assert_fair([row.source_no for row in rows], dict(enumerate(weights)))
+
+
+def test_a_tiny_source_keeps_its_place_among_very_many_blocks(spark):
+    rows = [*((n, f"{n:01000}", "ab"[n % 2]) for n in range(300)), (300, "x", "tiny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = mixing.capped_weights(docs, 0.5, block_chars=1)
+    assert weights == {"a": 150_000, "b": 150_000, "tiny": 1}
+    assert mixing.mix_sources(docs, weights, block_chars=1).where("slot IS NOT NULL").count() == len(rows)
+
+
+def test_a_weighted_source_without_documents_ends_the_stream_at_its_first_turn(spark):
+    rows = mixing.mix_sources(sourced(spark, {"a": 10}), {"a": 3, "absent": 1}, block_chars=10).collect()
+    assert Counter(row.slot for row in rows) == {0: 1, 1: 1, 2: 1, None: 7}
+
+
+def test_the_stream_has_repeated_rows_as_often_as_they_occur(spark, many_tasks):
+    rows = [(1, "same", "s", {"k": 1})] * 3 + [(1, "same", "s", {"k": 2}), *[(None, None, "s", None)] * 2]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, digest map<string, int>")
+    assert Counter(map(str, mixing.in_mixed_order(docs, {"s": 1}).collect())) == Counter(map(str, docs.collect()))
 
 
 def test_the_stream_is_fair_until_a_source_runs_out(spark, many_tasks):
