@@ -3,21 +3,25 @@
 Unit vectors with a cosine of ``c`` are ``sqrt(2 - 2c)`` apart. Each table buckets them by several Gaussian projections,
 quantised so coarsely that such vectors often agree in all and unrelated ones rarely do. Only a bucket's members are
 compared. Equal vectors are hashed once, and a crowded bucket is cut into slices that are compared two at a time.
+
+A vector doesn't travel to all its buckets. A sketch of 16 bytes goes in its place, the signs of further projections,
+and the vector follows only to the buckets in which another sketch is close enough to be worth the exact cosine.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rolemart.llm.frames import shuffle_partitions
+from rolemart.llm.frames import shuffle_partitions, with_fields
 from rolemart.llm.links import LINK_SUMMARY, summarise_links, with_classes
-from rolemart.llm.ragged import run_offsets, scramble, to_lists, to_matrix
-from rolemart.operators.joins import join_summary, never_broadcast
+from rolemart.llm.ragged import run_offsets, scramble, to_lists, to_matrix, to_structs
+from rolemart.operators.joins import never_broadcast
 from rolemart.sources.scratch import materialize, materialize_counting
 
 # The width of a quantisation step, in multiples of the distance at the threshold.
@@ -26,6 +30,11 @@ _STEP_RADII = 4
 _UNRELATED_PER_BUCKET = 256
 # Small buckets are compared in batches of about this many rows.
 _BATCH_ROWS = 8192
+_SKETCH_WORDS = ("signs_0", "signs_1")
+_SKETCH_BITS = 64 * len(_SKETCH_WORDS)
+# Of the pairs that the recall allows to be missed, the sketches may miss this share and the tables the rest.
+_SKETCH_MISSES = 0.01
+_MEMBER = {"vector_no": "long", "tile": "long", "side": "int", "table_no": "int"}
 
 
 @dataclass(frozen=True)
@@ -33,17 +42,19 @@ class HashTables:
     tables: int
     projections: int
     step: float
+    most_unlike_signs: int
     seed: int = 0
 
     @classmethod
     def sized_for(cls, vectors: int, min_cosine: float, recall: float, seed: int = 0) -> "HashTables":
-        """Enough tables that a pair right at the threshold shares a bucket with probability ``recall``."""
+        """Enough tables that a pair right at the threshold gets its exact check with probability ``recall``."""
         radius = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         step = _STEP_RADII * radius
         crowding = max(vectors / _UNRELATED_PER_BUCKET, 2)
         projections = math.ceil(math.log(crowding) / -math.log(collision_probability(math.sqrt(2), step)))
         found_in_one = collision_probability(radius, step) ** projections
-        return cls(math.ceil(math.log(1 - recall) / math.log(1 - found_in_one)), projections, step, seed)
+        tables = math.ceil(math.log((1 - recall) * (1 - _SKETCH_MISSES)) / math.log(1 - found_in_one))
+        return cls(tables, projections, step, _most_unlike_signs(min_cosine, (1 - recall) * _SKETCH_MISSES), seed)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """A 64-bit bucket for each vector and table. Zeros at the end of a vector don't change it."""
@@ -54,6 +65,11 @@ class HashTables:
         hashed = scramble(cells * count + np.arange(count))
         return hashed.reshape(len(vectors), self.tables, self.projections).sum(axis=2).view(np.int64)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector the signs of projections that no table uses, packed into 64-bit words."""
+        directions = np.random.default_rng([self.seed, 1]).standard_normal((vectors.shape[1], _SKETCH_BITS))
+        return np.packbits(vectors @ directions > 0, axis=1).view(np.int64)
+
 
 def collision_probability(distance: float, step: float) -> float:
     """How often one quantised Gaussian projection is the same for two points so far apart."""
@@ -77,76 +93,103 @@ def near_duplicate_vectors(
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "embedding")), 16, "0") for half in range(2))
     keyed = vectors.select("vec_id", "embedding", F.when(usable, F.unhex(F.concat(*halves))).alias("key"))
     distinct = keyed.where("key IS NOT NULL").groupBy("key", "embedding").agg(F.count("*").alias("copies"))
-    distinct, count = materialize_counting(distinct, F.lit(True))
-
+    numbered = distinct.withColumn("vector_no", F.monotonically_increasing_id())
+    distinct, count = materialize_counting(numbered, F.lit(True))
     hashing = HashTables.sized_for(count, min_cosine, recall, seed)
-    batches = max(4 * shuffle_partitions(vectors), count * hashing.tables // _BATCH_ROWS)
-    summaries = (
-        _tile_members(distinct, hashing, slice_rows)
-        .withColumn("batch", F.pmod("tile", batches))
-        .groupBy("batch")
-        .applyInArrow(lambda tiles: _confirmed_links(tiles, hashing, min_cosine), LINK_SUMMARY)
+
+    def in_batches(members: DataFrame, rows: int) -> GroupedData:
+        batches = max(4 * shuffle_partitions(vectors), rows // _BATCH_ROWS)
+        return members.withColumn("batch", F.pmod("tile", batches)).groupBy("batch")
+
+    sketches = in_batches(_tile_members(distinct, hashing, slice_rows), count * hashing.tables)
+    member = ", ".join(map(" ".join, _MEMBER.items()))
+    hopeful = sketches.applyInArrow(lambda tiles: _hopeful_members(tiles, hashing), member)
+    hopeful, count = materialize_counting(hopeful, F.lit(True))
+    summaries = in_batches(never_broadcast(hopeful).join(distinct, "vector_no"), count).applyInArrow(
+        lambda tiles: _confirmed_links(tiles, hashing, min_cosine), LINK_SUMMARY
     )
     classes = with_classes(materialize(keyed.drop("embedding")), "vec_id", summaries)
     return classes.selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
 
 
+def _most_unlike_signs(cosine: float, missed: float) -> int:
+    """The sketches of two vectors with this cosine differ in more bits only with probability ``missed``."""
+    flip, bits = math.acos(cosine) / math.pi, _SKETCH_BITS
+    chances = [math.comb(bits, unlike) * flip**unlike * (1 - flip) ** (bits - unlike) for unlike in range(bits + 1)]
+    return next(unlike for unlike in range(bits + 1) if sum(chances[unlike + 1 :]) <= missed)
+
+
 def _tile_members(vectors: DataFrame, hashing: HashTables, slice_rows: int) -> DataFrame:
-    """Each vector once per ``tile``: a bucket's slice on its own (``side`` 0), or two slices (sides -1 and 1)."""
+    """Each sketch once per ``tile``: a bucket's slice on its own (``side`` 0), or two slices (sides -1 and 1)."""
 
-    @F.arrow_udf("array<long>")
-    def buckets_of(embeddings: pa.Array) -> pa.Array:
-        buckets = hashing.buckets(_scaled(embeddings))
-        return to_lists(buckets.ravel(), np.arange(len(buckets) + 1) * hashing.tables)
+    @F.arrow_udf(", ".join(["buckets array<long>", *(f"{word} long" for word in _SKETCH_WORDS)]))
+    def hashes_of(embeddings: pa.Array) -> pa.Array:
+        scaled = _scaled(embeddings)
+        buckets = to_lists(hashing.buckets(scaled).ravel(), np.arange(len(scaled) + 1) * hashing.tables)
+        return to_structs(buckets=buckets, **dict(zip(_SKETCH_WORDS, hashing.sketches(scaled).T, strict=True)))
 
-    hashed = vectors.withColumn("buckets", buckets_of("embedding"))
-    entries = materialize(hashed.select("key", "buckets")).select("key", F.explode("buckets").alias("bucket"))
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
-    # A vector has one bucket per table, which bounds its map.
-    slicing = (
-        join_summary(entries, never_broadcast(crowded), ["bucket"])
-        .groupBy("key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "slices"))).alias("slicing"))
+    entries = with_fields(vectors, hashes_of("embedding")).select(
+        "vector_no", *_SKETCH_WORDS, F.posexplode_outer("buckets").alias("table_no", "bucket")
     )
+    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("slices")).where("slices > 1")
     return (
-        hashed.join(slicing, "key", "left")
-        .select("*", F.posexplode_outer("buckets").alias("table_no", "bucket"))
-        .withColumn("slices", F.expr("coalesce(try_element_at(slicing, bucket), 1)"))
-        .selectExpr("*", "pmod(xxhash64(key, bucket), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
-        .selectExpr(
-            "key",
-            "copies",
-            "embedding",
-            "table_no",
-            "xxhash64(bucket, least(own, other), greatest(own, other)) AS tile",
-            "int(sign(own - other)) AS side",
-        )
+        entries.join(materialize(crowded), "bucket", "left")
+        .fillna(1, ["slices"])
+        .withColumn("own", F.pmod(F.xxhash64("vector_no", "bucket"), "slices"))
+        .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
+        .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))
+        .withColumn("side", F.expr("int(sign(own - other))"))
+        .select(*_MEMBER, *_SKETCH_WORDS)
     )
 
 
+def _hopeful_members(tiles: pa.Table, hashing: HashTables) -> pa.Table:
+    """The members of some tiles whose sketch is close to another there."""
+    tiles = tiles.sort_by("tile")
+    words, hopeful = [np.asarray(tiles[word]).view(np.uint64) for word in _SKETCH_WORDS], np.zeros(len(tiles), bool)
+
+    def alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(word[left, None] ^ word[right]) for word in words) <= hashing.most_unlike_signs
+
+    for left, right, _ in _close_members(tiles, alike):
+        hopeful[left] = hopeful[right] = True
+    return tiles.select(list(_MEMBER)).filter(hopeful)
+
+
 def _confirmed_links(tiles: pa.Table, hashing: HashTables, min_cosine: float) -> pa.Table:
     """The links within some tiles. A pair counts only in the first table that puts it in one bucket."""
     tiles = tiles.sort_by("tile")
-    vectors, side, table_no = _scaled(tiles["embedding"]), np.asarray(tiles["side"]), np.asarray(tiles["table_no"])
+    vectors, table_no = _scaled(tiles["embedding"]), np.asarray(tiles["table_no"])
     lengths, nothing = _lengths(vectors), np.empty(0, np.int64)
+
+    def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return vectors[left] @ vectors[right].T / np.outer(lengths[left], lengths[right]) >= min_cosine
+
     summaries = [summarise_links(tiles[:0], nothing, nothing)]
+    for left, right, close in _close_members(tiles, linked):
+        members = np.concatenate([left, right])
+        for earlier in hashing.buckets(vectors[members]).T[: table_no[left[0]]]:
+            close &= earlier[: len(left), None] != earlier[len(left) :]
+        if close.any():
+            (in_left, in_right), start = np.nonzero(close), members.min()
+            tile = tiles[start : members.max() + 1]
+            summaries.append(summarise_links(tile, left[in_left] - start, right[in_right] - start))
+    return pa.concat_tables(summaries).combine_chunks()
+
+
+def _close_members(
+    tiles: pa.Table, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each of the sorted tiles that has close pairs, their rows on either side and which of those are close."""
+    side = np.asarray(tiles["side"])
     for start, end in pairwise(run_offsets(np.asarray(tiles["tile"])).tolist()):
         if end - start == 1:
             continue
-        members, own_lengths = vectors[start:end], lengths[start:end]
-        left, right = np.flatnonzero(side[start:end] <= 0), np.flatnonzero(side[start:end] >= 0)
-        close = members[left] @ members[right].T / np.outer(own_lengths[left], own_lengths[right]) >= min_cosine
-        if side[start] == 0:
-            close = np.triu(close, 1)
-        if not close.any():
-            continue
-        with_right, with_left = close.any(axis=1), close.any(axis=0)
-        left, right, close = left[with_right], right[with_left], close[with_right][:, with_left]
-        for earlier in hashing.buckets(members[np.concatenate([left, right])]).T[: table_no[start]]:
-            close &= earlier[: len(left), None] != earlier[len(left) :]
-        in_left, in_right = np.nonzero(close)
-        summaries.append(summarise_links(tiles[start:end], left[in_left], right[in_right]))
-    return pa.concat_tables(summaries).combine_chunks()
+        left, right = start + np.flatnonzero(side[start:end] <= 0), start + np.flatnonzero(side[start:end] >= 0)
+        close = np.triu(are_close(left, right), 1) if side[start] == 0 else are_close(left, right)
+        if close.any():
+            with_right, with_left = close.any(axis=1), close.any(axis=0)
+            yield left[with_right], right[with_left], close[with_right][:, with_left]
 
 
 def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rolemart.llm import queries
+from rolemart.llm import queries, vector_dedup
 from rolemart.llm.search import SortedLists, quantised, top_k_search
 from rolemart.llm.vector_dedup import HashTables, near_duplicate_vectors
 from tests.llm.corpus import classes, with_clashes
@@ -87,3 +87,22 @@ def test_tables_reach_their_recall_at_the_threshold_and_keep_buckets_small(size)
     buckets = hashing.buckets(vectors)
     assert (buckets == hashing.buckets(turned(vectors, 0.9, draw))).any(axis=1).mean() > 0.97
     assert (buckets[1:] == buckets[:-1]).mean() * size < 1000
+
+
+@pytest.mark.parametrize("cosine", [0.8, 0.9, 0.99])
+def test_sketches_pass_pairs_at_the_threshold_and_few_unrelated_ones(cosine):
+    draw, hashing = np.random.default_rng(2), HashTables.sized_for(10**5, cosine, 0.99)
+    vectors = draw.standard_normal((20_000, 64))
+    own, close = (hashing.sketches(side).view(np.uint64) for side in (vectors, turned(vectors, cosine, draw)))
+    assert (np.bitwise_count(own ^ close).sum(axis=1) <= hashing.most_unlike_signs).mean() > 0.999
+    assert (np.bitwise_count(own[1:] ^ own[:-1]).sum(axis=1) <= hashing.most_unlike_signs).mean() < 0.01
+
+
+def test_only_vectors_with_a_likely_partner_follow_their_sketches(spark, monkeypatch):
+    draw, shipped, hint = np.random.default_rng(3), [], vector_dedup.never_broadcast
+    monkeypatch.setattr(vector_dedup, "never_broadcast", lambda members: shipped.append(members) or hint(members))
+    unrelated = draw.standard_normal((2000, 64))
+    table = embeddings(spark, enumerate([*unrelated, *turned(unrelated[:200], 0.901, draw)]))
+    dropped = near_duplicate_vectors(table).where("NOT kept").collect()
+    assert len(dropped) >= 194 and all(row.component_id == row.vec_id - 2000 for row in dropped)
+    assert shipped[0].select("vector_no").distinct().count() < 800
