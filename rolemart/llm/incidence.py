@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolemart.llm.frames import document_key, shuffle_partitions
+from rolemart.llm.frames import document_key, shuffle_partitions, split_by_key
 from rolemart.llm.ragged import owners, run_offsets
 from rolemart.llm.words import from_utf8, to_utf8
+from rolemart.operators.ranking import top_per_key
+from rolemart.sources.scratch import materialize
 
 _BLOCK_BYTES = 4 << 20
 # What a document counts for in a block besides its text.
@@ -50,25 +52,47 @@ def map_with_commonness(
     incidence_of: Callable[[pa.ChunkedArray], Incidence],
     finish: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: str,
+    every_repeat: bool = True,
 ) -> DataFrame:
     """Call ``finish`` on each row block (``doc_id``, ``text_hash``, ``text``) with the commonness of its ``grams``.
 
     Commonness is the same for an n-gram in every block. It rises with the logarithm of the number of rows that hold
     the n-gram, and is 0 only if no other row does. The rare n-grams that are counted together look more common.
+
+    Rows equal in id and text share a block unless they are too many for one. Then they are dealt over all blocks, or
+    without ``every_repeat`` one of them stands for the rest.
     """
-    size = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+    rows, size = _rows_to_deal(docs, every_repeat)
     route = _Route.among(max(shuffle_partitions(docs), -(-size // _BLOCK_BYTES)))
 
     def ask(rows: pa.Table) -> pa.Table:
         incidence = incidence_of(rows["text"])
         return route.questions(0, rows["row_block"][0].as_py(), incidence.grams, np.bincount(incidence.column))
 
-    rows = docs.select(*(value.alias(name) for name, value in document_key().items()), "text")
-    row_blocks = rows.withColumn("row_block", F.pmod(F.xxhash64(*document_key()), route.blocks)).groupBy("row_block")
+    row_block = F.pmod(F.xxhash64(*document_key(), "salt"), route.blocks)
+    row_blocks = rows.withColumn("row_block", row_block).drop("salt").groupBy("row_block")
     answers = _answers(row_blocks.applyInArrow(ask, _QUESTIONS), route, hop=0).groupBy("from_block")
     return row_blocks.cogroup(answers).applyInArrow(lambda block, replies: finish(block, _joined(replies)), schema)
 
 
+def _rows_to_deal(docs: DataFrame, every_repeat: bool) -> tuple[DataFrame, int]:
+    """The keyed texts and their total size. The repeats of a row that would overfill a block each have a ``salt``."""
+    key = list(document_key())
+    rows = docs.select(*(value.alias(name) for name, value in document_key().items()), "text")
+    rows = rows.withColumn("salt", F.lit(None).cast("long"))
+    row_bytes = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("repeats"), F.sum(row_bytes).alias("bytes"))
+    overfills = (F.col("repeats") > 1) & (F.col("bytes") > _BLOCK_BYTES)
+    size, any_overfills = sizes.select(F.zeroifnull(F.sum("bytes")), F.bool_or(overfills)).first()
+    if not any_overfills:
+        return rows, size
+    repeats, others = split_by_key(rows, materialize(sizes.where(overfills)))
+    if not every_repeat:
+        repeats = top_per_key(repeats, key, key, 1).drop("row_no")
+    # Written out, so that a task that is run again deals each row to the same block.
+    return others.unionByName(materialize(repeats.withColumn("salt", F.monotonically_increasing_id()))), size
+
+
 class _Route(NamedTuple):
     """Block numbers have ``hops`` digits to the base ``fan_out``. Each hop sets one to that of the n-gram's block."""
 

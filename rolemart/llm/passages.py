@@ -121,7 +121,7 @@ def _seeded(docs: DataFrame, repeats: Repeats) -> DataFrame:
         return pa.table(columns).take(distinct[np.diff(shared_offsets)[distinct] > 0])
 
     schema = "doc_id long, text_hash int, codes array<int>, seeds array<struct<seed long, positions array<int>>>"
-    return map_with_commonness(docs, incidence_of, keep_shared, schema)
+    return map_with_commonness(docs, incidence_of, keep_shared, schema, every_repeat=False)
 
 
 def _minimizers(words: np.ndarray, offsets: np.ndarray, repeats: Repeats) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,10 +8,17 @@ from hypothesis import strategies as st
 
 from rolemart.llm import incidence
 from rolemart.llm.incidence import Incidence
+from rolemart.llm.jaccard import jaccard_classes
+from rolemart.llm.passages import remove_repeated_passages
 from rolemart.llm.words import gram_hashes, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, shingles, words_of
 
 
+def incidence_of(texts) -> Incidence:
+    words = split_words(texts)
+    return Incidence.of(words.hashes(), words.offsets)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.text() | st.text("aAb\0É \n", max_size=60)), st.integers(1, 4))
 def test_hashes_are_equal_exactly_where_shingles_are(texts, n):
@@ -24,10 +31,6 @@ def test_hashes_are_equal_exactly_where_shingles_are(texts, n):
 
 @pytest.mark.parametrize("fan_out", [2, 3, 100])
 def test_commonness_follows_the_counts_over_any_number_of_hops(spark, monkeypatch, fan_out):
-    def incidence_of(texts):
-        words = split_words(texts)
-        return Incidence.of(words.hashes(), words.offsets)
-
     def cells(block, commonness):
         grams, _, column = incidence_of(block["text"])
         return pa.table({"gram": grams[column].view("int64"), "commonness": commonness[column].astype("int32")})
@@ -39,3 +42,30 @@ def test_commonness_follows_the_counts_over_any_number_of_hops(spark, monkeypatc
     assert len(counts) == len({word for text in texts for word in (text if isinstance(text, list) else words_of(text))})
     for (_, commonness), count in counts.items():
         assert (commonness == 0) == (count == 1) and commonness == pytest.approx(8 * math.log2(count), abs=2)
+
+
+@pytest.fixture
+def one_row_repeated(spark, monkeypatch):
+    """A row that is repeated far beyond the size of a block, a near copy of it, and many rows of nulls."""
+    monkeypatch.setattr(incidence, "_BLOCK_BYTES", 10_000)
+    text, others = prose("repeated", 100), [(number, prose(number, 100)) for number in range(3, 50)]
+    return documents(spark, [*[(1, text)] * 300, (2, [*text, "more"]), *others, *[(None, None)] * 300])
+
+
+def test_the_repeats_of_one_row_are_spread_over_the_blocks(one_row_repeated):
+    blocks = incidence.map_with_commonness(
+        one_row_repeated, incidence_of, lambda block, _: pa.table({"size": [len(block)]}), "size long"
+    )
+    sizes = [row.size for row in blocks.collect()]
+    assert sum(sizes) == one_row_repeated.count() and max(sizes) < 60
+
+
+def test_spread_repeats_link_with_each_other(one_row_repeated):
+    classes = Counter(jaccard_classes(one_row_repeated).select("doc_id", "component_id", "n_links").collect())
+    assert classes == {(1, 1, 300): 300, (2, 1, 300): 1, (None, None, 0): 300} | {(n, n, 0): 1 for n in range(3, 50)}
+
+
+def test_spread_repeats_are_one_document_for_passages(one_row_repeated):
+    rows = remove_repeated_passages(one_row_repeated).collect()
+    assert len(rows) == one_row_repeated.count()
+    assert [tuple(row) for row in rows if row.removed_words] == [(2, "more", 100, [(0, 100, 1)])]
