@@ -39,33 +39,24 @@ def mix_sources(
     empty text counts as one character. Null is a source like any other, and repeated rows are separate documents.
     Equal deadlines go to the source that sorts first. Other columns pass through unless a result has their name.
     """
-    if block_chars < 1 or epochs < 1:
-        raise ValueError("block_chars and epochs must be positive")
-    if len(weights) > MOST_SOURCES or any(weight < 0 for weight in weights.values()):
-        raise ValueError(f"weights can't be negative, and there can be {MOST_SOURCES} at most")
-    weights = {source: weight for source, weight in weights.items() if weight}
-    supply = source_blocks(docs.where(_among(list(weights))), block_chars)
-    stream = _stream_blocks(docs.sparkSession, weights, supply, epochs)
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    drawn = set_aside(docs, doc_id=F.col("doc_id"), source=_source(), chars=_chars(), draw=draw)
-    placed = (
-        with_offsets(drawn, ["source"], F.col("chars"))
-        .join(never_broadcast(stream), F.expr(f"source <=> name AND `offset` DIV {block_chars:d} = own_block"), "left")
-        .withColumn("position", F.col("slot") * block_chars + F.col("offset") % block_chars)
-    )
+    placed = _placed(set_aside(docs, **_measures(seed)), weights, block_chars, epochs)
     return restored(placed, docs, "target_share", "epoch", "block_no", "release", "deadline", "slot", "position")
 
 
-def in_mixed_order(docs: DataFrame, weights: Weights, **options: int) -> DataFrame:
+def in_mixed_order(
+    docs: DataFrame, weights: Weights, block_chars: int = BLOCK_CHARS, epochs: int = 1, seed: int = 0
+) -> DataFrame:
     """The stream of ``mix_sources`` itself: the rows that it reaches, in its order, with the columns of ``docs``.
 
     Rows are placed by a digest of all their columns, so their texts stay out of the shuffles that find the order.
     """
-    work = set_aside(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    hashes = F.array(*(F.xxhash64(F.col(name).cast("string")) for name in work.columns[: len(docs.columns)]))
+    measures = _measures(seed)
+    work = set_aside(docs, **measures)
+    hashes = F.array(*(F.xxhash64(F.col(name).cast("string")) for name in work.drop(*measures).columns))
     work = work.withColumn("digest", F.unhex(F.md5(hashes.cast("string"))))
-    places = mix_sources(work, weights, **options).where("position IS NOT NULL").select("digest", "position")
-    rows = top_per_key(work.drop("doc_id", "text", "source"), ["digest"], ["digest"], 1)
+    placed = _placed(materialize(work.select("digest", *measures)), weights, block_chars, epochs)
+    places = placed.where("position IS NOT NULL").select("digest", "position")
+    rows = top_per_key(work.drop(*measures), ["digest"], ["digest"], 1)
     return restored(rows.join(never_broadcast(places), "digest").orderBy("position"), docs)
 
 
@@ -74,14 +65,30 @@ def capped_weights(docs: DataFrame, ceiling: float, block_chars: int = BLOCK_CHA
 
     The ceiling is never below the mean source. A stream with these weights holds all of every source under it.
     """
-    supply = source_blocks(docs, block_chars)
+    supply = _source_blocks(docs.select(_source().alias("source"), _chars().alias("chars")), block_chars)
     most = math.ceil(sum(supply.values()) * max(ceiling, 1 / max(len(supply), 1)))
     return {source: min(blocks, most) for source, blocks in supply.items()}
 
 
-def source_blocks(docs: DataFrame, block_chars: int) -> dict[str | None, int]:
+def _placed(measured: DataFrame, weights: Weights, block_chars: int, epochs: int) -> DataFrame:
+    """Rows with the ``_measures``, once for each time that the stream reaches them, and else once with nulls."""
+    if block_chars < 1 or epochs < 1:
+        raise ValueError("block_chars and epochs must be positive")
+    if len(weights) > MOST_SOURCES or any(weight < 0 for weight in weights.values()):
+        raise ValueError(f"weights can't be negative, and there can be {MOST_SOURCES} at most")
+    weights = {source: weight for source, weight in weights.items() if weight}
+    supply = _source_blocks(measured.where(_among(list(weights))), block_chars)
+    stream = _stream_blocks(measured.sparkSession, weights, supply, epochs)
+    return (
+        with_offsets(measured, ["source"], F.col("chars"))
+        .join(never_broadcast(stream), F.expr(f"source <=> name AND `offset` DIV {block_chars:d} = own_block"), "left")
+        .withColumn("position", F.col("slot") * block_chars + F.col("offset") % block_chars)
+    )
+
+
+def _source_blocks(measured: DataFrame, block_chars: int) -> dict[str | None, int]:
     """The number of blocks in each source. More than ``MOST_SOURCES`` are an error."""
-    totals = docs.groupBy(_source()).agg(F.sum(_chars())).limit(MOST_SOURCES + 1).collect()
+    totals = measured.groupBy("source").agg(F.sum("chars")).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"there are more than {MOST_SOURCES} sources; group them first")
     return {source: -(-chars // block_chars) for source, chars in totals}
@@ -110,6 +117,12 @@ def _stream_blocks(spark: SparkSession, weights: Weights, supply: Mapping[str |
     )
 
 
+def _measures(seed: int) -> dict[str, Column]:
+    """All that decides a document's place."""
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return {"doc_id": F.col("doc_id"), "source": _source(), "chars": _chars(), "draw": draw}
+
+
 def _source() -> Column:
     return F.col("source").cast("string")
 
