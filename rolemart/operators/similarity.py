@@ -5,30 +5,41 @@ them. So each subset keeps a short list of its smallest supersets, and a set fin
 its own subsets. A match met under only a part of what it shares is underrated there, but if it is among the best it
 is also met under the whole. The work per set is bounded, however popular its items are.
 
+Subsets are far more numerous than sets, so they are never shuffled. A set travels once for each item that a subset
+can begin with, as its tail from that item on, and the task that gets the item grows the subsets from the tails.
+
 Sets that are too long to list their subsets are matched by prefix filtering instead: two sets that are similar
 enough must share two of their rarest items. Short lists per such pair first give each set a last place to beat. The
 search proper then needs only the pairs, and the candidates, that could reach that floor by their sizes and digests.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolemart.operators.baskets import take_next
 from rolemart.operators.columns import with_costly_column
 from rolemart.operators.joins import join_summary, never_broadcast
 from rolemart.operators.ranking import top_per_key
+from rolemart.operators.stacking import stacked_by
 from rolemart.sources.scratch import materialize
 
 _BEST_FIRST = ("-jaccard", "-shared_count", "match_id")
 _SIZE_BAND = 1.5
+# An item that begins more tails than this is shared out among several groups, by the second item of its subsets.
+_TAILS_PER_GROUP = 100_000
+_SUBSETS_AT_A_TIME = 100_000
 # A set's digest has one of this many times 64 bits set for each item. Codes are ranks, so common items don't collide.
 _DIGEST_WORDS = 8
 _DIGEST = f"""transform(sequence(0, {_DIGEST_WORDS - 1}), word -> aggregate(codes, 0L, (bits, code) ->
     IF(code DIV 64 % {_DIGEST_WORDS} = word, bits | shiftleft(1L, int(code % 64)), bits)
 ))"""
+_TAIL_MATCH = """probe_size bigint, codes array<bigint>,
+    matches array<struct<match_id bigint, owner bigint, size bigint, shared_count int>>"""
 
 
 @dataclass(frozen=True)
@@ -49,65 +60,159 @@ class NearestSets:
 
         ``sets`` has an ``id``, a non-null ``owner``, ``wanted``, and the ``size`` and ``codes`` of a basket.
         """
-        content = F.sha2(F.array_append("codes", F.col("size")).cast("string"), 256)
         able = sets.where(F.size("codes") >= self._least_overlap(self.least_jaccard))
-        sets = materialize(able.withColumn("content", content))
-        offered = sets.select(F.col("id").alias("match_id"), "owner", "size", "codes", "content")
-        candidates = materialize(self._short_lists(offered, "content", ["match_id"]).drop("content"))
-        askers = sets.where("wanted").select("id", "content", F.col("owner").alias("asker"))
-        probes = materialize(sets.where("wanted").select("content", "size", "codes").distinct())
-
-        def best(matches: DataFrame) -> DataFrame:
-            lists = never_broadcast(self._short_lists(self._scored(matches), "content", _BEST_FIRST))
-            others = join_summary(askers, lists, ["content"]).where("owner != asker")
+        # Ids and owners may be long texts, so numbers travel in their place. Those of the ids keep their order.
+        in_order = materialize(able).orderBy("id").withColumn("number", F.monotonically_increasing_id())
+        named = materialize(in_order.withColumn("number", F.min("number").over(Window.partitionBy("id"))))
+        owners = never_broadcast(named.groupBy("owner").agg(F.min("number").alias("owner_number")))
+        basket = ("bigint(size) AS size", "CAST(codes AS array<bigint>) AS codes")
+        numbers = ("number AS id", "owner_number AS owner", "wanted", *basket)
+        found = self._search_numbered(materialize(join_summary(named, owners, ["owner"]).selectExpr(*numbers)))
+        ids = never_broadcast(named.select("number", "id").distinct())
+        for end in ("id", "match_id"):
+            found = join_summary(found.withColumnRenamed(end, "number"), ids.toDF("number", end), ["number"])
+            found = found.drop("number")
+        return found.select("id", "row_no", "match_id", "shared_count", "jaccard")
+
+    def _search_numbered(self, sets: DataFrame) -> DataFrame:
+        """``search`` for whole numbers as ids and owners. Equal wanted sets are one probe, called a ``content``."""
+        basket = ["size", "codes"]
+        offered = sets.select(F.col("id").alias("match_id"), "owner", *basket)
+        candidates = materialize(self._short_lists(offered, basket, ["match_id"]))
+        probes = materialize(sets.where("wanted").groupBy(*basket).agg(F.min("id").alias("content")))
+        askers = join_summary(sets.where("wanted"), probes, basket).selectExpr("id", "content", "owner AS asker")
+
+        def lists(matches: DataFrame) -> DataFrame:
+            figures = (F.max(name).alias(name) for name in ("shared_count", "jaccard"))
+            once = matches.groupBy("content", "match_id", "owner").agg(*figures)
+            return self._short_lists(once, ["content"], _BEST_FIRST)
+
+        def best(listed: DataFrame) -> DataFrame:
+            others = join_summary(askers, never_broadcast(listed), ["content"]).where("owner != asker")
             return top_per_key(others, ["id"], _BEST_FIRST, self.limit)
 
         scouted = self._by_rare_pairs(probes.withColumn("floor", F.lit(self.least_jaccard)), candidates, listed=True)
-        known = materialize(self._by_subsets(probes, candidates).unionByName(scouted))
+        met = self._scored(self._by_subsets(probes, candidates).unionByName(scouted))
+        known = materialize(lists(met.repartition("content")))
         last_places = best(known).where(F.col("row_no") == self.limit).select("id", "jaccard")
         floor = F.min(F.coalesce("jaccard", F.lit(self.least_jaccard))).alias("floor")
         floors = askers.join(last_places, "id", "left").groupBy("content").agg(floor)
         rivals = self._by_rare_pairs(materialize(probes.join(floors, "content")), candidates, listed=False)
-        return best(known.unionByName(rivals)).select("id", "row_no", "match_id", "shared_count", "jaccard")
+        return best(lists(known.unionByName(self._scored(rivals))))
 
     def _scored(self, matches: DataFrame) -> DataFrame:
         return (
             matches.withColumn("jaccard", F.expr("shared_count / (probe_size + size - shared_count)"))
             .where((F.col("jaccard") >= self.least_jaccard) & (F.col("shared_count") >= self.least_shared))
-            .groupBy("content", "match_id", "owner")
-            .agg(F.max("shared_count").alias("shared_count"), F.max("jaccard").alias("jaccard"))
+            .drop("probe_size", "size")
         )
 
-    def _short_lists(self, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    def _short_lists(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Enough of each key's first rows that the first ``limit`` are there whichever owner is left out."""
-        per_owner = top_per_key(rows, [key, "owner"], order, self.limit)
-        return top_per_key(per_owner, [key], order, 2 * self.limit).drop("row_no")
+        per_owner = top_per_key(rows, [*keys, "owner"], order, self.limit)
+        return top_per_key(per_owner, keys, order, 2 * self.limit).drop("row_no")
 
     def _least_overlap(self, jaccard: Column | float) -> Column:
         """How many items a set must share with a match that similar; the margin guards against rounding up."""
         return F.greatest(F.ceil(F.col("size") * jaccard - 1e-6), F.lit(self.least_shared))
 
     def _by_subsets(self, probes: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Matches between short sets. Only subsets that begin like one of a probe's are listed."""
-        head = [f"item_{place}" for place in range(self.least_shared)]
-        tail = [f"IF(getbit(picks, {bit}) = 1, rest[{bit}], NULL)" for bit in range(self.longest_listed - len(head))]
-
-        def heads(rows: DataFrame) -> DataFrame:
-            rows = rows.where(F.size("codes") <= self.longest_listed).withColumnRenamed("codes", "rest")
-            for name in head:
-                rows = take_next(rows, name)
-            return rows
-
-        def subsets(rows: DataFrame, *kept: str) -> DataFrame:
-            picked = rows.withColumn("picks", F.expr("explode(sequence(0, shiftleft(1, size(rest)) - 1))"))
-            spelled = ", ".join(f"string({code})" for code in head + tail)
-            return picked.selectExpr(*kept, f"concat_ws(' ', {spelled}) AS subset")
-
-        asked = heads(probes)
-        offered = heads(candidates).join(materialize(asked.select(*head).distinct()), head, "semi")
-        listed = self._short_lists(subsets(offered, "match_id", "owner", "size"), "subset", ["size", "match_id"])
-        lookups = subsets(asked, "content", "size AS probe_size", f"{len(head)} + bit_count(picks) AS shared_count")
-        return join_summary(lookups, never_broadcast(listed), ["subset"]).drop("subset")
+        """Matches between short sets. Equal tails, which the common items make, are asked once and short-listed."""
+        tail = ["size", "codes"]
+
+        def tails(rows: DataFrame) -> DataFrame:
+            short = rows.where(F.size("codes").between(self.least_shared, self.longest_listed))
+            starts = short.withColumn("start", F.expr(f"explode(sequence(1, size(codes) - {self.least_shared - 1}))"))
+            return starts.withColumn("codes", F.expr("slice(codes, start, size(codes))")).drop("start")
+
+        offered = self._short_lists(tails(candidates), tail, ["match_id"])
+        sides = stacked_by("asks", {0: offered, 1: tails(probes).select(*tail).distinct()})
+        sides = materialize(sides.withColumn("first", F.col("codes")[0]))
+        crowded = sides.groupBy("first").agg(F.ceil(F.count("*") / _TAILS_PER_GROUP).alias("lanes")).where("lanes > 1")
+        seconds = f"slice(codes, 2, size(codes) - {self.least_shared - 1})"
+        found = (
+            sides.join(materialize(crowded), "first", "left")
+            .fillna({"lanes": 1, "match_id": 0, "owner": 0})
+            .withColumn("lane", F.expr(f"explode(array_distinct(transform({seconds}, code -> pmod(code, lanes))))"))
+            .groupBy("first", "lane")
+            .applyInArrow(self._tail_matcher(), _TAIL_MATCH)
+        )
+        lookups = tails(probes).withColumnRenamed("size", "probe_size")
+        matched = join_summary(lookups, never_broadcast(found), ["probe_size", "codes"])
+        return matched.select("content", "probe_size", F.inline("matches"))
+
+    def _tail_matcher(self) -> Callable[[pa.Table], pa.Table]:
+        """A function that gives each asking tail of a group its short list of ``matches`` among the offered ones."""
+        limit, least_shared, least_jaccard = self.limit, self.least_shared, self.least_jaccard
+
+        # Defined here so that they are shipped by value, and executors don't need this package.
+        def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+        def among_first(count: int, sorted_keys: np.ndarray) -> np.ndarray:
+            kept = np.ones(len(sorted_keys), bool)
+            kept[count:] = sorted_keys[count:] != sorted_keys[: max(len(kept) - count, 0)]
+            return kept
+
+        def short_listed(sorted_keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+            both = sorted_keys << 32 | owners
+            order = np.argsort(both, kind="stable")
+            kept = np.sort(order[among_first(limit, both[order])])
+            return kept[among_first(2 * limit, sorted_keys[kept])]
+
+        def match(group: pa.Table) -> pa.Table:
+            # The later sorts are stable, so the holders of a subset stay in this order.
+            group = group.sort_by([("size", "ascending"), ("match_id", "ascending")])
+            asks, size, match_id = group["asks"].to_numpy() == 1, group["size"].to_numpy(), group["match_id"].to_numpy()
+            owner = np.unique(group["owner"].to_numpy(), return_inverse=True)[1]
+            tails = group["codes"].combine_chunks()
+            codes, item = np.unique(tails.flatten().to_numpy(), return_inverse=True)
+            in_lane = codes % group["lanes"][0].as_py() == group["lane"][0].as_py()
+            lengths = tails.value_lengths().to_numpy()
+            holder, ends = np.repeat(np.arange(len(group)), lengths), np.cumsum(lengths)
+
+            def grown(count: int, subset: np.ndarray, last: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+                """The subsets with one more item that both sides hold, each with its ``last`` place in every holder."""
+                choices = ends[holder[last]] - last - 1
+                last = ranges(last + 1, choices)
+                key = np.repeat(subset, choices) * len(codes) + item[last]
+                order = np.argsort(key, kind="stable")
+                subset, last = np.cumsum(among_first(1, key[order])), last[order]
+                held = np.zeros((2, len(subset) + 1), bool)
+                held[asks[holder[last]].astype(int), subset] = True
+                kept = held.all(axis=0)[subset] & (count > 1 or in_lane[item[last]])
+                return count + 1, subset[kept], last[kept]
+
+            def improved(best: np.ndarray, count: int, subset: np.ndarray, rows: np.ndarray) -> np.ndarray:
+                """The best probes, candidates and shared counts, given the lists of some more subsets."""
+                asking, offering = np.flatnonzero(asks[rows]), np.flatnonzero(~asks[rows])
+                listed = offering[short_listed(subset[offering], owner[rows[offering]])]
+                start, end = (np.searchsorted(subset[listed], subset[asking], side) for side in ("left", "right"))
+                probe, other = np.repeat(rows[asking], end - start), rows[listed[ranges(start, end - start)]]
+                probe, other, shared = met = np.hstack([best, [probe, other, np.full(len(probe), count)]])
+                jaccard = shared / (size[probe] + size[other] - shared)
+                good = np.flatnonzero(jaccard >= least_jaccard)
+                good = good[np.lexsort((match_id[other[good]], -shared[good], -jaccard[good], probe[good]))]
+                good = good[np.sort(np.unique(probe[good] << 32 | other[good], return_index=True)[1])]
+                return met[:, good[short_listed(probe[good], owner[other[good]])]]
+
+            best, pending = np.empty((3, 0), np.int64), [(1, np.zeros(len(group), np.int64), ends - lengths)]
+            while pending:
+                count, subset, last = grown(*pending.pop())
+                starts = np.unique(np.searchsorted(subset, subset[::_SUBSETS_AT_A_TIME]))
+                for some, places in zip(np.split(subset, starts)[1:], np.split(last, starts)[1:], strict=True):
+                    if count >= least_shared:
+                        best = improved(best, count, some, holder[places])
+                    pending.append((count, some, places))
+            probe, other, shared = best
+            starts = np.flatnonzero(among_first(1, probe))
+            offers = group.select(["match_id", "owner", "size"]).take(other)
+            fields = [column.combine_chunks() for column in offers.columns] + [pa.array(shared, pa.int32())]
+            matches = pa.StructArray.from_arrays(fields, [*offers.column_names, "shared_count"])
+            asked = group.select(["size", "codes"]).take(probe[starts]).rename_columns(["probe_size", "codes"])
+            return asked.append_column("matches", pa.ListArray.from_arrays(np.append(starts, len(probe)), matches))
+
+        return match
 
     def _by_rare_pairs(self, probes: DataFrame, candidates: DataFrame, listed: bool) -> DataFrame:
         """Matches in which either set is long and that may reach the probe's ``floor``: all, or the short-listed."""
@@ -123,17 +228,23 @@ class NearestSets:
         """The pairs that are worth comparing item by item. Two short sets never get the same join key."""
         is_long = F.size("codes") > self.longest_listed
 
-        def rare_pairs(rows: DataFrame, floor: Column | float) -> DataFrame:
-            rows = with_costly_column(rows, "digest", _DIGEST).withColumn("coded", F.size("codes"))
+        def rare_pairs(rows: DataFrame, floor: Column | float, partners: DataFrame) -> DataFrame:
+            # A short set only meets long ones here, and must share the more with them the longer they are.
+            (shortest,) = partners.where(is_long).agg(F.min("size")).first()
+            with_long = (F.col("size") + F.lit(shortest)) * floor / (1 + floor) - 1e-6
+            needed = F.greatest(self._least_overlap(floor), F.when(~is_long, with_long))
+            rows = rows.where(is_long | F.lit(shortest is not None)).withColumn("needed", needed)
+            rows = rows.withColumn("coded", F.size("codes")).where("coded >= needed")
+            rows = with_costly_column(rows, "digest", _DIGEST)
             pairs = take_next(take_next(rows.withColumnRenamed("codes", "rest"), "rarest"), "second")
-            pairs = pairs.withColumn("room", F.size("rest") + 2).where(F.col("room") >= self._least_overlap(floor))
+            pairs = pairs.withColumn("room", F.size("rest") + 2).where("room >= needed")
             # A list is of most use for a first impression if its sets are about as long as the probe.
             size_band = F.floor(F.log(_SIZE_BAND, "size")) if listed else F.lit(0)
             return pairs.withColumn("pair", F.xxhash64("rarest", "second", "probe_is_long", size_band))
 
-        asked = rare_pairs(probes.withColumn("probe_is_long", is_long), F.col("floor"))
+        asked = rare_pairs(probes.withColumn("probe_is_long", is_long), F.col("floor"), candidates)
         meets = F.when(is_long, F.lit([True, False])).otherwise(F.lit([True]))
-        offered = rare_pairs(candidates.withColumn("probe_is_long", F.explode(meets)), self.least_jaccard)
+        offered = rare_pairs(candidates.withColumn("probe_is_long", F.explode(meets)), self.least_jaccard, probes)
         if listed:
             drawn = offered.withColumn("draw", F.xxhash64("pair", "match_id"))
             offered = top_per_key(drawn, ["pair"], ["draw"], 2 * self.limit)

@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from rolemart.operators import similarity
 from rolemart.operators.baskets import frequent_subsets
 from rolemart.operators.components import connected_components
+from rolemart.operators.ranking import top_per_key
 from rolemart.operators.running import Fold, equal_runs, exact_quantiles, with_even_blocks, with_running
 from rolemart.operators.similarity import NearestSets
 
@@ -113,3 +115,22 @@ def test_long_sets_are_compared_with_few_of_those_that_qualify(spark, monkeypatc
     assert_nearest(spark, NearestSets(5, 3, 0.25), contents, [str(n % 150) for n in range(400)])
     qualifying = sum(len(a & b) >= len(a | b) / 4 for a in contents[::2] for b in contents)
     assert sum(pairs.count() for pairs in compared) < qualifying / 3
+
+
+def test_short_sets_are_matched_without_shuffling_their_subsets(spark, monkeypatch):
+    dice, ranked = random.Random(6), []
+    contents = [set(dice.sample(range(16), 12)) for _ in range(40)]
+    monkeypatch.setattr(similarity, "top_per_key", lambda rows, *a: ranked.append(rows) or top_per_key(rows, *a))
+    assert_nearest(spark, NearestSets(5, 3, 0.25), contents, [str(n % 15) for n in range(40)])
+    assert max(rows.count() for rows in ranked) < 5 * sum(map(len, contents))
+
+
+def test_nearest_sets_stay_exact_when_a_common_item_is_shared_out(spark, monkeypatch):
+    dice = random.Random(7)
+    contents = [set(dice.sample(range(12), dice.randint(0, 7))) | {20, 21, 1 << 33} for _ in range(200)]
+    contents += [set(dice.sample(range(30), size)) for size in (14, 15, 20, 30)]
+    contents += [set(range(100, 116)), set(range(100, 104)), set(range(200, 204)), set(range(200, 216))]
+    monkeypatch.setattr(similarity, "_TAILS_PER_GROUP", 20)
+    monkeypatch.setattr(similarity, "_SUBSETS_AT_A_TIME", 16)
+    owners = [dice.choice(["agency", "agency", "firm", str(n)]) for n in range(len(contents))]
+    assert_nearest(spark, NearestSets(5, 3, 0.25), contents, owners)
