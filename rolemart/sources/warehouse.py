@@ -27,6 +27,7 @@ _MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _BUCKETS_MARK = "-buckets-"
 # The folder of a version that holds its changes. Its underscore hides it from scans of the version.
 _CHANGES = "_changes"
+_KEYS = "_keys"
 _CHANGE_COLUMNS = {"change_no": "int", "part": "string"}
 
 
@@ -161,7 +162,7 @@ class ParquetWarehouse(Warehouse):
         own = self._own_versions[self.name(table)]
         own.append(folder)
         if len(own) > 2:
-            for suffix in ("", _CHANGES):
+            for suffix in ("", _CHANGES, _KEYS):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(table, own[0], suffix)}")
             discard(self.spark, own.pop(0))
 
@@ -232,24 +233,34 @@ class ParquetWarehouse(Warehouse):
         self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {name} AS SELECT * FROM {content}")
 
     def _with_changes(self, table: Table, version: str, changes: dict[int, str]) -> str:
-        """Declare a version's changes, and return SQL for the rows whose keys no later change names."""
-        stored, changed = (self._version_name(table, version, suffix) for suffix in ("", _CHANGES))
-        parts = Table(table.layer, table.name, table.columns | _CHANGE_COLUMNS, tuple(_CHANGE_COLUMNS))
-        self.spark.sql(f"{_definition(changed, parts, 'parquet')} LOCATION {literal(f'{version}/{_CHANGES}')}")
-        partitions = (
-            f"PARTITION (change_no = {number}, part = '{part}') LOCATION {literal(f'{folder}/part={part}')}"
-            for number, folder in changes.items()
-            for part in ("rows", "keys")
-        )
-        self.spark.sql(f"ALTER TABLE {changed} ADD IF NOT EXISTS {' '.join(partitions)}")
-        columns, shown = ", ".join(table.columns), f"{changed} WHERE change_no <= {max(changes)}"
-        same_key = " AND ".join(f"own.{key} = later.{key}" for key in _keys_of(changes[max(changes)]))
-        unless_named = f"AS own ANTI JOIN (SELECT * FROM {shown} AND part = 'keys') AS later ON {same_key}"
+        """Declare a version's changes, and return SQL for the rows whose keys no later change names.
+
+        The keys get a table without the other columns. Spark takes a column's share of the files to be its share of
+        the schema, so among those it would think the keys many times smaller than they are, and broadcast them.
+        """
+        keys = _keys_of(changes[max(changes)])
+
+        def declared(suffix: str, part: str, columns: dict[str, str], partition_by: tuple[str, ...]) -> str:
+            name = self._version_name(table, version, suffix)
+            columns = columns | {column: _CHANGE_COLUMNS[column] for column in partition_by}
+            parts = Table(table.layer, table.name, columns, partition_by)
+            self.spark.sql(f"{_definition(name, parts, 'parquet')} LOCATION {literal(f'{version}/{_CHANGES}')}")
+            partitions = (
+                f"PARTITION ({_values(parts, Row(change_no=number, part=part), ', ')}) "
+                f"LOCATION {literal(f'{folder}/part={part}')}"
+                for number, folder in changes.items()
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+            return f"SELECT * FROM {name} WHERE change_no <= {max(changes)}"
+
+        changed = declared(_CHANGES, "rows", table.columns, tuple(_CHANGE_COLUMNS))
+        named = declared(_KEYS, "keys", {key: table.columns[key] for key in keys}, ("change_no",))
+        columns, same_key = ", ".join(table.columns), " AND ".join(f"own.{key} = later.{key}" for key in keys)
+        unless_named = f"AS own ANTI JOIN ({named}) AS later ON {same_key}"
         return f"""(
-            SELECT {columns} FROM {stored} {unless_named}
+            SELECT {columns} FROM {self._version_name(table, version)} {unless_named}
             UNION ALL
-            SELECT {columns} FROM (SELECT * FROM {shown} AND part = 'rows') {unless_named}
-                AND later.change_no > own.change_no
+            SELECT {columns} FROM ({changed} AND part = 'rows') {unless_named} AND later.change_no > own.change_no
         )"""
 
     def _takes_change(self, version: str, keys: list[str]) -> bool:

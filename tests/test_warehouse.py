@@ -107,6 +107,24 @@ def test_upserts_leave_the_stored_files_in_use_until_they_are_folded_in(spark, w
     assert all("/v2/part-" in path for path in warehouse.read(NOTES).inputFiles())
 
 
+@pytest.mark.parametrize(("changed", "is_broadcast"), [(50, True), (5000, False)])
+def test_changed_keys_of_a_wide_table_are_broadcast_only_if_few(
+    spark, warehouse, configure, capsys, changed, is_broadcast
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    texts = [f"text_{n}" for n in range(30)]
+    wide = Table("silver", "wide", dict.fromkeys(["uid", *texts], "string"))
+
+    def saying(text, count):
+        return spark.range(count).selectExpr("sha2(string(id), 256) AS uid", *(f"'{text}' AS {name}" for name in texts))
+
+    warehouse.replace(wide, saying("old", 6000))
+    warehouse.upsert(wide, saying("new", changed), ["uid"])
+    warehouse.read(wide).explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert dict(warehouse.read(wide).groupBy("text_0").count().collect()) == {"old": 6000 - changed, "new": changed}
+
+
 def test_a_run_removes_only_versions_that_it_wrote_itself(warehouse, rows):
     warehouse.replace(NOTES, rows("a"))
     later = next_session(warehouse)
